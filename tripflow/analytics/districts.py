@@ -5,114 +5,107 @@ single zones, then whole districts, until neither helps. It starts from the boro
 improvement, so the result is never worse than they are.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.analytics.network import between_zones
+from tripflow.analytics.network import between_zones, compact
 from tripflow.analytics.routes import route_counts
 from tripflow.operators.metrics import sums
-from tripflow.operators.trips import ROUTE
 from tripflow.operators.zones import primary_zones
-from tripflow.session import materialize
-
-_LINK = ["unit", "other"]
+from tripflow.session import materialize_measured
+
+# One pass. Each unit wishes for the district that would gain most if nothing else moved; of those wishes,
+# the ones that are sure to gain together are granted, and the best always is. A district either takes units
+# or gives them up, as its best wish decides. Moves on the same side of a district then cost each other at
+# most the product of their degrees, which the lesser move must cover.
+_MOVE_UNITS = """
+WITH pulls AS (
+    SELECT unit, district, target, sum(weight) AS weight, sum(if(unit = other, 0, weight)) AS pull
+    FROM {placed_links}
+    GROUP BY unit, district, target
+), sized AS (
+    SELECT unit, district, target,
+           (pull - sum(if(target = district, pull, 0)) OVER (PARTITION BY unit)) / :total AS extra_pull,
+           sum(weight) OVER (PARTITION BY unit) / :total AS degree,
+           sum(weight) OVER (PARTITION BY target) / :total AS target_degree,
+           sum(weight) OVER (PARTITION BY district) / :total AS district_degree
+    FROM pulls
+), wishes AS (
+    SELECT unit, district, degree, max(struct(
+        if(target = district, 0, 2 * (extra_pull - degree * (target_degree - district_degree + degree))) AS gain,
+        target
+    )) AS best
+    FROM sized
+    GROUP BY unit, district, degree
+), sides AS (
+    SELECT unit, district, degree, best,
+           first(enters) OVER best_first = enters AS agrees,
+           (sum(degree) OVER best_first) - degree AS degree_ahead
+    FROM wishes LATERAL VIEW explode(map(false, district, true, best.target)) AS enters, touched
+    WINDOW best_first AS (PARTITION BY touched ORDER BY best.gain DESC, unit)
+)
+SELECT unit, district, best.target,
+       bool_and(agrees) AND best.gain > greatest(:min_gain, 2 * degree * sum(degree_ahead)) AS moves
+FROM sides
+GROUP BY unit, district, degree, best
+"""
 
 
-def service_districts(trips: DataFrame, zones: DataFrame, min_gain: float = 1e-4) -> DataFrame:
+def service_districts(trips: DataFrame, zones: DataFrame, min_gain: float = 2e-4) -> DataFrame:
     """Each zone's ``community``, named by its lowest zone id, and the ``modularity`` of the whole division.
 
-    In the result no move of a zone and no merger of two districts gains more than ``min_gain``.
+    In the result no move of a zone to a linked district and no merger of two gains more than ``min_gain``.
     """
-    pickup, dropoff = map(F.col, ROUTE)
-    both_ways = F.explode(F.create_map(pickup, dropoff, dropoff, pickup)).alias(*_LINK)
-    links = route_counts(between_zones(trips)).select(both_ways, F.col("num_trips").alias("weight"))
-    links = materialize(links.groupBy(*_LINK).agg(*sums("weight")))
+    both_ways = "explode(map(pickup_zone_id, dropoff_zone_id, dropoff_zone_id, pickup_zone_id)) AS (unit, other)"
+    links = route_counts(between_zones(trips)).selectExpr(both_ways, "num_trips AS weight")
+    links = compact(links.groupBy("unit", "other").agg(*sums("weight")))
     total = float(links.agg(F.sum("weight")).first()[0] or 1)
 
     degrees = links.groupBy("unit").agg(F.sum("weight").alias("num_trips"))
-    located = degrees.join(primary_zones(zones), F.col("unit") == F.col("zone_id"), "left")
-    members = materialize(located.select("unit", F.min("unit").over(Window.partitionBy("borough")).alias("district")))
+    located = degrees.join(primary_zones(zones), F.expr("unit = zone_id"), "left")
+    members = materialize_measured(located.selectExpr("unit", "min(unit) OVER (PARTITION BY borough) AS district"))
     while True:
         members, _ = _settle(links, members, total, min_gain)
-        district_links = materialize(_between_districts(links, members))
-        alone = members.select(F.col("district").alias("unit"), "district").distinct()
+        district_links = compact(_between_districts(links, members))
+        alone = district_links.selectExpr("unit", "unit AS district").distinct()
         merged, any_merged = _settle(district_links, alone, total, min_gain)
         if not any_merged:
             break
-        members = members.join(merged.toDF("district", "merged"), "district").select("unit", "merged")
-        members = materialize(members.toDF("unit", "district"))
+        renamed = members.join(merged.toDF("district", "merged"), "district")
+        members = materialize_measured(renamed.selectExpr("unit", "merged AS district"))
 
-    community = F.min("unit").over(Window.partitionBy("district"))
     return members.join(degrees, "unit").select(
         F.col("unit").alias("zone_id"),
         "num_trips",
-        community.alias("community"),
+        F.expr("min(unit) OVER (PARTITION BY district) AS community"),
         F.lit(_modularity(district_links, total)).cast("double").alias("modularity"),
     )
 
 
 def _with_districts(links: DataFrame, members: DataFrame) -> DataFrame:
-    return links.join(members, "unit").join(members.toDF("other", "target"), "other")
+    """Add the ``district`` of a link's unit and the district, ``target``, of its other end."""
+    return links.join(members, "unit", "left").join(members.toDF("other", "target"), "other", "left")
 
 
 def _between_districts(links: DataFrame, members: DataFrame) -> DataFrame:
     """The same graph with each district as one unit."""
     merged = _with_districts(links, members).groupBy("district", "target").agg(*sums("weight"))
-    return merged.toDF(*_LINK, "weight")
+    return merged.toDF("unit", "other", "weight")
 
 
 def _modularity(district_links: DataFrame, total: float) -> float | None:
-    inside = F.sum(F.when(F.col("unit") == F.col("other"), F.col("weight")).otherwise(0)) / total
-    terms = district_links.groupBy("unit").agg((inside - F.pow(F.sum("weight") / total, 2)).alias("term"))
+    inside, degree = F.expr("sum(if(unit = other, weight, 0))") / total, F.sum("weight") / total
+    terms = district_links.groupBy("unit").agg((inside - degree * degree).alias("term"))
     return terms.agg(F.sum("term")).first()[0]
 
 
 def _settle(links: DataFrame, members: DataFrame, total: float, min_gain: float) -> tuple[DataFrame, bool]:
     """Move units between districts while that helps. Returns their districts and whether any moved."""
     any_moved = False
-    while not (wishes := materialize(_best_moves(links, members, total, min_gain))).isEmpty():
-        moved = members.join(_compatible(wishes, total), "unit", "left")
-        members = materialize(moved.select("unit", F.coalesce("target", "district").alias("district")))
-        any_moved = True
-    return members, any_moved
-
-
-def _best_moves(links: DataFrame, members: DataFrame, total: float, min_gain: float) -> DataFrame:
-    """For each unit the ``target`` district that would gain most if nothing else moved, where that is enough."""
-    weight, degree = F.col("weight"), F.col("degree")
-    unit = Window.partitionBy("unit")
-    pull = F.sum(F.when(F.col("unit") != F.col("other"), weight).otherwise(0))
-    pull_of_own = F.sum(F.when(F.col("target") == F.col("district"), F.col("pull")).otherwise(0)).over(unit)
-    crowding = degree / total * (F.col("target_degree") - F.col("district_degree") + degree)
-    return (
-        _with_districts(links, members)
-        .groupBy("unit", "district", "target")
-        .agg(*sums("weight"), pull.alias("pull"))
-        .withColumn("target_degree", F.sum(weight).over(Window.partitionBy("target")))
-        .withColumn("district_degree", F.sum(weight).over(Window.partitionBy("district")))
-        .withColumn("degree", F.sum(weight).over(unit))
-        .withColumn("gain", 2 * (F.col("pull") - pull_of_own - crowding) / total)
-        .where((F.col("target") != F.col("district")) & (F.col("gain") > min_gain))
-        .withColumn("choice", F.row_number().over(unit.orderBy(F.desc("gain"), "target")))
-        .where(F.col("choice") == 1)
-        .select("unit", "district", "target", "degree", "gain")
-    )
-
-
-def _compatible(moves: DataFrame, total: float) -> DataFrame:
-    """The moves that are sure to gain when all are made at once. The best move is always among them.
-
-    A district either takes units or gives them up, as its best move decides. Moves on the same side of a
-    district then cost each other at most the product of their degrees, which the lesser move must cover.
-    """
-    sides = F.explode(F.create_map("district", F.lit(False), "target", F.lit(True))).alias("touched", "enters")
-    best_first = Window.partitionBy("touched").orderBy(F.desc("gain"), "unit")
-    return (
-        moves.select("unit", "target", "degree", "gain", sides)
-        .withColumn("agrees", F.first("enters").over(best_first) == F.col("enters"))
-        .withColumn("degree_ahead", F.sum("degree").over(best_first) - F.col("degree"))
-        .groupBy("unit", "target", "degree", "gain")
-        .agg(F.bool_and("agrees").alias("agrees"), *sums("degree_ahead"))
-        .where(F.col("agrees") & (F.col("gain") > 2 * (F.col("degree") / total) * (F.col("degree_ahead") / total)))
-        .select("unit", "target")
-    )
+    while True:
+        arguments = {"total": total, "min_gain": min_gain}
+        decided = links.sparkSession.sql(_MOVE_UNITS, arguments, placed_links=_with_districts(links, members))
+        decided = materialize_measured(decided)
+        if decided.where("moves").isEmpty():
+            return members, any_moved
+        members, any_moved = decided.selectExpr("unit", "if(moves, target, district) AS district"), True

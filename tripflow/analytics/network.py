@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from tripflow.analytics.routes import route_counts, route_durations
 from tripflow.operators.joins import broadcast_if_small
 from tripflow.operators.metrics import sums
-from tripflow.session import materialize
+from tripflow.session import materialize, materialize_measured
 
 # A node outside the range of zone ids, through which every random jump passes.
 _RELAY = -(2**62)
-_STEPS_PER_CHECK = 8
+_STEPS_PER_CHECK = 10
+_ROWS_PER_PARTITION = 100_000
 _MICROS_PER_SECOND = 1_000_000
 _PAIR = ["from_zone_id", "to_zone_id"]
 
@@ -24,6 +25,15 @@ def between_zones(trips: DataFrame) -> DataFrame:
     return trips.where(F.col("pickup_zone_id") != F.col("dropoff_zone_id"))
 
 
+def compact(graph: DataFrame) -> DataFrame:
+    """Materialize a table of zones or routes in no more partitions than its counted size calls for.
+
+    A loop pays for every task and shuffle many times over, which for one city costs more than the work.
+    """
+    graph = materialize_measured(graph)
+    return graph.coalesce(graph.count() // _ROWS_PER_PARTITION + 1)
+
+
 def zone_traffic(routes: DataFrame) -> DataFrame:
     """``trips_out`` and ``trips_in`` for every ``zone_id`` at either end of a counted route."""
     outgoing = routes.select(F.col("pickup_zone_id"), "num_trips", F.lit(0))
@@ -32,37 +42,37 @@ def zone_traffic(routes: DataFrame) -> DataFrame:
     return ends.groupBy("zone_id").agg(*sums("trips_out", "trips_in"))
 
 
-def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """Weighted PageRank: the share of its time that a cab following passengers spends in each zone.
 
     Jumps go through one extra node instead of linking every pair of zones, so a step is one join and one sum.
-    Leaving that node out at the end gives the same shares. Their summed error is below ``tolerance``.
+    Leaving that node out at the end gives the same shares. It runs until their summed error is provably within
+    ``tolerance``.
     """
-    routes = materialize(route_counts(trips))
+    routes = compact(route_counts(trips))
     zones = materialize(zone_traffic(routes))
-    num_zones = zones.count()
     relay, jump = F.lit(_RELAY), F.lit(1 - damping)
     origin_share = F.col("num_trips") / F.sum("num_trips").over(Window.partitionBy("pickup_zone_id"))
-    relay_row = zones.limit(1)
     moves = materialize(
         routes.select("pickup_zone_id", "dropoff_zone_id", damping * origin_share)
         .union(zones.select("zone_id", relay, F.when(F.col("trips_out") > 0, jump).otherwise(1.0)))
-        .union(zones.select(relay, "zone_id", F.lit(damping / max(num_zones, 1))))
-        .union(relay_row.select(relay, relay, jump))
+        .union(zones.select(relay, "zone_id", F.lit(damping / max(zones.count(), 1))))
+        .union(zones.limit(1).select(relay, relay, jump))
         .toDF("node", "target", "chance")
     )
+    shares = moves.where(F.col("node") == relay).selectExpr("target AS node", "chance AS share")
+    moves = broadcast_if_small(moves)
 
     # Every step shrinks the error by the damping at least, which bounds it by the latest change.
     shrink = damping**_STEPS_PER_CHECK
-    shares = moves.where(F.col("node") == relay).select(F.col("target").alias("node"), F.col("chance").alias("share"))
+    arrived_at, arrived_share = F.expr("target AS node"), F.expr("sum(chance * share) AS share")
     change = 2.0
-    while change * shrink / (1 - shrink) > tolerance / 4:
+    while change * shrink / (1 - shrink) > tolerance:
         before = shares.withColumnRenamed("share", "before")
         for _ in range(_STEPS_PER_CHECK):
-            arrivals = moves.join(shares, "node").groupBy(F.col("target").alias("node"))
-            shares = arrivals.agg(F.sum(F.col("chance") * F.col("share")).alias("share"))
+            shares = shares.join(moves, "node").groupBy(arrived_at).agg(arrived_share)
         shares = materialize(shares)
-        change = shares.join(before, "node").agg(F.sum(F.abs(F.col("share") - F.col("before")))).first()[0] or 0.0
+        change = shares.join(before, "node").selectExpr("sum(abs(share - before))").first()[0] or 0.0
 
     scored = zones.join(shares, F.col("zone_id") == F.col("node"))
     (in_zones,) = scored.agg(F.sum("share")).first()
@@ -75,23 +85,23 @@ def catchments(trips: DataFrame) -> DataFrame:
     A hub is a cycle or a zone without departures, named by its lowest id. Each pass doubles the distance
     followed, so a chain of n zones takes about log2(n) passes.
     """
-    routes = materialize(route_counts(between_zones(trips)))
+    routes = compact(route_counts(between_zones(trips)))
     busiest = F.min(F.struct(-F.col("num_trips"), "dropoff_zone_id"))["dropoff_zone_id"].alias("next_zone_id")
     main = routes.groupBy(F.col("pickup_zone_id").alias("zone_id")).agg(busiest)
-    links = materialize(zone_traffic(routes).select("zone_id").join(main, "zone_id", "left"))
+    links = compact(zone_traffic(routes).select("zone_id").join(main, "zone_id", "left"))
     step = F.coalesce("next_zone_id", "zone_id")
 
     # Far enough ahead, every zone has reached its hub, and a hub's own zones have passed all of it.
-    far = _follow(links.select("zone_id", step.alias("ahead"), F.col("zone_id").alias("value")), F.least)
+    far = _follow(links.select("zone_id", step.alias("ahead"), F.col("zone_id").alias("value")), "least(value, further_value)")
     hubs = far.join(far.select(F.col("ahead").alias("zone_id")), "zone_id", "left_semi")
-    hubs = materialize(hubs.select(F.col("zone_id").alias("member"), F.col("value").alias("hub_zone_id")))
+    hubs = materialize_measured(hubs.select(F.col("zone_id").alias("member"), F.col("value").alias("hub_zone_id")))
 
     outside = F.col("member").isNull()
     towards_hub = links.join(hubs, F.col("zone_id") == F.col("member"), "left").select(
         "zone_id", F.when(outside, step).otherwise(F.col("zone_id")).alias("ahead"), outside.cast("int").alias("value")
     )
     return (
-        _follow(towards_hub, lambda so_far, further: so_far + further)
+        _follow(towards_hub, "value + further_value")
         .join(hubs, F.col("ahead") == F.col("member"))
         .join(links, "zone_id")
         .select("zone_id", "next_zone_id", "hub_zone_id", F.col("value").alias("hops"))
@@ -99,15 +109,14 @@ def catchments(trips: DataFrame) -> DataFrame:
     )
 
 
-def _follow(pointers: DataFrame, combine) -> DataFrame:
+def _follow(pointers: DataFrame, combined_value: str) -> DataFrame:
     """Pointer doubling on ``zone_id``, ``ahead`` and ``value``, until neither ends nor values change."""
     summary = None
     while True:
         further = pointers.toDF("ahead", "further_ahead", "further_value")
-        value = combine(F.col("value"), F.col("further_value")).alias("value")
-        doubled = pointers.join(further, "ahead").select("zone_id", F.col("further_ahead").alias("ahead"), value)
-        pointers = materialize(doubled)
-        previous, summary = summary, pointers.agg(F.count_distinct("ahead"), F.sum("value")).first()
+        doubled = pointers.join(further, "ahead").selectExpr("zone_id", "further_ahead", combined_value)
+        pointers = materialize_measured(doubled.toDF(*pointers.columns))
+        previous, summary = summary, pointers.selectExpr("count(DISTINCT ahead)", "sum(value)").first()
         if summary == previous:
             return pointers
 
@@ -120,26 +129,29 @@ def travel_times(trips: DataFrame, min_leg_trips: int = 3) -> DataFrame:
     """
     medians = route_durations(between_zones(trips), median_s=50).where(F.col("num_trips") >= min_leg_trips)
     leg_time = F.rint(F.col("median_s") * _MICROS_PER_SECOND).cast("bigint")
-    legs = broadcast_if_small(medians.select("pickup_zone_id", "dropoff_zone_id", leg_time.alias("leg")))
+    legs = materialize(medians.select("pickup_zone_id", "dropoff_zone_id", leg_time).toDF(*_PAIR, "time"))
+    best = legs.selectExpr("*", "time AS direct", "1 AS num_legs")
+    onward = broadcast_if_small(legs.toDF("to_zone_id", "next_zone_id", "next_time"))
 
-    best = legs.select("*", "leg", F.lit(1)).toDF(*_PAIR, "time", "direct", "num_legs")
+    least = [F.min(name).alias(name) for name in ("time", "direct", "num_legs", "offer")]
     length = 1
-    while not (improved := best.where(F.col("num_legs") == length)).isEmpty():
+    while not (improved := best.where(f"num_legs = {length}")).isEmpty():
         length += 1
         extended = (
-            improved.join(legs, F.col("to_zone_id") == F.col("pickup_zone_id"))
-            .where(F.col("from_zone_id") != F.col("dropoff_zone_id"))
-            .select("from_zone_id", "dropoff_zone_id", F.col("time") + F.col("leg"))
-            .toDF(*_PAIR, "offer")
+            improved.join(onward, "to_zone_id")
+            .where("from_zone_id != next_zone_id")
+            .selectExpr("from_zone_id", "next_zone_id AS to_zone_id", "time + next_time AS offer")
         )
-        is_faster = F.col("time").isNull() | (F.col("offer") < F.col("time"))
-        best = materialize(
+        best = materialize_measured(
             best.unionByName(extended, allowMissingColumns=True)
             .groupBy(*_PAIR)
-            .agg(*(F.min(name).alias(name) for name in ("time", "direct", "num_legs", "offer")))
-            .withColumn("num_legs", F.when(is_faster, length).otherwise(F.col("num_legs")))
-            .withColumn("time", F.least("time", "offer"))
-            .drop("offer")
+            .agg(*least)
+            .selectExpr(
+                *_PAIR,
+                "least(time, offer) AS time",
+                "direct",
+                f"if(time IS NULL OR offer < time, {length}, num_legs) AS num_legs",
+            )
         )
     return best.select(
         *_PAIR,

@@ -101,16 +101,24 @@ def stray_trips_by_month(trips: DataFrame, calendar: Calendar = DEFAULT_CALENDAR
 
 def repeated_trips(trips: DataFrame) -> DataFrame:
     """Trips whose ten values occur more than once, with their number of copies and the files that hold them."""
-    # A set of months is bounded by the calendar and, unlike a distinct count, needs no second shuffle.
-    copies = trips.groupBy(*TRIP_VALUES.names).agg(
-        F.count("*").alias("num_copies"), F.collect_set("partition_date").alias("months")
+    months = sorted(month for (month,) in trips.select("partition_date").distinct().collect())
+    labels = F.lit(months).cast("array<string>")
+    # Each month is one bit, which keeps the aggregate fixed in width and spares a distinct count's shuffle.
+    words = [
+        f"bit_count(bit_or(if(month div 64 = {word}, shiftleft(1L, month % 64), 0)))"
+        for word in range(len(months) // 64 + 1)
+    ]
+    return (
+        trips.withColumn("month", F.array_position(labels, F.col("partition_date")).cast("int") - 1)
+        .groupBy(*TRIP_VALUES.names)
+        .agg(
+            F.count("*").alias("num_copies"),
+            F.expr(" + ".join(words)).cast("bigint").alias("num_files"),
+            F.get(labels, F.min("month")).alias("first_month"),
+            F.get(labels, F.max("month")).alias("last_month"),
+        )
+        .where("num_copies > 1")
     )
-    files = {
-        "num_files": F.size("months").cast("bigint"),
-        "first_month": F.array_min("months"),
-        "last_month": F.array_max("months"),
-    }
-    return copies.where(F.col("num_copies") > 1).withColumns(files).drop("months")
 
 
 def match_refunds(trips: DataFrame) -> DataFrame:

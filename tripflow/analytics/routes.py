@@ -10,6 +10,7 @@ from tripflow.operators.joins import broadcast_if_small
 from tripflow.operators.metrics import trip_count
 from tripflow.operators.ordering import exact_percentiles
 from tripflow.operators.trips import ROUTE, with_duration, with_route
+from tripflow.session import materialize
 
 
 def route_counts(trips: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def fare_outliers(trips: DataFrame, factor: float = 4, min_route_trips: int = 5)
     bill, median = F.col("total_amount"), F.col("route_median")
     billed = with_route(trips).where(is_finite(bill) & (bill > 0))
     medians = exact_percentiles(billed, ROUTE, "total_amount", {"route_median": 50})
-    usual = broadcast_if_small(medians.where(F.col("num_values") >= min_route_trips))
+    usual = broadcast_if_small(materialize(medians.where(F.col("num_values") >= min_route_trips)))
     direction = F.when(bill > median * factor, "high").when(bill < median / factor, "low")
     return (
         billed.join(usual, ROUTE)

@@ -1,5 +1,6 @@
 """Small expressions on numbers and names."""
 
+from collections.abc import Iterable
 from functools import reduce
 from operator import and_
 
@@ -34,6 +35,12 @@ def floor_div(number: ColumnOrName, divisor: Column | int) -> Column:
     return F.floor(as_column(number) / divisor)
 
 
+def look_up(numbers: Iterable[float], index: ColumnOrName) -> Column:
+    """The entry at ``index``, from 0, of a constant list of finite numbers; null outside the list."""
+    constants = ", ".join(f"{float(number)!r}D" for number in numbers)
+    return F.get(F.expr(f"array({constants})"), as_column(index).cast("int"))
+
+
 def file_stem(name: ColumnOrName) -> Column:
     """The text before the first dot, which may be empty."""
     return F.substring_index(name, ".", 1)

@@ -4,8 +4,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.basics import finite
-from tripflow.models.rides import hour_and_weekend
+from tripflow.functions.basics import finite, look_up
+from tripflow.models.rides import TIMES_OF_WEEK, time_of_week
 from tripflow.operators.joins import broadcast_if_small, join_null_safe
 from tripflow.operators.metrics import trip_count
 from tripflow.operators.trips import (
@@ -19,7 +19,6 @@ from tripflow.session import materialize
 
 # Each measure is judged given the route, the time of week and the measures before it.
 _MEASURES = {"distance": "trip_distance", "duration": "duration_s", "bill": "total_amount"}
-_TIMES_OF_WEEK = 48
 # A measure that is missing counts like one this many standard deviations off.
 _MISSING_DEVIATION = 4.0
 # Measures are compared as logarithms; differences below about one percent are not taken seriously.
@@ -35,20 +34,20 @@ def score_unusual_trips(trips: DataFrame) -> DataFrame:
     """
     logs = {name: _signed_log(column) for name, column in _MEASURES.items()}
     is_normal = has_plausible_distance() & has_plausible_duration() & has_plausible_bill()
-    described = with_duration(trips).withColumns({**logs, "is_normal": is_normal, "time": hour_and_weekend()})
+    described = with_duration(trips).withColumns({**logs, "is_normal": is_normal, "time": time_of_week()})
     compared = join_null_safe(described, _route_norms(described), ROUTE)
     compared = compared.withColumns({name: F.col(name) - F.col(f"usual_{name}") for name in _MEASURES})
 
     counts, offsets, covariance = _time_norms(compared.where("is_normal"))
     time_surprise = np.log((counts.max() + 1) / (counts + 1))
     surprises = {
-        "time": F.coalesce(F.get(F.lit(time_surprise.tolist()), "time"), F.lit(_MISSING_DEVIATION**2 / 2)),
+        "time": F.coalesce(look_up(time_surprise, "time"), F.lit(_MISSING_DEVIATION**2 / 2)),
         "route": F.col("route_surprise"),
     }
     # Forward substitution with the Cholesky factor turns the differences into independent deviations.
     factor = np.linalg.cholesky(covariance + _MIN_VARIANCE * np.eye(len(_MEASURES))).tolist()
     for row, name in enumerate(_MEASURES):
-        rest = F.col(name) - F.coalesce(F.get(F.lit(offsets[:, row].tolist()), "time"), F.lit(0.0))
+        rest = F.col(name) - F.coalesce(look_up(offsets[:, row], "time"), F.lit(0.0))
         for earlier, weight in zip(_MEASURES, factor[row][:row], strict=False):
             rest -= weight * F.coalesce(earlier, F.lit(0.0))
         compared = compared.withColumn(name, rest / factor[row][row])
@@ -86,7 +85,7 @@ def _time_norms(differences: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndar
         F.array(*(F.avg(name) for name in _MEASURES)),
         F.array(*(F.avg(F.col(one) * F.col(other)) for one in _MEASURES for other in _MEASURES)),
     )
-    counts, offsets, scatter = np.zeros(_TIMES_OF_WEEK), np.zeros((_TIMES_OF_WEEK, size)), np.zeros((size, size))
+    counts, offsets, scatter = np.zeros(TIMES_OF_WEEK), np.zeros((TIMES_OF_WEEK, size)), np.zeros((size, size))
     for time, count, means, products in moments.collect():
         counts[time], offsets[time] = count, means
         scatter += count * (np.reshape(products, (size, size)) - np.outer(means, means))

@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.functions.basics import look_up
 from tripflow.functions.times import day_of, hour_of_day
 from tripflow.operators.metrics import pickups_per_zone, sums
 from tripflow.operators.trips import filter_time_range
@@ -42,18 +43,15 @@ def forecast_zone_demand(trips: DataFrame, history: Calendar, horizon: Calendar)
     usual = np.bincount(months, minlength=12) * counts.mean()
     season = ((np.bincount(months, counts, 12) + 1) / (usual + 1)) ** _SEASON_TRUST
 
-    def pick(values: np.ndarray, index: Column) -> Column:
-        return F.get(F.lit(values.tolist()), index)
-
     zones = past.groupBy("zone_id").agg(*sums("num_trips"), _sums_by(F.weekday(day), range(7)).alias("by_weekday"))
-    weekday_share = (F.get("by_weekday", F.weekday(day)) + _RHYTHM_PRIOR_TRIPS * pick(city_rhythm, F.weekday(day))) / (
+    weekday_share = (F.get("by_weekday", F.weekday(day)) + _RHYTHM_PRIOR_TRIPS * look_up(city_rhythm, F.weekday(day))) / (
         F.col("num_trips") + _RHYTHM_PRIOR_TRIPS
     )
-    level = F.col("num_trips") * weekday_share / pick(weekday_days, F.weekday(day))
+    level = F.col("num_trips") * weekday_share / look_up(weekday_days, F.weekday(day))
     days_ahead = F.sequence(F.lit(horizon.start), F.lit(horizon.end - timedelta(days=1)))
     return (
         zones.withColumn("pickup_date", F.explode(days_ahead))
-        .select("zone_id", day, (level * pick(season, F.month(day) - 1)).alias("predicted_trips"))
+        .select("zone_id", day, (level * look_up(season, F.month(day) - 1)).alias("predicted_trips"))
         .join(daily, ["zone_id", "pickup_date"], "left")
         .select("zone_id", day, F.coalesce("num_trips", F.lit(0)).alias("actual_trips"), "predicted_trips")
     )

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.basics import finite
 from tripflow.functions.times import week_period
-from tripflow.models.rides import hour_and_weekend
+from tripflow.models.rides import time_of_week
 from tripflow.operators.joins import broadcast_if_small, join_null_safe
 from tripflow.operators.metrics import trip_count
 from tripflow.session import materialize
 
 # From the broadest to the narrowest trait that similar trips share.
-_SIMILAR = ["vendor_id", "hour_and_weekend", "pickup_zone_id"]
+_SIMILAR = ["vendor_id", "time_of_week", "pickup_zone_id"]
 
 
 def fill_passenger_counts(trips: DataFrame, prior_trips: int = 200) -> DataFrame:
@@ -22,7 +22,7 @@ def fill_passenger_counts(trips: DataFrame, prior_trips: int = 200) -> DataFrame
     groups add little noise. Estimates keep their fractions, which keeps sums unbiased.
     """
     recorded = finite("passenger_count")
-    described = trips.withColumn("hour_and_weekend", hour_and_weekend())
+    described = trips.withColumn("time_of_week", time_of_week())
     groups = materialize(
         described.groupBy(*_SIMILAR).agg(F.count(recorded).alias("known"), F.sum(recorded).alias("riders"))
     )
@@ -33,8 +33,8 @@ def fill_passenger_counts(trips: DataFrame, prior_trips: int = 200) -> DataFrame
         riders = F.coalesce(F.sum("riders").over(level), F.lit(0)) + prior_trips * F.col("estimate")
         groups = groups.withColumn("estimate", riders / (F.sum("known").over(level) + prior_trips))
 
-    estimated = join_null_safe(described, broadcast_if_small(groups.select(*_SIMILAR, "estimate")), _SIMILAR)
-    return estimated.select(
+    estimates = broadcast_if_small(groups.select(*_SIMILAR, "estimate"))
+    return join_null_safe(described, estimates, _SIMILAR).select(
         *trips.columns, F.coalesce(recorded, "estimate").alias("passengers"), recorded.isNull().alias("is_estimated")
     )
 

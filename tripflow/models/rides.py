@@ -1,91 +1,74 @@
-"""Predicting a ride's duration and way of paying from what is known when it starts.
-
-Both are linear models on hashed features. Spark first reduces all trips to weighted cells, whose number is
-bounded by zones, hours and distance bands, so the solver's many passes never touch the trips themselves.
-"""
+"""Predicting a ride's duration and way of paying from its pickup time, distance and zones."""
 
+import math
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.times import hour_of_day, is_weekend
-from tripflow.operators.metrics import trip_count
+from tripflow.models.additive import AdditiveModel
 from tripflow.operators.trips import MAX_PLAUSIBLE_SECONDS, MIN_PLAUSIBLE_SECONDS, has_plausible_distance
-from tripflow.operators.zones import primary_zones
-from tripflow.session import materialize
+from tripflow.operators.zones import borough_number, primary_zones
+from tripflow.schemas import BOROUGHS
 
 CARD, CASH = 1, 2
+TIMES_OF_WEEK = 48
+
+# Zone ids share an effect only if they differ by a multiple of this.
+_ZONE_SLOTS = 1021
 
-_CATEGORIES = ["pickup_zone_id", "pickup_borough", "dropoff_borough", "hour", "weekend", "hour_and_weekend"]
-_NUMBERS = ["log_miles", "log_miles_squared"]
-_HASH_SLOTS = 2**15
+# Broad categories stand beside narrow ones, so that a thin zone or hour falls back on its borough or day.
+_CATEGORIES = {
+    "pickup_slot": _ZONE_SLOTS,
+    "pickup_borough": len(BOROUGHS) + 1,
+    "dropoff_borough": len(BOROUGHS) + 1,
+    "time_of_week": TIMES_OF_WEEK,
+    "hour": 24,
+    "weekend": 2,
+}
+_NUMBERS = ("log_miles", "log_miles_squared")
 
 
-def hour_and_weekend() -> Column:
+def time_of_week() -> Column:
     """The pickup hour, counted from 24 on Saturdays and Sundays."""
     return hour_of_day("pickup_datetime") + 24 * is_weekend("pickup_datetime").cast("int")
 
 
 def _with_features(rides: DataFrame, zones: DataFrame) -> DataFrame:
-    boroughs = primary_zones(zones).select("zone_id", "borough")
+    boroughs = primary_zones(zones).select("zone_id", borough_number())
     for end in ("pickup", "dropoff"):
-        named = boroughs.toDF("zone_id", f"{end}_borough")
-        rides = rides.join(named, F.col(f"{end}_zone_id") == F.col("zone_id"), "left").drop("zone_id")
-    return rides.withColumns(
-        {
-            "hour": hour_of_day("pickup_datetime"),
-            "weekend": is_weekend("pickup_datetime"),
-            "hour_and_weekend": hour_and_weekend(),
-            "log_miles": F.log1p("trip_distance"),
-            "log_miles_squared": F.pow(F.log1p("trip_distance"), 2),
-        }
-    )
-
-
-def _cells(rides: DataFrame, zones: DataFrame, label: Column, *split_by: Column) -> tuple[DataFrame, int]:
-    """Rides averaged per category and half doubling of distance, and their total number."""
-    band = F.floor(2 * F.log2(1 + F.col("trip_distance")))
-    groups = _with_features(rides, zones).groupBy(*_CATEGORIES, band, *split_by)
-    means = groups.agg(trip_count(), F.avg(label).alias("label"), *(F.avg(name).alias(name) for name in _NUMBERS))
-    cells = materialize(means.select(*_CATEGORIES, *_NUMBERS, "label", "num_trips"))
-    (num_rides,) = cells.agg(F.sum("num_trips")).first()
-    if not num_rides:
-        raise ValueError("there are no rides to learn from")
-    return cells, num_rides
-
-
-def _hasher() -> FeatureHasher:
-    return FeatureHasher(
-        inputCols=[*_CATEGORIES, *_NUMBERS], categoricalCols=_CATEGORIES, numFeatures=_HASH_SLOTS, outputCol="features"
+        rides = rides.join(boroughs.toDF(f"{end}_zone_id", f"{end}_borough"), f"{end}_zone_id", "left")
+    return (
+        rides.withColumns({"time_of_week": time_of_week(), "log_miles": F.log1p("trip_distance")})
+        .selectExpr(
+            "*",
+            f"pmod(pickup_zone_id, {_ZONE_SLOTS}) AS pickup_slot",
+            "time_of_week % 24 AS hour",
+            "time_of_week div 24 AS weekend",
+            "log_miles * log_miles AS log_miles_squared",
+        )
+        .fillna(0, list(_CATEGORIES))
     )
 
 
 @dataclass(frozen=True)
 class DurationModel:
-    """Ridge regression of a ride's log duration, so that traffic and place act as factors."""
+    """An additive model of a ride's log duration, so that traffic and place act as factors."""
 
-    pipeline: PipelineModel
+    model: AdditiveModel
 
     @classmethod
-    def fit(cls, rides: DataFrame, zones: DataFrame, prior_rides: float = 2.0) -> "DurationModel":
-        """Learn from ``plausible_rides``. An effect needs about ``prior_rides`` rides to be half believed."""
-        cells, num_rides = _cells(rides, zones, F.log("duration_s"))
-        regression = LinearRegression(
-            weightCol="num_trips", regParam=prior_rides / num_rides, standardization=False, tol=1e-4
-        )
-        return cls(Pipeline(stages=[_hasher(), regression]).fit(cells))
+    def fit(cls, rides: DataFrame, zones: DataFrame, prior_rides: float = 5) -> "DurationModel":
+        """Learn from ``plausible_rides``."""
+        labelled = _with_features(rides, zones).withColumn("label", F.log("duration_s"))
+        return cls(AdditiveModel.fit(labelled, "label", _CATEGORIES, _NUMBERS, prior_rides))
 
     def predict(self, rides: DataFrame, zones: DataFrame) -> DataFrame:
-        """Add ``predicted_s`` from each ride's pickup time, distance and zones."""
-        seconds = F.least(F.greatest(F.exp("prediction"), F.lit(MIN_PLAUSIBLE_SECONDS)), F.lit(MAX_PLAUSIBLE_SECONDS))
-        scored = self.pipeline.transform(_with_features(rides, zones))
-        return scored.select(*rides.columns, seconds.alias("predicted_s"))
+        """Add ``predicted_s``, which is always a plausible duration."""
+        seconds = F.greatest(F.exp(self.model.prediction()), F.lit(MIN_PLAUSIBLE_SECONDS))
+        predicted = F.least(seconds, F.lit(MAX_PLAUSIBLE_SECONDS)).alias("predicted_s")
+        return _with_features(rides, zones).select(*rides.columns, predicted)
 
 
 def card_or_cash_rides(trips: DataFrame) -> DataFrame:
@@ -96,24 +79,25 @@ def card_or_cash_rides(trips: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class CashModel:
-    """Logistic regression of whether a ride is paid in cash rather than by card."""
+    """Linear discriminant analysis of whether a ride is paid in cash rather than by card.
 
-    pipeline: PipelineModel
+    A least-squares fit to the 0/1 label gives the discriminant's direction in one scan, where logistic
+    regression would need many.
+    """
+
+    model: AdditiveModel
 
     @classmethod
-    def fit(cls, rides: DataFrame, zones: DataFrame, effect_spread: float = 0.4) -> "CashModel":
-        """Learn from ``card_or_cash_rides``. Effects on the log odds are expected within ``effect_spread``."""
-        cells, num_rides = _cells(rides, zones, F.col("paid_cash").cast("double"), F.col("paid_cash"))
-        regression = LogisticRegression(
-            weightCol="num_trips",
-            family="binomial",
-            regParam=1 / (effect_spread**2 * num_rides),
-            standardization=False,
-            tol=1e-4,
-        )
-        return cls(Pipeline(stages=[_hasher(), regression]).fit(cells))
+    def fit(cls, rides: DataFrame, zones: DataFrame, prior_rides: float = 25) -> "CashModel":
+        """Learn from ``card_or_cash_rides``."""
+        labelled = _with_features(rides, zones).withColumn("label", F.col("paid_cash").cast("double"))
+        return cls(AdditiveModel.fit(labelled, "label", _CATEGORIES, _NUMBERS, prior_rides))
 
     def predict(self, rides: DataFrame, zones: DataFrame) -> DataFrame:
-        """Add ``cash_chance`` from each ride's pickup time, distance and zones."""
-        scored = self.pipeline.transform(_with_features(rides, zones))
-        return scored.select(*rides.columns, vector_to_array("probability")[1].alias("cash_chance"))
+        """Add ``cash_chance``."""
+        cash = min(max(self.model.label_mean, 0.001), 0.999)
+        explained = min(max(self.model.explained_share, 0), 0.99)
+        between_kinds = cash + explained * (0.5 - cash)
+        steepness = 1 / ((1 - explained) * cash * (1 - cash))
+        log_odds = math.log(cash / (1 - cash)) + steepness * (self.model.prediction() - between_kinds)
+        return _with_features(rides, zones).select(*rides.columns, (1 / (1 + F.exp(-log_odds))).alias("cash_chance"))

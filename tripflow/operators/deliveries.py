@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType
 
-from tripflow.operators.ranges import count_by_week_hour
+from tripflow.operators.ranges import sum_by_week_hour
 from tripflow.operators.trips import fits_schema, project_trips, typed_trips
 from tripflow.operators.zones import borough_members, join_pickup_zone
 from tripflow.schemas import TRIP_VALUES
@@ -107,9 +107,8 @@ def stale_reports(requests: DataFrame, key: str, trips: DataFrame, zones: DataFr
             "after": F.col("weight") * F.col("will_be").cast("int"),
         }
     )
-    answers = count_by_week_hour(requests, key, pickups, ["before", "after"])
     return (
-        answers.select(key, F.inline_outer(F.arrays_zip("before", "after")))
+        sum_by_week_hour(requests, key, pickups, ["before", "after"])
         .groupBy(key)
         .agg(
             F.count_if(F.col("before") != F.col("after")).alias("changed_cells"),

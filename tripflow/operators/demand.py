@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.basics import fill_template, floor_div
+from tripflow.functions.basics import fill_template
 from tripflow.functions.times import DAY_NAMES, hour_of_day, weekday_name, weekday_number
 from tripflow.operators.metrics import trip_count
 from tripflow.operators.ordering import PREVIEW_ROWS
-from tripflow.operators.ranges import count_by_week_hour
+from tripflow.operators.ranges import sum_by_week_hour
 from tripflow.operators.trips import filter_time_range
 from tripflow.operators.zones import borough_members, join_pickup_zone, semi_join_borough
 
@@ -27,10 +27,15 @@ def pickup_cell() -> list[Column]:
     ]
 
 
+def with_day_name(counts: DataFrame) -> DataFrame:
+    """Add ``day_of_week`` to counts by ``CELL``, keeping ``num_trips`` last."""
+    others = [name for name in counts.columns if name != "num_trips"]
+    return counts.select(*others, weekday_name("day_of_week_num").alias("day_of_week"), "num_trips")
+
+
 def count_by_hour_weekday(trips: DataFrame) -> DataFrame:
     """``num_trips`` per pickup hour and weekday. Cells without trips give no row."""
-    counts = trips.groupBy(*pickup_cell()).agg(trip_count())
-    return counts.select(*CELL, weekday_name("day_of_week_num").alias("day_of_week"), "num_trips")
+    return with_day_name(trips.groupBy(*pickup_cell()).agg(trip_count()))
 
 
 def demand_profile(trips: DataFrame, zones: DataFrame, borough: str, start: str | date, end: str | date) -> DataFrame:
@@ -40,45 +45,26 @@ def demand_profile(trips: DataFrame, zones: DataFrame, borough: str, start: str
 
 
 def answer_requests(requests: DataFrame, key: str, trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Add ``counts``, the 168 cells of its ``demand_profile``, to every valid request, in one scan."""
-    pickups = join_pickup_zone(trips, borough_members(zones), "inner").withColumnRenamed("weight", "counts")
-    return count_by_week_hour(requests, key, pickups, ["counts"])
-
-
-def _line(num_trips: Column, cell: Column) -> Column:
-    weekday = (cell % 7).cast("bigint")
-    return F.struct(
-        floor_div(cell, 7).alias("hour_of_day"),
-        weekday.alias("day_of_week_num"),
-        weekday_name(weekday).alias("day_of_week"),
-        num_trips.alias("num_trips"),
-    )
-
+    """The lines of the ``demand_profile`` of every valid request, in one scan.
 
-def report_lines(answers: DataFrame, *keep: str) -> DataFrame:
-    """One row per answer and cell with trips: the columns to ``keep``, then those of a ``demand_profile``."""
-    cells = answers.select(*keep, F.posexplode("counts").alias("cell", "count")).where(F.col("count") > 0)
-    return cells.withColumn("line", _line(F.col("count"), F.col("cell"))).select(*keep, "line.*")
+    The result is partitioned by the unique column ``key``, so reshaping reports needs no further shuffle.
+    """
+    pickups = join_pickup_zone(trips, borough_members(zones), "inner").withColumnRenamed("weight", "num_trips")
+    return with_day_name(sum_by_week_hour(requests, key, pickups, ["num_trips"]).where("num_trips > 0"))
 
 
-def with_summary(answers: DataFrame) -> DataFrame:
-    """Add each report's ``title``, its ``row_count`` and a ``preview`` of its first lines."""
-    counts = F.col("counts")
-    used_cells = F.array_compact(F.transform(counts, lambda count, cell: F.when(count > 0, cell)))
-    first_cells = F.slice("used_cells", 1, PREVIEW_ROWS)
-    summary = {
-        "title": fill_template(TITLE, "borough", "start_date", "end_date"),
-        "row_count": F.size("used_cells").cast("bigint"),
-        "preview": F.transform(first_cells, lambda cell: _line(counts[cell], cell)),
-    }
-    return answers.withColumn("used_cells", used_cells).withColumns(summary).drop("used_cells")
+def report_title() -> Column:
+    """The ``title`` of a request's report, with its dates as they were written."""
+    return fill_template(TITLE, "borough", "start_date", "end_date").alias("title")
 
 
-def report_previews(answers: DataFrame, key: str) -> DataFrame:
+def report_previews(requests: DataFrame, lines: DataFrame, key: str) -> DataFrame:
     """The first lines of every report, numbered from 1, with its title and row count."""
-    lines = with_summary(answers).select(key, "title", "row_count", F.posexplode("preview").alias("index", "line"))
-    line_no = (F.col("index") + 1).alias("line_no")
-    return lines.select(key, line_no, "title", "row_count", "line.*").drop("day_of_week")
+    in_order = Window.partitionBy(key).orderBy(*CELL)
+    whole_report = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = lines.withColumns({"line_no": F.row_number().over(in_order), "row_count": F.count("*").over(whole_report)})
+    titled = numbered.where(F.col("line_no") <= PREVIEW_ROWS).join(requests.select(key, report_title()), key)
+    return titled.select(key, "line_no", "title", "row_count", *CELL, "num_trips")
 
 
 def pivot_weekdays(lines: DataFrame, *report: str) -> DataFrame:

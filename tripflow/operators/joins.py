@@ -11,16 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.basics import all_of
-from tripflow.session import materialize
 
-# At up to about 100 bytes a row this is a broadcast of at most 50 MB.
-BROADCAST_ROW_LIMIT = 500_000
+# At up to about 100 bytes a row this is a broadcast of at most 100 MB.
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Compute and count ``rows``, which must have a bounded width, and broadcast them only if they are few."""
-    rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Count ``rows`` and broadcast them only if they are few; otherwise joins with them shuffle.
+
+    The rows should be materialized, and must have a few columns of fixed width.
+    """
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROW_LIMIT else rows
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

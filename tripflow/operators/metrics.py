@@ -16,12 +16,12 @@ TOTALS = ("num_trips", *MEASURES)
 
 def trip_count() -> Column:
     """The aggregate ``num_trips`` over trips, repeats included."""
-    return F.count("*").alias("num_trips")
+    return F.expr("count(*) AS num_trips")
 
 
 def sums(*names: str) -> list[Column]:
     """A sum for each column, under its own name. Sums skip nulls and are null if all values are."""
-    return [F.sum(name).alias(name) for name in names]
+    return [F.expr(f"sum(`{name}`) AS `{name}`") for name in names]
 
 
 def trip_totals() -> list[Column]:

@@ -70,7 +70,7 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     holds_position = F.lit(False)
     for position in positions.values():
         holds_position |= (position - F.col("below")).between(1, F.col("count"))
-    wanted = broadcast_if_small(bands.where(holds_position).drop("count"))
+    wanted = broadcast_if_small(materialize(bands.where(holds_position).drop("count")))
 
     within_band = Window.partitionBy(*keys, "band").orderBy(value)
     ranked = (

@@ -1,11 +1,12 @@
 """Answering any number of requests in one scan of the trips.
 
 Requests and trips both grow, and a range may span centuries, so pairing each request with its trips would
-be quadratic. Instead the trips are reduced once to counts per borough and hour, refined to seconds in the
+be quadratic. Instead the trips are reduced once to sums per borough and hour, refined to seconds in the
 hours that some request's bound cuts. Each request then takes a bounded number of lookups, however long its
 range is and however many trips it holds.
 
-Requests are rows with ``borough``, ``start_time`` and ``end_time`` in whole seconds.
+Requests are rows with a requestable ``borough``, and ``start_time`` and ``end_time`` in whole seconds. A
+``tick`` is one second in one borough: the boroughs' timelines are laid end to end on a single number line.
 """
 
 from collections.abc import Sequence
@@ -13,174 +14,137 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.basics import floor_div
 from tripflow.functions.times import DAY_SECONDS, HOUR_SECONDS, WEEK_HOURS, WEEK_SECONDS, clock_second
 from tripflow.operators.joins import broadcast_if_small
 from tripflow.operators.metrics import sums, trip_count
-from tripflow.operators.zones import borough_members, is_requestable, join_pickup_zone
+from tripflow.operators.zones import borough_members, borough_number, join_pickup_zone
 from tripflow.session import materialize, shuffle_partitions
 
-# Cut hours are remembered modulo this many hours, which bounds their broadcast at 5 * 2**15 short rows.
-# An hour that merely shares a remainder with a cut one is refined without need, which changes no result.
-_DIAL_HOURS = 2**15
-
-# A week's row takes about 3 kB for each weight, so this is a broadcast of some tens of megabytes.
-_WEEK_BROADCAST_LIMIT = 10_000
-
 # Lengths in seconds of the aligned blocks that ranges are assembled from. Each divides the next, and the
 # last is longer than the years 1 to 9999.
 _BLOCK_SECONDS = (1, 10, 60, 600, HOUR_SECONDS, 6 * HOUR_SECONDS, *(DAY_SECONDS * 8**n for n in range(9)))
+
+# The length of one borough's timeline: whole weeks and whole blocks, and longer than any timestamp reaches.
+_BOROUGH_TICKS = 7 * _BLOCK_SECONDS[-1]
+
+# Cut hours are remembered modulo this prime, so their broadcast never exceeds that many numbers. An hour
+# that merely shares a remainder with a cut one is refined without need, which changes no result.
+_DIAL_HOURS = 500_009
+
 _BITS_PER_WORD = 64
+_CUTS_AN_HOUR = f"tick % {HOUR_SECONDS} != 0"
 
 
-def count_by_week_hour(requests: DataFrame, key: str, pickups: DataFrame, weights: Sequence[str]) -> DataFrame:
-    """Add to each request, for each of ``weights``, an array of its 168 sums by hour and weekday.
+def sum_by_week_hour(requests: DataFrame, key: str, pickups: DataFrame, weights: Sequence[str]) -> DataFrame:
+    """For each request, ``hour_of_day`` and ``day_of_week_num``, the sums of ``weights`` within its range.
 
-    ``pickups`` has ``borough``, ``pickup_datetime`` and the whole-number weights. Cell ``7 * hour + weekday``
-    (Sunday 0) is the running total of that hour of the week at the request's end, less that at its start.
-    The result is partitioned by the unique column ``key``.
+    ``pickups`` has ``borough``, ``pickup_datetime`` and the whole-number weights. A sum is the running total
+    of that hour of the week at the request's end, less that at its start. The result has all 168 cells of a
+    request, zeros included, and is partitioned by the unique column ``key``.
     """
-    spans = _with_seconds(requests)
-    bounds = _bounds(spans)
-    ticks = materialize(_snap(pickups, bounds).groupBy("borough", "second").agg(*sums(*weights)))
-    into_hour = _sums_into_hour(ticks, bounds, weights)
-    weeks = broadcast_if_small(_sums_up_to_week(ticks, bounds, weights), _WEEK_BROADCAST_LIMIT)
+    spans = _spans(requests, key)
+    totals = materialize(_running_totals(_snap(pickups, spans), spans, weights))
+    at_cuts = broadcast_if_small(totals.where(_CUTS_AN_HOUR))
+    at_hours = broadcast_if_small(totals.where(f"NOT {_CUTS_AN_HOUR}"))
 
-    for side in ("start", "end"):
-        renamed = into_hour.toDF("borough", f"{side}_second", f"{side}_into_hour")
-        spans = spans.join(renamed, ["borough", f"{side}_second"], "left")
+    for bound in ("start", "end"):
+        spans = spans.join(at_cuts.toDF(bound, f"{bound}_cut"), bound, "left")
     # Requests are few bytes but much work; spread them before they widen, or Spark would use one task.
-    spans = spans.repartition(shuffle_partitions(requests.sparkSession), key)
-    for side in ("start", "end"):
-        spans = spans.withColumn(f"{side}_week", floor_div(f"{side}_second", WEEK_SECONDS))
-        spans = spans.join(weeks.toDF("borough", f"{side}_week", f"{side}_sums"), ["borough", f"{side}_week"])
+    spread = spans.repartition(shuffle_partitions(requests.sparkSession), key)
+    cells = spread.selectExpr("*", f"explode(sequence(0L, {WEEK_HOURS - 1})) AS since_monday")
+    for bound in ("start", "end"):
+        # At a bound, every other hour of the week has the total that it still has when it next begins.
+        hour = f"{bound} div {HOUR_SECONDS}"
+        begins = F.expr(f"({hour} + pmod(since_monday - {hour}, {WEEK_HOURS})) * {HOUR_SECONDS}")
+        totals_then = at_hours.toDF(f"{bound}_hour", f"{bound}_totals")
+        cells = cells.withColumn(f"{bound}_hour", begins).join(totals_then, f"{bound}_hour", "left")
+
+    def total_at(bound: str, weight: str) -> str:
+        return f"if({bound}_hour < {bound}, {bound}_cut.{weight}, {bound}_totals.{weight})"
+
+    return cells.selectExpr(
+        key,
+        "since_monday % 24 AS hour_of_day",
+        "(since_monday div 24 + 1) % 7 AS day_of_week_num",
+        *(f"{total_at('end', weight)} - {total_at('start', weight)} AS {weight}" for weight in weights),
+    )
 
-    def within_range(weight: str) -> Column:
-        at_start, at_end = _running_totals("start", weight), _running_totals("end", weight)
-        return F.zip_with(at_start, at_end, lambda start, end: end - start).alias(weight)
 
-    return spans.select(*requests.columns, *map(within_range, weights))
+def _tick(moment: str) -> Column:
+    return borough_number() * _BOROUGH_TICKS + clock_second(moment)
 
 
-def _with_seconds(requests: DataFrame) -> DataFrame:
-    start = clock_second("start_time")
-    return requests.withColumns({"start_second": start, "end_second": F.greatest(start, clock_second("end_time"))})
+def _spans(requests: DataFrame, key: str) -> DataFrame:
+    """Each request's ``start`` and ``end`` ticks. A reversed range becomes an empty one."""
+    ticks = requests.select(key, _tick("start_time").alias("start"), _tick("end_time").alias("end"))
+    return materialize(ticks.withColumn("end", F.greatest("start", "end")))
 
 
 def _bounds(spans: DataFrame) -> DataFrame:
-    return spans.select("borough", F.explode(F.array("start_second", "end_second")).alias("second"))
-
-
-def _cuts_an_hour() -> Column:
-    return F.col("second") % HOUR_SECONDS != 0
-
-
-def _hour_of_week(second: str) -> Column:
-    """Hours since Monday midnight."""
-    return F.pmod(floor_div(second, HOUR_SECONDS), F.lit(WEEK_HOURS))
-
-
-def _snap(pickups: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Add ``second``: the pickup's own in an hour that a bound cuts, otherwise the first of its hour."""
-    hour = floor_div("second", HOUR_SECONDS)
-    dial = (hour % _DIAL_HOURS).alias("dial")
-    cut_hours = bounds.where(is_requestable() & _cuts_an_hour()).select("borough", dial).distinct()
-    return (
-        pickups.where(F.col("pickup_datetime").isNotNull())
-        .withColumn("second", clock_second("pickup_datetime"))
-        .select("*", dial)
-        .join(F.broadcast(cut_hours.withColumn("is_cut", F.lit(True))), ["borough", "dial"], "left")
-        .withColumn("second", F.when(F.col("is_cut"), F.col("second")).otherwise(hour * HOUR_SECONDS))
-    )
+    return spans.selectExpr("explode(array(start, end)) AS tick")
 
 
-def _sums_into_hour(ticks: DataFrame, bounds: DataFrame, weights: Sequence[str]) -> DataFrame:
-    """For each bound within an hour, the sums from the top of that hour. A window holds at most 3600 rows."""
-    cuts = bounds.where(_cuts_an_hour()).withColumn("is_bound", F.lit(True))
-    earlier = (
-        Window.partitionBy("borough", floor_div("second", HOUR_SECONDS))
-        .orderBy("second")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+def _snap(pickups: DataFrame, spans: DataFrame) -> DataFrame:
+    """Add ``tick``: the pickup's own in an hour that a bound cuts, otherwise the first of its hour."""
+    dial = f"tick div {HOUR_SECONDS} % {_DIAL_HOURS} AS dial"
+    cut_hours = _bounds(spans).where(_CUTS_AN_HOUR).selectExpr(dial, "true AS is_cut").distinct()
     return (
-        ticks.unionByName(cuts, allowMissingColumns=True)
-        .groupBy("borough", "second")
-        .agg(*sums(*weights), F.max("is_bound").alias("is_bound"))
-        .withColumn("into_hour", F.struct(*(F.sum(weight).over(earlier).alias(weight) for weight in weights)))
-        .where("is_bound")
-        .select("borough", "second", "into_hour")
+        pickups.where("pickup_datetime IS NOT NULL")
+        .withColumn("tick", _tick("pickup_datetime"))
+        .selectExpr("*", dial)
+        .join(F.broadcast(cut_hours), "dial", "left")
+        .withColumn("tick", F.expr(f"if(is_cut, tick, tick - tick % {HOUR_SECONDS})"))
     )
 
 
-def _sums_up_to_week(ticks: DataFrame, bounds: DataFrame, weights: Sequence[str]) -> DataFrame:
-    """For each week that holds a bound, the running totals of its 168 hours before and after that week.
+def _running_totals(pickups: DataFrame, spans: DataFrame, weights: Sequence[str]) -> DataFrame:
+    """For each ``tick`` that a request looks up, the ``totals`` of its hour of the week before it.
 
-    A window holds one row per week, and an array one entry per hour of the week, in report order.
+    Those are the cutting bounds and every full hour in the week of a bound and the next. A window holds one
+    hour of the week of one borough, so at most 3600 rows for each week of the history.
     """
-    week, hour = floor_div("second", WEEK_SECONDS).alias("week"), F.col("hour_of_week")
-    asked = (
-        bounds.select("borough", week)
-        .distinct()
-        .select("*", F.explode(F.sequence(F.lit(0), F.lit(WEEK_HOURS - 1))).alias("hour_of_week"))
-        .withColumns({"is_asked": F.lit(True), **{weight: F.lit(0) for weight in weights}})
-    )
-    so_far = Window.partitionBy("borough", hour).orderBy("week")
-    totals = {}
-    for weight in weights:
-        totals[f"{weight}_after"] = F.sum(weight).over(so_far)
-        totals[f"{weight}_before"] = totals[f"{weight}_after"] - F.col(weight)
-    report_cell = 7 * (hour % 24) + (floor_div(hour, 24) + 1) % 7
-    arrays = [F.col("cells")[name].alias(name) for name in ("hour_of_week", *totals)]
+    bounds = _bounds(spans)
+    monday = f"tick - tick % {WEEK_SECONDS}"
+    weeks = bounds.selectExpr(f"explode(array({monday}, {monday} + {WEEK_SECONDS})) AS monday").distinct()
+    hours = weeks.selectExpr(f"explode(sequence(monday, monday + {WEEK_SECONDS - 1}, {HOUR_SECONDS})) AS tick")
+    wanted = hours.union(bounds.where(_CUTS_AN_HOUR)).selectExpr("tick", "true", *("0" for _ in weights))
+    so_far = f"PARTITION BY tick div {_BOROUGH_TICKS}, tick div {HOUR_SECONDS} % {WEEK_HOURS} ORDER BY tick"
+    before = ", ".join(f"sum({name}) OVER ({so_far} ROWS UNBOUNDED PRECEDING) - {name} AS {name}" for name in weights)
     return (
-        ticks.select("borough", week, _hour_of_week("second").alias("hour_of_week"), *weights)
-        .unionByName(asked, allowMissingColumns=True)
-        .groupBy("borough", "week", hour)
-        .agg(*sums(*weights), F.max("is_asked").alias("is_asked"))
-        .withColumns(totals)
-        .where("is_asked")
-        .groupBy("borough", "week")
-        .agg(F.sort_array(F.collect_list(F.struct(report_cell, hour, *totals))).alias("cells"))
-        .select("borough", "week", F.struct(*arrays))
+        pickups.selectExpr("tick", "false AS is_wanted", *weights)
+        .union(wanted)
+        .groupBy("tick")
+        .agg(F.bool_or("is_wanted").alias("is_wanted"), *sums(*weights))
+        .selectExpr("tick", "is_wanted", f"struct({before}) AS totals")
+        .where("is_wanted")
+        .drop("is_wanted")
     )
 
 
-def _running_totals(side: str, weight: str) -> Column:
-    """The 168 running totals at a request's start or end."""
-    week, bound_hour = F.col(f"{side}_sums"), _hour_of_week(f"{side}_second")
-    into_hour = F.coalesce(F.col(f"{side}_into_hour")[weight], F.lit(0))
-
-    def at_bound(hour: Column, cell: Column) -> Column:
-        before, after = week[f"{weight}_before"][cell], week[f"{weight}_after"][cell]
-        return F.when(hour < bound_hour, after).when(hour > bound_hour, before).otherwise(before + into_hour)
-
-    return F.transform(week["hour_of_week"], at_bound)
-
-
 def request_totals(requests: DataFrame, key: str, trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Per request ``key``: its trips, how many its report shows, their zones, takings and first and last time.
 
     Extremes and distinct zones cannot be subtracted from running totals, and one huge or NaN amount would
     spoil every later one. So each range is assembled from a few aligned blocks, whose zones are bitmaps.
     """
-    spans = _with_seconds(requests)
+    spans = _spans(requests, key)
     zone_index = F.row_number().over(Window.partitionBy("borough").orderBy("zone_id")) - 1
-    members = borough_members(zones).withColumn("zone_index", zone_index)
-    members = members.withColumns(
-        {
-            "word": floor_div("zone_index", _BITS_PER_WORD),
-            "zone_bits": F.expr(f"shiftleft(1L, zone_index % {_BITS_PER_WORD})"),
-        }
+    members = (
+        borough_members(zones)
+        .withColumn("bit", zone_index)
+        .selectExpr("*", f"bit div {_BITS_PER_WORD} AS word", f"shiftleft(1L, bit % {_BITS_PER_WORD}) AS zone_bits")
     )
+    zone_bits = F.bit_or("zone_bits").alias("zone_bits")
     ticks = (
-        _snap(join_pickup_zone(trips, members, "inner"), _bounds(spans))
-        .groupBy("borough", "word", "second")
+        _snap(join_pickup_zone(trips, members, "inner"), spans)
+        .groupBy("word", "tick")
         .agg(
             trip_count(),
             F.sum("weight").alias("reported_trips"),
             *sums("total_amount"),
             F.min("pickup_datetime").alias("first_pickup"),
             F.max("pickup_datetime").alias("last_pickup"),
-            F.bit_or("zone_bits").alias("zone_bits"),
+            zone_bits,
         )
     )
     merged = [
@@ -188,38 +152,39 @@ def request_totals(requests: DataFrame, key: str, trips: DataFrame, zones: DataF
         F.min("first_pickup").alias("first_pickup"),
         F.max("last_pickup").alias("last_pickup"),
     ]
-    zone_bits = F.bit_or("zone_bits").alias("zone_bits")
     blocks = (
         ticks.withColumn("length", F.explode(F.lit(list(_BLOCK_SECONDS[:-1]))))
-        .groupBy("borough", "word", "length", floor_div("second", F.col("length")).alias("block"))
+        .groupBy("word", "length", F.expr("tick div length AS block"))
         .agg(*merged, zone_bits)
     )
     totals = (
         _covering_blocks(spans.repartition(shuffle_partitions(requests.sparkSession), key))
-        .join(blocks, ["borough", "length", "block"])
+        .join(blocks, ["length", "block"])
         .groupBy(key, "word")
         .agg(*merged, zone_bits)
         .groupBy(key)
         .agg(*merged, F.sum(F.bit_count("zone_bits")).alias("num_zones"))
     )
     counts = ["num_trips", "reported_trips", "num_zones"]
-    every_request = requests.select(key).join(totals, key, "left").fillna(0, counts)
+    every_request = spans.select(key).join(totals, key, "left").fillna(0, counts)
     return every_request.select(key, *counts, "total_amount", "first_pickup", "last_pickup")
 
 
 def _covering_blocks(spans: DataFrame) -> DataFrame:
     """One row per span and block (``length``, ``block``) that lies in it while the block's parent does not."""
     levels = F.map_from_arrays(F.lit(list(_BLOCK_SECONDS[:-1])), F.lit(list(_BLOCK_SECONDS[1:])))
-    length, parent = F.col("length"), F.col("parent_length")
-    first, stop = F.ceil(F.col("start_second") / length), floor_div("end_second", length)
-    per_parent = floor_div(parent, length)
-    inner_first = F.ceil(F.col("start_second") / parent) * per_parent
-    inner_stop = floor_div("end_second", parent) * per_parent
-
-    def numbers(low: Column, high: Column) -> Column:
-        return F.when(low < high, F.sequence(low, high - 1)).otherwise(F.array())
-
-    margins = F.concat(numbers(first, inner_first), numbers(inner_stop, stop))
-    blocks = F.when(inner_first < inner_stop, margins).otherwise(numbers(first, stop))
-    per_level = spans.select("*", F.explode(levels).alias("length", "parent_length"))
-    return per_level.withColumn("block", F.explode(blocks))
+    per_level = spans.select("*", F.explode(levels).alias("length", "parent")).selectExpr(
+        "*",
+        "(start + length - 1) div length AS first",
+        "end div length AS stop",
+        "(start + parent - 1) div parent * (parent div length) AS inner_first",
+        "end div parent * (parent div length) AS inner_stop",
+    )
+
+    def numbers(low: str, high: str) -> str:
+        return f"if({low} < {high}, sequence({low}, {high} - 1), array())"
+
+    margins = f"concat({numbers('first', 'inner_first')}, {numbers('inner_stop', 'stop')})"
+    return per_level.selectExpr(
+        "*", f"explode(if(inner_first < inner_stop, {margins}, {numbers('first', 'stop')})) AS block"
+    )

@@ -14,7 +14,6 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from tripflow.functions.basics import all_of
 from tripflow.functions.times import day_of, in_range, seconds_between, wall_time, week_period
 from tripflow.periods import WEEK
 from tripflow.schemas import TRIP_VALUES
@@ -44,45 +43,41 @@ _TUESDAY = 1
 
 def project_trips(published: DataFrame, *keep: str) -> DataFrame:
     """The ten trip columns under their stored names, in the file's own types, and the columns to ``keep``."""
-    return published.select(*(F.col(source).alias(name) for name, source in PUBLISHED_NAMES.items()), *keep)
+    return published.selectExpr(*(f"{source} AS {name}" for name, source in PUBLISHED_NAMES.items()), *keep)
 
 
-def convert(rows: DataFrame, name: str, target: DataType) -> Column:
-    """A column in another type, or null where the value does not fit.
+def _conversions(rows: DataFrame, schema: StructType) -> dict[str, str]:
+    """SQL for each column whose type differs from its declared one: the value in that type, else null.
 
     Fractions go to the nearest whole number, halves to the even one. Instants are read on the UTC clock,
     so that the session's time zone never matters.
     """
-    value, source = F.col(name), rows.schema[name].dataType
-    if source == target:
-        return value
-    if isinstance(source, TimestampType) and isinstance(target, TimestampNTZType):
-        return wall_time("1970-01-01") + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(value)
-    if isinstance(source, FractionalType) and isinstance(target, IntegralType):
-        value = F.rint(value)
-    return value.try_cast(target)
+    conversions = {}
+    for field in schema:
+        name, source, target = field.name, rows.schema[field.name].dataType, field.dataType
+        if isinstance(source, TimestampType) and isinstance(target, TimestampNTZType):
+            conversions[name] = f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * unix_micros({name})"
+        elif isinstance(source, FractionalType) and isinstance(target, IntegralType):
+            conversions[name] = f"try_cast(rint({name}) AS {target.simpleString()})"
+        elif source != target:
+            conversions[name] = f"try_cast({name} AS {target.simpleString()})"
+    return conversions
 
 
 def fits_schema(rows: DataFrame, schema: StructType) -> Column:
     """Whether every value of a row can take its declared type. Null fits any type."""
-    return all_of(*(_fits(rows, field.name, field.dataType) for field in schema))
-
-
-def _fits(rows: DataFrame, name: str, target: DataType) -> Column:
-    if rows.schema[name].dataType == target:
-        return F.lit(True)
-    return F.col(name).isNull() | convert(rows, name, target).isNotNull()
+    checks = [f"({name} IS NULL OR ({value}) IS NOT NULL)" for name, value in _conversions(rows, schema).items()]
+    return F.expr(" AND ".join(["true", *checks]))
 
 
 def coerce_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     """``rows`` with the columns of ``schema`` in their declared types. A misfit value fails the query."""
 
-    def strictly(name: str, target: DataType) -> Column:
-        message = F.concat(F.lit(f"{name} does not fit {target.simpleString()}: "), F.col(name).cast("string"))
-        return F.when(_fits(rows, name, target), convert(rows, name, target)).otherwise(F.raise_error(message))
+    def strictly(name: str, value: str) -> Column:
+        message = f"concat('{name} does not fit {schema[name].dataType.simpleString()}: ', string({name}))"
+        return F.expr(f"coalesce({value}, if({name} IS NULL, NULL, raise_error({message})))")
 
-    drifted = [field for field in schema if rows.schema[field.name].dataType != field.dataType]
-    return rows.withColumns({field.name: strictly(field.name, field.dataType) for field in drifted})
+    return rows.withColumns({name: strictly(name, value) for name, value in _conversions(rows, schema).items()})
 
 
 def tag_partition(trips: DataFrame, month: str | Column) -> DataFrame:

@@ -28,7 +28,7 @@ _CSV_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 
 def project_zones(published: DataFrame) -> DataFrame:
     """Published zone rows in the schema of the zones table."""
-    renamed = published.select(*(F.col(source).alias(name) for name, source in PUBLISHED_NAMES.items()))
+    renamed = published.selectExpr(*(f"{source} AS {name}" for name, source in PUBLISHED_NAMES.items()))
     return coerce_schema(renamed, ZONES)
 
 
@@ -80,9 +80,14 @@ def is_requestable() -> Column:
     return F.col("borough").isNotNull() & F.col("borough").isin(*BOROUGHS)
 
 
+def borough_number() -> Column:
+    """The position of ``borough`` among the requestable ones, from 1; 0 for any other."""
+    return F.array_position(F.lit(list(BOROUGHS)), F.col("borough"))
+
+
 def join_pickup_zone(trips: DataFrame, zones: DataFrame, how: str = "left") -> DataFrame:
     """Pair each trip with every zone row of its pickup zone. By default trips without one stay."""
-    return trips.join(zones, F.col("pickup_zone_id") == F.col("zone_id"), how)
+    return trips.join(zones, F.expr("pickup_zone_id = zone_id"), how)
 
 
 def label_pickup_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:

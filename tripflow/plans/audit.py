@@ -51,4 +51,4 @@ def _preview(rows: DataFrame, size: int) -> list[str]:
 def _append(warehouse: Warehouse, dataset: str, entries: list[tuple[str | None, int, list[str]]]) -> None:
     now = datetime.now(UTC).replace(tzinfo=None)
     rows = [(dataset, key, count, len(preview), f"[{','.join(preview)}]", now) for key, count, preview in entries]
-    warehouse.audit.append(small_table(warehouse.spark, rows, warehouse.audit.schema))
+    warehouse.audit.append(small_table(warehouse.spark, rows, warehouse.audit.schema).coalesce(1))

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tripflow.functions.basics import file_stem
-from tripflow.functions.times import WEEK_HOURS
-from tripflow.operators.demand import CELL, answer_requests, demand_profile, report_lines, with_summary
-from tripflow.operators.ordering import sort_result
+from tripflow.operators.demand import CELL, answer_requests, demand_profile, report_title, with_day_name
+from tripflow.operators.ordering import PREVIEW_ROWS
 from tripflow.operators.requests import (
     FILE_PRECEDENCE,
     REQUEST_FIELDS,
@@ -33,7 +32,7 @@ _REPORTS = schema_of(
     title=STRING,
     row_count=BIGINT,
     preview=STRING,
-    counts=ArrayType(BIGINT),
+    lines=ArrayType(schema_of(hour_of_day=BIGINT, day_of_week_num=BIGINT, num_trips=BIGINT)),
 )
 _REJECTED_FILES = schema_of(file_name=STRING, mtime_ms=BIGINT, error=STRING)
 _REJECTED_CONFIGS = StructType([*REQUEST_CONFIGS, *schema_of(error=STRING)])
@@ -43,8 +42,8 @@ _PRECEDENCE = ("poll_no", *FILE_PRECEDENCE)
 class ReportStore:
     """The reports and the requests that were set aside, under one folder.
 
-    A report is one row under its ``report_id``, with its title, row count, preview and 168 cells; a file for
-    each would be millions of tiny files. A report without trips keeps its row but has no lines.
+    A report is one row under its ``report_id``, with its title, row count, preview and up to 168 sorted
+    lines; a file for each would be millions of tiny files. A report without trips keeps its row but has no lines.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -61,12 +60,12 @@ class ReportStore:
 
     def lines(self) -> DataFrame:
         """The lines of all reports, with the file and poll that each report came from."""
-        return report_lines(self.reports.read(), "report_id", "file_name", "poll_no")
+        return with_day_name(self.reports.read().select("report_id", "file_name", "poll_no", F.inline("lines")))
 
     def report(self, report_id: str) -> DataFrame:
         """The lines of one report, by hour and then weekday."""
         wanted = small_table(self.spark, [(report_id,)], schema_of(report_id=STRING))
-        return sort_result(report_lines(self.reports.lookup(wanted)), CELL)
+        return with_day_name(self.reports.lookup(wanted).select(F.inline("lines")))
 
 
 def answer_request(
@@ -79,11 +78,8 @@ def answer_request(
     error, report_id = request.select("error", "report_id").first()
     if error:
         raise ValueError(f"{error}: cannot report {filename!r} on {borough!r} from {start!r} to {end!r}")
-
-    counts = [0] * WEEK_HOURS
-    for line in demand_profile(trips, zones, borough, start, end).collect():
-        counts[7 * line.hour_of_day + line.day_of_week_num] = line.num_trips
-    store.reports.upsert(_as_reports(request.withColumn("counts", F.lit(counts))))
+    lines = demand_profile(trips, zones, borough, start, end).withColumn("report_id", F.lit(report_id))
+    store.reports.upsert(_as_reports(request, lines))
     return report_id
 
 
@@ -110,15 +106,23 @@ def answer_request_files(
         return
 
     winners = materialize(latest_per_report(accepted(decoded), _PRECEDENCE))
-    reports = _as_reports(answer_requests(winners, "report_id", filter_time_range(trips, start, end), zones))
+    lines = answer_requests(winners, "report_id", filter_time_range(trips, start, end), zones)
+    reports = _as_reports(winners, lines)
     if keep_newer:
         store.reports.merge(reports, lambda stored, new: latest_per_report(stored.unionByName(new), _PRECEDENCE))
     else:
         store.reports.upsert(reports)
 
 
-def _as_reports(answers: DataFrame) -> DataFrame:
-    return with_summary(answers).withColumn("preview", as_json(F.col("preview"))).to(_REPORTS)
+def _as_reports(requests: DataFrame, lines: DataFrame) -> DataFrame:
+    sorted_lines = F.sort_array(F.collect_list(F.struct(*CELL, "num_trips"))).alias("lines")
+    answered = requests.join(lines.groupBy("report_id").agg(sorted_lines), "report_id", "left")
+    summary = {
+        "title": report_title(),
+        "row_count": F.size("lines"),
+        "preview": as_json(F.slice("lines", 1, PREVIEW_ROWS)),
+    }
+    return answered.withColumn("lines", F.coalesce("lines", F.array())).withColumns(summary).to(_REPORTS)
 
 
 def admit_configs(store: ReportStore, configs: DataFrame) -> DataFrame:

@@ -51,9 +51,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root)
-        self.receipts = KeyedTable(spark, f"{root}/receipts", RECEIPTS, ["file_name"], shard_by=F.lit(0))
+        self.receipts = KeyedTable(spark, f"{root}/receipts", RECEIPTS, ["file_name"], hash_shards=1)
         self.trips = ParquetTable(spark, f"{root}/trips", TRIPS, partition_by="partition_date")
-        self.deliveries = KeyedTable(spark, f"{root}/deliveries", _DELIVERIES, ["delivery_id"], shard_by=F.lit(0))
+        self.deliveries = KeyedTable(spark, f"{root}/deliveries", _DELIVERIES, ["delivery_id"], hash_shards=1)
         self.zones = ParquetTable(spark, f"{root}/zones", ZONES)
         self.rejected_zone_lines = ParquetTable(spark, f"{root}/rejected_zone_lines", _REJECTED_LINES)
         self.zone_counts = ParquetTable(spark, f"{root}/zone_counts", ZONE_COUNTS)

@@ -63,23 +63,23 @@ def answer_request_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report lines of every valid request in a table; the others are set aside."""
     raw = RawTables(spark, data_dir)
     valid = admit_configs(ReportStore.scratch(spark), raw.table("request_configs"))
-    return demand.report_lines(demand.answer_requests(valid, "request_id", raw.trips(), raw.zones()), "request_id")
+    return demand.answer_requests(valid, "request_id", raw.trips(), raw.zones())
 
 
 def demand_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's answer with a row per hour and a column per weekday."""
-    return demand.pivot_weekdays(demand.report_lines(_answers(spark, data_dir), "request_id"), "request_id")
+    return demand.pivot_weekdays(_answers(spark, data_dir), "request_id")
 
 
 def demand_stack_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each weekday's segment starts and ends in the hourly bars of every request's chart."""
-    lines = demand.report_lines(_answers(spark, data_dir), "request_id")
-    return demand.stack_offsets(lines.drop("day_of_week_num"), "request_id")
+    return demand.stack_offsets(_answers(spark, data_dir).drop("day_of_week_num"), "request_id")
 
 
 def report_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title, row count and first ten lines of every request's report."""
-    return demand.report_previews(_answers(spark, data_dir), "request_id")
+    valid = RawTables(spark, data_dir).valid_requests()
+    return demand.report_previews(valid, _answers(spark, data_dir), "request_id")
 
 
 def request_trip_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from tripflow.operators.ranges import request_totals
 from tripflow.periods import DEFAULT_CALENDAR
 from tripflow.plans.reports import ReportStore, answer_request_files
 from tripflow.plans.warehouse import Warehouse
-from tripflow.session import materialize
 from tripflow.sources.raw_tables import RawTables
 
 
@@ -135,15 +134,14 @@ def semi_join_borough(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid request file with the totals of the trips that it matches."""
     raw = RawTables(spark, data_dir)
-    valid = materialize(requests.accepted(raw.decoded_requests()))
-    return request_totals(valid, "file_name", raw.trips(), raw.zones())
+    return request_totals(requests.accepted(raw.decoded_requests()), "file_name", raw.trips(), raw.zones())
 
 
 def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report lines of every valid request file, before files that share a name displace each other."""
     raw = RawTables(spark, data_dir)
-    valid = materialize(requests.accepted(raw.decoded_requests()))
-    return demand.report_lines(demand.answer_requests(valid, "file_name", raw.trips(), raw.zones()), "file_name")
+    valid = requests.accepted(raw.decoded_requests())
+    return demand.answer_requests(valid, "file_name", raw.trips(), raw.zones())
 
 
 def changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,8 +270,7 @@ def file_stem(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_template(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title of every valid request's chart."""
-    title = basics.fill_template(demand.TITLE, "borough", "start_date", "end_date")
-    return RawTables(spark, data_dir).valid_requests().select("request_id", title.alias("title"))
+    return RawTables(spark, data_dir).valid_requests().select("request_id", demand.report_title())
 
 
 def decode_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,14 +46,19 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where the result outlives the loss of any executor.
+    """Compute ``rows`` once into the shared folder, where the result outlives the loss of any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
 
-    The rows are cached for the duration so that the checkpoint records their measured size. Otherwise it
-    would inherit an estimate, which misleads the choice of joins and is squared by every self-join.
+def materialize_measured(rows: DataFrame) -> DataFrame:
+    """``materialize`` for the state of a loop.
+
+    The rows are cached for the duration, so that the checkpoint records their measured size. Otherwise it
+    inherits an estimate, which every self-join squares until planning grinds to a halt.
     """
-    shared_folder(rows.sparkSession)
     try:
-        return rows.persist().checkpoint()
+        return materialize(rows.persist())
     finally:
         rows.unpersist()
 
@@ -65,5 +70,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
     """A few control rows as a DataFrame of known size, without starting Python workers."""
+    if not rows:
+        return spark.range(0).to(schema).limit(0)
     columns = {name: [row[index] for row in rows] for index, name in enumerate(schema.names)}
     return spark.createDataFrame(pa.table(columns), schema)

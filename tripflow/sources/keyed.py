@@ -14,6 +14,12 @@ from tripflow.session import materialize, shuffle_partitions, small_table
 from tripflow.sources.folders import Folder
 from tripflow.sources.tables import overwriting
 
+# Writes alternate between two pointer files, so one that was cut short leaves the other.
+_POINTER_FILES = ("_live-0.json", "_live-1.json")
+
+# Sessions are sized for the trips; keyed tables are much smaller.
+_SHUFFLE_PARTITIONS_PER_SHARD = 8
+
 
 @dataclass(frozen=True)
 class _Pointer:
@@ -22,6 +28,12 @@ class _Pointer:
     step: int | None = None
     live_sides: dict[str, int] = field(default_factory=dict)
 
+    def has_seen(self, step: int | None) -> bool:
+        return step is not None and self.step is not None and step <= self.step
+
+    def idle_side(self, shard: str) -> int:
+        return 1 - self.live_sides.get(shard, 1)
+
 
 class KeyedTable:
     """A table whose rows are replaced by key, in which every write takes effect wholly or not at all.
@@ -33,8 +45,9 @@ class KeyedTable:
     A write may carry a ``step``, such as a batch or poll number, which is saved together with its rows. A
     write whose step is not above the saved one is skipped, so a replay after a restart changes nothing.
 
-    ``shard_by`` is a non-null whole number derived from the keys. By default keys are hashed into as many
-    shards as the session that creates the table has shuffle partitions. A table takes one writer at a time.
+    ``shard_by`` is a non-null whole number derived from the keys. Without it keys are hashed into
+    ``hash_shards``, which is fixed by the first write and by default grows with that session's shuffle
+    partitions. A table takes one writer at a time.
     """
 
     def __init__(
@@ -44,12 +57,14 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         shard_by: Column | None = None,
+        hash_shards: int | None = None,
     ) -> None:
         self.spark = spark
         self.schema = schema
         self.keys = list(keys)
         self._folder = Folder(spark, path)
         self._shard_by = shard_by
+        self._hash_shards = hash_shards or max(1, shuffle_partitions(spark) // _SHUFFLE_PARTITIONS_PER_SHARD)
 
     @property
     def path(self) -> str:
@@ -62,16 +77,19 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """All stored rows."""
-        return self._read(self._pointer().live_sides)
+        pointer = self._pointer()
+        return self._read(pointer, pointer.live_sides)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The stored rows for ``keys``, reading only their shards."""
-        return self._matching(self._read(self._shards_of(keys)), keys, "left_semi")
+        pointer = self._pointer()
+        return self._matching(self._read(pointer, self._shards_of(pointer, keys)), keys, "left_semi")
 
     def replace(self, rows: DataFrame, step: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        if not self._is_replay(step):
-            self._write(rows, self._pointer().live_sides, step)
+        pointer = self._pointer()
+        if not pointer.has_seen(step):
+            self._write(pointer, rows, pointer.live_sides, step)
 
     def upsert(self, rows: DataFrame, step: int | None = None) -> None:
         """Insert ``rows``, replacing stored rows with the same keys."""
@@ -82,77 +100,67 @@ class KeyedTable:
     ) -> None:
         """Replace the rows whose keys occur in ``changes`` by ``combine(those stored rows, changes)``.
 
-        A key for which ``combine`` returns no row is deleted.
+        ``combine`` may only return rows for those keys. A key for which it returns none is deleted.
         """
-        if self._is_replay(step):
+        pointer = self._pointer()
+        if pointer.has_seen(step):
+            return
+        if not pointer.live_sides:
+            self._write(pointer, combine(self._read(pointer, []), changes), [], step)
             return
-        shards = []
-        if self._pointer().live_sides:
-            changes = materialize(changes)
-            shards = self._shards_of(changes)
-        stored = self._read(shards)
+        changes = materialize(changes)
+        shards = self._shards_of(pointer, changes)
+        stored = self._read(pointer, shards)
         merged = combine(self._matching(stored, changes, "left_semi"), changes).to(self.schema)
-        self._write(self._matching(stored, changes, "left_anti").unionByName(merged), shards, step)
+        self._write(pointer, self._matching(stored, changes, "left_anti").unionByName(merged), shards, step)
 
     def _matching(self, stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        return join_null_safe(stored, keys.select(*self.keys), self.keys, how)
+        return join_null_safe(stored, keys.select(*self.keys).distinct(), self.keys, how)
 
-    def _shard(self) -> Column:
-        hashed = F.pmod(F.xxhash64(*self.keys), F.lit(self._pointer().hash_shards))
-        return (hashed if self._shard_by is None else self._shard_by).cast("string")
+    def _shard(self, pointer: _Pointer) -> Column:
+        if self._shard_by is not None:
+            return self._shard_by
+        return F.pmod(F.xxhash64(*self.keys), F.lit(pointer.hash_shards))
 
-    def _shards_of(self, keys: DataFrame) -> list[str]:
+    def _shards_of(self, pointer: _Pointer, keys: DataFrame) -> list[str]:
         typed = keys.to(StructType([self.schema[key] for key in self.keys]))
-        return [shard for (shard,) in typed.select(self._shard()).distinct().collect()]
+        return [str(shard) for (shard,) in typed.select(self._shard(pointer)).distinct().collect()]
 
-    def _read(self, shards: Iterable[str]) -> DataFrame:
-        live = self._pointer().live_sides
+    def _read(self, pointer: _Pointer, shards: Iterable[str]) -> DataFrame:
+        live = pointer.live_sides
         paths = [f"{self.path}/shard={shard}/side={live[shard]}" for shard in shards if shard in live]
         if not paths:
             return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, replaced_shards: Iterable[str], step: int | None) -> None:
-        pointer = self._pointer()
-        on_first_side = [shard for shard, side in pointer.live_sides.items() if side == 0]
-        placed = (
-            rows.to(self.schema)
-            .withColumn("shard", self._shard())
-            .withColumn("side", F.col("shard").isin(on_first_side).cast("int"))
-            .hint("rebalance", "shard")
-            .sortWithinPartitions("shard", "side", *self.keys)
-        )
+    def _write(self, pointer: _Pointer, rows: DataFrame, replaced: Iterable[str], step: int | None) -> None:
+        on_first_side = [int(shard) for shard, side in pointer.live_sides.items() if side == 0]
+        placed = rows.to(self.schema).withColumn("shard", self._shard(pointer))
+        if self._shard_by is not None or pointer.hash_shards > 1:
+            # Without this every task would write a file into every shard.
+            placed = placed.hint("rebalance", "shard")
         stale = self._idle_files(pointer)
-        overwriting(placed, "shard", "side").parquet(self.path)
+        sided = placed.withColumn("side", F.col("shard").isin(on_first_side).cast("int"))
+        overwriting(sided, "shard", "side").parquet(self.path)
 
-        live = {shard: pointer.live_sides[shard] for shard in pointer.live_sides.keys() - set(replaced_shards)}
+        live = {shard: pointer.live_sides[shard] for shard in pointer.live_sides.keys() - set(replaced)}
         for shard in self._idle_files(pointer):
             # An idle side that still holds a file from before the write was given no rows.
             if shard not in stale or not self._folder.has(stale[shard]):
-                live[shard] = self._idle_side(pointer, shard)
+                live[shard] = pointer.idle_side(shard)
         saved = _Pointer(pointer.hash_shards, pointer.writes + 1, pointer.step if step is None else step, live)
-        self._folder.write_text(f"_live-{saved.writes % 2}.json", json.dumps(asdict(saved)))
+        self._folder.write_text(_POINTER_FILES[saved.writes % 2], json.dumps(asdict(saved)))
 
     def _idle_files(self, pointer: _Pointer) -> dict[str, str]:
         return {
             shard: sample
             for shard, subfolder in self._folder.partitions("shard").items()
-            if (sample := self._folder.any_data_file(f"{subfolder}/side={self._idle_side(pointer, shard)}"))
+            if (sample := self._folder.any_data_file(f"{subfolder}/side={pointer.idle_side(shard)}"))
         }
 
-    @staticmethod
-    def _idle_side(pointer: _Pointer, shard: str) -> int:
-        return 1 - pointer.live_sides.get(shard, 1)
-
-    def _is_replay(self, step: int | None) -> bool:
-        last = self.last_step()
-        return step is not None and last is not None and step <= last
-
     def _pointer(self) -> _Pointer:
-        # Writes alternate between two pointer files, so one that was cut short leaves the other.
-        found = [_Pointer(hash_shards=shuffle_partitions(self.spark))]
-        for name in ("_live-0.json", "_live-1.json"):
-            if self._folder.has(name):
-                with suppress(json.JSONDecodeError):
-                    found.append(_Pointer(**json.loads(self._folder.read_text(name))))
+        found = [_Pointer(self._hash_shards)]
+        for name in filter(self._folder.has, _POINTER_FILES):
+            with suppress(json.JSONDecodeError):
+                found.append(_Pointer(**json.loads(self._folder.read_text(name))))
         return max(found, key=lambda pointer: pointer.writes)

@@ -2,8 +2,10 @@
 
 import csv
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +41,14 @@ def read_trip_files(spark: SparkSession, raw_folder: str, months: Sequence[str])
 
     Column types drift from file to file, which a single scan cannot handle, so each is converted on its own.
     """
-    typed = [typed_trips(scan_trip_file(spark, raw_folder, month), month) for month in months]
+
+    @inheritable_thread_target(spark)
+    def read_month(month: str) -> DataFrame:
+        return typed_trips(scan_trip_file(spark, raw_folder, month), month)
+
+    # Listing a file's parts and reading its schema is mostly waiting, so the months do it side by side.
+    with ThreadPoolExecutor() as pool:
+        typed = list(pool.map(read_month, months))
     return reduce(DataFrame.union, typed) if typed else small_table(spark, [], TRIPS)
 
 

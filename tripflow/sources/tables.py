@@ -63,9 +63,8 @@ class ParquetTable:
         return list(self._sample_files())
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows to those already stored, in as few files as their size allows."""
-        arranged = self._arrange(rows).hint("rebalance", self._partition_by)
-        arranged.write.mode("append").partitionBy(self._partition_by).parquet(self.path)
+        """Add rows to those already stored."""
+        self._arrange(rows).write.mode("append").partitionBy(self._partition_by).parquet(self.path)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""

@@ -49,5 +49,8 @@ def run_order_table(spark: SparkSession, path: str) -> ParquetTable:
 
 def stream_run_orders(orders: ParquetTable, listings: DataFrame, poll_seconds: int | None = None) -> StreamingQuery:
     """Append one run order for each version of a request file, the first time that any poll lists it."""
-    versions = request_entries(listings).select(run_key(), *VERSION)
-    return start_batches(versions, lambda batch, _: append_unseen(orders, batch), orders.path, poll_seconds)
+
+    def order(batch: DataFrame, _batch_no: int) -> None:
+        append_unseen(orders, batch.select(*VERSION).distinct().select(run_key(), *VERSION))
+
+    return start_batches(request_entries(listings), order, orders.path, poll_seconds)

@@ -42,12 +42,12 @@ def start_batches(
 
 
 def append_unseen(table: ParquetTable, rows: DataFrame) -> None:
-    """Append the distinct ``rows`` that ``table`` lacks. Null equals null, and a replay adds nothing.
+    """Append those of the distinct ``rows`` that ``table`` lacks. Null equals null, and a replay adds nothing.
 
     The table serves as the stream's memory, since a state store would need a second copy of all of it. Only
     the partitions that the batch touches are read, and a small batch filters them before any shuffle.
     """
-    unseen = rows.to(table.schema).distinct()
+    unseen = rows.to(table.schema)
     if table.partitions():
         batch = materialize(unseen)
         fingerprint = F.xxhash64(*table.schema.names)

@@ -5,11 +5,11 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from tripflow.analytics.timelines import join_spells, pickup_bursts, sliding_demand
 from tripflow.functions.times import month_label
-from tripflow.operators.demand import answer_requests, report_lines
+from tripflow.operators.demand import CELL, answer_requests, with_day_name
 from tripflow.operators.maps import scale_counts
 from tripflow.operators.metrics import count_by_zone, mapped_zones, pickups_per_zone, sums, weekly_totals
 from tripflow.plans.warehouse import SHADED_ZONE_COUNTS, WEEKLY_TOTALS
@@ -54,7 +54,7 @@ class LiveZoneCounts(LiveTable):
     """Shaded pickups per Manhattan zone. One new trip can change every shade, so all rows are refreshed."""
 
     def __init__(self, spark: SparkSession, path: str, zones: DataFrame) -> None:
-        self.table = KeyedTable(spark, path, SHADED_ZONE_COUNTS, ["zone", "geometry"], shard_by=F.lit(0))
+        self.table = KeyedTable(spark, path, SHADED_ZONE_COUNTS, ["zone", "geometry"], hash_shards=1)
         self._zones = mapped_zones(zones)
 
     def start(self, trips: DataFrame, poll_seconds: int | None = None) -> StreamingQuery:
@@ -106,22 +106,20 @@ class LiveStandingReports(LiveTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, requests: DataFrame, zones: DataFrame) -> None:
-        self.table = KeyedTable(spark, path, schema_of(request_id=BIGINT, counts=ArrayType(BIGINT)), ["request_id"])
+        schema = schema_of(request_id=BIGINT, hour_of_day=BIGINT, day_of_week_num=BIGINT, num_trips=BIGINT)
+        self.table = KeyedTable(spark, path, schema, ["request_id"])
         self._requests = requests
         self._zones = zones
 
     def apply_batch(self, batch: DataFrame, batch_no: int) -> None:
         def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            both = arrived.join(stored.withColumnRenamed("counts", "earlier"), "request_id", "left")
-            total = F.zip_with("earlier", "counts", lambda earlier, added: earlier + added)
-            return both.withColumn("counts", F.coalesce(total, "counts"))
+            return stored.unionByName(arrived).groupBy("request_id", *CELL).agg(*sums("num_trips"))
 
-        answers = answer_requests(self._requests, "request_id", batch, self._zones)
-        affected = answers.select("request_id", "counts").where(F.array_max("counts") > 0)
-        self.table.merge(affected, add, step=batch_no)
+        lines = answer_requests(self._requests, "request_id", batch, self._zones)
+        self.table.merge(lines.drop("day_of_week"), add, step=batch_no)
 
     def read(self) -> DataFrame:
-        return report_lines(self.table.read(), "request_id")
+        return with_day_name(self.table.read())
 
 
 class LiveDistinctTrips(LiveTable):
@@ -133,7 +131,7 @@ class LiveDistinctTrips(LiveTable):
 
     def apply_batch(self, batch: DataFrame, batch_no: int) -> None:
         month = F.coalesce(month_label("pickup_datetime"), F.lit("unknown"))
-        append_unseen(self.table, batch.withColumn("pickup_month", month))
+        append_unseen(self.table, batch.select(*TRIP_VALUES.names).distinct().withColumn("pickup_month", month))
 
     def read(self) -> DataFrame:
         return self.table.read().drop("pickup_month")
