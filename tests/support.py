@@ -27,7 +27,10 @@ def start_session(scratch: Path) -> SparkSession:
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
+    # Tests run many short jobs, for which the JVM's quick compiler alone is the fastest.
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     return build_session("local[*]", settings)
 
 
@@ -101,3 +104,13 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as sorted tuples with nulls last."""
     rows = (frame.select(*columns) if columns else frame).collect()
     return sorted(map(tuple, rows), key=lambda row: [(value is None, value) for value in row])
+
+
+def data_files(folder: str | Path) -> set[Path]:
+    """The Parquet files under a folder. Every write gives its files new names."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
+def stop(*_args, **_kwargs) -> None:
+    """Stands in for a step at which the process is stopped."""
+    raise InterruptedError

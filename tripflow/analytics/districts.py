@@ -1,8 +1,8 @@
 """Dividing the zones into service districts that keep most trips inside.
 
 The search raises weighted modularity in the manner of the Louvain method (Blondel et al., 2008): it moves
-single zones, then whole districts, until neither helps. It starts from the boroughs and every pass is an
-improvement, so the result is never worse than they are.
+single zones, then whole districts, until neither helps. It starts with every zone alone. Should that end
+worse than the boroughs, it starts again from them; every pass is an improvement.
 """
 
 from pyspark.sql import DataFrame
@@ -63,23 +63,33 @@ def service_districts(trips: DataFrame, zones: DataFrame, min_gain: float = 2e-4
 
     degrees = links.groupBy("unit").agg(F.sum("weight").alias("num_trips"))
     located = degrees.join(primary_zones(zones), F.expr("unit = zone_id"), "left")
-    members = materialize_measured(located.selectExpr("unit", "min(unit) OVER (PARTITION BY borough) AS district"))
+    boroughs = located.selectExpr("unit", "min(unit) OVER (PARTITION BY borough) AS district")
+    members, modularity = _improve(links, _each_alone(links), total, min_gain)
+    if modularity < _modularity(_between_districts(links, boroughs), total):
+        members, modularity = _improve(links, materialize_measured(boroughs), total, min_gain)
+
+    return members.join(degrees, "unit").select(
+        F.col("unit").alias("zone_id"),
+        "num_trips",
+        F.expr("min(unit) OVER (PARTITION BY district) AS community"),
+        F.lit(modularity).alias("modularity"),
+    )
+
+
+def _improve(links: DataFrame, members: DataFrame, total: float, min_gain: float) -> tuple[DataFrame, float]:
+    """Move zones and merge districts in turn until neither helps. Returns the division and its modularity."""
     while True:
         members, _ = _settle(links, members, total, min_gain)
         district_links = compact(_between_districts(links, members))
-        alone = district_links.selectExpr("unit", "unit AS district").distinct()
-        merged, any_merged = _settle(district_links, alone, total, min_gain)
+        merged, any_merged = _settle(district_links, _each_alone(district_links), total, min_gain)
         if not any_merged:
-            break
+            return members, _modularity(district_links, total)
         renamed = members.join(merged.toDF("district", "merged"), "district")
         members = materialize_measured(renamed.selectExpr("unit", "merged AS district"))
 
-    return members.join(degrees, "unit").select(
-        F.col("unit").alias("zone_id"),
-        "num_trips",
-        F.expr("min(unit) OVER (PARTITION BY district) AS community"),
-        F.lit(_modularity(district_links, total)).cast("double").alias("modularity"),
-    )
+
+def _each_alone(links: DataFrame) -> DataFrame:
+    return links.selectExpr("unit", "unit AS district").distinct()
 
 
 def _with_districts(links: DataFrame, members: DataFrame) -> DataFrame:
@@ -93,10 +103,10 @@ def _between_districts(links: DataFrame, members: DataFrame) -> DataFrame:
     return merged.toDF("unit", "other", "weight")
 
 
-def _modularity(district_links: DataFrame, total: float) -> float | None:
+def _modularity(district_links: DataFrame, total: float) -> float:
     inside, degree = F.expr("sum(if(unit = other, weight, 0))") / total, F.sum("weight") / total
     terms = district_links.groupBy("unit").agg((inside - degree * degree).alias("term"))
-    return terms.agg(F.sum("term")).first()[0]
+    return terms.agg(F.sum("term")).first()[0] or 0.0
 
 
 def _settle(links: DataFrame, members: DataFrame, total: float, min_gain: float) -> tuple[DataFrame, bool]:

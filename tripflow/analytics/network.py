@@ -92,7 +92,8 @@ def catchments(trips: DataFrame) -> DataFrame:
     step = F.coalesce("next_zone_id", "zone_id")
 
     # Far enough ahead, every zone has reached its hub, and a hub's own zones have passed all of it.
-    far = _follow(links.select("zone_id", step.alias("ahead"), F.col("zone_id").alias("value")), "least(value, further_value)")
+    onward = links.select("zone_id", step.alias("ahead"), F.col("zone_id").alias("value"))
+    far = _follow(onward, "least(value, further_value)")
     hubs = far.join(far.select(F.col("ahead").alias("zone_id")), "zone_id", "left_semi")
     hubs = materialize_measured(hubs.select(F.col("zone_id").alias("member"), F.col("value").alias("hub_zone_id")))
 

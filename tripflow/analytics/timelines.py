@@ -9,7 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.basics import floor_div
-from tripflow.functions.times import HOUR_SECONDS, clock_second, day_of, hour_of_day, in_range, seconds_between, wall_time
+from tripflow.functions.times import (
+    HOUR_SECONDS,
+    clock_second,
+    day_of,
+    hour_of_day,
+    in_range,
+    seconds_between,
+    wall_time,
+)
 from tripflow.operators.metrics import sums, trip_count
 from tripflow.operators.trips import ROUTE, filter_time_range
 from tripflow.operators.zones import is_requestable, join_pickup_zone, primary_zones

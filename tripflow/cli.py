@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.periods import DEFAULT_CALENDAR, Calendar
 from tripflow.plans.loads import land_sources, load_zones, withdraw_month
-from tripflow.plans.reports import ReportStore, answer_request, answer_request_files, answer_request_folder
+from tripflow.plans.reports import ReportStore, answer_request, answer_request_folder
 from tripflow.plans.scheduled import run_monthly_update, run_weekly_update
 from tripflow.plans.warehouse import Warehouse
-from tripflow.plans.watcher import FolderWatcher
+from tripflow.plans.watcher import report_watcher
 from tripflow.queries.catalog import all_queries
 from tripflow.session import build_session
 from tripflow.sources.landing import raw_sources
@@ -83,8 +83,8 @@ def _answer(spark: SparkSession, args: Namespace) -> None:
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Answer the request files that are new or edited since the last pass."""
-    store = ReportStore(spark, args.reports)
-    watcher = FolderWatcher(spark, store.root, lambda runs: answer_request_files(store, runs, *_stored(spark, args)))
+    warehouse = Warehouse(spark, args.warehouse)
+    watcher = report_watcher(ReportStore(spark, args.reports), warehouse.trips.read, warehouse.zones.read)
     if args.every is None:
         watcher.poll(args.requests)
     else:

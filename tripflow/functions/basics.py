@@ -35,10 +35,14 @@ def floor_div(number: ColumnOrName, divisor: Column | int) -> Column:
     return F.floor(as_column(number) / divisor)
 
 
+def constant_array(numbers: Iterable[float]) -> Column:
+    """A literal array of finite numbers, built in one call to the JVM however long it is."""
+    return F.expr(f"array({', '.join(f'{float(number)!r}D' for number in numbers)})")
+
+
 def look_up(numbers: Iterable[float], index: ColumnOrName) -> Column:
-    """The entry at ``index``, from 0, of a constant list of finite numbers; null outside the list."""
-    constants = ", ".join(f"{float(number)!r}D" for number in numbers)
-    return F.get(F.expr(f"array({constants})"), as_column(index).cast("int"))
+    """The entry of ``numbers`` at ``index``, from 0; null outside the list."""
+    return F.get(constant_array(numbers), as_column(index).cast("int"))
 
 
 def file_stem(name: ColumnOrName) -> Column:

@@ -53,7 +53,7 @@ def score_unusual_trips(trips: DataFrame) -> DataFrame:
         compared = compared.withColumn(name, rest / factor[row][row])
         surprises[name] = F.pow(F.coalesce(name, F.lit(_MISSING_DEVIATION)), 2) / 2
 
-    largest = F.greatest(*(F.struct(value.alias("size"), F.lit(name).alias("name")) for name, value in surprises.items()))
+    largest = F.greatest(*(F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in surprises.items()))
     return compared.select(*trips.columns, sum(surprises.values()).alias("score"), largest["name"].alias("reason"))
 
 

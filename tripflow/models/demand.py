@@ -3,17 +3,17 @@
 from datetime import timedelta
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.basics import look_up
+from tripflow.functions.basics import constant_array, look_up
 from tripflow.functions.times import day_of, hour_of_day
 from tripflow.operators.metrics import pickups_per_zone, sums
 from tripflow.operators.trips import filter_time_range
 from tripflow.periods import Calendar
-from tripflow.session import materialize
+from tripflow.session import materialize, side_by_side
 
 # A zone's own weekly rhythm counts as much as the city's once it has this many pickups.
 _RHYTHM_PRIOR_TRIPS = 200
@@ -43,11 +43,10 @@ def forecast_zone_demand(trips: DataFrame, history: Calendar, horizon: Calendar)
     usual = np.bincount(months, minlength=12) * counts.mean()
     season = ((np.bincount(months, counts, 12) + 1) / (usual + 1)) ** _SEASON_TRUST
 
-    zones = past.groupBy("zone_id").agg(*sums("num_trips"), _sums_by(F.weekday(day), range(7)).alias("by_weekday"))
-    weekday_share = (F.get("by_weekday", F.weekday(day)) + _RHYTHM_PRIOR_TRIPS * look_up(city_rhythm, F.weekday(day))) / (
-        F.col("num_trips") + _RHYTHM_PRIOR_TRIPS
-    )
-    level = F.col("num_trips") * weekday_share / look_up(weekday_days, F.weekday(day))
+    weekday, all_days = F.weekday(day), F.col("num_trips")
+    zones = past.groupBy("zone_id").agg(*sums("num_trips"), _sums_by(weekday, range(7)).alias("by_weekday"))
+    on_weekday = F.get("by_weekday", weekday) + _RHYTHM_PRIOR_TRIPS * look_up(city_rhythm, weekday)
+    level = all_days * on_weekday / (all_days + _RHYTHM_PRIOR_TRIPS) / look_up(weekday_days, weekday)
     days_ahead = F.sequence(F.lit(horizon.start), F.lit(horizon.end - timedelta(days=1)))
     return (
         zones.withColumn("pickup_date", F.explode(days_ahead))
@@ -74,19 +73,28 @@ def cluster_zones(trips: DataFrame, clusters: int = 4, min_trips: int = 20, rest
         .agg(*sums("num_trips"), _sums_by(F.col("hour"), _HOURS).alias("profile"))
         .where(F.col("num_trips") >= min_trips)
         .withColumn("profile", F.transform("profile", lambda pickups: pickups / F.col("num_trips")))
-        .withColumn("features", array_to_vector("profile"))
     )
-    if profiles.isEmpty():
-        assigned, centres = profiles.withColumn("prediction", F.lit(0)), [[0.0] * len(_HOURS)]
+    if profiles.select("profile").distinct().count() <= clusters:
+        assigned = profiles.withColumn("centre", F.col("profile"))
     else:
-        fits = [KMeans(k=clusters, seed=seed, tol=0.0, maxIter=1000).fit(profiles) for seed in range(restarts)]
-        best = min(fits, key=lambda fit: (fit.summary.clusterSizes.count(0), fit.summary.trainingCost))
-        assigned, centres = best.transform(profiles), [centre.tolist() for centre in best.clusterCenters()]
+        assigned = _with_nearest_centre(profiles, clusters, restarts)
 
-    squares = F.zip_with("profile", F.get(F.lit(centres), "prediction"), lambda own, mean: F.pow(own - mean, 2))
+    squares = F.zip_with("profile", "centre", lambda own, mean: F.pow(own - mean, 2))
     return assigned.select(
         "zone_id",
         "num_trips",
-        F.min("zone_id").over(Window.partitionBy("prediction")).alias("cluster"),
+        F.min("zone_id").over(Window.partitionBy("centre")).alias("cluster"),
         F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)).alias("distance"),
     )
+
+
+def _with_nearest_centre(profiles: DataFrame, clusters: int, restarts: int) -> DataFrame:
+    vectors = profiles.withColumn("features", array_to_vector("profile"))
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=clusters, seed=seed, initSteps=clusters, tol=0.0, maxIter=1000).fit(vectors)
+
+    fits = side_by_side(profiles.sparkSession, fit, range(restarts))
+    best = min(fits, key=lambda model: model.summary.trainingCost)
+    centres = F.array(*(constant_array(centre) for centre in best.clusterCenters()))
+    return best.transform(vectors).withColumn("centre", F.get(centres, "prediction"))

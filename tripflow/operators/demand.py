@@ -62,7 +62,9 @@ def report_previews(requests: DataFrame, lines: DataFrame, key: str) -> DataFram
     """The first lines of every report, numbered from 1, with its title and row count."""
     in_order = Window.partitionBy(key).orderBy(*CELL)
     whole_report = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = lines.withColumns({"line_no": F.row_number().over(in_order), "row_count": F.count("*").over(whole_report)})
+    numbered = lines.withColumns(
+        {"line_no": F.row_number().over(in_order), "row_count": F.count("*").over(whole_report)}
+    )
     titled = numbered.where(F.col("line_no") <= PREVIEW_ROWS).join(requests.select(key, report_title()), key)
     return titled.select(key, "line_no", "title", "row_count", *CELL, "num_trips")
 

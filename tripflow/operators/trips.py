@@ -5,16 +5,9 @@ from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DataType,
-    FractionalType,
-    IntegralType,
-    StructType,
-    TimestampNTZType,
-    TimestampType,
-)
-
-from tripflow.functions.times import day_of, in_range, seconds_between, wall_time, week_period
+from pyspark.sql.types import FractionalType, IntegralType, StructType, TimestampNTZType, TimestampType
+
+from tripflow.functions.times import day_of, in_range, seconds_between, week_period
 from tripflow.periods import WEEK
 from tripflow.schemas import TRIP_VALUES
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators.polls import dedupe_requests, offered_versions, snapshot_state, track_files
+from tripflow.plans.reports import ReportStore, answer_request_files
 from tripflow.schemas import BIGINT, STRING, schema_of
 from tripflow.session import materialize
 from tripflow.sources.keyed import KeyedTable
@@ -70,5 +71,16 @@ class FolderWatcher:
         return runs.unionByName(repeats)
 
 
+def report_watcher(
+    store: ReportStore, read_trips: Callable[[], DataFrame], read_zones: Callable[[], DataFrame]
+) -> FolderWatcher:
+    """A watcher that answers into ``store`` and keeps its state there. Each pass opens the tables anew."""
+
+    def answer(runs: DataFrame) -> None:
+        answer_request_files(store, runs, read_trips(), read_zones())
+
+    return FolderWatcher(store.spark, store.root, answer)
+
+
 def _after(rows: DataFrame, poll_no: int | None) -> DataFrame:
     return rows if poll_no is None else rows.where(F.col("poll_no") > poll_no)

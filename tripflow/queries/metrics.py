@@ -38,7 +38,8 @@ def decode_zone_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_with_pickup_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip with the name and borough of its pickup zone, keeping those that match no zone."""
     raw = RawTables(spark, data_dir)
-    return label_pickup_zone(raw.trips().select("partition_date", "pickup_datetime", *ROUTE, "total_amount"), raw.zones())
+    trips = raw.trips().select("partition_date", "pickup_datetime", *ROUTE, "total_amount")
+    return label_pickup_zone(trips, raw.zones())
 
 
 def borough_trip_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from tripflow.operators import deliveries, demand, requests
 from tripflow.operators.polls import changed_files, track_files
 from tripflow.operators.ranges import request_totals
 from tripflow.plans.reports import ReportStore, admit_configs, answer_request, answer_request_files
-from tripflow.plans.watcher import FolderWatcher
+from tripflow.plans.watcher import FolderWatcher, report_watcher
 from tripflow.session import scratch_path
 from tripflow.sources.raw_tables import RawTables
 
@@ -39,8 +39,7 @@ def adhoc_request_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def poll_request_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports stored once the watcher has seen all polls of a changing folder."""
     raw, store = RawTables(spark, data_dir), ReportStore.scratch(spark)
-    watcher = FolderWatcher(spark, store.root, lambda runs: answer_request_files(store, runs, raw.trips(), raw.zones()))
-    watcher.catch_up(raw.table("request_listings"))
+    report_watcher(store, raw.trips, raw.zones).catch_up(raw.table("request_listings"))
     return store.lines()
 
 

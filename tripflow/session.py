@@ -3,9 +3,11 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -63,6 +65,16 @@ def materialize_measured(rows: DataFrame) -> DataFrame:
         rows.unpersist()
 
 
+def side_by_side[Item, Result](
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """``work`` for each item, from several threads, so that small independent Spark jobs overlap."""
+    with ThreadPoolExecutor() as pool:
+        # Each call gets a copy of its own of the caller's job group and other local properties.
+        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [each.result() for each in running]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of shuffle partitions that the session was sized with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

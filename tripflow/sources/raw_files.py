@@ -2,10 +2,8 @@
 
 import csv
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from tripflow.operators.ordering import number_rows
 from tripflow.operators.trips import typed_trips
 from tripflow.operators.zones import project_zones
 from tripflow.schemas import TRIPS
-from tripflow.session import small_table
+from tripflow.session import side_by_side, small_table
 
 # Where raw files are kept and what they are called; a trip file's name is filled with its month.
 DEFAULT_RAW_FOLDER = "data/raw"
@@ -41,14 +39,7 @@ def read_trip_files(spark: SparkSession, raw_folder: str, months: Sequence[str])
 
     Column types drift from file to file, which a single scan cannot handle, so each is converted on its own.
     """
-
-    @inheritable_thread_target(spark)
-    def read_month(month: str) -> DataFrame:
-        return typed_trips(scan_trip_file(spark, raw_folder, month), month)
-
-    # Listing a file's parts and reading its schema is mostly waiting, so the months do it side by side.
-    with ThreadPoolExecutor() as pool:
-        typed = list(pool.map(read_month, months))
+    typed = side_by_side(spark, lambda month: typed_trips(scan_trip_file(spark, raw_folder, month), month), months)
     return reduce(DataFrame.union, typed) if typed else small_table(spark, [], TRIPS)
 
 
