@@ -33,13 +33,14 @@ BODIES = {
         body(', "old": {"borough": 1, "borough": 2}'),
         '{"borough": {"a": 1, "a": 2}, ' + QUESTION + "}", body(', "\\u0062orough": "\\u0051ueens"'),
         body(', "end_date": "0001-01-01"'), body(', "filename": 1, "filename": ""'),
-        body(f', "note": "{"]}" * 50_000}"'),
+        body(', "note": ' + json.dumps("]}" * 50_000)),
     ],
     "malformed": [
         None, "", " ", "null", '"text"', f"[{body()}]", body()[:-1],
         body() + body(), f"{body()},{body()}", body() + "]",
         body() + "}", body() + " x", body(","), body().replace('"', "'"), body(', "a": NaN'), body(', "a": 01'),
-        body(', "a": "\t"'), body(', "a": "\\q"'), body(", a: 1"), body(" /* note */"), "\ufeff" + body(), "\f" + body(),
+        body(', "a": "\t"'), body(', "a": "\\q"'), body(", a: 1"), body(" /* note */"),
+        "\ufeff" + body(), "\f" + body(),
     ],
     "bad_field": [
         "{}", f'{{"inner": {body()}}}', body().replace("borough", "Borough"), body(', "borough": null'),

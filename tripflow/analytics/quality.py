@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.basics import finite, is_finite
 from tripflow.functions.times import in_range, month_label, month_start
 from tripflow.operators.metrics import sums, trip_count
-from tripflow.operators.trips import ROUTE
+from tripflow.operators.trips import ROUTE, is_in_file_month
 from tripflow.operators.zones import zone_ids
 from tripflow.periods import DEFAULT_CALENDAR, WEEK, Calendar
 from tripflow.schemas import TRIP_VALUES
@@ -66,7 +66,7 @@ def with_verdict(trips: DataFrame, zones: DataFrame) -> DataFrame:
     verdict = (
         F.when(pickup.isNull() | dropoff.isNull(), "no_time")
         .when(dropoff < pickup, "reversed")
-        .when(month_label(pickup) != F.col("partition_date"), "other_month")
+        .when(~is_in_file_month(), "other_month")
         .when(F.col("known_pickup_zone_id").isNull() | F.col("known_dropoff_zone_id").isNull(), "unknown_zone")
         .when(is_bad("trip_distance") | is_bad("total_amount"), "bad_measure")
         .otherwise(CLEAN)

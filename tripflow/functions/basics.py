@@ -37,7 +37,8 @@ def floor_div(number: ColumnOrName, divisor: Column | int) -> Column:
 
 def constant_array(numbers: Iterable[float]) -> Column:
     """A literal array of finite numbers, built in one call to the JVM however long it is."""
-    return F.expr(f"array({', '.join(f'{float(number)!r}D' for number in numbers)})")
+    literals = ", ".join(f"{float(number)!r}D" for number in numbers)
+    return F.expr(f"array({literals})")
 
 
 def look_up(numbers: Iterable[float], index: ColumnOrName) -> Column:

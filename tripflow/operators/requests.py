@@ -49,15 +49,18 @@ def decode_requests(files: DataFrame) -> DataFrame:
     On top of ``validate_requests``, ``error`` is ``malformed`` unless the body is exactly one JSON object in
     strict syntax. The body's ``filename`` defaults to the file's own name, and its stem names the report.
     """
-    # Variants tell a JSON string from other values, and a JSON null from an absent member.
+    # Variants tell a JSON string from any other value.
     members = F.from_json("body", ", ".join(f"{name} variant" for name in REQUEST_FIELDS), _STRICT_JSON)
     texts = {name: _json_string(F.col("members")[name]) for name in REQUEST_FIELDS}
     names_itself = F.array_contains(F.json_object_keys("body"), "filename")
     texts["filename"] = F.when(names_itself, texts["filename"]).otherwise(F.col("file_name"))
+    is_json = _is_one_json_object(F.col("body")).alias("is_json")
+    parsed = F.struct(is_json, *(text.alias(name) for name, text in texts.items()))
 
-    checked = validate_requests(files.withColumn("members", members).withColumns(texts))
-    error = F.when(_is_one_json_object(F.col("body")), F.col("error")).otherwise("malformed")
-    decoded = checked.withColumns({"error": error, "report_id": file_stem("filename")}).drop("body", "members")
+    # Behind a generator the body is parsed once; otherwise Spark would copy the parsing into every filter.
+    checked = validate_requests(files.withColumn("members", members).select(*files.columns, F.inline(F.array(parsed))))
+    error = F.when(F.col("is_json"), F.col("error")).otherwise("malformed")
+    decoded = checked.withColumns({"error": error, "report_id": file_stem("filename")}).drop("body", "is_json")
     return _only_if_valid(decoded, "report_id", "borough", "start_time", "end_time")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StructType, TimestampNTZType, TimestampType
 
-from tripflow.functions.times import day_of, in_range, seconds_between, week_period
+from tripflow.functions.times import day_of, in_range, month_start, seconds_between, week_period
 from tripflow.periods import WEEK
 from tripflow.schemas import TRIP_VALUES
 
@@ -102,6 +102,13 @@ def filter_weeks(trips: DataFrame, week_keys: Iterable[str]) -> DataFrame:
     return spanned.where(day_of(week_period("pickup_datetime")).isin(tuesdays))
 
 
+def is_in_file_month() -> Column:
+    """Whether a trip was picked up in the month of its file; never null."""
+    # Parsing the file's month costs a fraction of formatting the pickup's.
+    file_month = F.concat("partition_date", F.lit("-01")).try_cast("date")
+    return F.coalesce(month_start("pickup_datetime") == file_month, F.lit(False))
+
+
 def with_route(trips: DataFrame) -> DataFrame:
     """Trips that name both their zones, known or not."""
     return trips.where(F.col("pickup_zone_id").isNotNull() & F.col("dropoff_zone_id").isNotNull())

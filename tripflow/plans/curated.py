@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 from tripflow.analytics.quality import CLEAN, with_verdict
 from tripflow.functions.times import hour_of_day, month_label, week_period, weekday_name, weekday_number
 from tripflow.operators.metrics import with_week_labels
-from tripflow.operators.trips import coerce_schema, project_trips, tag_partition
+from tripflow.operators.trips import coerce_schema, is_in_file_month, project_trips, tag_partition
 from tripflow.schemas import BIGINT, INT, RAW_TRIPS, STRING, TRIP_VALUES, TRIPS, WALL_TIME, schema_of
-from tripflow.sources.tables import ParquetTable
+from tripflow.sources.tables import ParquetTable, gathered
 
 _QUARANTINE = StructType([*RAW_TRIPS, *schema_of(verdict=STRING)])
 _TRIP_CALENDAR = schema_of(
@@ -34,8 +34,11 @@ def build_trip_calendar(trips: DataFrame, path: str) -> ParquetTable:
     The trips table cannot be pruned by pickup time, because any file may hold strays. This one can.
     """
     table = ParquetTable(trips.sparkSession, path, _TRIP_CALENDAR, partition_by="pickup_month")
-    # Rebalancing gathers each month's strays into few files and splits large months over many tasks.
-    by_month = trips.withColumn("pickup_month", month_label("pickup_datetime")).hint("rebalance", "pickup_month")
+    pickups = trips.select("partition_date", "pickup_zone_id", "pickup_datetime")
+    pickups = pickups.withColumn("pickup_month", month_label("pickup_datetime"))
+    # Nearly all trips already lie in the file of their own month, so only the strays are shuffled.
+    strays = gathered(pickups.where(~is_in_file_month()), "pickup_month")
+    by_month = pickups.where(is_in_file_month()).union(strays).sortWithinPartitions("pickup_month")
     fields = {
         "hour_of_day": hour_of_day("pickup_datetime"),
         "day_of_week_num": weekday_number("pickup_datetime"),
@@ -59,8 +62,7 @@ class CheckedTrips:
         judged = with_verdict(project_trips(tagged, "partition_date", "published"), zones)
         is_clean = F.col("verdict") == CLEAN
         self.clean.replace_partitions(coerce_schema(judged.where(is_clean), TRIP_VALUES), months)
-        # Bad rows are a thin slice of every input file; rebalancing keeps them from becoming as many tiny files.
-        bad = judged.where(~is_clean).select("published.*", "verdict").hint("rebalance", "file_month")
+        bad = gathered(judged.where(~is_clean).select("published.*", "verdict"), "file_month")
         self.quarantine.replace_partitions(bad, months)
 
     def verdict_counts(self) -> DataFrame:

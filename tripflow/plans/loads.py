@@ -89,5 +89,5 @@ def load_zones(warehouse: Warehouse, path: str, skip_malformed: bool = False) ->
 def load_zone_lines(warehouse: Warehouse, lines: DataFrame, header: Sequence[str] = CSV_HEADER) -> None:
     """Replace the zones table by the sound ones of some numbered CSV lines, and set the others aside."""
     parsed = parse_zone_lines(lines, header)
-    warehouse.rejected_zone_lines.replace(rejected(parsed).where(F.col("error") != "header"))
+    warehouse.rejected_zone_lines.replace(rejected(parsed).where("error != 'header' OR line_no > 1"))
     store_zones(warehouse, accepted(parsed))

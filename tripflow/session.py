@@ -5,12 +5,16 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -65,9 +69,7 @@ def materialize_measured(rows: DataFrame) -> DataFrame:
         rows.unpersist()
 
 
-def side_by_side[Item, Result](
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """``work`` for each item, from several threads, so that small independent Spark jobs overlap."""
     with ThreadPoolExecutor() as pool:
         # Each call gets a copy of its own of the caller's job group and other local properties.

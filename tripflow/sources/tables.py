@@ -11,6 +11,7 @@ from tripflow.sources.folders import Folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SOLE_PARTITION = "edition"
+_GATHERING_SALTS = 16
 
 
 def overwriting(rows: DataFrame, *partition_columns: str) -> DataFrameWriter:
@@ -19,6 +20,15 @@ def overwriting(rows: DataFrame, *partition_columns: str) -> DataFrameWriter:
     return writer.partitionBy(*partition_columns)
 
 
+def gathered(rows: DataFrame, partition_column: str) -> DataFrame:
+    """Bring together rows that are a thin slice of every task, so that they don't become as many tiny files.
+
+    Each partition's rows are salted over a few tasks, and Spark splits further whatever is still large.
+    """
+    salted = rows.withColumn("salt", F.spark_partition_id() % _GATHERING_SALTS)
+    return salted.hint("rebalance", partition_column, "salt").drop("salt")
+
+
 class ParquetTable:
     """A folder of Parquet files with a declared schema, which any Parquet reader can open.
 
