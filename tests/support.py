@@ -27,6 +27,7 @@ def start_session(scratch: Path) -> SparkSession:
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
+        "spark.driver.memory": "4g",
         "spark.sql.codegen.cache.maxEntries": "2000",
     }
     # Tests run many short jobs, for which the JVM's quick compiler alone is the fastest.

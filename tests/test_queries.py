@@ -1,4 +1,6 @@
-"""Every query that SQL can state, compared with that SQL on published, awkward and empty tables."""
+"""Every query on published, awkward and empty tables, compared with its SQL wherever it has one."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,16 +11,10 @@ from tripflow.queries.catalog import all_queries, expected_sql, has_sql
 
 QUERIES = all_queries()
 JOBS = [name for name, query in QUERIES.items() if query.__module__ != steps.__name__]
-
-
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), odd_tables())
-
-
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
+CASES = [
+    *((name, "published") for name in QUERIES if has_sql(name)),
+    *((name, tables) for name in JOBS for tables in ("awkward", "empty")),
+]
 
 
 def check(spark, name, folder):
@@ -29,16 +25,30 @@ def check(spark, name, folder):
         result.toArrow()
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_on_published_tables(spark, name):
-    check(spark, name, data_dir("sf0.01"))
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_awkward_tables(spark, name, awkward_dir):
-    check(spark, name, awkward_dir)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, name, empty_dir):
-    check(spark, name, empty_dir)
+@pytest.fixture(scope="module")
+def checks(spark, request, tmp_path_factory):
+    """The selected cases, started a few at a time: on tables this small one query keeps only one core busy."""
+    folders = {
+        "published": data_dir("sf0.01"),
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), odd_tables()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
+    }
+    selected = [item.callspec.params["case"] for item in request.session.items if item.function is test_query]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(name, tables): pool.submit(check, spark, name, folders[tables]) for name, tables in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query(checks, case):
+    checks[case].result()
+
+
+@pytest.mark.parametrize(
+    "change", ["num_trips + 1 AS num_trips", "total_amount * 1.000001 AS total_amount", "year::INTEGER AS year"]
+)
+def test_the_comparison_notices_small_differences(spark, change):
+    folder = data_dir("sf0.001")
+    changed = connect(folder).sql(f"SELECT * REPLACE ({change}) FROM ({expected_sql('weekly_totals')})")
+    with pytest.raises(AssertionError):
+        assert_same_table(QUERIES["weekly_totals"](spark, folder), changed)

@@ -17,6 +17,7 @@ HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS
 WEEK_SECONDS = 7 * DAY_SECONDS
 WEEK_HOURS = 7 * 24
+TIMES_OF_WEEK = 2 * 24
 
 DATE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME_PATTERN = DATE_PATTERN + "( [0-9]{2}:[0-9]{2}:[0-9]{2})?"
@@ -102,9 +103,9 @@ def weekday_name(number: ColumnOrName) -> Column:
     return F.get(F.lit(list(DAY_NAMES)), as_column(number).cast("int"))
 
 
-def is_weekend(moment: ColumnOrName) -> Column:
-    """True on Saturdays and Sundays."""
-    return weekday_number(moment).isin(0, 6)
+def time_of_week(moment: ColumnOrName) -> Column:
+    """One of ``TIMES_OF_WEEK``: the hour, counted from 24 on Saturdays and Sundays."""
+    return F.hour(moment) + 24 * (F.weekday(day_of(moment)) >= 5).cast("int")
 
 
 def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:

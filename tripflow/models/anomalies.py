@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.basics import finite, look_up
-from tripflow.models.rides import TIMES_OF_WEEK, time_of_week
+from tripflow.functions.times import TIMES_OF_WEEK, time_of_week
 from tripflow.operators.joins import broadcast_if_small, join_null_safe
 from tripflow.operators.metrics import trip_count
 from tripflow.operators.trips import (
@@ -34,7 +34,8 @@ def score_unusual_trips(trips: DataFrame) -> DataFrame:
     """
     logs = {name: _signed_log(column) for name, column in _MEASURES.items()}
     is_normal = has_plausible_distance() & has_plausible_duration() & has_plausible_bill()
-    described = with_duration(trips).withColumns({**logs, "is_normal": is_normal, "time": time_of_week()})
+    traits = {**logs, "is_normal": is_normal, "time": time_of_week("pickup_datetime")}
+    described = with_duration(trips).withColumns(traits)
     compared = join_null_safe(described, _route_norms(described), ROUTE)
     compared = compared.withColumns({name: F.col(name) - F.col(f"usual_{name}") for name in _MEASURES})
 

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.basics import finite
-from tripflow.functions.times import week_period
-from tripflow.models.rides import time_of_week
+from tripflow.functions.times import time_of_week, week_period
 from tripflow.operators.joins import broadcast_if_small, join_null_safe
 from tripflow.operators.metrics import trip_count
 from tripflow.session import materialize
@@ -22,7 +21,7 @@ def fill_passenger_counts(trips: DataFrame, prior_trips: int = 200) -> DataFrame
     groups add little noise. Estimates keep their fractions, which keeps sums unbiased.
     """
     recorded = finite("passenger_count")
-    described = trips.withColumn("time_of_week", time_of_week())
+    described = trips.withColumn("time_of_week", time_of_week("pickup_datetime"))
     groups = materialize(
         described.groupBy(*_SIMILAR).agg(F.count(recorded).alias("known"), F.sum(recorded).alias("riders"))
     )

@@ -3,17 +3,16 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.times import hour_of_day, is_weekend
+from tripflow.functions.times import TIMES_OF_WEEK, time_of_week
 from tripflow.models.additive import AdditiveModel
 from tripflow.operators.trips import MAX_PLAUSIBLE_SECONDS, MIN_PLAUSIBLE_SECONDS, has_plausible_distance
 from tripflow.operators.zones import borough_number, primary_zones
 from tripflow.schemas import BOROUGHS
 
 CARD, CASH = 1, 2
-TIMES_OF_WEEK = 48
 
 # Zone ids share an effect only if they differ by a multiple of this.
 _ZONE_SLOTS = 1021
@@ -30,17 +29,12 @@ _CATEGORIES = {
 _NUMBERS = ("log_miles", "log_miles_squared")
 
 
-def time_of_week() -> Column:
-    """The pickup hour, counted from 24 on Saturdays and Sundays."""
-    return hour_of_day("pickup_datetime") + 24 * is_weekend("pickup_datetime").cast("int")
-
-
 def _with_features(rides: DataFrame, zones: DataFrame) -> DataFrame:
     boroughs = primary_zones(zones).select("zone_id", borough_number())
     for end in ("pickup", "dropoff"):
         rides = rides.join(boroughs.toDF(f"{end}_zone_id", f"{end}_borough"), f"{end}_zone_id", "left")
     return (
-        rides.withColumns({"time_of_week": time_of_week(), "log_miles": F.log1p("trip_distance")})
+        rides.withColumns({"time_of_week": time_of_week("pickup_datetime"), "log_miles": F.log1p("trip_distance")})
         .selectExpr(
             "*",
             f"pmod(pickup_zone_id, {_ZONE_SLOTS}) AS pickup_slot",

@@ -10,9 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType
 
-from tripflow.operators.ranges import sum_by_week_hour
 from tripflow.operators.trips import fits_schema, project_trips, typed_trips
-from tripflow.operators.zones import borough_members, join_pickup_zone
 from tripflow.schemas import TRIP_VALUES
 from tripflow.session import materialize
 
@@ -95,25 +93,3 @@ def reissue_diff(trips: DataFrame, reload: Reload) -> DataFrame:
         .agg(F.count_if(~F.col("is_new")).alias("old_copies"), F.count_if("is_new").alias("new_copies"))
         .where(F.col("old_copies") != F.col("new_copies"))
     )
-
-
-def stale_reports(requests: DataFrame, key: str, trips: DataFrame, zones: DataFrame, reload: Reload) -> DataFrame:
-    """The valid requests whose report a reload changes, with the number of changed cells and both totals."""
-    old = trips.withColumns({"was": F.lit(True), "will_be": ~reload.replaces()})
-    new = reload.trips.withColumns({"was": F.lit(False), "will_be": F.lit(True)})
-    pickups = join_pickup_zone(old.unionByName(new), borough_members(zones), "inner").withColumns(
-        {
-            "before": F.col("weight") * F.col("was").cast("int"),
-            "after": F.col("weight") * F.col("will_be").cast("int"),
-        }
-    )
-    return (
-        sum_by_week_hour(requests, key, pickups, ["before", "after"])
-        .groupBy(key)
-        .agg(
-            F.count_if(F.col("before") != F.col("after")).alias("changed_cells"),
-            F.sum("before").alias("trips_before"),
-            F.sum("after").alias("trips_after"),
-        )
-        .where(F.col("changed_cells") > 0)
-    )

@@ -83,16 +83,6 @@ def _only_if_valid(requests: DataFrame, *names: str) -> DataFrame:
     return requests.withColumns({name: F.when(F.col("error").isNull(), F.col(name)) for name in names})
 
 
-def accepted(checked: DataFrame) -> DataFrame:
-    """The checked rows without an ``error``."""
-    return checked.where(F.col("error").isNull()).drop("error")
-
-
-def rejected(checked: DataFrame) -> DataFrame:
-    """The checked rows with an ``error``."""
-    return checked.where(F.col("error").isNotNull())
-
-
 def latest_per_report(rows: DataFrame, precedence: Sequence[str] = FILE_PRECEDENCE) -> DataFrame:
     """Per ``report_id`` the row that is greatest in ``precedence``. Each task forwards one row per report."""
     ranked = F.struct(*precedence, *(name for name in rows.columns if name not in precedence))

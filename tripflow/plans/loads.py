@@ -13,7 +13,7 @@ from tripflow.operators.deliveries import (
     inspect_deliveries,
     with_verdicts,
 )
-from tripflow.operators.requests import accepted, rejected
+from tripflow.operators.outcomes import accepted, rejected
 from tripflow.operators.zones import CSV_HEADER, parse_zone_lines
 from tripflow.plans.audit import audit_output, audit_trip_load
 from tripflow.plans.warehouse import Warehouse

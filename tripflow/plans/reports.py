@@ -7,13 +7,12 @@ from pyspark.sql.types import ArrayType, StructType
 from tripflow.functions.basics import file_stem
 from tripflow.operators.demand import CELL, answer_requests, demand_profile, report_title, with_day_name
 from tripflow.operators.ordering import PREVIEW_ROWS
+from tripflow.operators.outcomes import accepted, rejected
 from tripflow.operators.requests import (
     FILE_PRECEDENCE,
     REQUEST_FIELDS,
-    accepted,
     decode_requests,
     latest_per_report,
-    rejected,
     validate_requests,
 )
 from tripflow.operators.trips import filter_time_range

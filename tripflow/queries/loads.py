@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.analytics import staleness
 from tripflow.functions.times import in_range
 from tripflow.operators import deliveries, partitions
 from tripflow.operators.metrics import sums, trip_count
@@ -70,6 +71,12 @@ def reissue_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.reissue_diff(raw.trips(), raw.pending_reload())
 
 
+def stale_week_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordered week keys that have to be run again once the republished months are loaded."""
+    raw = RawTables(spark, data_dir)
+    return staleness.stale_week_keys(raw.table("partition_runs"), raw.trips(), raw.pending_reload())
+
+
 def weekly_refresh_after_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored weekly totals after only the weeks that republished months touch have been redone."""
     raw, rollup = RawTables(spark, data_dir), weekly_rollup(spark, scratch_path(spark, "weekly-rollup"))

@@ -2,9 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.analytics import geography, quality, timelines
-from tripflow.operators.requests import accepted
-from tripflow.operators.zones import parse_zone_lines
+from tripflow.analytics import geography, quality, staleness, timelines
 from tripflow.plans.curated import CheckedTrips
 from tripflow.session import scratch_path
 from tripflow.sources.raw_tables import RawTables
@@ -27,6 +25,11 @@ def stray_trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.stray_trips_by_month(RawTables(spark, data_dir).trips())
 
 
+def week_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each week's count was known after each monthly file."""
+    return staleness.week_completeness(RawTables(spark, data_dir).trips())
+
+
 def repeated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that were published more than once, in one file or several."""
     return quality.repeated_trips(RawTables(spark, data_dir).trips())
@@ -57,5 +60,4 @@ def zone_table_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_edition_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone ids that the new zone file adds, removes or changes, and the trips affected."""
     raw = RawTables(spark, data_dir)
-    new_edition = accepted(parse_zone_lines(raw.table("zone_csv_lines")))
-    return geography.zone_edition_diff(raw.zones(), new_edition, raw.trips())
+    return geography.zone_edition_diff(raw.zones(), raw.pending_zones(), raw.trips())

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.operators import deliveries, demand, requests
+from tripflow.analytics.staleness import reports_changed_by_reload, reports_changed_by_zones
+from tripflow.operators import demand, requests
+from tripflow.operators.outcomes import accepted
 from tripflow.operators.polls import changed_files, track_files
 from tripflow.operators.ranges import request_totals
 from tripflow.plans.reports import ReportStore, admit_configs, answer_request, answer_request_files
@@ -26,7 +28,7 @@ def validate_request_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid request files that would overwrite each other's report, and which one wins."""
-    return requests.report_name_collisions(requests.accepted(RawTables(spark, data_dir).decoded_requests()))
+    return requests.report_name_collisions(accepted(RawTables(spark, data_dir).decoded_requests()))
 
 
 def adhoc_request_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +92,13 @@ def request_trip_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests whose reports change once the republished months are loaded."""
     raw = RawTables(spark, data_dir)
-    return deliveries.stale_reports(raw.valid_requests(), "request_id", raw.trips(), raw.zones(), raw.pending_reload())
+    return reports_changed_by_reload(raw.valid_requests(), "request_id", raw.trips(), raw.zones(), raw.pending_reload())
+
+
+def zone_edition_stale_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests whose reports change once the new zone file is loaded."""
+    raw = RawTables(spark, data_dir)
+    return reports_changed_by_zones(raw.valid_requests(), "request_id", raw.trips(), raw.zones(), raw.pending_zones())
 
 
 def _caught_up_watcher(spark: SparkSession, data_dir: str) -> FolderWatcher:

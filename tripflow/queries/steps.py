@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions import basics, geometry, times
 from tripflow.operators import demand, maps, metrics, ordering, partitions, polls, requests, trips, zones
+from tripflow.operators.outcomes import accepted
 from tripflow.operators.ranges import request_totals
 from tripflow.periods import DEFAULT_CALENDAR
 from tripflow.plans.reports import ReportStore, answer_request_files
@@ -134,13 +135,13 @@ def semi_join_borough(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid request file with the totals of the trips that it matches."""
     raw = RawTables(spark, data_dir)
-    return request_totals(requests.accepted(raw.decoded_requests()), "file_name", raw.trips(), raw.zones())
+    return request_totals(accepted(raw.decoded_requests()), "file_name", raw.trips(), raw.zones())
 
 
 def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report lines of every valid request file, before files that share a name displace each other."""
     raw = RawTables(spark, data_dir)
-    valid = requests.accepted(raw.decoded_requests())
+    valid = accepted(raw.decoded_requests())
     return demand.answer_requests(valid, "file_name", raw.trips(), raw.zones())
 
 
@@ -186,7 +187,7 @@ def sum_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extend_result(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those totals with their week number and year."""
+    """Each monthly file's weekly totals, extended by their week number and year."""
     return metrics.with_week_labels(sum_by_period(spark, data_dir))
 
 
@@ -275,7 +276,7 @@ def fill_template(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid request files, decoded."""
-    valid = requests.accepted(RawTables(spark, data_dir).decoded_requests())
+    valid = accepted(RawTables(spark, data_dir).decoded_requests())
     return valid.select("file_name", "mtime_ms", "report_id", "borough", "start_time", "end_time")
 
 

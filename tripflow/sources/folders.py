@@ -13,13 +13,17 @@ class Folder:
         self._as_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._files = self._as_path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Whether the folder exists."""
+        return self._files.exists(self._as_path(self.path))
+
     def create(self) -> None:
         """Make the folder unless it exists."""
         self._files.mkdirs(self._as_path(self.path))
 
     def partitions(self, column: str) -> dict[str, str]:
         """The names of the ``column=value`` subfolders, by value."""
-        if not self._files.exists(self._as_path(self.path)):
+        if not self.exists():
             return {}
         prefix = f"{column}="
         names = [status.getPath().getName() for status in self._files.listStatus(self._as_path(self.path))]

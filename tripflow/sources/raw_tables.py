@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tripflow import schemas
 from tripflow.operators.deliveries import Reload, pending_reload
-from tripflow.operators.requests import accepted, decode_requests, request_entries, validate_requests
+from tripflow.operators.outcomes import accepted
+from tripflow.operators.requests import decode_requests, request_entries, validate_requests
 from tripflow.operators.trips import typed_trips
-from tripflow.operators.zones import project_zones
+from tripflow.operators.zones import parse_zone_lines, project_zones
 
 TABLE_SCHEMAS = {
     "raw_trips": schemas.RAW_TRIPS,
@@ -63,6 +64,10 @@ class RawTables:
         """The zone file in the schema of the zones table."""
         return project_zones(self.table("raw_zones"))
 
+    def pending_zones(self) -> DataFrame:
+        """The sound lines of the newer zone file, in the same schema."""
+        return accepted(parse_zone_lines(self.table("zone_csv_lines"))).select(*schemas.ZONES.names)
+
     def decoded_requests(self) -> DataFrame:
         """The request files of the folder table, decoded and validated."""
         return decode_requests(request_entries(self.table("request_files")))

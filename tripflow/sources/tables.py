@@ -53,7 +53,9 @@ class ParquetTable:
         self._folder.create()
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The stored rows, or only those of some partitions."""
+        """The stored rows, or only those of some partitions. An absent table has none."""
+        if not self._folder.exists():
+            return small_table(self.spark, [], self.schema)
         rows = self._scan()
         if partitions is not None:
             rows = rows.where(F.col(self._partition_by).isin(list(partitions)))
@@ -104,7 +106,6 @@ class ParquetTable:
         )
 
     def _scan(self) -> DataFrame:
-        self.ensure()
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
