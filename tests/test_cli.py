@@ -5,9 +5,11 @@ import json
 import pytest
 
 from tests.raw_folder import ZONE_CSV, publish_month
-from tests.support import data_dir, rows_of
+from tests.support import assert_same_table, connect, data_dir, rows_of
 from tripflow.cli import main
 from tripflow.plans.reports import ReportStore
+from tripflow.queries.catalog import expected_sql
+from tripflow.streaming.trips import LiveWeeklyTotals
 
 
 def test_the_jobs_run_one_after_another(spark, warehouse, tmp_path):
@@ -43,6 +45,16 @@ def test_a_query_writes_its_result(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/plan").count() == 80
 
 
+def test_streams_drain_and_can_be_run_again(spark, warehouse, tmp_path):
+    data = f"--data={data_dir('sf0.001')}"
+    for _ in range(2):
+        main(["follow", data, "weekly-totals", f"{tmp_path}/weeks"])
+        main(["reload", data, f"--warehouse={warehouse.root}"])
+    tables = connect(data_dir("sf0.001"))
+    assert_same_table(LiveWeeklyTotals(spark, f"{tmp_path}/weeks").read(), tables.sql(expected_sql("weekly_totals")))
+    assert_same_table(warehouse.trips.read(), tables.sql(expected_sql("coerce_schema")))
+
+
 def test_a_key_outside_the_calendar_is_a_usage_error(warehouse, capsys):
     with pytest.raises(SystemExit):
         main(["weekly", f"--warehouse={warehouse.root}", "2025-01-05"])

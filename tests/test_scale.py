@@ -6,11 +6,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_dir, rows_of
+from tests.support import data_dir, data_files, rows_of, trip, trips_of
 from tripflow.operators import joins
 from tripflow.operators.demand import demand_profile
 from tripflow.operators.metrics import weekly_totals, zone_counts
 from tripflow.operators.ordering import exact_percentiles, number_rows
+from tripflow.operators.trips import filter_time_range
+from tripflow.plans.curated import build_trip_calendar
 from tripflow.queries import insights, quality, requests
 from tripflow.session import materialize, scratch_path, shared_folder
 from tripflow.sources.raw_tables import RawTables
@@ -59,7 +61,19 @@ def test_matching_needs_neither_nested_loops_nor_python(raw, plan, query):
 
 
 def test_the_longest_gaps_are_chosen_before_they_are_shuffled(raw, plan):
-    assert re.search(r"WindowGroupLimit .*20, Partial", plan(quality.vendor_feed_gaps(raw.spark, raw.folder)))
+    text = plan(quality.vendor_feed_gaps(raw.spark, raw.folder))
+    by_vendor = re.search(r"Exchange hashpartitioning\(vendor_id#\d+, \d+\)", text)
+    assert "WindowGroupLimit" in text[by_vendor.end() :]
+    assert text.count("FileScan") == 1
+
+
+def test_a_date_range_opens_only_its_months_of_the_trip_calendar(spark, tmp_path):
+    days = ["2023-01-31 23:59:59", "2023-02-01", "2023-02-28 23:59:59.999999", "2023-03-01", None]
+    table = build_trip_calendar(trips_of(spark, [trip(day) for day in days]), str(tmp_path))
+    for file in data_files(tmp_path) - data_files(tmp_path / "pickup_month=2023-02"):
+        # Deliberately corrupted for the test, so that opening it would fail.
+        file.write_bytes(b"unreadable")
+    assert filter_time_range(table.read(), "2023-02-01", "2023-03-01").count() == 2
 
 
 def test_only_counted_small_tables_are_broadcast(spark, plan, monkeypatch):

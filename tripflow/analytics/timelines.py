@@ -1,11 +1,11 @@
 """Reports that follow events in time order.
 
 One vendor, zone or route may hold a third of all trips, so no timeline is sorted in one task. Equal instants
-are merged first, windows run within short slices of time, and only one summary row per slice is compared
-across slices.
+are merged first, windows run within short slices of time, and only a few summary rows per slice are
+compared across slices.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripflow.functions.basics import floor_div
@@ -26,34 +26,37 @@ from tripflow.schemas import DATE, schema_of
 from tripflow.session import small_table
 
 SPELL_BREAK_SECONDS = 30 * 60
-_POOLING_SLICE_SECONDS = 6 * HOUR_SECONDS
+_SLICE_SECONDS = 6 * HOUR_SECONDS
 
 
-def _hour_slice(moment: str) -> Column:
-    return floor_div(clock_second(moment), HOUR_SECONDS)
+def _slice_of(moment: str, seconds: int) -> Column:
+    return floor_div(clock_second(moment), seconds)
 
 
 def vendor_feed_gaps(trips: DataFrame, calendar: Calendar = DEFAULT_CALENDAR, places: int = 20) -> DataFrame:
-    """Each vendor's longest stretches from one pickup to the next."""
+    """Each vendor's longest stretches from one pickup to the next.
+
+    A slice passes on its first pickup, whose gap begins in an earlier slice, and as many of its own longest
+    gaps as could possibly be placed.
+    """
     pickups = filter_time_range(trips, calendar.start, calendar.end).dropna(subset=["vendor_id"])
-    instants = pickups.select("vendor_id", F.col("pickup_datetime").alias("gap_end")).distinct()
-    hour = Window.partitionBy("vendor_id", _hour_slice("gap_end")).orderBy("gap_end")
-    whole_hour = hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    stepped = instants.withColumns(
-        {"gap_start": F.lag("gap_end").over(hour), "last_of_hour": F.max("gap_end").over(whole_hour)}
-    )
-    # The first pickup of an hour follows the last one of the latest earlier hour that has any.
-    earlier_hour = F.lag("last_of_hour").over(Window.partitionBy("vendor_id").orderBy("gap_end"))
-    across_hours = stepped.where(F.col("gap_start").isNull()).withColumn("gap_start", earlier_hour)
-    longest_first = Window.partitionBy("vendor_id").orderBy(F.desc("gap_seconds"), "gap_start")
+    vendor, time_slice = Window.partitionBy("vendor_id"), Window.partitionBy("vendor_id", "slice")
+    in_order = time_slice.orderBy("gap_end")
+    whole_slice = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    longest_first = [(F.col("gap_end") - F.col("gap_start")).desc_nulls_first(), "gap_start"]
     return (
-        stepped.unionByName(across_hours)
+        pickups.select("vendor_id", F.col("pickup_datetime").alias("gap_end"))
+        .distinct()
+        .withColumn("slice", _slice_of("gap_end", _SLICE_SECONDS))
+        .withColumns({"gap_start": F.lag("gap_end").over(in_order), "slice_end": F.max("gap_end").over(whole_slice)})
+        .withColumn("place", F.row_number().over(time_slice.orderBy(*longest_first)))
+        .where(F.col("place") <= places + 1)
+        .withColumn("gap_start", F.coalesce("gap_start", F.lag("slice_end").over(vendor.orderBy("gap_end"))))
         .where(F.col("gap_start").isNotNull())
-        .withColumn("gap_seconds", seconds_between("gap_start", "gap_end"))
-        # Spark applies this limit in every task before the shuffle, so a vendor's gaps never gather in one.
-        .withColumn("place", F.row_number().over(longest_first))
+        .withColumn("place", F.row_number().over(vendor.orderBy(*longest_first)))
         .where(F.col("place") <= places)
-        .select("vendor_id", "place", "gap_start", "gap_end", "gap_seconds")
+        .select("vendor_id", "place", "gap_start", "gap_end")
+        .withColumn("gap_seconds", seconds_between("gap_start", "gap_end"))
     )
 
 
@@ -79,7 +82,7 @@ def peak_trips_in_progress(trips: DataFrame, calendar: Calendar = DEFAULT_CALEND
         return F.min(F.struct((-level).alias("negated"), F.col(instant).alias("instant"))).alias("peak")
 
     hours = (
-        changes.withColumn("hour", _hour_slice("instant"))
+        changes.withColumn("hour", _slice_of("instant", HOUR_SECONDS))
         .withColumn("rise", F.sum("change").over(Window.partitionBy("hour").orderBy("instant")))
         .groupBy("hour")
         .agg(*sums("change"), F.min_by("rise", "instant").alias("first_rise"), peak(F.col("rise"), "instant"))
@@ -113,7 +116,7 @@ def next_pickup_wait(trips: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) ->
     at, dropoffs, next_pickup = F.col("at"), F.col("dropoffs"), F.col("next_pickup")
     pickup_at = F.when(F.col("has_pickup"), at)
 
-    def later_rows(order: str, *partition: str) -> Window:
+    def later_rows(order: str, *partition: str) -> WindowSpec:
         return Window.partitionBy(*partition).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
 
     # Dropoffs after the last pickup of their hour stay open; they all wait for the same later pickup.
@@ -163,7 +166,7 @@ def poolable_trips(trips: DataFrame, reach_seconds: int = 300) -> DataFrame:
     second = clock_second("pickup_datetime")
 
     def slice_at(offset: int) -> Column:
-        return floor_div(second + offset, _POOLING_SLICE_SECONDS)
+        return floor_div(second + offset, _SLICE_SECONDS)
 
     def rides_up_to(bound: str) -> Column:
         return F.expr(
@@ -195,22 +198,23 @@ def sliding_demand(trips: DataFrame, zones: DataFrame) -> DataFrame:
     Trips are counted per quarter hour first, so it is those counts that are copied into four windows.
     """
     located = join_pickup_zone(trips, primary_zones(zones).where(is_requestable()), "inner")
-    quarters = (
+    return (
         located.groupBy("borough", F.window("pickup_datetime", "15 minutes")["start"].alias("quarter"))
         .agg(trip_count(), *sums("passenger_count"))
         .withColumn("window", F.window("quarter", "60 minutes", "15 minutes"))
+        .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
+        .groupBy("borough", "window_start", "window_end")
+        .agg(*sums("num_trips", "passenger_count"))
     )
-    bounds = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
-    return quarters.groupBy("borough", *bounds).agg(*sums("num_trips", "passenger_count"))
 
 
 def pickup_bursts(trips: DataFrame) -> DataFrame:
-    """Each zone's pickups per half hour, as pieces of spells: no break is short enough to fit into one."""
+    """Each zone's pickups per half hour, as pieces of spells: a half hour is too short to hold a break."""
     return (
         trips.dropna(subset=["pickup_zone_id", "pickup_datetime"])
         .groupBy(
             F.col("pickup_zone_id").alias("zone_id"),
-            floor_div(clock_second("pickup_datetime"), SPELL_BREAK_SECONDS).alias("slice"),
+            _slice_of("pickup_datetime", SPELL_BREAK_SECONDS).alias("slice"),
         )
         .agg(
             F.min("pickup_datetime").alias("first_pickup"),

@@ -17,8 +17,20 @@ from tripflow.plans.watcher import report_watcher
 from tripflow.queries.catalog import all_queries
 from tripflow.session import build_session
 from tripflow.sources.landing import raw_sources
+from tripflow.sources.raw_tables import RawTables
+from tripflow.streaming import trips as live
+from tripflow.streaming.deliveries import stream_trip_loads
 from tripflow.streaming.requests import stream_request_folder
 
+_LIVE_TABLES: dict[str, Callable[[RawTables, str], live.LiveTable]] = {
+    "weekly-totals": lambda raw, path: live.LiveWeeklyTotals(raw.spark, path),
+    "zone-counts": lambda raw, path: live.LiveZoneCounts(raw.spark, path, raw.zones()),
+    "sliding-demand": lambda raw, path: live.LiveSlidingDemand(raw.spark, path, raw.zones()),
+    "busy-spells": lambda raw, path: live.LiveBusySpells(raw.spark, path),
+    "standing-reports": lambda raw, path: live.LiveStandingReports(raw.spark, path, raw.valid_requests(), raw.zones()),
+    "distinct-trips": lambda raw, path: live.LiveDistinctTrips(raw.spark, path),
+}
+
 _OPTIONS = {
     "--warehouse": {"required": True, "help": "folder of the stored tables"},
     "--raw": {"required": True, "help": "folder of the raw trip and zone files"},
@@ -37,6 +49,8 @@ _OPTIONS = {
     "borough": {"help": "Manhattan, Brooklyn, Queens, Bronx or Staten Island"},
     "start": {"help": "inclusive, as yyyy-MM-dd[ HH:mm:ss]"},
     "end": {"help": "exclusive, as yyyy-MM-dd[ HH:mm:ss]"},
+    "live_table": {"choices": list(_LIVE_TABLES)},
+    "folder": {"help": "where the live table and its checkpoint are kept"},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of %(choices)s"},
 }
 
@@ -91,6 +105,19 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
         stream_request_folder(watcher, args.requests, args.every).awaitTermination()
 
 
+def _reload(spark: SparkSession, args: Namespace) -> None:
+    """Replace months by the deliveries that were announced since the last run."""
+    raw, warehouse = RawTables(spark, args.data), Warehouse(spark, args.warehouse)
+    announced = raw.stream("trip_deliveries")
+    stream_trip_loads(warehouse, announced, lambda: raw.table("reissued_trips"), args.every).awaitTermination()
+
+
+def _follow(spark: SparkSession, args: Namespace) -> None:
+    """Bring a live table up to date with the trip files that arrived since the last run."""
+    raw = RawTables(spark, args.data)
+    _LIVE_TABLES[args.live_table](raw, args.folder).start(raw.trip_stream(), args.every).awaitTermination()
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of raw tables."""
     result = all_queries()[args.name](spark, args.data)
@@ -109,6 +136,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], list[str]]
     "report": (_report, ["--warehouse", "--reports", "filename", "borough", "start", "end"]),
     "answer": (_answer, ["--warehouse", "--reports", "--requests"]),
     "watch": (_watch, ["--warehouse", "--reports", "--requests", "--every"]),
+    "reload": (_reload, ["--warehouse", "--data", "--every"]),
+    "follow": (_follow, ["--data", "--every", "live_table", "folder"]),
     "query": (_query, ["--data", "--out", "name"]),
 }
 

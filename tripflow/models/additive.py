@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.basics import look_up
+from tripflow.session import shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,8 @@ def _sums_of_products(rows: DataFrame, offsets: Mapping[str, int], intercept: in
         f"struct(int({row}) AS row, int({column}) AS column, sum_{i}_{j} AS value)"
         for (row, i), (column, j) in combinations_with_replacement(terms, 2)
     )
-    summed = cells.selectExpr(f"inline(array({entries}))").groupBy("row", "column").sum("value").toArrow()
+    spread = cells.repartition(shuffle_partitions(rows.sparkSession), *offsets)
+    summed = spread.selectExpr(f"inline(array({entries}))").groupBy("row", "column").sum("value").toArrow()
     row, column, value = (values.to_numpy() for values in summed.columns)
     products = np.zeros((intercept + len(factors),) * 2)
     products[row, column] = products[column, row] = value

@@ -6,13 +6,12 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType
 
 from tripflow.operators.trips import fits_schema, project_trips, typed_trips
 from tripflow.schemas import TRIP_VALUES
-from tripflow.session import materialize
 
 _HTTP_OK = 200
 
@@ -51,14 +50,9 @@ def inspect_deliveries(deliveries: DataFrame, files: DataFrame) -> DataFrame:
 def with_verdicts(inspected: DataFrame) -> DataFrame:
     """Add ``verdict``: ``failed``, ``refused``, ``current`` for a month's latest good one, else ``replaced``."""
     fault = F.when(~F.col("http_status").eqNullSafe(_HTTP_OK), "failed").when(F.col("misfit_rows") > 0, "refused")
-    inspected = materialize(inspected)
-    latest = (
-        inspected.where(fault.isNull())
-        .groupBy("file_month")
-        .agg(F.max(F.struct("fetched_at", "delivery_id"))["delivery_id"].alias("latest_id"))
-    )
-    verdict = fault.when(F.col("delivery_id") == F.col("latest_id"), "current").otherwise("replaced")
-    return inspected.join(latest, "file_month", "left").select(*inspected.columns, verdict.alias("verdict"))
+    good = F.when(fault.isNull(), F.struct("fetched_at", "delivery_id"))
+    is_latest = good == F.max(good).over(Window.partitionBy("file_month"))
+    return inspected.withColumn("verdict", fault.when(is_latest, "current").otherwise("replaced"))
 
 
 def check_deliveries(deliveries: DataFrame, files: DataFrame) -> DataFrame:

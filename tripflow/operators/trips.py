@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StructType, TimestampNTZType, TimestampType
 
-from tripflow.functions.times import day_of, in_range, month_start, seconds_between, week_period
+from tripflow.functions.times import day_of, in_range, month_label, month_start, seconds_between, wall_time, week_period
 from tripflow.periods import WEEK
 from tripflow.schemas import TRIP_VALUES
 
@@ -84,7 +84,13 @@ def typed_trips(published: DataFrame, month: str | Column) -> DataFrame:
 
 
 def filter_time_range(trips: DataFrame, start: str | date, end: str | date) -> DataFrame:
-    """Trips picked up from ``start`` up to but excluding ``end``, whichever file they came in."""
+    """Trips picked up from ``start`` up to but excluding ``end``, whichever file they came in.
+
+    Of a table that is partitioned by ``pickup_month``, only the months in the range are read.
+    """
+    if "pickup_month" in trips.columns:
+        last_instant = wall_time(end) - F.expr("INTERVAL 1 MICROSECOND")
+        trips = trips.where(F.col("pickup_month").between(month_label(wall_time(start)), month_label(last_instant)))
     return trips.where(in_range("pickup_datetime", start, end))
 
 

@@ -17,6 +17,7 @@ from tripflow.operators.outcomes import accepted, rejected
 from tripflow.operators.zones import CSV_HEADER, parse_zone_lines
 from tripflow.plans.audit import audit_output, audit_trip_load
 from tripflow.plans.warehouse import Warehouse
+from tripflow.session import materialize
 from tripflow.sources.landing import Source, land_files
 from tripflow.sources.raw_files import csv_header, read_numbered_lines, read_trip_files, read_zone_file
 
@@ -61,7 +62,7 @@ def apply_deliveries(warehouse: Warehouse, deliveries: DataFrame, files: DataFra
     unseen = deliveries.dropDuplicates(["delivery_id"]).join(known, "delivery_id", "left_anti")
     lowest, highest = unseen.agg(F.min("delivery_id"), F.max("delivery_id")).first()
     inspected = inspect_deliveries(unseen, files.where(F.col("delivery_id").between(lowest, highest)))
-    checked = with_verdicts(known.drop("verdict").unionByName(inspected))
+    checked = materialize(with_verdicts(known.drop("verdict").unionByName(inspected)))
 
     due = dict(current_deliveries(checked).items() - current_deliveries(known).items())
     _log.info("loading deliveries %s", due)

@@ -51,24 +51,13 @@ class FolderWatcher:
 
     def _run_pass(self, listings: DataFrame, poll_no: int, add_bodies: Callable[[DataFrame], DataFrame]) -> None:
         sightings = materialize(track_files(listings, self.cursor.read()))
-        self.ledger.merge(
-            offered_versions(_after(sightings, self.ledger.last_step())),
-            lambda recorded, offers: self._run_offers(recorded, offers, add_bodies),
-            step=poll_no,
-        )
-        self.cursor.replace(snapshot_state(sightings, poll_no), step=poll_no)
-
-    def _run_offers(
-        self, recorded: DataFrame, offers: DataFrame, add_bodies: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Answer the offered versions that never ran, and return the ledger rows of all that were offered."""
-        runs = add_bodies(dedupe_requests(offers, recorded))
+        offers = offered_versions(_after(sightings, self.ledger.last_step()))
+        runs = add_bodies(dedupe_requests(offers, self.ledger.lookup(offers)))
         if self._answer is not None:
             runs = materialize(runs)
             self._answer(runs)
-        repeats = recorded.join(offers.select("run_key", F.col("times_offered").alias("again")), "run_key")
-        repeats = repeats.withColumn("times_offered", F.col("times_offered") + F.col("again")).drop("again")
-        return runs.unionByName(repeats)
+        self.ledger.merge(offers, lambda known, offered: _offered_again(known, offered).unionByName(runs), poll_no)
+        self.cursor.replace(snapshot_state(sightings, poll_no), poll_no)
 
 
 def report_watcher(
@@ -82,5 +71,11 @@ def report_watcher(
     return FolderWatcher(store.spark, store.root, answer)
 
 
+def _offered_again(known: DataFrame, offers: DataFrame) -> DataFrame:
+    """The ledger rows of restored or reverted files, which count the new offers but do not run again."""
+    repeats = known.join(offers.selectExpr("run_key", "times_offered AS again"), "run_key")
+    return repeats.withColumn("times_offered", F.col("times_offered") + F.col("again")).drop("again")
+
+
 def _after(rows: DataFrame, poll_no: int | None) -> DataFrame:
     return rows if poll_no is None else rows.where(F.col("poll_no") > poll_no)

@@ -83,7 +83,8 @@ class KeyedTable:
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The stored rows for ``keys``, reading only their shards."""
         pointer = self._pointer()
-        return self._matching(self._read(pointer, self._shards_of(pointer, keys)), keys, "left_semi")
+        shards = self._shards_of(pointer, keys) if len(pointer.live_sides) > 1 else pointer.live_sides
+        return self._matching(self._read(pointer, shards), keys, "left_semi")
 
     def replace(self, rows: DataFrame, step: int | None = None) -> None:
         """Make ``rows`` the whole table."""
