@@ -31,7 +31,11 @@ def compact(graph: DataFrame) -> DataFrame:
     A loop pays for every task and shuffle many times over, which for one city costs more than the work.
     """
     graph = materialize_measured(graph)
-    return graph.coalesce(graph.count() // _ROWS_PER_PARTITION + 1)
+    return graph.coalesce(_partitions_for(graph))
+
+
+def _partitions_for(graph: DataFrame) -> int:
+    return graph.count() // _ROWS_PER_PARTITION + 1
 
 
 def zone_traffic(routes: DataFrame) -> DataFrame:
@@ -46,10 +50,10 @@ def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     """Weighted PageRank: the share of its time that a cab following passengers spends in each zone.
 
     Jumps go through one extra node instead of linking every pair of zones, so a step is one join and one sum.
-    Leaving that node out at the end gives the same shares. It runs until their summed error is provably within
-    ``tolerance``.
+    Leaving that node out at the end gives the same shares. It runs until the summed error of all nodes is
+    within ``tolerance``.
     """
-    routes = compact(route_counts(trips))
+    routes = materialize(route_counts(trips))
     zones = materialize(zone_traffic(routes))
     relay, jump = F.lit(_RELAY), F.lit(1 - damping)
     origin_share = F.col("num_trips") / F.sum("num_trips").over(Window.partitionBy("pickup_zone_id"))
@@ -61,21 +65,22 @@ def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
         .toDF("node", "target", "chance")
     )
     shares = moves.where(F.col("node") == relay).selectExpr("target AS node", "chance AS share")
-    moves = broadcast_if_small(moves)
+    partitions, moves = _partitions_for(moves), broadcast_if_small(moves)
 
     # Every step shrinks the error by the damping at least, which bounds it by the latest change.
     shrink = damping**_STEPS_PER_CHECK
     arrived_at, arrived_share = F.expr("target AS node"), F.expr("sum(chance * share) AS share")
     change = 2.0
     while change * shrink / (1 - shrink) > tolerance:
-        before = shares.withColumnRenamed("share", "before")
+        before = shares = shares.coalesce(partitions)
         for _ in range(_STEPS_PER_CHECK):
             shares = shares.join(moves, "node").groupBy(arrived_at).agg(arrived_share)
         shares = materialize(shares)
-        change = shares.join(before, "node").selectExpr("sum(abs(share - before))").first()[0] or 0.0
+        compared = shares.join(before.toDF("node", "before"), "node")
+        change = compared.selectExpr("sum(abs(share - before))").first()[0] or 0.0
 
     scored = zones.join(shares, F.col("zone_id") == F.col("node"))
-    (in_zones,) = scored.agg(F.sum("share")).first()
+    (in_zones,) = shares.where(F.col("node") != relay).agg(F.sum("share")).first()
     return scored.select("zone_id", (F.col("share") / in_zones).alias("score"), "trips_out", "trips_in")
 
 

@@ -55,10 +55,9 @@ def snapshot_state(sightings: DataFrame, poll_no: int) -> DataFrame:
     return sightings.where(F.col("poll_no") == poll_no).select(*VERSION, "since_poll_no")
 
 
-def offered_versions(sightings: DataFrame) -> DataFrame:
-    """One row per version that showed up as a change, with the first such poll and their number."""
-    offers = changed_files(sightings).groupBy(*VERSION)
-    counted = offers.agg(F.min("poll_no").alias("poll_no"), F.count("*").alias("times_offered"))
+def offered_versions(changes: DataFrame) -> DataFrame:
+    """One row per version among some ``changed_files``, with its first poll and how often it showed up."""
+    counted = changes.groupBy(*VERSION).agg(F.min("poll_no").alias("poll_no"), F.count("*").alias("times_offered"))
     return counted.select(run_key(), "*")
 
 

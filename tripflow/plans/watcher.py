@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators.polls import dedupe_requests, offered_versions, snapshot_state, track_files
+from tripflow.operators.polls import changed_files, dedupe_requests, offered_versions, snapshot_state, track_files
 from tripflow.plans.reports import ReportStore, answer_request_files
 from tripflow.schemas import BIGINT, STRING, schema_of
 from tripflow.session import materialize
@@ -51,13 +51,17 @@ class FolderWatcher:
 
     def _run_pass(self, listings: DataFrame, poll_no: int, add_bodies: Callable[[DataFrame], DataFrame]) -> None:
         sightings = materialize(track_files(listings, self.cursor.read()))
-        offers = offered_versions(_after(sightings, self.ledger.last_step()))
+        changes = changed_files(_after(sightings, self.ledger.last_step()))
+        if not changes.isEmpty():
+            self._run_offers(offered_versions(changes), poll_no, add_bodies)
+        self.cursor.replace(snapshot_state(sightings, poll_no), poll_no)
+
+    def _run_offers(self, offers: DataFrame, poll_no: int, add_bodies: Callable[[DataFrame], DataFrame]) -> None:
         runs = add_bodies(dedupe_requests(offers, self.ledger.lookup(offers)))
         if self._answer is not None:
             runs = materialize(runs)
             self._answer(runs)
         self.ledger.merge(offers, lambda known, offered: _offered_again(known, offered).unionByName(runs), poll_no)
-        self.cursor.replace(snapshot_state(sightings, poll_no), poll_no)
 
 
 def report_watcher(

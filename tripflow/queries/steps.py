@@ -162,7 +162,7 @@ def dedupe_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = RawTables(spark, data_dir).table("request_listings")
     first_poll = listings.where(F.col("poll_no") == listings.agg(F.min("poll_no")).first()[0])
     ledger = requests.request_entries(first_poll).select(polls.run_key())
-    return polls.dedupe_requests(polls.offered_versions(polls.track_files(listings)), ledger)
+    return polls.dedupe_requests(polls.offered_versions(polls.changed_files(polls.track_files(listings))), ledger)
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from tripflow.sources.transfer import locate, read_texts
 
 _ENTRIES = schema_of(file_name=STRING, is_file=BOOLEAN, mtime_ms=BIGINT)
 _NANOS_PER_MILLI = 1_000_000
+_FILES_PER_TASK = 200
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,8 +34,8 @@ def with_bodies(entries: DataFrame, folder: str) -> DataFrame:
     def read(names: pd.Series) -> pd.Series:
         return pd.Series(read_texts(folder, names.tolist()), dtype=object)
 
-    spread = entries.repartition(shuffle_partitions(entries.sparkSession), "file_name")
-    return spread.withColumn("body", read.asNondeterministic()("file_name"))
+    tasks = min(entries.count() // _FILES_PER_TASK + 1, shuffle_partitions(entries.sparkSession))
+    return entries.repartition(tasks, "file_name").withColumn("body", read.asNondeterministic()("file_name"))
 
 
 def scan_request_files(spark: SparkSession, folder: str) -> DataFrame:
