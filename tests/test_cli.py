@@ -52,7 +52,7 @@ def test_streams_drain_and_can_be_run_again(spark, warehouse, tmp_path):
         main(["reload", data, f"--warehouse={warehouse.root}"])
     tables = connect(data_dir("sf0.001"))
     assert_same_table(LiveWeeklyTotals(spark, f"{tmp_path}/weeks").read(), tables.sql(expected_sql("weekly_totals")))
-    assert_same_table(warehouse.trips.read(), tables.sql(expected_sql("coerce_schema")))
+    assert_same_table(warehouse.trips.read().drop("pickup_date"), tables.sql(expected_sql("coerce_schema")))
 
 
 def test_a_key_outside_the_calendar_is_a_usage_error(warehouse, capsys):

@@ -8,7 +8,19 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.raw_folder import ZONE_CSV, publish_month
-from tests.support import SQUARE, at, data_files, rows_of, stop, trip, trips_of, zones_of
+from tests.support import (
+    SQUARE,
+    assert_same_table,
+    at,
+    connect,
+    data_dir,
+    data_files,
+    rows_of,
+    stop,
+    trip,
+    trips_of,
+    zones_of,
+)
 from tripflow.operators.deliveries import Reload
 from tripflow.periods import DEFAULT_CALENDAR, Calendar
 from tripflow.plans import scheduled
@@ -16,6 +28,8 @@ from tripflow.plans.curated import CheckedTrips, build_trip_calendar
 from tripflow.plans.loads import load_trips, load_zones
 from tripflow.plans.rollups import weekly_rollup, zone_rollup
 from tripflow.plans.warehouse import Warehouse
+from tripflow.queries.catalog import expected_sql
+from tripflow.queries.loads import load_audit
 from tripflow.schemas import RAW_TRIPS
 
 
@@ -70,6 +84,14 @@ def test_the_audit_counts_the_whole_table_after_each_month(warehouse, raw):
     assert {row["partition_date"] for row in json.loads(audit[0][3])} == {"2023-01"}
 
 
+def test_a_first_load_is_audited_with_running_counts_and_previews(spark):
+    audit = load_audit(spark, data_dir("sf0.001"))
+    expected = connect(data_dir("sf0.001")).sql(expected_sql("audited_row_counts"))
+    assert_same_table(audit.drop("preview_rows", "preview"), expected)
+    for row in audit.collect():
+        assert row.preview_rows == len(json.loads(row.preview)) == (5 if row.dataset == "zone_counts" else 10)
+
+
 @pytest.mark.parametrize("bad_line", ["3,1.0,,Short", "3,1.0,,Odd,n/a,Bronx", "3,1.0,,Long,3,Bronx,extra"])
 def test_a_malformed_zone_file_fails_or_has_its_lines_set_aside(warehouse, raw, bad_line):
     path = raw / "taxi_zones.csv"

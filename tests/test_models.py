@@ -7,13 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NAN, at, data_dir, rows_of, trip, trips_of
+from tests.support import NAN, at, data_dir, rows_of, trip, trips_of, zones_of
 from tripflow.models.additive import AdditiveModel
 from tripflow.models.anomalies import score_unusual_trips
 from tripflow.models.demand import cluster_zones, forecast_zone_demand
 from tripflow.models.fares import fit_fare_formula
 from tripflow.models.passengers import fill_passenger_counts, weekly_riders
-from tripflow.models.rides import card_or_cash_rides
+from tripflow.models.rides import CashModel, DurationModel, card_or_cash_rides
 from tripflow.operators.trips import has_plausible_bill, plausible_rides
 from tripflow.periods import Calendar
 from tripflow.queries import insights
@@ -91,6 +91,24 @@ def test_cash_chances_rank_later_rides_and_are_calibrated(spark, raw):
     assert later.cash_chance.mean() == pytest.approx(later.paid_cash.mean(), abs=0.04)
 
 
+def test_ride_models_learn_a_planted_rule_and_cope_with_unseen_zones(spark):
+    zones = zones_of(spark, [(1, "Slow", "Manhattan", None), (1, "Slow", None, None), (None, "Lost", "Bronx", None)])
+    slow_cash = [ride(miles, 8 * miles, 9, zone=1, payment_type=2) for miles in (1, 2, 3, 4)]
+    fast_card = [ride(miles, 2 * miles, 9, zone=None, payment_type=1) for miles in (1, 2, 3, 4)]
+    odd = [ride(NAN, 5, 9), ride(0, 5, 9), trip(None), ride(2, -5, 9, payment_type=None)]
+    learned = trips_of(spark, (slow_cash + fast_card) * 100 + odd)
+    # The rides to score all took an hour and were paid by card, which must not show in the predictions.
+    later = trips_of(spark, [ride(2, 60, 9, zone=zone) for zone in (1, -7, None)])
+
+    durations = DurationModel.fit(plausible_rides(learned), zones).predict(later, zones)
+    unseen, slow, fast = (seconds for _, seconds in rows_of(durations, "pickup_zone_id", "predicted_s"))
+    assert (slow, fast) == pytest.approx((960, 240), rel=0.03)
+    assert fast < unseen < slow
+    chances = CashModel.fit(card_or_cash_rides(learned), zones).predict(later, zones)
+    unseen, cash, card = (chance for _, chance in rows_of(chances, "pickup_zone_id", "cash_chance"))
+    assert 0 <= card < 0.05 and card <= unseen <= cash and 0.95 < cash <= 1
+
+
 def test_the_forecast_beats_repeating_the_last_week(spark, raw):
     forecast = insights.forecast_zone_demand(spark, raw.folder).toPandas()
     last_week = raw.trips().where("date(pickup_datetime) BETWEEN '2023-12-25' AND '2023-12-31'")

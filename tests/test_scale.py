@@ -13,6 +13,7 @@ from tripflow.operators.metrics import weekly_totals, zone_counts
 from tripflow.operators.ordering import exact_percentiles, number_rows
 from tripflow.operators.trips import filter_time_range
 from tripflow.plans.curated import build_trip_calendar
+from tripflow.plans.warehouse import Warehouse
 from tripflow.queries import insights, quality, requests
 from tripflow.session import materialize, scratch_path, shared_folder
 from tripflow.sources.raw_tables import RawTables
@@ -67,6 +68,20 @@ def test_the_longest_gaps_are_chosen_before_they_are_shuffled(raw, plan):
     assert text.count("FileScan") == 1
 
 
+def test_a_week_reads_little_of_the_trips_table_and_still_finds_its_strays(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    table, trips = Warehouse(session, str(tmp_path)).trips, RawTables(session, data_dir("sf0.1")).trips()
+    session.conf.set("parquet.page.row.count.limit", "500")
+    table.replace(trips.repartition(1).sortWithinPartitions("total_amount"))
+    week = weekly_totals(table.read(), ["2023-06-04"]).select("num_trips")
+    assert week.collect() == weekly_totals(trips, ["2023-06-04"]).select("num_trips").collect()
+    scan = week._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < trips.count() / 10
+    timed = trips.dropna(subset=["pickup_datetime"]).count()
+    assert filter_time_range(table.read(), "0001-01-01", "9999-12-31").count() == timed
+
+
 def test_a_date_range_opens_only_its_months_of_the_trip_calendar(spark, tmp_path):
     days = ["2023-01-31 23:59:59", "2023-02-01", "2023-02-28 23:59:59.999999", "2023-03-01", None]
     table = build_trip_calendar(trips_of(spark, [trip(day) for day in days]), str(tmp_path))

@@ -102,7 +102,7 @@ def test_an_older_delivery_never_replaces_a_newer_one(whole, deliver, warehouse)
             warehouse, arrivals.stream("trip_deliveries"), lambda: whole.table("reissued_trips")
         ),
     )
-    assert_equals_batch(warehouse.trips.read(), whole, "reload_trip_months")
+    assert_equals_batch(warehouse.trips.read().drop("pickup_date"), whole, "reload_trip_months")
     assert_equals_batch(warehouse.deliveries.read().drop("fetched_at", "http_status", "url"), whole, "check_deliveries")
 
 

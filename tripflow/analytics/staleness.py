@@ -11,13 +11,14 @@ from tripflow.operators.partitions import WEEKLY, resolve_runs
 from tripflow.operators.ranges import sum_by_week_hour
 from tripflow.operators.zones import borough_members, join_pickup_zone
 from tripflow.periods import DEFAULT_CALENDAR, Calendar
+from tripflow.schemas import TRIPS
 
 
 def reports_changed_by_reload(
     requests: DataFrame, key: str, trips: DataFrame, zones: DataFrame, reload: Reload
 ) -> DataFrame:
     """The valid requests whose report a reload changes, with the number of changed cells and both totals."""
-    old = trips.withColumns({"was": F.lit(True), "will_be": ~reload.replaces()})
+    old = trips.to(TRIPS).withColumns({"was": F.lit(True), "will_be": ~reload.replaces()})
     new = reload.trips.withColumns({"was": F.lit(False), "will_be": F.lit(True)})
     pickups = join_pickup_zone(old.unionByName(new), borough_members(zones), "inner")
     weighted = pickups.selectExpr("*", "if(was, weight, 0) AS before", "if(will_be, weight, 0) AS after")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType
 
 from tripflow.operators.trips import fits_schema, project_trips, typed_trips
-from tripflow.schemas import TRIP_VALUES
+from tripflow.schemas import TRIP_VALUES, TRIPS
 
 _HTTP_OK = 200
 
@@ -80,7 +80,7 @@ def pending_reload(deliveries: DataFrame, files: DataFrame) -> Reload:
 
 def reissue_diff(trips: DataFrame, reload: Reload) -> DataFrame:
     """The trips whose number of copies in a month a reload changes. Trips have no key, so bags are compared."""
-    old = trips.where(reload.replaces()).withColumn("is_new", F.lit(False))
+    old = trips.to(TRIPS).where(reload.replaces()).withColumn("is_new", F.lit(False))
     return (
         old.unionByName(reload.trips.withColumn("is_new", F.lit(True)))
         .groupBy("partition_date", *TRIP_VALUES.names)

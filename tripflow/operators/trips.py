@@ -86,11 +86,13 @@ def typed_trips(published: DataFrame, month: str | Column) -> DataFrame:
 def filter_time_range(trips: DataFrame, start: str | date, end: str | date) -> DataFrame:
     """Trips picked up from ``start`` up to but excluding ``end``, whichever file they came in.
 
-    Of a table that is partitioned by ``pickup_month``, only the months in the range are read.
+    Where the table has a ``pickup_date`` or ``pickup_month``, the range is stated on those too, which lets the
+    scan skip the other days or months.
     """
-    if "pickup_month" in trips.columns:
-        last_instant = wall_time(end) - F.expr("INTERVAL 1 MICROSECOND")
-        trips = trips.where(F.col("pickup_month").between(month_label(wall_time(start)), month_label(last_instant)))
+    first, last = wall_time(start), wall_time(end) - F.expr("INTERVAL 1 MICROSECOND")
+    for name, derive in (("pickup_date", day_of), ("pickup_month", month_label)):
+        if name in trips.columns:
+            trips = trips.where(F.col(name).between(derive(first), derive(last)))
     return trips.where(in_range("pickup_datetime", start, end))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators.ordering import PREVIEW_ROWS, preview_rows, row_count
 from tripflow.plans.warehouse import Warehouse
+from tripflow.schemas import TRIPS
 from tripflow.session import small_table
 
 
@@ -38,7 +39,7 @@ def audit_trip_load(warehouse: Warehouse, months: Sequence[str]) -> None:
     for month in [*sorted(sizes.keys() - set(months)), *sorted(months)]:
         total += sizes.get(month, 0)
         if len(preview) < min(total, PREVIEW_ROWS):
-            preview = preview + _preview(warehouse.trips.read([month]), PREVIEW_ROWS - len(preview))
+            preview = preview + _preview(warehouse.trips.read([month]).to(TRIPS), PREVIEW_ROWS - len(preview))
         if month in months:
             entries.append((month, total, preview))
     _append(warehouse, "trips", entries)

@@ -1,6 +1,6 @@
 """The stored tables that the loads and scheduled jobs share."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -8,6 +8,7 @@ from tripflow.functions.times import day_of
 from tripflow.schemas import (
     BIGINT,
     BOOLEAN,
+    DATE,
     DOUBLE,
     STRING,
     TEXT_LINES,
@@ -45,6 +46,21 @@ _AUDIT = schema_of(
 )
 
 
+class TripsTable(ParquetTable):
+    """The trips, partitioned by the month of their file and sorted within each file by an added ``pickup_date``.
+
+    Any file may hold strays, so a date range cannot rule out partitions. It can rule out Parquet row groups and
+    pages, but Spark consults their statistics only for dates, not for wall-clock times.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, StructType([*TRIPS, *schema_of(pickup_date=DATE)]), "partition_date")
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        dated = super()._arrange(rows.withColumn("pickup_date", day_of("pickup_datetime")))
+        return dated.sortWithinPartitions("partition_date", "pickup_date")
+
+
 class Warehouse:
     """All tables under one folder. They need no metastore, so any session can open them from the path."""
 
@@ -52,7 +68,7 @@ class Warehouse:
         self.spark = spark
         self.root = str(root)
         self.receipts = KeyedTable(spark, f"{root}/receipts", RECEIPTS, ["file_name"], hash_shards=1)
-        self.trips = ParquetTable(spark, f"{root}/trips", TRIPS, partition_by="partition_date")
+        self.trips = TripsTable(spark, f"{root}/trips")
         self.deliveries = KeyedTable(spark, f"{root}/deliveries", _DELIVERIES, ["delivery_id"], hash_shards=1)
         self.zones = ParquetTable(spark, f"{root}/zones", ZONES)
         self.rejected_zone_lines = ParquetTable(spark, f"{root}/rejected_zone_lines", _REJECTED_LINES)

@@ -46,7 +46,8 @@ class FolderWatcher:
         pending = _after(listings, self.cursor.last_step())
         (last_poll_no,) = pending.agg(F.max("poll_no")).first()
         if last_poll_no is not None:
-            bodies = pending.select("poll_no", "file_name", "body")
+            # Repeated bodies compress so well that their size on disk would tempt Spark to broadcast them.
+            bodies = pending.select("poll_no", "file_name", "body").hint("merge")
             self._run_pass(pending, last_poll_no, lambda runs: runs.join(bodies, ["poll_no", "file_name"]))
 
     def _run_pass(self, listings: DataFrame, poll_no: int, add_bodies: Callable[[DataFrame], DataFrame]) -> None:

@@ -12,6 +12,7 @@ from tripflow.plans.loads import apply_deliveries, load_zone_lines, store_months
 from tripflow.plans.rollups import weekly_rollup, zone_rollup
 from tripflow.plans.scheduled import store_zone_counts
 from tripflow.plans.warehouse import Warehouse
+from tripflow.schemas import TRIPS
 from tripflow.session import scratch_path
 from tripflow.sources.raw_tables import RawTables
 
@@ -21,7 +22,7 @@ def reload_trip_months(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)
     warehouse.trips.replace(raw.trips())
     apply_deliveries(warehouse, raw.table("trip_deliveries"), raw.table("reissued_trips"))
-    return warehouse.trips.read()
+    return warehouse.trips.read().to(TRIPS)
 
 
 def delete_trip_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from tripflow.operators.ranges import request_totals
 from tripflow.periods import DEFAULT_CALENDAR
 from tripflow.plans.reports import ReportStore, answer_request_files
 from tripflow.plans.warehouse import Warehouse
+from tripflow.schemas import TRIPS
 from tripflow.sources.raw_tables import RawTables
 
 
@@ -20,7 +21,7 @@ def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trips table, as SQL sees it by name."""
-    return _loaded(spark, data_dir).trips.register("stored_trips")
+    return _loaded(spark, data_dir).trips.register("stored_trips").to(TRIPS)
 
 
 def ensure_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,14 +35,14 @@ def delete_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips table after its latest month has been withdrawn."""
     table = _loaded(spark, data_dir).trips
     table.delete_partition(max(table.partitions(), default=None))
-    return table.read()
+    return table.read().to(TRIPS)
 
 
 def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips table with the republished rows added beside the first publication."""
     table = _loaded(spark, data_dir).trips
     table.append(RawTables(spark, data_dir).pending_reload().trips)
-    return table.read()
+    return table.read().to(TRIPS)
 
 
 def replace_partition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips table after a full refresh that holds only the republished months."""
     table = _loaded(spark, data_dir).trips
     table.replace(RawTables(spark, data_dir).pending_reload().trips)
-    return table.read()
+    return table.read().to(TRIPS)
 
 
 def save_result(spark: SparkSession, data_dir: str) -> DataFrame:
