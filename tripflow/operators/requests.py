@@ -5,17 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.basics import all_of, file_stem, fill_template
+from tripflow.functions.basics import all_of, file_stem
 from tripflow.functions.times import parse_time
 from tripflow.operators.ordering import number_rows
 from tripflow.operators.zones import is_requestable
-from tripflow.session import materialize
+from tripflow.session import materialize, shuffle_partitions
 
 REQUEST_FIELDS = ("filename", "borough", "start_date", "end_date")
 
 # Of several files that claim one report, the greatest in these columns wins.
 FILE_PRECEDENCE = ("mtime_ms", "file_name")
 
+_MEMBERS = "filename variant, borough variant, start_date variant, end_date variant, unparsed string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -49,34 +50,36 @@ def decode_requests(files: DataFrame) -> DataFrame:
     On top of ``validate_requests``, ``error`` is ``malformed`` unless the body is exactly one JSON object in
     strict syntax. The body's ``filename`` defaults to the file's own name, and its stem names the report.
     """
-    # Variants tell a JSON string from any other value.
-    members = F.from_json("body", ", ".join(f"{name} variant" for name in REQUEST_FIELDS), _STRICT_JSON)
-    texts = {name: _json_string(F.col("members")[name]) for name in REQUEST_FIELDS}
-    names_itself = F.array_contains(F.json_object_keys("body"), "filename")
-    texts["filename"] = F.when(names_itself, texts["filename"]).otherwise(F.col("file_name"))
-    is_json = _is_one_json_object(F.col("body")).alias("is_json")
-    parsed = F.struct(is_json, *(text.alias(name) for name, text in texts.items()))
-
-    # Behind a generator the body is parsed once; otherwise Spark would copy the parsing into every filter.
-    checked = validate_requests(files.withColumn("members", members).select(*files.columns, F.inline(F.array(parsed))))
-    error = F.when(F.col("is_json"), F.col("error")).otherwise("malformed")
-    decoded = checked.withColumns({"error": error, "report_id": file_stem("filename")}).drop("body", "is_json")
-    return _only_if_valid(decoded, "report_id", "borough", "start_time", "end_time")
-
-
-def _json_string(member: Column) -> Column:
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
-
+    # Variants tell a JSON string from any other value, and a JSON null from an absent member.
+    members = F.from_json("body", _MEMBERS, _STRICT_JSON)
+    # Bodies are few bytes but slow to parse, so they are spread over all tasks first.
+    spread = files.repartition(shuffle_partitions(files.sparkSession), *FILE_PRECEDENCE)
+    # Behind a generator a body is parsed once; otherwise Spark would copy the parsing into every filter.
+    parsed = spread.withColumn("members", members).select(*files.columns, F.inline(F.array(_parsed_body())))
 
-def _is_one_json_object(body: Column) -> Column:
+    error = F.when(F.col("is_json"), F.col("error")).otherwise("malformed")
+    decoded = validate_requests(parsed).withColumns({"error": error, "report_id": file_stem("filename")})
+    return _only_if_valid(decoded.drop("body", "is_json"), "report_id", "borough", "start_time", "end_time")
+
+
+def _parsed_body() -> Column:
+    """A struct of ``is_json`` and the ``REQUEST_FIELDS``, each of them null unless it is a JSON string."""
+    texts = {
+        name: f"if(schema_of_variant(members.{name}) = 'STRING', string(members.{name}), NULL)"
+        for name in REQUEST_FIELDS
+    }
+    # A variant cannot hold an object that repeats a name. Such a body is sound JSON, and is looked at again.
+    names_itself = (
+        "if(members.unparsed IS NULL, members.filename IS NOT NULL, array_contains(json_object_keys(body), 'filename'))"
+    )
+    texts["filename"] = f"if({names_itself}, {texts['filename']}, file_name)"
+    second_look = F.from_json("body", "borough string, unparsed string", _STRICT_JSON)
+    starts_soundly = F.col("members.unparsed").isNull() | second_look["unparsed"].isNull()
     # from_json stops after the first value. Only a body with nothing after that value is one element both
     # of "[body]" and of "[body,0]": trailing text breaks the array, lengthens it or closes it early.
-    return (
-        F.from_json(body, "borough string, unparsed string", _STRICT_JSON)["unparsed"].isNull()
-        & body.rlike(r"\A\s*\{")
-        & (F.json_array_length(fill_template("[{}]", body)) == 1)
-        & (F.json_array_length(fill_template("[{},0]", body)) == 2)
-    )
+    is_alone = F.expr("json_array_length('[' || body || ']') = 1 AND json_array_length('[' || body || ',0]') = 2")
+    is_json = F.col("body").rlike(r"\A\s*\{") & starts_soundly & is_alone
+    return F.struct(is_json.alias("is_json"), *(F.expr(f"{text} AS {name}") for name, text in texts.items()))
 
 
 def _only_if_valid(requests: DataFrame, *names: str) -> DataFrame:

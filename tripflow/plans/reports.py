@@ -78,7 +78,7 @@ def answer_request(
     if error:
         raise ValueError(f"{error}: cannot report {filename!r} on {borough!r} from {start!r} to {end!r}")
     lines = demand_profile(trips, zones, borough, start, end).withColumn("report_id", F.lit(report_id))
-    store.reports.upsert(_as_reports(request, lines))
+    store.reports.upsert(_as_reports(request, lines, "report_id"))
     return report_id
 
 
@@ -104,18 +104,20 @@ def answer_request_files(
     if start is None:
         return
 
-    winners = materialize(latest_per_report(accepted(decoded), _PRECEDENCE))
-    lines = answer_requests(winners, "report_id", filter_time_range(trips, start, end), zones)
-    reports = _as_reports(winners, lines)
+    # A report's 168 cells carry its key, so they get a number rather than the name.
+    winners = latest_per_report(accepted(decoded), _PRECEDENCE)
+    winners = materialize(winners.withColumn("report_no", F.monotonically_increasing_id()))
+    lines = answer_requests(winners, "report_no", filter_time_range(trips, start, end), zones)
+    reports = _as_reports(winners, lines, "report_no")
     if keep_newer:
         store.reports.merge(reports, lambda stored, new: latest_per_report(stored.unionByName(new), _PRECEDENCE))
     else:
         store.reports.upsert(reports)
 
 
-def _as_reports(requests: DataFrame, lines: DataFrame) -> DataFrame:
+def _as_reports(requests: DataFrame, lines: DataFrame, key: str) -> DataFrame:
     sorted_lines = F.sort_array(F.collect_list(F.struct(*CELL, "num_trips"))).alias("lines")
-    answered = requests.join(lines.groupBy("report_id").agg(sorted_lines), "report_id", "left")
+    answered = requests.join(lines.groupBy(key).agg(sorted_lines), key, "left")
     summary = {
         "title": report_title(),
         "row_count": F.size("lines"),

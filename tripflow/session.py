@@ -85,6 +85,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
     """A few control rows as a DataFrame of known size, without starting Python workers."""
     if not rows:
-        return spark.range(0).to(schema).limit(0)
+        # Spark knows this form to be empty, and drops the joins and unions that involve it.
+        return spark.range(1).to(schema).where("false")
     columns = {name: [row[index] for row in rows] for index, name in enumerate(schema.names)}
     return spark.createDataFrame(pa.table(columns), schema)

@@ -96,6 +96,18 @@ class KeyedTable:
         """Insert ``rows``, replacing stored rows with the same keys."""
         self.merge(rows, lambda _, changes: changes, step)
 
+    def add(self, rows: DataFrame, measures: Sequence[str], step: int) -> None:
+        """Add the ``measures`` of distinct ``rows`` to the stored rows that equal them in all other columns."""
+
+        def summed(stored: DataFrame, added: DataFrame) -> DataFrame:
+            others = [name for name in self.schema.names if name not in measures]
+            return stored.unionByName(added).groupBy(*others).agg(*(F.sum(name).alias(name) for name in measures))
+
+        if self._pointer().live_sides:
+            self.merge(rows.to(self.schema), summed, step)
+        else:
+            self.replace(rows, step)
+
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], step: int | None = None
     ) -> None:
@@ -121,7 +133,7 @@ class KeyedTable:
     def _shard(self, pointer: _Pointer) -> Column:
         if self._shard_by is not None:
             return self._shard_by
-        return F.pmod(F.xxhash64(*self.keys), F.lit(pointer.hash_shards))
+        return F.pmod(F.xxhash64(*self.keys), F.lit(pointer.hash_shards)) if pointer.hash_shards > 1 else F.lit(0)
 
     def _shards_of(self, pointer: _Pointer, keys: DataFrame) -> list[str]:
         typed = keys.to(StructType([self.schema[key] for key in self.keys]))

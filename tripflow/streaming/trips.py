@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 
 from tripflow.analytics.timelines import join_spells, pickup_bursts, sliding_demand
 from tripflow.functions.times import month_label
-from tripflow.operators.demand import CELL, answer_requests, with_day_name
+from tripflow.operators.demand import answer_requests, with_day_name
 from tripflow.operators.maps import scale_counts
-from tripflow.operators.metrics import count_by_zone, mapped_zones, pickups_per_zone, sums, weekly_totals
+from tripflow.operators.metrics import count_by_zone, mapped_zones, pickups_per_zone, weekly_totals
 from tripflow.plans.warehouse import SHADED_ZONE_COUNTS, WEEKLY_TOTALS
 from tripflow.schemas import BIGINT, DOUBLE, INT, STRING, TRIP_VALUES, WALL_TIME, schema_of
 from tripflow.sources.keyed import KeyedTable
@@ -76,11 +76,7 @@ class LiveSlidingDemand(LiveTable):
         self._zones = zones
 
     def apply_batch(self, batch: DataFrame, batch_no: int) -> None:
-        def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            windows = stored.unionByName(arrived).groupBy("borough", "window_start", "window_end")
-            return windows.agg(*sums("num_trips", "passenger_count"))
-
-        self.table.merge(sliding_demand(batch, self._zones), add, step=batch_no)
+        self.table.add(sliding_demand(batch, self._zones), ["num_trips", "passenger_count"], batch_no)
 
 
 class LiveBusySpells(LiveTable):
@@ -112,11 +108,7 @@ class LiveStandingReports(LiveTable):
         self._zones = zones
 
     def apply_batch(self, batch: DataFrame, batch_no: int) -> None:
-        def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            return stored.unionByName(arrived).groupBy("request_id", *CELL).agg(*sums("num_trips"))
-
-        lines = answer_requests(self._requests, "request_id", batch, self._zones)
-        self.table.merge(lines.drop("day_of_week"), add, step=batch_no)
+        self.table.add(answer_requests(self._requests, "request_id", batch, self._zones), ["num_trips"], batch_no)
 
     def read(self) -> DataFrame:
         return with_day_name(self.table.read())
