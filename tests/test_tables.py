@@ -63,6 +63,19 @@ def test_deleting_takes_only_an_exact_partition(plain, rows):
     assert rows_of(plain.read()) == [("ab", 2)]
 
 
+def test_an_append_does_not_adopt_what_a_killed_append_left_behind(plain, rows):
+    # Made up for the test: the output of a task that finished in a job that never did.
+    rows(("a", 1)).drop("key").write.parquet(f"{plain.path}/_temporary/0/task_202301010000_0001_m_000000/key=a")
+    plain.append(rows(("a", 1)))
+    assert rows_of(plain.read()) == [("a", 1)]
+
+
+def test_rows_that_lack_a_column_are_refused(plain, keyed, rows):
+    for write in (plain.append, plain.replace, keyed.upsert, keyed.replace):
+        with pytest.raises(PySparkException, match="value"):
+            write(rows(("a", 1)).drop("value"))
+
+
 @pytest.mark.parametrize("partition_by", ["key", None])
 def test_a_failed_replacement_leaves_the_rows_and_an_empty_one_clears_them(spark, tmp_path, rows, partition_by):
     table = ParquetTable(spark, str(tmp_path), SCHEMA, partition_by)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tripflow.operators.joins import join_null_safe
 from tripflow.session import materialize, shuffle_partitions, small_table
 from tripflow.sources.folders import Folder
-from tripflow.sources.tables import overwriting
+from tripflow.sources.tables import conformed, overwriting
 
 # Writes alternate between two pointer files, so one that was cut short leaves the other.
 _POINTER_FILES = ("_live-0.json", "_live-1.json")
@@ -104,7 +104,7 @@ class KeyedTable:
             return stored.unionByName(added).groupBy(*others).agg(*(F.sum(name).alias(name) for name in measures))
 
         if self._pointer().live_sides:
-            self.merge(rows.to(self.schema), summed, step)
+            self.merge(conformed(rows, self.schema), summed, step)
         else:
             self.replace(rows, step)
 
@@ -124,7 +124,7 @@ class KeyedTable:
         changes = materialize(changes)
         shards = self._shards_of(pointer, changes)
         stored = self._read(pointer, shards)
-        merged = combine(self._matching(stored, changes, "left_semi"), changes).to(self.schema)
+        merged = conformed(combine(self._matching(stored, changes, "left_semi"), changes), self.schema)
         self._write(pointer, self._matching(stored, changes, "left_anti").unionByName(merged), shards, step)
 
     def _matching(self, stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
@@ -148,7 +148,7 @@ class KeyedTable:
 
     def _write(self, pointer: _Pointer, rows: DataFrame, replaced: Iterable[str], step: int | None) -> None:
         on_first_side = [int(shard) for shard, side in pointer.live_sides.items() if side == 0]
-        placed = rows.to(self.schema).withColumn("shard", self._shard(pointer))
+        placed = conformed(rows, self.schema).withColumn("shard", self._shard(pointer))
         if self._shard_by is not None or pointer.hash_shards > 1:
             # Without this every task would write a file into every shard.
             placed = placed.hint("rebalance", "shard")

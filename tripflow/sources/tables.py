@@ -1,5 +1,6 @@
 """Plain partitioned Parquet tables, for data that can be loaded or computed again from its source."""
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -14,6 +15,11 @@ _SOLE_PARTITION = "edition"
 _GATHERING_SALTS = 16
 
 
+def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Exactly the columns of ``schema``, in its types. Unlike ``DataFrame.to``, a missing column is an error."""
+    return rows.selectExpr(*(f"`{name}`" for name in schema.names)).to(schema)
+
+
 def overwriting(rows: DataFrame, *partition_columns: str) -> DataFrameWriter:
     """A writer that stages its output and then swaps in only the partitions that ``rows`` has."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -76,7 +82,9 @@ class ParquetTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to those already stored."""
-        self._arrange(rows).write.mode("append").partitionBy(self._partition_by).parquet(self.path)
+        # Appends share one staging folder by default, so a job would publish what a killed one left there.
+        writer = self._arrange(rows).write.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+        writer.mode("append").partitionBy(self._partition_by).parquet(self.path)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -109,7 +117,7 @@ class ParquetTable:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        rows = rows.to(self.schema)
+        rows = conformed(rows, self.schema)
         return rows if self._partition_by in rows.columns else rows.withColumn(_SOLE_PARTITION, F.lit("current"))
 
     def _sample_files(self) -> dict[str | None, str]:
