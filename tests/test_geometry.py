@@ -42,6 +42,11 @@ def test_anything_but_a_complete_flat_polygon_is_unreadable(spark):
     assert evaluate(spark, texts) == [None] * len(texts)
 
 
+def test_a_shape_that_is_cut_off_anywhere_is_unreadable(spark):
+    whole = "MULTIPOLYGON (((0 0, 4 0, 4 4), (1 1, 2 1, 2 2)), EMPTY, ((5 5, 6 5, 6 6)))"
+    assert evaluate(spark, [whole[:length] for length in range(len(whole))]) == [None] * len(whole)
+
+
 def test_a_very_long_shape_is_read_whole(spark):
     ring = ", ".join(f"{number} {number % 7}" for number in range(50_000))
     texts = [f"POLYGON (({ring}))", f"POLYGON (({ring}"]

@@ -4,7 +4,8 @@ import json
 import os
 import random
 from collections import Counter
-from datetime import timedelta
+from contextlib import suppress
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -15,7 +16,7 @@ from tripflow.operators.ranges import request_totals
 from tripflow.operators.requests import decode_requests
 from tripflow.plans.reports import ReportStore, answer_request, answer_request_files, answer_request_folder
 from tripflow.plans.watcher import FolderWatcher
-from tripflow.schemas import BIGINT, REQUEST_FILES, REQUEST_LISTINGS, STRING, WALL_TIME, schema_of
+from tripflow.schemas import BIGINT, BOROUGHS, REQUEST_FILES, REQUEST_LISTINGS, STRING, WALL_TIME, schema_of
 from tripflow.session import small_table
 from tripflow.streaming.requests import stream_request_folder
 
@@ -85,6 +86,45 @@ def test_each_body_gets_its_first_error(spark, error):
     assert [row for row in rows_of(decode_requests(files), "file_name", "error") if row[1] != error] == []
 
 
+def error_by_python(text: str) -> str | None:
+    def is_time(value: str) -> bool:
+        with suppress(ValueError):
+            moment = datetime.fromisoformat(value)
+            return value in (str(moment.date()), str(moment.replace(microsecond=0, tzinfo=None)))
+        return False
+
+    try:
+        request = json.loads(text, parse_constant=int)
+    except ValueError:
+        return "malformed"
+    if not isinstance(request, dict):
+        return "malformed"
+    values = [request.get("filename", ""), *map(request.get, ("borough", "start_date", "end_date"))]
+    if not all(isinstance(value, str) for value in values):
+        return "bad_field"
+    if values[1] not in BOROUGHS:
+        return "bad_borough"
+    return None if all(map(is_time, values[2:])) else "bad_date"
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_randomly_damaged_bodies_are_judged_as_by_a_strict_parser(spark, seed):
+    chance = random.Random(seed)
+    sound = [body(), body(', "filename": "a.b", "n": [-1.5e3, true, null, {"a": {}, "a": "\\u00e9\\n"}]')]
+    pieces = [*'{}[]",:\\ \n\t\0/e.-+0é', "", "", "", "null", "NaN", ',"borough":', ',"filename":', '{"a":1,"a":2}']
+    texts = []
+    for _ in range(20_000):
+        text = chance.choice(sound)
+        for _ in range(chance.randint(1, 3)):
+            cut = chance.choice([0, len(text), len(text) - 1, *chance.choices(range(len(text)), k=5)])
+            text = text[:cut] + chance.choice(pieces) + text[cut + chance.choice([0, 0, 1, 2]) :]
+        texts.append(text)
+    files = small_table(spark, [("a.json", True, number, text) for number, text in enumerate(texts)], REQUEST_FILES)
+    errors = rows_of(decode_requests(files), "mtime_ms", "error")
+    assert [(texts[number], error) for number, error in errors if error != error_by_python(texts[number])] == []
+    assert {error for _, error in errors} == set(BODIES)
+
+
 @pytest.mark.parametrize("broadcast_limit", [joins.BROADCAST_ROW_LIMIT, -1])
 def test_many_requests_equal_a_direct_count_of_each(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", broadcast_limit)

@@ -51,7 +51,7 @@ _OPTIONS = {
     "end": {"help": "exclusive, as yyyy-MM-dd[ HH:mm:ss]"},
     "live_table": {"choices": list(_LIVE_TABLES)},
     "folder": {"help": "where the live table and its checkpoint are kept"},
-    "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of %(choices)s"},
+    "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of the queries below"},
 }
 
 
@@ -162,6 +162,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
+    query = commands.choices["query"]
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}: {run.__doc__}" for name, run in all_queries().items())
     return parser
 
 

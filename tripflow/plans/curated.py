@@ -31,7 +31,7 @@ _TRIP_CALENDAR = schema_of(
 def build_trip_calendar(trips: DataFrame, path: str) -> ParquetTable:
     """Replace a table of pickups with their calendar fields, partitioned by the month they really fell in.
 
-    The trips table cannot be pruned by pickup time, because any file may hold strays. This one can.
+    A date range has to open every file of the trips table, since any may hold strays. Here it opens only its own.
     """
     table = ParquetTable(trips.sparkSession, path, _TRIP_CALENDAR, partition_by="pickup_month")
     pickups = trips.select("partition_date", "pickup_zone_id", "pickup_datetime")

@@ -104,13 +104,13 @@ def answer_request_files(
     if start is None:
         return
 
-    # A report's 168 cells carry its key, so they get a number rather than the name.
     winners = latest_per_report(accepted(decoded), _PRECEDENCE)
+    # A report's 168 cells carry its key, so they get a number rather than the name.
     winners = materialize(winners.withColumn("report_no", F.monotonically_increasing_id()))
     lines = answer_requests(winners, "report_no", filter_time_range(trips, start, end), zones)
     reports = _as_reports(winners, lines, "report_no")
     if keep_newer:
-        store.reports.merge(reports, lambda stored, new: latest_per_report(stored.unionByName(new), _PRECEDENCE))
+        store.reports.merge(reports, lambda stored, new: latest_per_report(stored.unionByName(new)))
     else:
         store.reports.upsert(reports)
 

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tripflow.schemas import BIGINT, BOOLEAN, STRING, schema_of
 from tripflow.session import small_table
@@ -78,9 +79,8 @@ def _copy_parts(
         return {"file_name": file_name, "size_bytes": size, "unchanged": digest == digest_of(files, landed)}
 
     def copy_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema(zip(_COPIES.names, [pa.string(), pa.int64(), pa.bool_(), pa.string()], strict=True))
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([copy(**row) for row in batch.to_pylist()], schema)
+            yield pa.RecordBatch.from_pylist([copy(**row) for row in batch.to_pylist()], to_arrow_schema(_COPIES))
 
     work = [(source.file_name, source.url, part) for source, names in parts.items() for part in names or [""]]
     tasks = max(1, min(len(work), spark.sparkContext.defaultParallelism))

@@ -1,30 +1,39 @@
 """Reading a folder of request files.
 
 Spark's file sources skip empty files and names that start with ``_`` or ``.``, which are requests like any
-other, and never see a file twice. So the folder is listed directly, and tasks read only the files wanted.
+other, and never see a file twice. So tasks list the folder themselves, and read only the files wanted.
 """
 
+from collections.abc import Iterator
+
 import pandas as pd
-from pyarrow import fs
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tripflow.operators.requests import request_entries
 from tripflow.schemas import BIGINT, BOOLEAN, STRING, schema_of
-from tripflow.session import shuffle_partitions, small_table
-from tripflow.sources.transfer import locate, read_texts
+from tripflow.session import materialize, shuffle_partitions
+from tripflow.sources.transfer import list_share, read_texts
 
 _ENTRIES = schema_of(file_name=STRING, is_file=BOOLEAN, mtime_ms=BIGINT)
 _NANOS_PER_MILLI = 1_000_000
 _FILES_PER_TASK = 200
 
 
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+def list_folder(spark: SparkSession, folder: str, tasks: int = 4) -> DataFrame:
     """The folder's entries at this moment, as ``file_name``, ``is_file`` and ``mtime_ms``. Not recursive."""
-    files, path = locate(folder)
-    found = files.get_file_info(fs.FileSelector(path))
-    entries = [(info.base_name, info.is_file, (info.mtime_ns or 0) // _NANOS_PER_MILLI) for info in found]
-    return small_table(spark, entries, _ENTRIES)
+    schema = to_arrow_schema(_ENTRIES)
+
+    def list_entries(shares: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for share in (number for batch in shares for number in batch["id"].to_pylist()):
+            for found in list_share(folder, share, tasks):
+                times = [(info.mtime_ns or 0) // _NANOS_PER_MILLI for info in found]
+                names, kinds = [info.base_name for info in found], [info.is_file for info in found]
+                yield pa.record_batch([names, kinds, times], schema=schema)
+
+    return materialize(spark.range(tasks, numPartitions=tasks).mapInArrow(list_entries, _ENTRIES))
 
 
 def with_bodies(entries: DataFrame, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reading and copying single files from inside Spark tasks.
+"""Listing, reading and copying files from inside Spark tasks.
 
 This module imports nothing else from the package and travels with each task, so executors need only PyArrow.
 """
@@ -7,7 +7,10 @@ import hashlib
 import os
 import sys
 import uuid
+import zlib
+from collections.abc import Iterator
 from http import HTTPStatus
+from itertools import islice
 from typing import BinaryIO
 from urllib.parse import urlparse
 from urllib.request import urlopen
@@ -17,6 +20,7 @@ from pyspark import cloudpickle
 
 FETCH_TIMEOUT_SECONDS = 60
 _CHUNK_BYTES = 8 * 1024 * 1024
+_LISTING_BATCH = 10_000
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -80,6 +84,22 @@ def digest_of(files: fs.FileSystem, path: str) -> str | None:
         return hashlib.file_digest(content, "sha256").hexdigest()
 
 
+def list_share(folder: str, share: int, shares: int) -> Iterator[list[fs.FileInfo]]:
+    """One of several disjoint shares of a folder's entries, in batches.
+
+    On a mounted folder names are cheap to stream, and looking up their times is what the shares divide. An
+    object store sends names and times together in one listing, which falls to the first share.
+    """
+    files, path = locate(folder)
+    if isinstance(files, fs.LocalFileSystem):
+        with os.scandir(path) as entries:
+            paths = (entry.path for entry in entries if zlib.crc32(os.fsencode(entry.name)) % shares == share)
+            while batch := list(islice(paths, _LISTING_BATCH)):
+                yield files.get_file_info(batch)
+    elif share == 0:
+        yield files.get_file_info(fs.FileSelector(path))
+
+
 def read_texts(folder: str, names: list[str]) -> list[str | None]:
     """The text of some files in a folder; None for one that has vanished or is not UTF-8."""
     files, path = locate(folder)
