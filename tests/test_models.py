@@ -130,6 +130,20 @@ def test_the_forecast_ignores_what_it_forecasts(spark):
     assert forecast == [(1, date(2023, 3, 1), 50, pytest.approx(2)), (1, date(2023, 3, 2), 0, pytest.approx(2))]
 
 
+def test_a_flood_of_copies_does_not_take_over_the_forecast(spark):
+    history, horizon = Calendar(date(2023, 1, 1), date(2024, 1, 1)), Calendar(date(2024, 1, 1), date(2024, 1, 8))
+    rows = [trip(str(day)) for day in history.days()] * 5 + [trip("2023-01-04")] * 5000
+    predicted = rows_of(forecast_zone_demand(trips_of(spark, rows), history, horizon), "predicted_trips")
+    assert [trips for (trips,) in predicted] == pytest.approx([5] * 7, rel=0.1)
+
+
+def test_a_flood_of_copies_does_not_take_over_an_additive_model(spark):
+    sound = spark.range(10_000).selectExpr("id % 20 AS a", "id div 20 % 20 AS b", "0D AS y")
+    flood = spark.range(5000).selectExpr("0 AS a", "0 AS b", "1D AS y")
+    model = AdditiveModel.fit(sound.union(flood), "y", {"a": 20, "b": 20}, [], prior_rows=1)
+    assert sound.where("a = 0 AND b = 1").select(model.prediction()).first()[0] < 0.2
+
+
 def test_clusters_are_stable_and_explain_the_profiles(spark, raw):
     pickups = raw.trips().select("pickup_zone_id", F.hour("pickup_datetime").alias("hour")).dropna().toPandas()
     counts = pickups.value_counts().unstack(fill_value=0).sort_index()
@@ -182,6 +196,12 @@ def test_missing_passengers_follow_similar_trips(spark):
     assert rows_of(weekly_riders(filled))[0][1:] == pytest.approx((1003, 3, 2500, 7.5, 2507.5))
 
 
+def test_a_flood_of_copies_does_not_raise_other_zones_passenger_estimates(spark):
+    rows = [trip(zone=zone) for zone in range(50)] * 10 + [trip(zone=99, passenger_count=6.0)] * 5000
+    filled = fill_passenger_counts(trips_of(spark, [*rows, trip(zone=77, passenger_count=None)]), prior_trips=10)
+    assert filled.where("is_estimated").first().passengers == pytest.approx(1.1, abs=0.01)
+
+
 def test_hidden_passenger_counts_are_recovered_in_total(spark):
     trips = RawTables(spark, data_dir("sf0.1")).trips().dropna(subset=["passenger_count"])
     masked = F.expr("if(second(pickup_datetime) < 6, NULL, passenger_count)")

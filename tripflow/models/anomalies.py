@@ -40,7 +40,7 @@ def score_unusual_trips(trips: DataFrame) -> DataFrame:
     compared = compared.withColumns({name: F.col(name) - F.col(f"usual_{name}") for name in _MEASURES})
 
     counts, offsets, covariance = _time_norms(compared.where("is_normal"))
-    time_surprise = np.log((counts.max() + 1) / (counts + 1))
+    time_surprise = np.log((np.median(counts) + 1) / (counts + 1)).clip(min=0)
     surprises = {
         "time": F.coalesce(look_up(time_surprise, "time"), F.lit(_MISSING_DEVIATION**2 / 2)),
         "route": F.col("route_surprise"),
