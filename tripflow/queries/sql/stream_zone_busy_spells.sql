@@ -5,6 +5,6 @@ WITH pickups AS (
     WHERE zone_id IS NOT NULL AND instant IS NOT NULL
 )
 SELECT zone_id, min(instant) AS first_pickup, max(instant) AS last_pickup, count(*) AS num_trips
-FROM (SELECT *, count(*) FILTER (after_break) OVER (PARTITION BY zone_id ORDER BY instant) AS spell FROM pickups)
+FROM (SELECT *, sum(if(after_break, 1, 0)) OVER (PARTITION BY zone_id ORDER BY instant) AS spell FROM pickups)
 GROUP BY zone_id, spell
 HAVING num_trips > 1
