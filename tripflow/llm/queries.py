@@ -12,6 +12,7 @@ from tripflow.llm.sharding import fill_table, write_shards
 from tripflow.llm.simhash import near_duplicate_groups
 from tripflow.llm.token_files import read_token_files, write_token_files
 from tripflow.llm.tokens import tokenizer_path
+from tripflow.llm.toxicity import score_toxicity, train_toxicity_model
 from tripflow.session import scratch_path
 
 SHARDS = 64
@@ -55,6 +56,13 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_SPACING == 0), NEIGHBOURS)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, and whether that is at least a half."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", held_out().alias("held_out"), "text")
+    model = train_toxicity_model(documents, read_table(spark, data_dir, "labels").where(~held_out()))
+    return score_toxicity(documents, model).drop("text")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document, beside the size and target of its source."""
     plan = plan_mix(read_table(spark, data_dir, "documents").select("doc_id", "source", "text"), training_mix())
