@@ -6,6 +6,7 @@ texts are cut where the tokenizer is sure to split, each distinct piece is encod
 
 import os
 import string
+import struct
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -19,9 +20,9 @@ from tokenizers import Tokenizer
 TOKEN_ID = np.dtype("<u4")
 
 _CHUNK_BYTES = 4 * 2**20
-_REMEMBERED_PIECES = 2**20
-_PIECES_PER_CALL = 4096
-_PROBE = "It's a  probe, e.g. of 12.5%...\n\nÉté   x\t'll ́end. "
+_REMEMBERED_PIECES = 2**19
+_PIECES_PER_CALL = 256
+_PROBE = "It's a  probe, e.g. of 12.5%...\n\nÉté   x\t'll \N{COMBINING ACUTE ACCENT}end. "
 
 
 def _byte_set(members: bytes) -> np.ndarray:
@@ -62,8 +63,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end = np.array([end_id], TOKEN_ID)
-        self._pieces = pa.array([], pa.large_binary())
-        self._piece_ids = pa.array([], pa.large_list(pa.uint32()))
+        self._known: dict[bytes, bytes] = {}
         self.largest_id = max(end_id, *self._tokenizer.get_vocab().values())
 
         [(ids, _)] = self.encode([_PROBE.encode()])
@@ -85,8 +85,7 @@ class TextEncoder:
         text_starts = np.cumsum([0, *map(len, texts)])
         cuts = _safe_cuts(data, text_starts)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        encoded = self._encode_pieces(pieces)
-        ids, ids_before = encoded.values.to_numpy(), encoded.offsets.to_numpy()
+        ids, ids_before = self._encode_pieces(pieces)
 
         before, after = data[cuts[1:-1] - 1], data[cuts[1:-1]]
         ends = ids_before[1:-1][(_FULL_STOP[before] & _GAP[after]) | (after == ord("\n"))]
@@ -94,19 +93,29 @@ class TextEncoder:
             inside = ends[ends.searchsorted(first, "right") : ends.searchsorted(end)]
             yield np.concatenate([ids[first:end], self._end], dtype=TOKEN_ID), inside - first
 
-    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
-        # A dictionary lists values in the order met, so known pieces keep their numbers and new ones follow.
-        known = len(self._pieces)
-        numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        parts = [self._piece_ids]
-        for first in range(known, len(numbered.dictionary), _PIECES_PER_CALL):
-            fresh = numbered.dictionary[first : first + _PIECES_PER_CALL].to_numpy(zero_copy_only=False)
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces end to end, and how many of them come before each piece and before the end."""
+        numbered = pieces.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn([piece for piece in distinct if piece not in self._known])
+        gathered = pa.array([self._known[piece] for piece in distinct], pa.large_binary()).take(numbered.indices)
+        # The pieces met first are mostly the frequent ones, so it is the latest that make room.
+        if len(self._known) > _REMEMBERED_PIECES:
+            while len(self._known) > _REMEMBERED_PIECES * 3 // 4:
+                self._known.popitem()
+
+        _, offsets, content = gathered.buffers()
+        ids_before = np.frombuffer(offsets, np.int64, len(pieces) + 1) // TOKEN_ID.itemsize
+        return np.frombuffer(content, TOKEN_ID, ids_before[-1]), ids_before
+
+    def _learn(self, pieces: list[bytes]) -> None:
+        # Spark already runs a task on every core, so the library's own threads would only get in the way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        for first in range(0, len(pieces), _PIECES_PER_CALL):
+            fresh = pieces[first : first + _PIECES_PER_CALL]
             words = [piece.decode(errors="replace") for piece in fresh]
-            encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], self._piece_ids.type))
-        piece_ids = pa.concat_arrays(parts)
-        self._pieces, self._piece_ids = numbered.dictionary[:_REMEMBERED_PIECES], piece_ids[:_REMEMBERED_PIECES]
-        return piece_ids.take(numbered.indices[known:])
+            for piece, encoding in zip(fresh, self._tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+                self._known[piece] = struct.pack(f"<{len(encoding)}I", *encoding.ids)
 
 
 def _safe_cuts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
