@@ -29,7 +29,8 @@ def split_examples(labelled: DataFrame, bounds: SampleBounds) -> tuple[list[tupl
     has at least one example.
     """
     drawn = labelled.select("label", "text", uniform_hash("text").alias("draw"))
-    totals = [F.count("*").alias("rows"), F.sum(F.octet_length("text") + 1).alias("bytes"), F.min("draw").alias("least")]
+    size = F.sum(F.octet_length("text") + 1)
+    totals = [F.count("*").alias("rows"), size.alias("bytes"), F.min("draw").alias("least")]
     labels = drawn.groupBy("label").agg(*totals).take(MAX_LABELS + 1)
     if len(labels) > MAX_LABELS:
         raise ValueError(f"a classifier takes at most {MAX_LABELS} labels")

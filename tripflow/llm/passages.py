@@ -64,7 +64,8 @@ def _with_cuts(documents: DataFrame, min_words: int, bucket_limit: int) -> DataF
     @F.arrow_udf(from_arrow_type(_CUT))
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         pairs = zip(texts, spans)
-        return pa.array([_cut(text.as_py(), own.values.to_numpy()) if own.is_valid else None for text, own in pairs], _CUT)
+        cuts = [_cut(text.as_py(), own.values.to_numpy()) if own.is_valid else None for text, own in pairs]
+        return pa.array(cuts, _CUT)
 
     joined = documents.select(doc, F.struct("*").alias("row")).join(by_document, "doc", "left")
     text = F.when(F.col("spans").isNotNull(), F.col("row.text").cast("binary"))

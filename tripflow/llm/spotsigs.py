@@ -49,7 +49,8 @@ def spot_signatures(
     common = sorted(anchors)
 
     def chain(head: Column, content: Column, following: Column) -> Column:
-        return F.xxhash64(head, *(F.get(content, following + link * distance - 1) for link in range(1, chain_length + 1)))
+        places = (following + link * distance - 1 for link in range(1, chain_length + 1))
+        return F.xxhash64(head, *(F.get(content, place) for place in places))
 
     def chains(words: Column, content: Column) -> Column:
         spots = F.array_compact(F.transform(words, lambda word, at: F.when(word.isin(common), at)))
@@ -127,7 +128,8 @@ def _index_entries(sets: DataFrame, threshold: float) -> DataFrame:
     spread = sets.select(F.col("fingerprint").alias("node"), F.explode("signatures").alias("signature"))
     counts = stored(spread.groupBy("signature").count().where("count > 1"), "spot-counts")
     shared = F.sort_array(F.collect_list(F.when(F.col("count").isNotNull(), F.struct("count", "signature"))))
-    ranked = spread.join(counts, "signature", "left").groupBy("node").agg(shared.alias("shared"), F.count("*").alias("size"))
+    counted = spread.join(counts, "signature", "left")
+    ranked = counted.groupBy("node").agg(shared.alias("shared"), F.count("*").alias("size"))
     rarest = F.greatest(F.size("shared") - F.ceil(F.col("size") * (threshold - _SLACK)) + 1, F.lit(0)).cast("int")
     return (
         ranked.select("node", "size", F.explode(F.slice("shared.signature", 1, rarest)).alias("signature"))
