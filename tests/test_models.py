@@ -130,18 +130,34 @@ def test_the_forecast_ignores_what_it_forecasts(spark):
     assert forecast == [(1, date(2023, 3, 1), 50, pytest.approx(2)), (1, date(2023, 3, 2), 0, pytest.approx(2))]
 
 
-def test_a_flood_of_copies_does_not_take_over_the_forecast(spark):
-    history, horizon = Calendar(date(2023, 1, 1), date(2024, 1, 1)), Calendar(date(2024, 1, 1), date(2024, 1, 8))
-    rows = [trip(str(day)) for day in history.days()] * 5 + [trip("2023-01-04")] * 5000
-    predicted = rows_of(forecast_zone_demand(trips_of(spark, rows), history, horizon), "predicted_trips")
-    assert [trips for (trips,) in predicted] == pytest.approx([5] * 7, rel=0.1)
+@pytest.mark.parametrize("saturdays", [12, 13])
+def test_a_zone_that_is_busy_on_few_days_is_forecast_from_all_its_trips(spark, saturdays):
+    history, horizon = Calendar(date(2023, 1, 1), date(2024, 1, 1)), Calendar(date(2024, 1, 1), date(2024, 12, 30))
+    rows = [trip(at("2023-01-07") + timedelta(weeks=4 * number)) for number in range(saturdays)] * 500
+    (predicted,) = forecast_zone_demand(trips_of(spark, rows), history, horizon).agg(F.sum("predicted_trips")).first()
+    assert predicted == pytest.approx(500 * saturdays, rel=0.1)
 
 
-def test_a_flood_of_copies_does_not_take_over_an_additive_model(spark):
-    sound = spark.range(10_000).selectExpr("id % 20 AS a", "id div 20 % 20 AS b", "0D AS y")
-    flood = spark.range(5000).selectExpr("0 AS a", "0 AS b", "1D AS y")
-    model = AdditiveModel.fit(sound.union(flood), "y", {"a": 20, "b": 20}, [], prior_rows=1)
-    assert sound.where("a = 0 AND b = 1").select(model.prediction()).first()[0] < 0.2
+def test_every_row_of_a_crowded_cell_counts_in_an_additive_model(spark):
+    rows = spark.range(100_110).selectExpr("if(id < 110, 1 + id % 11, 0) AS a", "double(id >= 110) AS y")
+    assert AdditiveModel.fit(rows, "y", {"a": 12}, [], prior_rows=1).label_mean == pytest.approx(100_000 / 100_110)
+
+
+def test_every_zone_id_has_an_effect_of_its_own(spark, monkeypatch):
+    minutes, zones = {0: 4, 1021: 8, 2**31 - 1: 16, None: 32}, zones_of(spark, [])
+    learned = plausible_rides(trips_of(spark, [ride(2, taken, 9, zone=zone) for zone, taken in minutes.items()] * 500))
+    model = DurationModel.fit(learned, zones)
+    predicted = rows_of(model.predict(learned.distinct(), zones), "pickup_zone_id", "predicted_s")
+    assert predicted == [(zone, pytest.approx(60 * taken, rel=0.03)) for zone, taken in minutes.items()]
+    monkeypatch.setattr("tripflow.models.rides.MAX_ZONE_IDS", 2)
+    with pytest.raises(ValueError, match="more than 2"):
+        DurationModel.fit(learned, zones)
+
+
+def test_clusters_that_have_not_settled_are_refused(spark, monkeypatch):
+    monkeypatch.setattr("tripflow.models.demand._MAX_CLUSTER_STEPS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        cluster_zones(RawTables(spark, data_dir("sf0.001")).trips(), restarts=1)
 
 
 def test_clusters_are_stable_and_explain_the_profiles(spark, raw):
@@ -196,10 +212,10 @@ def test_missing_passengers_follow_similar_trips(spark):
     assert rows_of(weekly_riders(filled))[0][1:] == pytest.approx((1003, 3, 2500, 7.5, 2507.5))
 
 
-def test_a_flood_of_copies_does_not_raise_other_zones_passenger_estimates(spark):
+def test_every_recorded_count_weighs_the_same_in_the_estimate_for_a_new_zone(spark):
     rows = [trip(zone=zone) for zone in range(50)] * 10 + [trip(zone=99, passenger_count=6.0)] * 5000
     filled = fill_passenger_counts(trips_of(spark, [*rows, trip(zone=77, passenger_count=None)]), prior_trips=10)
-    assert filled.where("is_estimated").first().passengers == pytest.approx(1.1, abs=0.01)
+    assert filled.where("is_estimated").first().passengers == pytest.approx((500 + 6 * 5000) / 5500)
 
 
 def test_hidden_passenger_counts_are_recovered_in_total(spark):

@@ -13,11 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.basics import look_up
-from tripflow.session import materialize, shuffle_partitions
-
-# A combination of categories counts for at most this multiple of the rows that the tenth busiest one has.
-_FLOOD_FACTOR = 3
-_BUSY_CELLS = 10
+from tripflow.session import shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -36,8 +32,7 @@ class AdditiveModel:
     ) -> "AdditiveModel":
         """Fit to non-null columns. ``categories`` gives the number of values of each, which count from 0.
 
-        An effect is drawn towards zero as if it had ``prior_rows`` more rows that showed none. The rows of
-        a combination that dwarfs all others are weighted down, so a flood of copies cannot take over the fit.
+        Every row counts in full. An effect is drawn towards zero as if it had ``prior_rows`` more that showed none.
         """
         *offsets, intercept = accumulate(categories.values(), initial=0)
         products = _sums_of_products(rows, dict(zip(categories, offsets, strict=True)), intercept, [*numbers, label])
@@ -70,16 +65,13 @@ def _sums_of_products(rows: DataFrame, offsets: Mapping[str, int], intercept: in
     factors = ["1D", *numbers]
     pairs = combinations_with_replacement(range(len(factors)), 2)
     moments = [F.expr(f"sum({factors[i]} * {factors[j]}) AS sum_{i}_{j}") for i, j in pairs]
-    cells = materialize(rows.groupBy(*offsets).agg(*moments))
-    busiest = cells.select("sum_0_0").orderBy(F.desc("sum_0_0")).head(_BUSY_CELLS)
-    full_weight = _FLOOD_FACTOR * busiest[-1].sum_0_0 if busiest else 0.0
-    cells = cells.withColumn("weight", F.least(F.lit(1.0), full_weight / F.col("sum_0_0")))
+    cells = rows.groupBy(*offsets).agg(*moments)
 
     # A term is a position in X and the factor that stands there; a category's factor is the constant.
     terms = [(f"{offset} + {name}", 0) for name, offset in offsets.items()]
     terms += [(intercept + factor, factor) for factor in range(len(factors))]
     entries = ", ".join(
-        f"struct(int({row}) AS row, int({column}) AS column, weight * sum_{i}_{j} AS value)"
+        f"struct(int({row}) AS row, int({column}) AS column, sum_{i}_{j} AS value)"
         for (row, i), (column, j) in combinations_with_replacement(terms, 2)
     )
     spread = cells.repartition(shuffle_partitions(rows.sparkSession), *offsets)

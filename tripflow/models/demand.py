@@ -20,6 +20,7 @@ _RHYTHM_PRIOR_TRIPS = 200
 # One year cannot tell a season from a trend, so only part of a month's deviation is carried forward.
 _SEASON_TRUST = 0.5
 _HOURS = range(24)
+_MAX_CLUSTER_STEPS = 1000
 
 
 def forecast_zone_demand(trips: DataFrame, history: Calendar, horizon: Calendar) -> DataFrame:
@@ -32,7 +33,7 @@ def forecast_zone_demand(trips: DataFrame, history: Calendar, horizon: Calendar)
     daily = pickups_per_zone(spanned.dropna(subset=["pickup_zone_id"]), day_of("pickup_datetime"))
     daily = materialize(daily.toDF("zone_id", "pickup_date", "num_trips"))
     day = F.col("pickup_date")
-    past = _with_spikes_trimmed(daily.where((day >= history.start) & (day < history.end)), len(history.days()))
+    past = daily.where((day >= history.start) & (day < history.end))
 
     city = dict(past.groupBy(day).agg(*sums("num_trips")).collect())
     counts = np.array([city.get(each, 0) for each in history.days()], dtype=float)
@@ -56,17 +57,6 @@ def forecast_zone_demand(trips: DataFrame, history: Calendar, horizon: Calendar)
     )
 
 
-def _with_spikes_trimmed(daily: DataFrame, num_days: int) -> DataFrame:
-    """Daily counts held to about twice what their zone reaches once a month.
-
-    A one-off event, or a trip that a meter sent a million times, says little about the days to come.
-    """
-    busiest_first = Window.partitionBy("zone_id").orderBy(F.desc("num_trips"))
-    all_days = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    monthly_high = F.coalesce(F.nth_value("num_trips", num_days // 30 + 1).over(all_days), F.lit(0))
-    return daily.withColumn("num_trips", F.least("num_trips", 2 * (monthly_high + 1)))
-
-
 def _sums_by(key: Column, values: range) -> Column:
     """An aggregate: the array of summed ``num_trips`` for each value of ``key``."""
     return F.array(*(F.sum(F.when(key == value, F.col("num_trips")).otherwise(0)) for value in values))
@@ -103,7 +93,10 @@ def _with_nearest_centre(profiles: DataFrame, clusters: int, restarts: int) -> D
     vectors = profiles.withColumn("features", array_to_vector("profile"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, initSteps=clusters, tol=0.0, maxIter=1000).fit(vectors)
+        model = KMeans(k=clusters, seed=seed, initSteps=clusters, tol=0.0, maxIter=_MAX_CLUSTER_STEPS).fit(vectors)
+        if model.summary.numIter >= _MAX_CLUSTER_STEPS:
+            raise RuntimeError(f"the clusters did not settle in {_MAX_CLUSTER_STEPS} steps")
+        return model
 
     fits = side_by_side(profiles.sparkSession, fit, range(restarts))
     best = min(fits, key=lambda model: model.summary.trainingCost)

@@ -23,21 +23,19 @@ def fill_passenger_counts(trips: DataFrame, prior_trips: int = 200) -> DataFrame
     recorded = finite("passenger_count")
     described = trips.withColumn("time_of_week", time_of_week("pickup_datetime"))
     groups = materialize(
-        described.groupBy(*_SIMILAR).agg(F.count(recorded).alias("known"), F.avg(recorded).alias("mean"))
+        described.groupBy(*_SIMILAR).agg(F.count(recorded).alias("known"), F.sum(recorded).alias("riders"))
     )
 
     def drawn_to_estimate(riders: Column, known: Column) -> Column:
         return (F.coalesce(riders, F.lit(0)) + prior_trips * F.col("estimate")) / (known + prior_trips)
 
-    # In the levels above it no group speaks for more than prior_trips, so a flood of copies stays in its own.
-    voice, mean = F.least("known", F.lit(prior_trips)), F.col("mean")
-    (overall,) = groups.agg(F.try_divide(F.sum(voice * mean), F.sum(voice))).first()
+    (overall,) = groups.agg(F.try_divide(F.sum("riders"), F.sum("known"))).first()
     groups = groups.withColumn("estimate", F.lit(1.0 if overall is None else overall))
     for depth in range(1, len(_SIMILAR)):
         level = Window.partitionBy(*_SIMILAR[:depth])
-        narrower = drawn_to_estimate(F.sum(voice * mean).over(level), F.sum(voice).over(level))
+        narrower = drawn_to_estimate(F.sum("riders").over(level), F.sum("known").over(level))
         groups = groups.withColumn("estimate", narrower)
-    groups = groups.withColumn("estimate", drawn_to_estimate(F.col("known") * mean, F.col("known")))
+    groups = groups.withColumn("estimate", drawn_to_estimate(F.col("riders"), F.col("known")))
 
     estimates = broadcast_if_small(groups.select(*_SIMILAR, "estimate"))
     return join_null_safe(described, estimates, _SIMILAR).select(

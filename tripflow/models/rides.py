@@ -3,23 +3,22 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.times import TIMES_OF_WEEK, time_of_week
 from tripflow.models.additive import AdditiveModel
-from tripflow.operators.trips import MAX_PLAUSIBLE_SECONDS, MIN_PLAUSIBLE_SECONDS, has_plausible_distance
+from tripflow.operators.trips import CARD, CASH, MAX_PLAUSIBLE_SECONDS, MIN_PLAUSIBLE_SECONDS, has_plausible_distance
 from tripflow.operators.zones import borough_number, primary_zones
-from tripflow.schemas import BOROUGHS
+from tripflow.schemas import BOROUGHS, INT, schema_of
+from tripflow.session import small_table
 
-CARD, CASH = 1, 2
+# The normal equations are dense, so more zone ids than this are refused rather than merged.
+MAX_ZONE_IDS = 5000
+_NO_ZONE_SLOT, _UNSEEN_ZONE_SLOT, _FIRST_ZONE_SLOT = range(3)
 
-# Zone ids share an effect only if they differ by a multiple of this.
-_ZONE_SLOTS = 1021
-
-# Broad categories stand beside narrow ones, so that a thin zone or hour falls back on its borough or day.
+# Broad categories stand beside the pickup zone, so that a thin zone or hour falls back on its borough or day.
 _CATEGORIES = {
-    "pickup_slot": _ZONE_SLOTS,
     "pickup_borough": len(BOROUGHS) + 1,
     "dropoff_borough": len(BOROUGHS) + 1,
     "time_of_week": TIMES_OF_WEEK,
@@ -29,15 +28,20 @@ _CATEGORIES = {
 _NUMBERS = ("log_miles", "log_miles_squared")
 
 
-def _with_features(rides: DataFrame, zones: DataFrame) -> DataFrame:
+def _with_features(rides: DataFrame, zones: DataFrame, zone_ids: list[int]) -> DataFrame:
+    """Each of ``zone_ids`` has a ``pickup_slot`` of its own. So has the null id, and all other ids share one."""
+    slots = list(enumerate(zone_ids, _FIRST_ZONE_SLOT))
+    slot_table = small_table(rides.sparkSession, slots, schema_of(pickup_slot=INT, pickup_zone_id=INT))
+    rides = rides.join(slot_table, "pickup_zone_id", "left")
     boroughs = primary_zones(zones).select("zone_id", borough_number())
     for end in ("pickup", "dropoff"):
         rides = rides.join(boroughs.toDF(f"{end}_zone_id", f"{end}_borough"), f"{end}_zone_id", "left")
+    spare_slot = F.when(F.col("pickup_zone_id").isNull(), _NO_ZONE_SLOT).otherwise(_UNSEEN_ZONE_SLOT)
     return (
         rides.withColumns({"time_of_week": time_of_week("pickup_datetime"), "log_miles": F.log1p("trip_distance")})
+        .withColumn("pickup_slot", F.coalesce("pickup_slot", spare_slot))
         .selectExpr(
             "*",
-            f"pmod(pickup_zone_id, {_ZONE_SLOTS}) AS pickup_slot",
             "time_of_week % 24 AS hour",
             "time_of_week div 24 AS weekend",
             "log_miles * log_miles AS log_miles_squared",
@@ -46,23 +50,34 @@ def _with_features(rides: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def _fit(rides: DataFrame, zones: DataFrame, label: Column, prior_rides: float) -> tuple[AdditiveModel, list[int]]:
+    """A model of ``label``, and the pickup zone ids that it has met."""
+    met = rides.select("pickup_zone_id").dropna().distinct().take(MAX_ZONE_IDS + 1)
+    if len(met) > MAX_ZONE_IDS:
+        raise ValueError(f"the rides have more than {MAX_ZONE_IDS} pickup zone ids")
+    zone_ids = sorted(zone_id for (zone_id,) in met)
+    labelled = _with_features(rides, zones, zone_ids).withColumn("label", label)
+    categories = {"pickup_slot": _FIRST_ZONE_SLOT + len(zone_ids), **_CATEGORIES}
+    return AdditiveModel.fit(labelled, "label", categories, _NUMBERS, prior_rides), zone_ids
+
+
 @dataclass(frozen=True)
 class DurationModel:
     """An additive model of a ride's log duration, so that traffic and place act as factors."""
 
     model: AdditiveModel
+    zone_ids: list[int]
 
     @classmethod
     def fit(cls, rides: DataFrame, zones: DataFrame, prior_rides: float = 5) -> "DurationModel":
         """Learn from ``plausible_rides``."""
-        labelled = _with_features(rides, zones).withColumn("label", F.log("duration_s"))
-        return cls(AdditiveModel.fit(labelled, "label", _CATEGORIES, _NUMBERS, prior_rides))
+        return cls(*_fit(rides, zones, F.log("duration_s"), prior_rides))
 
     def predict(self, rides: DataFrame, zones: DataFrame) -> DataFrame:
         """Add ``predicted_s``, which is always a plausible duration."""
         seconds = F.greatest(F.exp(self.model.prediction()), F.lit(MIN_PLAUSIBLE_SECONDS))
         predicted = F.least(seconds, F.lit(MAX_PLAUSIBLE_SECONDS)).alias("predicted_s")
-        return _with_features(rides, zones).select(*rides.columns, predicted)
+        return _with_features(rides, zones, self.zone_ids).select(*rides.columns, predicted)
 
 
 def card_or_cash_rides(trips: DataFrame) -> DataFrame:
@@ -80,12 +95,12 @@ class CashModel:
     """
 
     model: AdditiveModel
+    zone_ids: list[int]
 
     @classmethod
     def fit(cls, rides: DataFrame, zones: DataFrame, prior_rides: float = 25) -> "CashModel":
         """Learn from ``card_or_cash_rides``."""
-        labelled = _with_features(rides, zones).withColumn("label", F.col("paid_cash").cast("double"))
-        return cls(AdditiveModel.fit(labelled, "label", _CATEGORIES, _NUMBERS, prior_rides))
+        return cls(*_fit(rides, zones, F.col("paid_cash").cast("double"), prior_rides))
 
     def predict(self, rides: DataFrame, zones: DataFrame) -> DataFrame:
         """Add ``cash_chance``."""
@@ -94,4 +109,5 @@ class CashModel:
         between_kinds = cash + explained * (0.5 - cash)
         steepness = 1 / ((1 - explained) * cash * (1 - cash))
         log_odds = math.log(cash / (1 - cash)) + steepness * (self.model.prediction() - between_kinds)
-        return _with_features(rides, zones).select(*rides.columns, (1 / (1 + F.exp(-log_odds))).alias("cash_chance"))
+        chance = (1 / (1 + F.exp(-log_odds))).alias("cash_chance")
+        return _with_features(rides, zones, self.zone_ids).select(*rides.columns, chance)

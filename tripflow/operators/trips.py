@@ -27,6 +27,9 @@ PUBLISHED_NAMES = {
 
 ROUTE = ["pickup_zone_id", "dropoff_zone_id"]
 
+# Values of payment_type.
+CARD, CASH = 1, 2
+
 MIN_PLAUSIBLE_SECONDS = 60
 MAX_PLAUSIBLE_SECONDS = 10_800
 MAX_PLAUSIBLE_MILES = 100
