@@ -68,6 +68,13 @@ def test_the_longest_gaps_are_chosen_before_they_are_shuffled(raw, plan):
     assert text.count("FileScan") == 1
 
 
+def test_charges_that_no_refund_can_match_are_not_shuffled(spark, raw, plan):
+    text = plan(quality.match_refunds(raw.spark, raw.folder))
+    assert text.index("Exchange hashpartitioning") < text.index("BroadcastHashJoin")
+    kept = {row.id for row in joins.narrow_by_hash(spark.range(100_000), spark.range(1000), ["id"]).collect()}
+    assert kept >= set(range(1000)) and len(kept) < 1010
+
+
 def test_a_week_reads_little_of_the_trips_table_and_still_finds_its_strays(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.basics import finite, is_finite
 from tripflow.functions.times import in_range, month_label, month_start
+from tripflow.operators.joins import narrow_by_hash
 from tripflow.operators.metrics import sums, trip_count
 from tripflow.operators.trips import ROUTE, is_in_file_month
 from tripflow.operators.zones import zone_ids
@@ -122,11 +123,16 @@ def repeated_trips(trips: DataFrame) -> DataFrame:
 
 
 def match_refunds(trips: DataFrame) -> DataFrame:
-    """Negative bills set against the charges with the same trip and amount. A charge is reversed only once."""
-    bill = F.col("total_amount")
-    billed = trips.dropna(subset=["pickup_datetime", "dropoff_datetime"]).where(is_finite(bill) & (bill != 0))
+    """Negative bills set against the charges with the same trip and amount. A charge is reversed only once.
+
+    Few bills are refunds, so the charges that cannot match one are dropped before anything is shuffled.
+    """
+    bill, same_bill = F.col("total_amount"), ["vendor_id", "pickup_datetime", "dropoff_datetime", *ROUTE, "amount"]
+    timed = trips.dropna(subset=["pickup_datetime", "dropoff_datetime"])
+    billed = timed.where(is_finite(bill) & (bill != 0)).withColumn("amount", F.abs(bill))
     return (
-        billed.groupBy("vendor_id", "pickup_datetime", "dropoff_datetime", *ROUTE, F.abs(bill).alias("amount"))
+        narrow_by_hash(billed, billed.where(bill < 0), same_bill)
+        .groupBy(*same_bill)
         .agg(F.count_if(bill < 0).alias("num_refunds"), F.count_if(bill > 0).alias("num_charges"))
         .where(F.col("num_refunds") > 0)
         .withColumn("num_matched", F.least("num_refunds", "num_charges"))

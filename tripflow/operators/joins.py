@@ -14,6 +14,7 @@ from tripflow.functions.basics import all_of
 
 # At up to about 100 bytes a row this is a broadcast of at most 100 MB.
 BROADCAST_ROW_LIMIT = 1_000_000
+_BITMAP_WORDS = 2**22
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -24,6 +25,20 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROW_LIMIT else rows
 
 
+def narrow_by_hash(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Without a shuffle of ``rows``, those whose ``keys`` occur in ``wanted``, and a few others.
+
+    The hashes of the wanted keys set bits in a bitmap of a fixed number of words, whose broadcast is therefore
+    bounded. The more keys there are, the more other rows slip through.
+    """
+    hashed = F.xxhash64(*keys)
+    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS)), hashed.bitwiseAND(63).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = wanted.groupBy(word.alias("bitmap_word")).agg(F.bit_or(mask).alias("bitmap_bits"))
+    is_set = (word == F.col("bitmap_word")) & (F.bit_get("bitmap_bits", bit) == 1)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left (outer, semi, anti) equi-join on ``keys`` in which null equals null."""
     renamed = {key: f"_right_{key}" for key in keys}
