@@ -39,10 +39,10 @@ def sum_by_week_hour(requests: DataFrame, key: str, pickups: DataFrame, weights:
     """For each request, ``hour_of_day`` and ``day_of_week_num``, the sums of ``weights`` within its range.
 
     ``pickups`` has ``borough``, ``pickup_datetime`` and the whole-number weights. A sum is the running total
-    of that hour of the week at the request's end, less that at its start. The result has all 168 cells of a
-    request, zeros included, and is partitioned by the unique column ``key``.
+    of that hour of the week at the request's end, less that at its start. The result has all 168 cells of
+    each request whose range is not empty, zeros included, and is partitioned by the unique column ``key``.
     """
-    spans = _spans(requests, key)
+    spans = _spans(requests.where("start_time < end_time"), key)
     totals = materialize(_running_totals(_snap(pickups, spans), spans, weights))
     at_cuts = broadcast_if_small(totals.where(_CUTS_AN_HOUR))
     at_hours = broadcast_if_small(totals.where(f"NOT {_CUTS_AN_HOUR}"))

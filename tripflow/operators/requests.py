@@ -49,6 +49,9 @@ def decode_requests(files: DataFrame) -> DataFrame:
 
     On top of ``validate_requests``, ``error`` is ``malformed`` unless the body is exactly one JSON object in
     strict syntax. The body's ``filename`` defaults to the file's own name, and its stem names the report.
+
+    As RFC 8259 allows, the parser has limits, beyond which a body is ``malformed`` too: 1,000 digits in a
+    number, 50,000 characters in a name, and 998 levels of nesting within a member.
     """
     # Variants tell a JSON string from any other value, and a JSON null from an absent member.
     members = F.from_json("body", _MEMBERS, _STRICT_JSON)
@@ -64,22 +67,23 @@ def decode_requests(files: DataFrame) -> DataFrame:
 
 def _parsed_body() -> Column:
     """A struct of ``is_json`` and the ``REQUEST_FIELDS``, each of them null unless it is a JSON string."""
-    texts = {
-        name: f"if(schema_of_variant(members.{name}) = 'STRING', string(members.{name}), NULL)"
-        for name in REQUEST_FIELDS
-    }
-    # A variant cannot hold an object that repeats a name. Such a body is sound JSON, and is looked at again.
-    names_itself = (
-        "if(members.unparsed IS NULL, members.filename IS NOT NULL, array_contains(json_object_keys(body), 'filename'))"
-    )
-    texts["filename"] = f"if({names_itself}, {texts['filename']}, file_name)"
-    second_look = F.from_json("body", "borough string, unparsed string", _STRICT_JSON)
-    starts_soundly = F.col("members.unparsed").isNull() | second_look["unparsed"].isNull()
+    # A variant cannot hold an object that repeats a name, and keeps the member's earlier value instead. Such a
+    # body is sound JSON, so it is looked at again as text, in which the last value always counts.
+    is_plain = F.col("members.unparsed").isNull()
+    second_look = F.from_json("body", _MEMBERS.replace("variant", "string"), _STRICT_JSON)
+    texts = {}
+    for name in REQUEST_FIELDS:
+        text = F.expr(f"if(schema_of_variant(members.{name}) = 'STRING', string(members.{name}), NULL)")
+        texts[name] = F.when(is_plain, text).when(text == second_look[name], text)
+    keys = F.json_object_keys("body")
+    names_itself = F.when(is_plain, F.col("members.filename").isNotNull()).otherwise(F.array_contains(keys, "filename"))
+    texts["filename"] = F.when(names_itself, texts["filename"]).otherwise(F.col("file_name"))
+    starts_soundly = is_plain | second_look["unparsed"].isNull()
     # from_json stops after the first value. Only a body with nothing after that value is one element both
     # of "[body]" and of "[body,0]": trailing text breaks the array, lengthens it or closes it early.
     is_alone = F.expr("json_array_length('[' || body || ']') = 1 AND json_array_length('[' || body || ',0]') = 2")
     is_json = F.col("body").rlike(r"\A\s*\{") & starts_soundly & is_alone
-    return F.struct(is_json.alias("is_json"), *(F.expr(f"{text} AS {name}") for name, text in texts.items()))
+    return F.struct(is_json.alias("is_json"), *(text.alias(name) for name, text in texts.items()))
 
 
 def _only_if_valid(requests: DataFrame, *names: str) -> DataFrame:
