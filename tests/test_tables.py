@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import data_files, rows_of
+from tests.support import data_files, rows_of, stop
 from tripflow.schemas import BIGINT, STRING, schema_of
 from tripflow.session import small_table
 from tripflow.sources.folders import Folder
@@ -89,6 +89,22 @@ def test_a_failed_replacement_leaves_the_rows_and_an_empty_one_clears_them(spark
     assert (tmp_path / "_notes.txt").exists()
 
 
+@pytest.mark.parametrize(("moves", "value"), [(0, 1), (1, 1), (2, 10)])
+def test_a_stop_inside_a_swap_leaves_the_partition_whole(spark, plain, rows, monkeypatch, moves, value):
+    steps = iter([Folder.move] * moves)
+    plain.replace(rows(("a", 1), ("b", 2)))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move", lambda *arguments: next(steps, stop)(*arguments))
+        plain.replace_partitions(rows(("a", 10)), ["a"])
+    assert Path(plain.path, "key=a").exists() == (moves != 1)
+
+    reopened = ParquetTable(spark.newSession(), plain.path, SCHEMA, partition_by="key")
+    assert rows_of(reopened.read()) == [("a", value), ("b", 2)]
+    assert (rows_of(reopened.read(["a"])), sorted(reopened.versions())) == ([("a", value)], ["a", "b"])
+    plain.append(rows(("a", 20)))
+    assert rows_of(spark.read.parquet(plain.path), "key", "value") == [("a", value), ("a", 20), ("b", 2)]
+
+
 def test_keyed_rows_are_inserted_updated_and_deleted(keyed, rows):
     keyed.upsert(rows(("a", 1), ("b", 2), (None, 3)))
     keyed.upsert(rows((None, 30), ("c", 4)))

@@ -1,9 +1,18 @@
 """Listing folders and keeping small notes on any file system that Spark can write to."""
 
+import copy
+import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+# Where an old folder waits while a new one takes its place, and where it is kept afterwards.
+SWAP_FOLDER = "_swapping"
+REPLACED_FOLDER = "_replaced"
+
 
 class Folder:
     """A folder reached through Hadoop's file system API, with the session's own settings and credentials."""
@@ -13,6 +22,29 @@ class Folder:
         self._as_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._files = self._as_path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    def subfolder(self, name: str) -> "Folder":
+        """A folder within this one, which need not exist."""
+        inner = copy.copy(self)
+        inner.path = f"{self.path}/{name}"
+        return inner
+
+    @contextmanager
+    def temporary(self) -> Iterator[str]:
+        """The name of a new hidden subfolder, which is removed with whatever is left in it."""
+        name = f"_incoming-{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self._files.delete(self._child(name), True)
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or subfolder to a name that is free."""
+        parent = self._child(target).getParent()
+        if not self._files.exists(parent):
+            self._files.mkdirs(parent)
+        if self.has(target) or not self._files.rename(self._child(source), self._child(target)):
+            raise OSError(f"could not move {source} to {target} in {self.path}")
+
     def exists(self) -> bool:
         """Whether the folder exists."""
         return self._files.exists(self._as_path(self.path))
@@ -40,6 +72,11 @@ class Folder:
                 return f"{subfolder}/{name}"
         return None
 
+    def version(self, subfolder: str) -> str:
+        """A mark of a subfolder's content: every write names its files anew, and an append adds to their number."""
+        sample = (self.any_data_file(subfolder) or "").rpartition("/")[2]
+        return f"{self._files.getContentSummary(self._child(subfolder)).getFileCount()} like {sample}"
+
     def has(self, name: str) -> bool:
         """Whether a file or subfolder exists."""
         return self._files.exists(self._child(name))
@@ -60,5 +97,16 @@ class Folder:
         finally:
             stream.close()
 
+    def read_note(self, name: str) -> dict:
+        """What ``write_note`` saved. A note that is absent or was cut short is empty."""
+        try:
+            return json.loads(self.read_text(name)) if self.has(name) else {}
+        except json.JSONDecodeError:
+            return {}
+
+    def write_note(self, name: str, content: dict) -> None:
+        """Save a little JSON."""
+        self.write_text(name, json.dumps(content))
+
     def _child(self, name: str):
         return self._as_path(f"{self.path}/{name}")

@@ -1,8 +1,6 @@
 """Parquet tables that are updated by key, for state that could not be rebuilt after a half-done write."""
 
-import json
 from collections.abc import Callable, Iterable, Sequence
-from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -162,7 +160,7 @@ class KeyedTable:
             if shard not in stale or not self._folder.has(stale[shard]):
                 live[shard] = pointer.idle_side(shard)
         saved = _Pointer(pointer.hash_shards, pointer.writes + 1, pointer.step if step is None else step, live)
-        self._folder.write_text(_POINTER_FILES[saved.writes % 2], json.dumps(asdict(saved)))
+        self._folder.write_note(_POINTER_FILES[saved.writes % 2], asdict(saved))
 
     def _idle_files(self, pointer: _Pointer) -> dict[str, str]:
         return {
@@ -172,8 +170,5 @@ class KeyedTable:
         }
 
     def _pointer(self) -> _Pointer:
-        found = [_Pointer(self._hash_shards)]
-        for name in filter(self._folder.has, _POINTER_FILES):
-            with suppress(json.JSONDecodeError):
-                found.append(_Pointer(**json.loads(self._folder.read_text(name))))
-        return max(found, key=lambda pointer: pointer.writes)
+        found = [_Pointer(**note) for note in map(self._folder.read_note, _POINTER_FILES) if note]
+        return max(found, key=lambda pointer: pointer.writes, default=_Pointer(self._hash_shards))

@@ -13,11 +13,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tripflow.schemas import BIGINT, BOOLEAN, STRING, schema_of
 from tripflow.session import small_table
+from tripflow.sources.folders import REPLACED_FOLDER, SWAP_FOLDER
 from tripflow.sources.raw_files import TRIP_FILE_NAME, ZONE_FILE_NAME
 from tripflow.sources.transfer import digest_of, fetch, folder_parts, locate
 
 RECEIPTS = schema_of(file_name=STRING, fetched_month=STRING, url=STRING, size_bytes=BIGINT, error=STRING)
-REPLACED_FOLDER = "_replaced"
 
 _PARTS = schema_of(file_name=STRING, url=STRING, part=STRING)
 _COPIES = schema_of(file_name=STRING, size_bytes=BIGINT, unchanged=BOOLEAN, error=STRING)
@@ -42,10 +42,11 @@ def land_files(spark: SparkSession, sources: Sequence[Source], raw_folder: str)
 
     Tasks copy into a staging folder, and a source takes the place of its older copy only once all of it has
     arrived. One that fails gets an ``error`` on its receipt and leaves the older copy as it was. A folder
-    cannot be overwritten in one step, so an older folder that differs is kept under ``REPLACED_FOLDER``.
+    cannot be overwritten in one step, so an older folder that differs waits in ``SWAP_FOLDER`` until the new one
+    is in place and is then kept under ``REPLACED_FOLDER``. After a stop in between, the next run puts it back.
     """
-    run = uuid.uuid4().hex
-    files, staging = locate(raw_folder, f"_incoming-{run}")
+    _settle_swaps(raw_folder)
+    files, staging = locate(raw_folder, f"_incoming-{uuid.uuid4().hex}")
     parts = {source: folder_parts(source.url) for source in sources}
     files.create_dir(staging)
     try:
@@ -54,7 +55,7 @@ def land_files(spark: SparkSession, sources: Sequence[Source], raw_folder: str)
             copy = copies[source.file_name]
             is_same = copy.unchanged and parts[source] == folder_parts(raw_folder, source.file_name)
             if copy.error is None and not is_same:
-                _publish(f"{staging}/{source.file_name}", raw_folder, source.file_name, run)
+                _publish(f"{staging}/{source.file_name}", raw_folder, source.file_name)
     finally:
         files.delete_dir(staging)
     outcomes = [copies[source.file_name] for source in sources]
@@ -93,17 +94,26 @@ def _copy_parts(
     return {summary.file_name: summary for summary in summaries.collect()}
 
 
-def _publish(staged: str, raw_folder: str, file_name: str, run: str) -> None:
+def _publish(staged: str, raw_folder: str, file_name: str) -> None:
     files, target = locate(raw_folder, file_name)
     older = files.get_file_info(target)
     if older.type == fs.FileType.NotFound or (older.is_file and files.get_file_info(staged).is_file):
         files.move(staged, target)
         return
-    _, archive = locate(raw_folder, REPLACED_FOLDER, run)
-    files.create_dir(archive)
-    files.move(target, f"{archive}/{file_name}")
+    _, aside = locate(raw_folder, SWAP_FOLDER)
+    files.create_dir(aside)
+    files.move(target, f"{aside}/{file_name}")
     try:
         files.move(staged, target)
-    except BaseException:
-        files.move(f"{archive}/{file_name}", target)
-        raise
+    finally:
+        _settle_swaps(raw_folder)
+
+
+def _settle_swaps(raw_folder: str) -> None:
+    """Put each older copy that was moved aside back, or into the archive if a new one has taken its place."""
+    files, root = locate(raw_folder)
+    for older in files.get_file_info(fs.FileSelector(f"{root}/{SWAP_FOLDER}", allow_not_found=True)):
+        is_replaced = files.get_file_info(f"{root}/{older.base_name}").type != fs.FileType.NotFound
+        folder = f"{root}/{REPLACED_FOLDER}/{uuid.uuid4().hex}" if is_replaced else root
+        files.create_dir(folder)
+        files.move(older.path, f"{folder}/{older.base_name}")

@@ -15,25 +15,30 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tripflow.operators.requests import request_entries
 from tripflow.schemas import BIGINT, BOOLEAN, STRING, schema_of
 from tripflow.session import materialize, shuffle_partitions
-from tripflow.sources.transfer import list_share, read_texts
+from tripflow.sources.transfer import describe_entries, list_entries, read_texts
 
 _ENTRIES = schema_of(file_name=STRING, is_file=BOOLEAN, mtime_ms=BIGINT)
-_NANOS_PER_MILLI = 1_000_000
 _FILES_PER_TASK = 200
 
 
-def list_folder(spark: SparkSession, folder: str, tasks: int = 4) -> DataFrame:
-    """The folder's entries at this moment, as ``file_name``, ``is_file`` and ``mtime_ms``. Not recursive."""
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's entries at this moment, as ``file_name``, ``is_file`` and ``mtime_ms``. Not recursive.
+
+    The folder is walked once, in batches. Looking up the times is spread over as many tasks as the names call for.
+    """
     schema = to_arrow_schema(_ENTRIES)
 
-    def list_entries(shares: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for share in (number for batch in shares for number in batch["id"].to_pylist()):
-            for found in list_share(folder, share, tasks):
-                times = [(info.mtime_ns or 0) // _NANOS_PER_MILLI for info in found]
-                names, kinds = [info.base_name for info in found], [info.is_file for info in found]
-                yield pa.record_batch([names, kinds, times], schema=schema)
+    def walk(_start: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entries in list_entries(folder):
+            yield pa.record_batch(list(zip(*entries)), schema=schema)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            entries = describe_entries(folder, list(zip(*batch.to_pydict().values())))
+            yield pa.record_batch(list(zip(*entries)), schema=schema)
 
-    return materialize(spark.range(tasks, numPartitions=tasks).mapInArrow(list_entries, _ENTRIES))
+    names = spark.range(1, numPartitions=1).mapInArrow(walk, _ENTRIES)
+    return materialize(names.repartition("file_name").mapInArrow(describe, _ENTRIES))
 
 
 def with_bodies(entries: DataFrame, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
-"""Plain partitioned Parquet tables, for data that can be loaded or computed again from its source."""
+"""Plain partitioned Parquet tables."""
 
 import secrets
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripflow.session import small_table
-from tripflow.sources.folders import Folder
+from tripflow.sources.folders import REPLACED_FOLDER, SWAP_FOLDER, Folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SOLE_PARTITION = "edition"
@@ -38,16 +39,26 @@ def gathered(rows: DataFrame, partition_column: str) -> DataFrame:
 class ParquetTable:
     """A folder of Parquet files with a declared schema, which any Parquet reader can open.
 
-    Replacements use Spark's dynamic partition overwrite, so a write that fails leaves the earlier rows. A
-    plain overwrite would drop them first; a table without ``partition_by`` therefore gets one constant
-    partition. A table takes one writer at a time.
+    A replacement is written aside, and each partition's old folder is kept until its new one is in place. So a
+    write that fails or is stopped at any point leaves every partition whole. Old folders end up under
+    ``REPLACED_FOLDER``. A table without ``partition_by`` has one constant partition.
+
+    Files are sorted by ``sort_by``, which lets a filter on it skip Parquet pages. A table takes one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: str | None = None,
+        sort_by: str | None = None,
+    ) -> None:
         self.spark = spark
         self.schema = schema
+        self.partition_by = partition_by or _SOLE_PARTITION
+        self._layout = [self.partition_by, *([sort_by] if sort_by else [])]
         self._folder = Folder(spark, path)
-        self._partition_by = partition_by or _SOLE_PARTITION
 
     @property
     def path(self) -> str:
@@ -62,14 +73,23 @@ class ParquetTable:
         """The stored rows, or only those of some partitions. An absent table has none."""
         if not self._folder.exists():
             return small_table(self.spark, [], self.schema)
-        rows = self._scan()
-        if partitions is not None:
-            rows = rows.where(F.col(self._partition_by).isin(list(partitions)))
-        return rows.select(*self.schema.names)
+        rows = self._scan(self.path, partitions)
+        if displaced := self._displaced().values():
+            rows = rows.union(self._scan(f"{self.path}/{SWAP_FOLDER}", partitions, displaced))
+        return rows
 
     def read_alongside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` would be written to."""
-        return self.read(value for (value,) in self._arrange(rows).select(self._partition_by).distinct().collect())
+        """The stored rows that agree with one of ``rows`` in the partition and sort columns that ``rows`` has.
+
+        Those columns must have few values, such as months and days.
+        """
+        shared = [name for name in self._layout if name in rows.columns]
+        found, stored = rows.select(*shared).distinct().collect(), self.read()
+        for name in shared:
+            values = {row[name] for row in found}
+            is_listed = F.col(name).isin(list(values - {None}))
+            stored = stored.where(is_listed | F.col(name).isNull() if None in values else is_listed)
+        return stored
 
     def register(self, name: str) -> DataFrame:
         """Make the rows stored now available to SQL under ``name``, and return them."""
@@ -78,51 +98,77 @@ class ParquetTable:
 
     def partitions(self) -> list[str | None]:
         """The values of the partitions that hold rows."""
-        return list(self._sample_files())
+        return list(self._subfolders(self._folder) | self._displaced())
+
+    def versions(self) -> dict[str | None, str]:
+        """For each partition, a mark that changes with every write to it. No file is opened."""
+        displaced = {value: f"{SWAP_FOLDER}/{name}" for value, name in self._displaced().items()}
+        subfolders = self._subfolders(self._folder) | displaced
+        return {value: self._folder.version(name) for value, name in subfolders.items()}
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to those already stored."""
+        self._settle_swaps()
         # Appends share one staging folder by default, so a job would publish what a killed one left there.
         writer = self._arrange(rows).write.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
-        writer.mode("append").partitionBy(self._partition_by).parquet(self.path)
+        writer.mode("append").partitionBy(self.partition_by).parquet(self.path)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self.replace_partitions(rows, self.partitions())
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[str | None]) -> None:
-        """Make ``rows`` the content of ``partitions``. One that gets no rows ends up empty."""
-        stored = self._sample_files()
-        overwriting(self._arrange(rows), self._partition_by).parquet(self.path)
-        for partition in stored.keys() & set(partitions):
-            # Dynamic overwrite passes over a partition without new rows, so its old files are still there.
-            if self._folder.has(stored[partition]):
-                self._empty(partition)
+        """Make ``rows`` the content of their own partitions. Those of ``partitions`` that get no rows end up empty."""
+        self._settle_swaps()
+        stored, archive = self._subfolders(self._folder), _new_archive()
+        with self._folder.temporary() as staging:
+            self._arrange(rows).write.partitionBy(self.partition_by).parquet(f"{self.path}/{staging}")
+            arrived = self._subfolders(self._folder.subfolder(staging))
+            for value, name in arrived.items():
+                if value in stored:
+                    self._folder.move(name, f"{SWAP_FOLDER}/{name}")
+                self._folder.move(f"{staging}/{name}", name)
+                if value in stored:
+                    self._folder.move(f"{SWAP_FOLDER}/{name}", f"{archive}/{name}")
+        for value in stored.keys() & set(partitions) - arrived.keys():
+            self._folder.move(stored[value], f"{archive}/{stored[value]}")
+
+    def put_partition(self, partition: str | int, rows: DataFrame) -> None:
+        """Make ``rows``, which lack the partition column, the content of one partition, wholly or not at all."""
+        self.replace_partitions(rows.withColumn(self.partition_by, F.lit(partition)), [str(partition)])
 
     def delete_partition(self, partition: str | None) -> None:
         """Withdraw the rows of one partition. An absent partition is no error."""
-        if partition in self.partitions():
-            self._empty(partition)
-
-    def _empty(self, partition: str | None) -> None:
-        values = StructType([field for field in self.schema if field.name != self._partition_by])
-        self.spark.sql(
-            f"INSERT OVERWRITE {{table}} PARTITION (`{self._partition_by}` = :value) SELECT * FROM {{nothing}}",
-            args={"value": partition},
-            table=self._scan(),
-            nothing=small_table(self.spark, [], values),
-        )
-
-    def _scan(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        self._settle_swaps()
+        if name := self._subfolders(self._folder).get(partition):
+            self._folder.move(name, f"{_new_archive()}/{name}")
+
+    def _displaced(self) -> dict[str | None, str]:
+        """The partitions that a stopped write moved aside without putting new ones in their place."""
+        aside = self._subfolders(self._folder.subfolder(SWAP_FOLDER))
+        return {value: name for value, name in aside.items() if not self._folder.has(name)}
+
+    def _settle_swaps(self) -> None:
+        for name in self._subfolders(self._folder.subfolder(SWAP_FOLDER)).values():
+            self._folder.move(f"{SWAP_FOLDER}/{name}", f"{_new_archive()}/{name}" if self._folder.has(name) else name)
+
+    def _subfolders(self, folder: Folder) -> dict[str | None, str]:
+        found = folder.partitions(self.partition_by)
+        return {None if value == _NULL_PARTITION else value: name for value, name in found.items()}
+
+    def _scan(self, root: str, partitions: Iterable[str] | None, subfolders: Iterable[str] = ("",)) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("basePath", root)
+        rows = reader.parquet(*(f"{root}/{name}" for name in subfolders))
+        if partitions is not None:
+            rows = rows.where(F.col(self.partition_by).isin(list(partitions)))
+        return rows.select(*self.schema.names)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         rows = conformed(rows, self.schema)
-        return rows if self._partition_by in rows.columns else rows.withColumn(_SOLE_PARTITION, F.lit("current"))
-
-    def _sample_files(self) -> dict[str | None, str]:
-        return {
-            None if value == _NULL_PARTITION else value: sample
-            for value, subfolder in self._folder.partitions(self._partition_by).items()
-            if (sample := self._folder.any_data_file(subfolder))
-        }
+        if self.partition_by not in rows.columns:
+            rows = rows.withColumn(_SOLE_PARTITION, F.lit("current"))
+        return rows.sortWithinPartitions(*self._layout) if len(self._layout) > 1 else rows
+
+
+def _new_archive() -> str:
+    return f"{REPLACED_FOLDER}/{uuid.uuid4().hex}"

@@ -7,20 +7,23 @@ import hashlib
 import os
 import sys
 import uuid
-import zlib
 from collections.abc import Iterator
 from http import HTTPStatus
 from itertools import islice
 from typing import BinaryIO
 from urllib.parse import urlparse
-from urllib.request import urlopen
+from urllib.request import Request, urlopen
 
 from pyarrow import fs
 from pyspark import cloudpickle
 
 FETCH_TIMEOUT_SECONDS = 60
+LISTING_BATCH = 10_000
 _CHUNK_BYTES = 8 * 1024 * 1024
-_LISTING_BATCH = 10_000
+_NANOS_PER_MILLI = 1_000_000
+
+# A name in a folder, whether it is a file, and its modification time in milliseconds.
+Entry = tuple[str, bool | None, int | None]
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -47,6 +50,21 @@ def folder_parts(address: str, *children: str) -> list[str] | None:
     return sorted(info.path.removeprefix(f"{path}/") for info in found if info.is_file)
 
 
+def source_stamp(url: str) -> str | None:
+    """A mark that changes whenever a source is written, got without reading it. None if the source gives none."""
+    if is_web(url):
+        try:
+            with urlopen(Request(url, method="HEAD"), timeout=FETCH_TIMEOUT_SECONDS) as response:
+                marks = [value for name in ("ETag", "Last-Modified") if (value := response.headers.get(name))]
+        except OSError:
+            return None
+    else:
+        files, path = locate(url)
+        found = files.get_file_info([f"{path}/{part}" for part in folder_parts(url) or []] or [path])
+        marks = [(info.path, info.size, info.mtime_ns) for info in found if info.is_file]
+    return hashlib.sha256(repr((url, marks)).encode()).hexdigest() if marks else None
+
+
 def fetch(url: str, part: str, files: fs.FileSystem, target: str) -> tuple[int, str]:
     """Stream a source file to ``target``, which appears only when complete. Returns its size and digest."""
     files.create_dir(target.rpartition("/")[0])
@@ -84,20 +102,30 @@ def digest_of(files: fs.FileSystem, path: str) -> str | None:
         return hashlib.file_digest(content, "sha256").hexdigest()
 
 
-def list_share(folder: str, share: int, shares: int) -> Iterator[list[fs.FileInfo]]:
-    """One of several disjoint shares of a folder's entries, in batches.
+def list_entries(folder: str) -> Iterator[list[Entry]]:
+    """A folder's entries in batches.
 
-    On a mounted folder names are cheap to stream, and looking up their times is what the shares divide. An
-    object store sends names and times together in one listing, which falls to the first share.
+    A mounted folder streams bare names, whose kinds and times ``describe_entries`` can look up elsewhere. An
+    object store sends all three together.
     """
     files, path = locate(folder)
     if isinstance(files, fs.LocalFileSystem):
-        with os.scandir(path) as entries:
-            paths = (entry.path for entry in entries if zlib.crc32(os.fsencode(entry.name)) % shares == share)
-            while batch := list(islice(paths, _LISTING_BATCH)):
-                yield files.get_file_info(batch)
-    elif share == 0:
-        yield files.get_file_info(fs.FileSelector(path))
+        entries = ((entry.name, None, None) for entry in os.scandir(path))
+    else:
+        entries = map(_as_entry, files.get_file_info(fs.FileSelector(path)))
+    while batch := list(islice(entries, LISTING_BATCH)):
+        yield batch
+
+
+def describe_entries(folder: str, entries: list[Entry]) -> list[Entry]:
+    """``entries`` with every kind and time filled in. One that has vanished is no file."""
+    files, path = locate(folder)
+    bare = [f"{path}/{name}" for name, is_file, _ in entries if is_file is None]
+    return [*(entry for entry in entries if entry[1] is not None), *map(_as_entry, files.get_file_info(bare))]
+
+
+def _as_entry(info: fs.FileInfo) -> Entry:
+    return info.base_name, info.is_file, (info.mtime_ns or 0) // _NANOS_PER_MILLI
 
 
 def read_texts(folder: str, names: list[str]) -> list[str | None]:
