@@ -26,13 +26,16 @@ def test_the_jobs_run_one_after_another(spark, warehouse, tmp_path):
         main([command, f"--warehouse={warehouse.root}", *arguments])
 
     raw, months = f"--raw={tmp_path}/raw", ["2023-01-01", "2023-02-01"]
-    run("land", raw, f"--trips-url={published}/taxi_trips_{{}}.parquet", f"--zones-url={published}/zones.csv", *months)
-    run("monthly", raw, *months)
-    run("zones", "--skip-malformed", f"{published}/zones.csv")
+    urls = f"--trips-url={published}/taxi_trips_{{}}.parquet", f"--zones-url={published}/zones.csv"
+    run("land", raw, *urls, months[0])
+    run("monthly", raw, months[0])
+    run("update", raw, *urls, months[1])
+    run("zones", "--strict", f"{published}/zones.csv")
     run("weekly", "2023-01-01")
     run("report", f"--reports={reports}", "b.json", "Manhattan", "2023-01-01", "2024-01-01")
     run("withdraw", "2023-02-01")
     run("watch", f"--reports={reports}", f"--requests={requests}")
+    main(["compact", f"--reports={reports}"])
 
     assert rows_of(warehouse.zone_counts.read(), "num_trips") == [(5,)]
     assert rows_of(warehouse.weekly_totals.read(), "week_key", "num_trips") == [("2023-01-01", 3)]

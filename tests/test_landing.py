@@ -6,10 +6,13 @@ from pathlib import Path
 import pytest
 from pyarrow import fs
 
+from tests.raw_folder import publish_month
 from tests.support import rows_of
 from tripflow.plans.loads import land_sources
 from tripflow.sources import transfer
-from tripflow.sources.landing import REPLACED_FOLDER, land_files, raw_sources
+from tripflow.sources.folders import REPLACED_FOLDER, SWAP_FOLDER
+from tripflow.sources.landing import land_files, raw_sources
+from tripflow.sources.raw_files import scan_trip_file
 
 
 def contents(folder: Path) -> dict[str, bytes]:
@@ -52,6 +55,34 @@ def test_newer_sources_replace_older_copies(spark, published, sources, tmp_path)
     assert b"old" in contents(raw / REPLACED_FOLDER).values()
 
 
+def test_a_copy_that_a_killed_run_had_moved_aside_is_still_read_and_then_put_back(spark, tmp_path):
+    (aside := tmp_path / SWAP_FOLDER).mkdir()
+    publish_month(aside, "2023-01", 3)
+    older = contents(aside)
+    assert scan_trip_file(spark.newSession(), str(tmp_path), "2023-01").count() == 3
+    land_files(spark, raw_sources(["2023-01"], f"{tmp_path}/missing-{{}}", f"{tmp_path}/missing"), str(tmp_path))
+    assert contents(tmp_path) == older
+
+
+def test_a_web_source_is_stamped_by_its_validators(monkeypatch):
+    def stamp(**headers):
+        reply = io.BytesIO()
+        reply.headers = headers
+        monkeypatch.setattr(transfer, "urlopen", lambda request, timeout: reply)
+        return transfer.source_stamp("https://example.org/file")
+
+    assert stamp(ETag="1") == stamp(ETag="1") != stamp(ETag="2") and stamp() is None
+
+
+@pytest.mark.parametrize("files", [fs.LocalFileSystem(), fs.SubTreeFileSystem("/", fs.LocalFileSystem())], ids=type)
+def test_a_folder_is_listed_in_batches(published, monkeypatch, files):
+    monkeypatch.setattr(transfer, "LISTING_BATCH", 2)
+    monkeypatch.setattr(transfer, "locate", lambda folder: (files, folder))
+    batches = [transfer.describe_entries(str(published), batch) for batch in transfer.list_entries(str(published))]
+    expected = [(path.name, path.is_file(), path.stat().st_mtime_ns // 10**6) for path in published.iterdir()]
+    assert list(map(len, batches)) == [2, 1] and sorted(sum(batches, [])) == sorted(expected)
+
+
 def test_a_failed_fetch_keeps_the_older_copy_and_lets_the_others_land(warehouse, published, sources, tmp_path):
     raw = tmp_path / "raw"
     raw.mkdir()

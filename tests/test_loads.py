@@ -31,6 +31,7 @@ from tripflow.plans.warehouse import Warehouse
 from tripflow.queries.catalog import expected_sql
 from tripflow.queries.loads import load_audit
 from tripflow.schemas import RAW_TRIPS
+from tripflow.sources.raw_tables import RawTables
 
 
 @pytest.fixture
@@ -84,6 +85,21 @@ def test_the_audit_counts_the_whole_table_after_each_month(warehouse, raw):
     assert {row["partition_date"] for row in json.loads(audit[0][3])} == {"2023-01"}
 
 
+def test_a_reload_is_audited_with_the_rows_that_stayed_and_opens_no_other_month(warehouse, raw):
+    months = ["2023-01", "2023-02", "2023-03"]
+    for month in months:
+        publish_month(raw, month, 10)
+    load_trips(warehouse, str(raw), months)
+    load_trips(warehouse, str(raw), months)
+    for file in data_files(warehouse.trips.path):
+        # Deliberately corrupted for the test, so that opening it would fail.
+        file.write_bytes(b"unreadable")
+    publish_month(raw, "2023-02", 14)
+    load_trips(warehouse, str(raw), ["2023-02"])
+    audit = rows_of(warehouse.audit.read(), "recorded_at", "partition_key", "row_count")
+    assert [count for _, _, count in audit] == [10, 20, 30, 30, 30, 30, 34]
+
+
 def test_a_first_load_is_audited_with_running_counts_and_previews(spark):
     audit = load_audit(spark, data_dir("sf0.001"))
     expected = connect(data_dir("sf0.001")).sql(expected_sql("audited_row_counts"))
@@ -101,15 +117,47 @@ def test_a_malformed_zone_file_fails_or_has_its_lines_set_aside(warehouse, raw,
 
     # A line that is deliberately broken for the test, followed by a sound one.
     path.write_text(f"{ZONE_CSV}{bad_line}\n4,1.0,,New,4,Bronx\n")
-    with pytest.raises(Exception, match="MALFORMED|does not fit"):
-        load_zones(warehouse, str(path))
+    with pytest.raises(ValueError, match="line 4"):
+        load_zones(warehouse, str(path), strict=True)
     assert rows_of(warehouse.zones.read()) == loaded
 
-    load_zones(warehouse, str(path), skip_malformed=True)
+    load_zones(warehouse, str(path))
     assert rows_of(warehouse.zones.read()) == [*loaded, (4, "New", "Bronx", None, 4)]
     assert rows_of(warehouse.rejected_zone_lines.read(), "line_no", "line_text") == [(4, bad_line)]
 
 
+def test_the_published_zone_lines_load_alike_as_a_file_and_in_the_monthly_job(spark, warehouse, raw):
+    lines = rows_of(RawTables(spark, data_dir("sf0.001")).table("zone_csv_lines"))
+    (raw / "taxi_zones.csv").write_text("".join(f"{text}\n" for _, text in lines))
+    expected = connect(data_dir("sf0.001")).sql(expected_sql("load_zones"))
+    for load in (load_zones, lambda _store, _path: scheduled.run_monthly_update(warehouse, str(raw), [])):
+        warehouse.zones.replace(zones_of(spark, []))
+        load(warehouse, f"{raw}/taxi_zones.csv")
+        assert_same_table(warehouse.zones.read().drop("zone_row"), expected)
+        set_aside = rows_of(warehouse.rejected_zone_lines.read(), "line_no", "line_text")
+        assert 0 < len(set_aside) == len(lines) - 1 - len(expected)
+        assert all(lines[number - 1][1] == text for number, text in set_aside)
+
+
+def test_four_columns_are_enough_and_a_quoted_field_may_span_lines(warehouse, raw):
+    # The fifth line is deliberately broken for the test.
+    lines = ["borough,the_geom,LocationID,zone", 'Bronx,"",1,"two', '""or"" three', 'lines"']
+    lines += ['Bronx,"open,2,B', "Queens,,3,C", ',"a', 'b",4,']
+    (raw / "zones.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
+    load_zones(warehouse, f"{raw}/zones.csv")
+    assert rows_of(warehouse.zones.read()) == [
+        (1, 'two\r\n"or" three\r\nlines', "Bronx", None, 1),
+        (3, "C", "Queens", None, 5),
+        (4, None, None, "a\r\nb", 6),
+    ]
+    assert rows_of(warehouse.rejected_zone_lines.read()) == [(5, lines[4], "bad_quotes")]
+
+    (raw / "zones.csv").write_text("LocationID,zone\n1,A\n")
+    with pytest.raises(ValueError, match="lacks"):
+        load_zones(warehouse, f"{raw}/zones.csv")
+    assert warehouse.zones.read().count() == 3
+
+
 def test_the_calendar_has_only_complete_windows():
     assert (len(DEFAULT_CALENDAR.month_keys()), len(DEFAULT_CALENDAR.week_keys())) == (15, 65)
     ragged = Calendar(date(2023, 1, 20), date(2023, 3, 4))
@@ -179,6 +227,6 @@ def test_a_rerun_replaces_a_month_in_the_clean_table_and_the_quarantine(spark, t
 
     checked, zones = CheckedTrips(spark, str(tmp_path)), zones_of(spark, [(1, "A", "Bronx", None)] * 2)
     checked.replace_months(published("2023-01", -1.0).union(published("2023-02", -1.0)), zones, ["2023-01", "2023-02"])
-    checked.replace_months(published("2023-01", 0.0), zones, ["2023-01"])
+    checked.replace_months(published("2023-01", 0.0).union(published("2023-02", 0.0)), zones, ["2023-01"])
     assert rows_of(checked.verdict_counts()) == [("2023-01", "clean", 1), ("2023-02", "bad_measure", 1)]
     assert rows_of(checked.quarantine.read().drop("verdict")) == rows_of(published("2023-02", -1.0))

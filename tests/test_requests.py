@@ -14,9 +14,24 @@ from tripflow.operators import joins
 from tripflow.operators.demand import answer_requests
 from tripflow.operators.ranges import request_totals
 from tripflow.operators.requests import decode_requests
-from tripflow.plans.reports import ReportStore, answer_request, answer_request_files, answer_request_folder
+from tripflow.plans.reports import (
+    ReportStore,
+    admit_configs,
+    answer_request,
+    answer_request_files,
+    answer_request_folder,
+)
 from tripflow.plans.watcher import FolderWatcher
-from tripflow.schemas import BIGINT, BOROUGHS, REQUEST_FILES, REQUEST_LISTINGS, STRING, WALL_TIME, schema_of
+from tripflow.schemas import (
+    BIGINT,
+    BOROUGHS,
+    REQUEST_CONFIGS,
+    REQUEST_FILES,
+    REQUEST_LISTINGS,
+    STRING,
+    WALL_TIME,
+    schema_of,
+)
 from tripflow.session import small_table
 from tripflow.streaming.requests import stream_request_folder
 
@@ -35,6 +50,7 @@ BODIES = {
         '{"borough": {"a": 1, "a": 2}, ' + QUESTION + "}", body(', "\\u0062orough": "\\u0051ueens"'),
         body(', "end_date": "0001-01-01"'), body(', "filename": 1, "filename": ""'),
         body(', "note": ' + json.dumps("]}" * 50_000)),
+        body(f', "a": {"1" * 1000}'), body(f', "{"a" * 50_000}": 1'), body(f', "a": {"[" * 998}{"]" * 998}'),
     ],
     "malformed": [
         None, "", " ", "null", '"text"', f"[{body()}]", body()[:-1],
@@ -42,11 +58,13 @@ BODIES = {
         body() + "}", body() + " x", body(","), body().replace('"', "'"), body(', "a": NaN'), body(', "a": 01'),
         body(', "a": "\t"'), body(', "a": "\\q"'), body(", a: 1"), body(" /* note */"),
         "\ufeff" + body(), "\f" + body(),
+        body(f', "a": {"1" * 1001}'), body(f', "{"a" * 50_001}": 1'), body(f', "a": {"[" * 999}{"]" * 999}'),
     ],
     "bad_field": [
         "{}", f'{{"inner": {body()}}}', body().replace("borough", "Borough"), body(', "borough": null'),
         body(', "borough": ["Bronx"]'), body(', "start_date": 20230101'), body(', "filename": null'),
         body(', "filename": {"a": 1, "a": 2}'), body(', "filename": true, "borough": "Atlantis"'),
+        body(', "borough": {"a": 1, "a": 2}'), body(', "filename": "b", "filename": [{"a": 1, "a": 2}]'),
     ],
     "bad_borough": [body(', "borough": "bronx"'), body(', "borough": "Bronx ", "end_date": ""')],
     "bad_date": [
@@ -157,7 +175,16 @@ def test_one_request_is_stored_with_its_title_count_and_preview(store, tables):
     report = store.reports.read().first()
     assert report.title == "Number of trips by hour of day in Bronx, from 2023-01-01 to 2023-02-01"
     assert report.row_count == 1
-    assert json.loads(report.preview) == [{"hour_of_day": 8, "day_of_week_num": 1, "num_trips": 1}]
+    line = {"hour_of_day": 8, "day_of_week_num": 1, "day_of_week": "Monday", "num_trips": 1}
+    assert json.loads(report.preview) == [line]
+
+
+def test_invalid_rows_of_a_request_table_are_set_aside_with_their_reasons(spark, store):
+    questions = [("a", "Bronx", "2023-01-01"), (None, "Bronx", "x"), ("a", "bronx", "x"), ("a", "Bronx", "2023-02-30")]
+    rows = [(number, None, *question, "2024-01-01") for number, question in enumerate(questions)]
+    assert rows_of(admit_configs(store, small_table(spark, rows, REQUEST_CONFIGS)), "request_id") == [(0,)]
+    reasons = ["bad_field", "bad_borough", "bad_date"]
+    assert rows_of(store.rejected_configs.read()) == [(*row, reason) for row, reason in zip(rows[1:], reasons)]
 
 
 @pytest.mark.parametrize(
@@ -221,7 +248,8 @@ def test_a_stopped_pass_ends_the_same_even_if_more_polls_follow(spark, store, ta
     watcher = FolderWatcher(spark, store.root, lambda runs: answer_request_files(store, runs, *tables))
     watcher.catch_up(listings.where("poll_no = 1"))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(getattr(store if stopped_table == "reports" else watcher, stopped_table), "_write", stop)
+        write = {"reports": "upsert", "ledger": "record", "cursor": "replace"}[stopped_table]
+        patch.setattr(getattr(store if stopped_table == "reports" else watcher, stopped_table), write, stop)
         watcher.catch_up(listings.where("poll_no <= 2"))
     watcher.catch_up(listings)
     watcher.catch_up(listings)

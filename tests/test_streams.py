@@ -89,7 +89,7 @@ def test_each_version_is_ordered_once(spark, whole, deliver, tmp_path):
     orders = run_order_table(spark, str(tmp_path / "orders"))
     parts = shuffled_thirds("request_listings")
     deliver("request_listings", parts, lambda arrivals: stream_run_orders(orders, arrivals.stream("request_listings")))
-    assert_equals_batch(orders.read(), whole, "stream_request_versions")
+    assert_equals_batch(orders.read().select("run_key", "file_name", "mtime_ms"), whole, "stream_request_versions")
 
 
 def test_an_older_delivery_never_replaces_a_newer_one(whole, deliver, warehouse):

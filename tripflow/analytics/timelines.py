@@ -225,17 +225,17 @@ def pickup_bursts(trips: DataFrame) -> DataFrame:
     )
 
 
-def join_spells(pieces: DataFrame) -> DataFrame:
-    """Join a zone's bursts or spells wherever less than a break lies between them.
+def join_spells(pieces: DataFrame, *within: str) -> DataFrame:
+    """Join a zone's bursts or spells wherever less than a break lies between them, and they agree ``within``.
 
     A zone has at most one burst and one spell per half hour, however many trips it has.
     """
-    in_order = Window.partitionBy("zone_id").orderBy("first_pickup")
+    in_order = Window.partitionBy("zone_id", *within).orderBy("first_pickup")
     reached = F.max("last_pickup").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         pieces.withColumn("after_break", seconds_between(reached, "first_pickup") >= SPELL_BREAK_SECONDS)
         .withColumn("spell", F.count_if("after_break").over(in_order))
-        .groupBy("zone_id", "spell")
+        .groupBy("zone_id", *within, "spell")
         .agg(
             F.min("first_pickup").alias("first_pickup"),
             F.max("last_pickup").alias("last_pickup"),

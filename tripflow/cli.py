@@ -9,11 +9,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.periods import DEFAULT_CALENDAR, Calendar
+from tripflow.plans.fetching import fetch_and_load
+from tripflow.plans.hourly import HourlyPickups
 from tripflow.plans.loads import land_sources, load_zones, withdraw_month
+from tripflow.plans.replay import replay_orders
 from tripflow.plans.reports import ReportStore, answer_request, answer_request_folder
 from tripflow.plans.scheduled import run_monthly_update, run_weekly_update
 from tripflow.plans.warehouse import Warehouse
-from tripflow.plans.watcher import report_watcher
+from tripflow.plans.watcher import FolderWatcher, report_watcher
 from tripflow.queries.catalog import all_queries
 from tripflow.session import build_session
 from tripflow.sources.landing import raw_sources
@@ -38,7 +41,7 @@ _OPTIONS = {
     "--requests": {"required": True, "help": "folder of JSON request files"},
     "--trips-url": {"required": True, "help": "address of a trip file, with {} for its yyyy-MM"},
     "--zones-url": {"required": True, "help": "address of the zone file"},
-    "--skip-malformed": {"action": "store_true", "help": "set bad lines aside instead of failing"},
+    "--strict": {"action": "store_true", "help": "fail on a malformed line instead of setting it aside"},
     "--every": {"type": int, "metavar": "SECONDS", "help": "keep polling instead of making one pass"},
     "--data": {"required": True, "help": "folder of raw tables"},
     "--out": {"help": "new folder to write the result to as Parquet; without it the first rows are shown"},
@@ -66,6 +69,19 @@ def _monthly(spark: SparkSession, args: Namespace) -> None:
     run_monthly_update(Warehouse(spark, args.warehouse), args.raw, args.month_keys, _calendar(args))
 
 
+def _update(spark: SparkSession, args: Namespace) -> None:
+    """Fetch and load those of some months whose sources have changed, then rebuild the zone counts and the map."""
+    warehouse, urls = Warehouse(spark, args.warehouse), (args.trips_url, args.zones_url)
+    for month, action in fetch_and_load(warehouse, args.raw, args.month_keys, *urls, _calendar(args)).items():
+        print(month, action)
+
+
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Carry out the monthly and weekly orders that are not in the run log yet."""
+    raw = RawTables(spark, args.data)
+    replay_orders(Warehouse(spark, args.warehouse), raw.table("partition_runs"), raw.trips(), _calendar(args))
+
+
 def _weekly(spark: SparkSession, args: Namespace) -> None:
     """Store the totals of some weeks."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -74,7 +90,7 @@ def _weekly(spark: SparkSession, args: Namespace) -> None:
 
 def _zones(spark: SparkSession, args: Namespace) -> None:
     """Replace the zones table."""
-    load_zones(Warehouse(spark, args.warehouse), args.zone_file, args.skip_malformed)
+    load_zones(Warehouse(spark, args.warehouse), args.zone_file, args.strict)
 
 
 def _withdraw(spark: SparkSession, args: Namespace) -> None:
@@ -98,13 +114,20 @@ def _answer(spark: SparkSession, args: Namespace) -> None:
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Answer the request files that are new or edited since the last pass."""
     warehouse = Warehouse(spark, args.warehouse)
-    watcher = report_watcher(ReportStore(spark, args.reports), warehouse.trips.read, warehouse.zones.read)
+    watcher = report_watcher(ReportStore(spark, args.reports), lambda: warehouse.hourly, warehouse.zones.read)
     if args.every is None:
         watcher.poll(args.requests)
     else:
         stream_request_folder(watcher, args.requests, args.every).awaitTermination()
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the many small writes of a reports folder. Run it now and then, while nothing else writes there."""
+    store = ReportStore(spark, args.reports)
+    for table in (store.reports, store.by_request_id, store.rejected_files, FolderWatcher(spark, store.root).ledger):
+        table.compact()
+
+
 def _reload(spark: SparkSession, args: Namespace) -> None:
     """Replace months by the deliveries that were announced since the last run."""
     raw, warehouse = RawTables(spark, args.data), Warehouse(spark, args.warehouse)
@@ -130,12 +153,15 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], list[str]]] = {
     "land": (_land, ["--warehouse", "--raw", "--trips-url", "--zones-url", "month_keys"]),
     "monthly": (_monthly, ["--warehouse", "--raw", "month_keys"]),
+    "update": (_update, ["--warehouse", "--raw", "--trips-url", "--zones-url", "month_keys"]),
+    "replay": (_replay, ["--warehouse", "--data"]),
     "weekly": (_weekly, ["--warehouse", "week_keys"]),
-    "zones": (_zones, ["--warehouse", "--skip-malformed", "zone_file"]),
+    "zones": (_zones, ["--warehouse", "--strict", "zone_file"]),
     "withdraw": (_withdraw, ["--warehouse", "month_keys"]),
     "report": (_report, ["--warehouse", "--reports", "filename", "borough", "start", "end"]),
     "answer": (_answer, ["--warehouse", "--reports", "--requests"]),
     "watch": (_watch, ["--warehouse", "--reports", "--requests", "--every"]),
+    "compact": (_compact, ["--reports"]),
     "reload": (_reload, ["--warehouse", "--data", "--every"]),
     "follow": (_follow, ["--data", "--every", "live_table", "folder"]),
     "query": (_query, ["--data", "--out", "name"]),
@@ -146,9 +172,9 @@ def _calendar(args: Namespace) -> Calendar:
     return Calendar(args.calendar_start, args.calendar_end)
 
 
-def _stored(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
+def _stored(spark: SparkSession, args: Namespace) -> tuple[HourlyPickups, DataFrame]:
     warehouse = Warehouse(spark, args.warehouse)
-    return warehouse.trips.read(), warehouse.zones.read()
+    return warehouse.hourly, warehouse.zones.read()
 
 
 def build_parser() -> argparse.ArgumentParser:

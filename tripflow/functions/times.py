@@ -53,6 +53,11 @@ def day_of(moment: ColumnOrName) -> Column:
     return as_column(moment).cast("date")
 
 
+def hour_start(moment: ColumnOrName) -> Column:
+    """The time cut down to its whole hour."""
+    return day_of(moment).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
+
+
 def month_start(moment: ColumnOrName) -> Column:
     """The first day of the month: a cheaper grouping key than its label."""
     return F.trunc(day_of(moment), "month")

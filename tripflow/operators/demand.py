@@ -47,9 +47,11 @@ def demand_profile(trips: DataFrame, zones: DataFrame, borough: str, start: str
 def answer_requests(requests: DataFrame, key: str, trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The lines of the ``demand_profile`` of every valid request, in one scan.
 
-    The result is partitioned by the unique column ``key``, so reshaping reports needs no further shuffle.
+    If ``trips`` has a column ``pickups``, each row stands for that many. The result is partitioned by the unique
+    column ``key``, so reshaping reports needs no further shuffle.
     """
-    pickups = join_pickup_zone(trips, borough_members(zones), "inner").withColumnRenamed("weight", "num_trips")
+    num_trips = F.col("weight") * (F.col("pickups") if "pickups" in trips.columns else 1)
+    pickups = join_pickup_zone(trips, borough_members(zones), "inner").withColumn("num_trips", num_trips)
     return with_day_name(sum_by_week_hour(requests, key, pickups, ["num_trips"]).where("num_trips > 0"))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.basics import fill_template
+from tripflow.functions.times import DAY_SECONDS
 from tripflow.operators.requests import request_entries
 
 VERSION = ["file_name", "mtime_ms"]
@@ -17,6 +18,11 @@ def run_key() -> Column:
     return fill_template(RUN_KEY, *VERSION).alias("run_key")
 
 
+def with_modified_day(versions: DataFrame) -> DataFrame:
+    """Add ``modified_day``, in days since 1970. New versions are recent, so it keeps them apart from the history."""
+    return versions.withColumn("modified_day", F.expr(f"mtime_ms div {DAY_SECONDS * 1000}"))
+
+
 def track_files(listings: DataFrame, cursor: DataFrame | None = None) -> DataFrame:
     """Compare every poll in ``listings`` with the one before, and the first with ``cursor``.
 

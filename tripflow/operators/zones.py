@@ -7,7 +7,7 @@ id's first row speak for it (``primary_zones``).
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.operators.trips import coerce_schema
@@ -32,33 +32,68 @@ def project_zones(published: DataFrame) -> DataFrame:
     return coerce_schema(renamed, ZONES)
 
 
-def parse_zone_lines(lines: DataFrame, header: Sequence[str] = CSV_HEADER) -> DataFrame:
-    """Add the columns of the zones table and ``error`` to CSV records held in ``line_text``.
+def parse_zone_lines(lines: DataFrame, header: Sequence[str] = CSV_HEADER, keep_empty_text: bool = False) -> DataFrame:
+    """Add the columns of the zones table and ``error`` to CSV records held in ``line_text`` under ``line_no``.
 
     ``error`` is ``bad_quotes``, ``bad_field_count``, ``header`` or ``bad_id``, or null for a sound line.
     Spark's CSV reader guesses its way past misplaced quotes, so fields are matched by pattern instead.
-    Empty fields are null and nothing is trimmed.
+    Nothing is trimmed. Empty fields are null, quoted ones too unless ``keep_empty_text``. In a file without row
+    numbers, ``zone_row`` counts the lines after the header.
     """
     names = [name.lower() for name in header]
-    if missing := [name for name in PUBLISHED_NAMES.values() if name.lower() not in names]:
+    present = {name: source.lower() for name, source in PUBLISHED_NAMES.items() if source.lower() in names}
+    if missing := [source for name, source in PUBLISHED_NAMES.items() if name not in (*present, "zone_row")]:
         raise ValueError(f"the zone file's header lacks {missing}")
-    field = {name: F.get("fields", names.index(source.lower())) for name, source in PUBLISHED_NAMES.items()}
+    field = {name: F.get("fields", names.index(source)) for name, source in present.items()}
 
-    record = F.concat(F.lit(","), F.col("line_text"))
-    fields = F.transform(F.regexp_extract_all(record, F.lit(f",({_CSV_FIELD})")), _unquote)
+    nulls = [""] if keep_empty_text else ["", '""']
+    fields = F.transform(_raw_fields(), lambda raw: F.when(~raw.isin(nulls), _unquote(raw)))
     error = (
-        F.when(~record.rlike(rf"\A(?:,(?:{_CSV_FIELD}))++\z"), "bad_quotes")
+        F.when(~_is_well_quoted(), "bad_quotes")
         .when(F.size("fields") != len(header), "bad_field_count")
         .when(F.col("fields") == F.lit(list(header)), "header")
         .when(field["zone_id"].isNotNull() & _whole_number(field["zone_id"]).isNull(), "bad_id")
     )
-    numbers = {name: _whole_number(field[name]) for name in ("zone_id", "zone_row")}
-    return lines.withColumn("fields", fields).withColumns({**field, **numbers, "error": error}).drop("fields")
+    zone_row = _whole_number(field["zone_row"]) if "zone_row" in field else F.col("line_no") - 1
+    values = {**field, "zone_id": _whole_number(field["zone_id"]), "zone_row": zone_row, "error": error}
+    return lines.withColumn("fields", fields).withColumns(values).drop("fields")
+
+
+def join_quoted_lines(lines: DataFrame, num_fields: int) -> DataFrame:
+    """The records in the numbered lines of a lookup file, each under the number of its first line.
+
+    A quoted field may hold line breaks. The lines from one with an odd number of quotes to the next such are
+    joined only if they then make a sound record, so a quote that is never closed spoils just its own line.
+    """
+
+    def without_line_end(records: DataFrame) -> DataFrame:
+        return records.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
+
+    opens = F.when(F.regexp_count("line_text", F.lit('"')) % 2 == 1, F.col("line_no"))
+    opened = F.max(opens).over(Window.orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1))
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
+    candidates = (
+        lines.withColumn("firsts", F.array_compact(F.array(opens, opened)))
+        .withColumn("first", F.explode("firsts"))
+        .groupBy("first")
+        .agg(parts["line_no"].alias("line_nos"), F.array_join(parts["line_text"], "\n").alias("line_text"))
+    )
+    joined = without_line_end(candidates).where(_is_well_quoted() & (F.size(_raw_fields()) == num_fields))
+    single = lines.join(joined.select(F.explode("line_nos").alias("line_no")), "line_no", "left_anti")
+    return without_line_end(single).union(joined.select("first", "line_text"))
+
+
+def _is_well_quoted() -> Column:
+    return F.concat(F.lit(","), "line_text").rlike(rf"\A(?:,(?:{_CSV_FIELD}))++\z")
+
+
+def _raw_fields() -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), "line_text"), F.lit(f",({_CSV_FIELD})"))
 
 
 def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def _whole_number(text: Column) -> Column:

@@ -1,12 +1,12 @@
 """The audit trail: a row count and a short JSON preview for every load and metric, only ever appended to."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.operators.ordering import PREVIEW_ROWS, preview_rows, row_count
+from tripflow.operators.ordering import PREVIEW_ROWS, preview_rows
 from tripflow.plans.warehouse import Warehouse
 from tripflow.schemas import TRIPS
 from tripflow.session import small_table
@@ -28,20 +28,21 @@ def audit_keys(warehouse: Warehouse, dataset: str, rows: DataFrame, column: str,
     _append(warehouse, dataset, [(key, 1, [found[key]]) if key in found else (key, 0, []) for key in keys])
 
 
-def audit_trip_load(warehouse: Warehouse, months: Sequence[str]) -> None:
+def audit_trip_load(warehouse: Warehouse, months: Sequence[str], sizes_before: Mapping[str, int]) -> None:
     """Record for each loaded month the size of the whole trips table.
 
-    Months that were loaded together are recorded as if they had been added one by one, in ascending order.
-    The counts come from the Parquet footers.
+    Months that were loaded together are recorded as if they had been swapped in one by one, in ascending order,
+    starting from ``sizes_before``. Previews show rows that are stored now, those of the loaded months first.
     """
-    sizes = dict(row_count(warehouse.trips.read(), "partition_date").collect())
-    total, preview, entries = 0, [], []
-    for month in [*sorted(sizes.keys() - set(months)), *sorted(months)]:
-        total += sizes.get(month, 0)
-        if len(preview) < min(total, PREVIEW_ROWS):
-            preview = preview + _preview(warehouse.trips.read([month]).to(TRIPS), PREVIEW_ROWS - len(preview))
-        if month in months:
-            entries.append((month, total, preview))
+    sizes, sizes_now = dict(sizes_before), warehouse.trips.month_sizes()
+    unshown = sorted(sizes_now, key=lambda month: (month not in months, month))
+    shown, entries = [], []
+    for month in sorted(months):
+        sizes[month] = sizes_now.get(month, 0)
+        total = sum(sizes.values())
+        while unshown and len(shown) < min(total, PREVIEW_ROWS):
+            shown += _preview(warehouse.trips.read([unshown.pop(0)]).to(TRIPS), PREVIEW_ROWS - len(shown))
+        entries.append((month, total, shown[:total]))
     _append(warehouse, "trips", entries)
 
 

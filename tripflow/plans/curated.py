@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripflow.analytics.bills import BALANCED, with_bill_verdict
 from tripflow.analytics.quality import CLEAN, with_verdict
 from tripflow.functions.times import hour_of_day, month_label, week_period, weekday_name, weekday_number
 from tripflow.operators.metrics import with_week_labels
@@ -49,6 +50,13 @@ def build_trip_calendar(trips: DataFrame, path: str) -> ParquetTable:
     return table
 
 
+def store_bills_for_review(published: DataFrame, path: str) -> ParquetTable:
+    """Replace a table of the bills that are incomplete or do not add up, as published and with that ``verdict``."""
+    table = ParquetTable(published.sparkSession, path, _QUARANTINE, partition_by="file_month")
+    table.replace(gathered(with_bill_verdict(published).where(F.col("verdict") != BALANCED), "file_month"))
+    return table
+
+
 class CheckedTrips:
     """A ``clean`` table of typed trips, and a ``quarantine`` of the other rows as published, with reasons."""
 
@@ -58,7 +66,8 @@ class CheckedTrips:
 
     def replace_months(self, published: DataFrame, zones: DataFrame, months: Sequence[str]) -> None:
         """Replace ``months`` in both tables by their published rows, which carry ``file_month``."""
-        tagged = tag_partition(published.withColumn("published", F.struct("*")), F.col("file_month"))
+        chosen = published.where(F.col("file_month").isin(list(months)))
+        tagged = tag_partition(chosen.withColumn("published", F.struct("*")), F.col("file_month"))
         judged = with_verdict(project_trips(tagged, "partition_date", "published"), zones)
         is_clean = F.col("verdict") == CLEAN
         self.clean.replace_partitions(coerce_schema(judged.where(is_clean), TRIP_VALUES), months)

@@ -14,12 +14,12 @@ from tripflow.operators.deliveries import (
     with_verdicts,
 )
 from tripflow.operators.outcomes import accepted, rejected
-from tripflow.operators.zones import CSV_HEADER, parse_zone_lines
+from tripflow.operators.zones import parse_zone_lines
 from tripflow.plans.audit import audit_output, audit_trip_load
 from tripflow.plans.warehouse import Warehouse
 from tripflow.session import materialize
 from tripflow.sources.landing import Source, land_files
-from tripflow.sources.raw_files import csv_header, read_numbered_lines, read_trip_files, read_zone_file
+from tripflow.sources.raw_files import read_trip_files, scan_zone_file
 
 _log = logging.getLogger(__name__)
 
@@ -42,13 +42,18 @@ def store_months(warehouse: Warehouse, reload: Reload) -> None:
     """Put a reload into the trips table, creating the table if need be. Other months are not touched."""
     warehouse.trips.ensure()
     if reload.months:
+        sizes_before = warehouse.trips.month_sizes()
         warehouse.trips.replace_partitions(reload.trips, reload.months)
-        audit_trip_load(warehouse, reload.months)
+        audit_trip_load(warehouse, reload.months, sizes_before)
+    if warehouse.counts_hours:
+        warehouse.hourly.refresh()
 
 
 def withdraw_month(warehouse: Warehouse, month: str) -> None:
     """Take out the rows that came in one month's file, whenever they were picked up."""
     warehouse.trips.delete_partition(month)
+    if warehouse.counts_hours:
+        warehouse.hourly.refresh()
 
 
 def apply_deliveries(warehouse: Warehouse, deliveries: DataFrame, files: DataFrame) -> Reload:
@@ -78,17 +83,19 @@ def store_zones(warehouse: Warehouse, zones: DataFrame) -> None:
     audit_output(warehouse, "zones", warehouse.zones.read())
 
 
-def load_zones(warehouse: Warehouse, path: str, skip_malformed: bool = False) -> None:
-    """Replace the zones table by a CSV file. A malformed line fails the load unless ``skip_malformed``."""
-    if skip_malformed:
-        lines = read_numbered_lines(warehouse.spark, path)
-        load_zone_lines(warehouse, lines, csv_header(lines))
-    else:
-        store_zones(warehouse, read_zone_file(warehouse.spark, path))
+def load_zones(warehouse: Warehouse, path: str, strict: bool = False, keep_empty_text: bool = False) -> None:
+    """Replace the zones table by a CSV file. Malformed lines are set aside, and fail the load if ``strict``."""
+    _store_zone_records(warehouse, scan_zone_file(warehouse.spark, path, keep_empty_text), strict)
 
 
-def load_zone_lines(warehouse: Warehouse, lines: DataFrame, header: Sequence[str] = CSV_HEADER) -> None:
-    """Replace the zones table by the sound ones of some numbered CSV lines, and set the others aside."""
-    parsed = parse_zone_lines(lines, header)
-    warehouse.rejected_zone_lines.replace(rejected(parsed).where("error != 'header' OR line_no > 1"))
+def load_zone_lines(warehouse: Warehouse, lines: DataFrame) -> None:
+    """``load_zones`` for a file that is held as numbered records."""
+    _store_zone_records(warehouse, parse_zone_lines(lines), strict=False)
+
+
+def _store_zone_records(warehouse: Warehouse, parsed: DataFrame, strict: bool) -> None:
+    malformed = rejected(parsed).where("error != 'header' OR line_no > 1")
+    warehouse.rejected_zone_lines.replace(malformed)
+    if strict and (first := malformed.orderBy("line_no").first()):
+        raise ValueError(f"line {first.line_no} of the zone file is malformed: {first.error}")
     store_zones(warehouse, accepted(parsed))

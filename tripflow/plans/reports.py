@@ -1,10 +1,13 @@
 """Answering report requests and keeping one report per name."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tripflow.analytics.staleness import reports_changed_by_reload
 from tripflow.functions.basics import file_stem
+from tripflow.functions.times import weekday_name
+from tripflow.operators.deliveries import Reload
 from tripflow.operators.demand import CELL, answer_requests, demand_profile, report_title, with_day_name
 from tripflow.operators.ordering import PREVIEW_ROWS
 from tripflow.operators.outcomes import accepted, rejected
@@ -17,22 +20,24 @@ from tripflow.operators.requests import (
 )
 from tripflow.operators.trips import filter_time_range
 from tripflow.plans.audit import as_json
-from tripflow.schemas import BIGINT, REQUEST_CONFIGS, STRING, schema_of
+from tripflow.plans.hourly import HourlyPickups
+from tripflow.schemas import BIGINT, BOOLEAN, REQUEST_CONFIGS, STRING, TRIPS, schema_of
 from tripflow.session import materialize, scratch_path, small_table
-from tripflow.sources.keyed import KeyedTable
 from tripflow.sources.request_folder import scan_request_files
 from tripflow.sources.tables import ParquetTable
+from tripflow.sources.versioned import VersionedTable
 
-_REPORTS = schema_of(
-    report_id=STRING,
-    file_name=STRING,
-    mtime_ms=BIGINT,
-    poll_no=BIGINT,
+# What requests are answered from: the stored hourly counts, or for a one-off run the trips themselves.
+Pickups = HourlyPickups | DataFrame
+
+_CONTENT = schema_of(
     title=STRING,
     row_count=BIGINT,
     preview=STRING,
     lines=ArrayType(schema_of(hour_of_day=BIGINT, day_of_week_num=BIGINT, num_trips=BIGINT)),
 )
+_REPORTS = StructType([*schema_of(report_id=STRING, file_name=STRING, mtime_ms=BIGINT, poll_no=BIGINT), *_CONTENT])
+_NUMBERED_REPORTS = StructType([*schema_of(request_id=BIGINT, refreshed=BOOLEAN), *_CONTENT])
 _REJECTED_FILES = schema_of(file_name=STRING, mtime_ms=BIGINT, error=STRING)
 _REJECTED_CONFIGS = StructType([*REQUEST_CONFIGS, *schema_of(error=STRING)])
 _PRECEDENCE = ("poll_no", *FILE_PRECEDENCE)
@@ -43,13 +48,16 @@ class ReportStore:
 
     A report is one row under its ``report_id``, with its title, row count, preview and up to 168 sorted
     lines; a file for each would be millions of tiny files. A report without trips keeps its row but has no lines.
+    The reports of a table of requests are kept apart, ``by_request_id``. Writes append; stored reports are never
+    rewritten.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root)
-        self.reports = KeyedTable(spark, f"{root}/reports", _REPORTS, ["report_id"])
-        self.rejected_files = KeyedTable(spark, f"{root}/rejected_files", _REJECTED_FILES, FILE_PRECEDENCE)
+        self.reports = VersionedTable(spark, f"{root}/reports", _REPORTS, ["report_id"])
+        self.by_request_id = VersionedTable(spark, f"{root}/by_request_id", _NUMBERED_REPORTS, ["request_id"])
+        self.rejected_files = VersionedTable(spark, f"{root}/rejected_files", _REJECTED_FILES, FILE_PRECEDENCE)
         self.rejected_configs = ParquetTable(spark, f"{root}/rejected_configs", _REJECTED_CONFIGS)
 
     @classmethod
@@ -63,12 +71,11 @@ class ReportStore:
 
     def report(self, report_id: str) -> DataFrame:
         """The lines of one report, by hour and then weekday."""
-        wanted = small_table(self.spark, [(report_id,)], schema_of(report_id=STRING))
-        return with_day_name(self.reports.lookup(wanted).select(F.inline("lines")))
+        return with_day_name(self.reports.read().where(F.col("report_id") == report_id).select(F.inline("lines")))
 
 
 def answer_request(
-    store: ReportStore, trips: DataFrame, zones: DataFrame, filename: str, borough: str, start: str, end: str
+    store: ReportStore, trips: Pickups, zones: DataFrame, filename: str, borough: str, start: str, end: str
 ) -> str:
     """Answer one request given as parameters and return its ``report_id``. Raises if it is not valid."""
     fields = schema_of(**dict.fromkeys(REQUEST_FIELDS, STRING))
@@ -77,20 +84,23 @@ def answer_request(
     error, report_id = request.select("error", "report_id").first()
     if error:
         raise ValueError(f"{error}: cannot report {filename!r} on {borough!r} from {start!r} to {end!r}")
-    lines = demand_profile(trips, zones, borough, start, end).withColumn("report_id", F.lit(report_id))
-    store.reports.upsert(_as_reports(request, lines, "report_id"))
+    if isinstance(trips, DataFrame):
+        lines = demand_profile(trips, zones, borough, start, end).withColumn("report_id", F.lit(report_id))
+    else:
+        lines = answer_requests(request, "report_id", filter_time_range(trips.pickups_for(request), start, end), zones)
+    store.reports.upsert(_as_reports(request, lines, "report_id").to(_REPORTS))
     return report_id
 
 
-def answer_request_folder(store: ReportStore, folder: str, trips: DataFrame, zones: DataFrame) -> None:
+def answer_request_folder(store: ReportStore, folder: str, trips: Pickups, zones: DataFrame) -> None:
     """Answer every request file in a folder."""
     answer_request_files(store, scan_request_files(store.spark, folder), trips, zones)
 
 
 def answer_request_files(
-    store: ReportStore, files: DataFrame, trips: DataFrame, zones: DataFrame, keep_newer: bool = False
+    store: ReportStore, files: DataFrame, trips: Pickups, zones: DataFrame, keep_newer: bool = False
 ) -> None:
-    """Replace the reports that ``files`` ask for, in one scan of the trips, and set invalid files aside.
+    """Replace the reports that ``files`` ask for, in one scan of the pickups, and set invalid files aside.
 
     ``files`` has ``file_name``, ``mtime_ms``, ``body`` and perhaps ``poll_no``. Of those that claim one report
     the latest wins. With ``keep_newer`` the stored report competes too, so that arrival order is immaterial.
@@ -105,25 +115,30 @@ def answer_request_files(
         return
 
     winners = latest_per_report(accepted(decoded), _PRECEDENCE)
+    if keep_newer:
+        stored = store.reports.lookup(winners).select("report_id", F.struct(*FILE_PRECEDENCE).alias("stored"))
+        is_newer = F.col("stored").isNull() | (F.struct(*FILE_PRECEDENCE) > F.col("stored"))
+        winners = winners.join(stored, "report_id", "left").where(is_newer)
     # A report's 168 cells carry its key, so they get a number rather than the name.
     winners = materialize(winners.withColumn("report_no", F.monotonically_increasing_id()))
-    lines = answer_requests(winners, "report_no", filter_time_range(trips, start, end), zones)
-    reports = _as_reports(winners, lines, "report_no")
-    if keep_newer:
-        store.reports.merge(reports, lambda stored, new: latest_per_report(stored.unionByName(new)))
-    else:
-        store.reports.upsert(reports)
+    pickups = trips if isinstance(trips, DataFrame) else trips.pickups_for(winners)
+    lines = answer_requests(winners, "report_no", filter_time_range(pickups, start, end), zones)
+    store.reports.upsert(_as_reports(winners, lines, "report_no"))
 
 
 def _as_reports(requests: DataFrame, lines: DataFrame, key: str) -> DataFrame:
+    def with_name(line: Column) -> Column:
+        day = weekday_name(line["day_of_week_num"]).alias("day_of_week")
+        return F.struct(*(line[name].alias(name) for name in CELL), day, line["num_trips"].alias("num_trips"))
+
     sorted_lines = F.sort_array(F.collect_list(F.struct(*CELL, "num_trips"))).alias("lines")
     answered = requests.join(lines.groupBy(key).agg(sorted_lines), key, "left")
     summary = {
         "title": report_title(),
         "row_count": F.size("lines"),
-        "preview": as_json(F.slice("lines", 1, PREVIEW_ROWS)),
+        "preview": as_json(F.transform(F.slice("lines", 1, PREVIEW_ROWS), with_name)),
     }
-    return answered.withColumn("lines", F.coalesce("lines", F.array())).withColumns(summary).to(_REPORTS)
+    return answered.withColumn("lines", F.coalesce("lines", F.array())).withColumns(summary)
 
 
 def admit_configs(store: ReportStore, configs: DataFrame) -> DataFrame:
@@ -131,3 +146,26 @@ def admit_configs(store: ReportStore, configs: DataFrame) -> DataFrame:
     checked = validate_requests(configs)
     store.rejected_configs.replace(rejected(checked))
     return accepted(checked)
+
+
+def store_request_reports(store: ReportStore, requests: DataFrame, trips: DataFrame, zones: DataFrame) -> None:
+    """Store a report under the ``request_id`` of each valid request that has none yet."""
+    unanswered = requests.join(store.by_request_id.read(), "request_id", "left_anti")
+    reports = _as_reports(unanswered, answer_requests(unanswered, "request_id", trips, zones), "request_id")
+    store.by_request_id.upsert(reports.withColumn("refreshed", F.lit(False)))
+
+
+def refresh_reports(
+    store: ReportStore, requests: DataFrame, trips: DataFrame, zones: DataFrame, reload: Reload
+) -> None:
+    """Replace, and mark as ``refreshed``, the stored reports that ``reload`` changes; ``trips`` are those before it.
+
+    The stale requests are found from the reloaded months alone. A report that is already up to date is not
+    written, so the refresh can be repeated.
+    """
+    changed = reports_changed_by_reload(requests, "request_id", trips.where(reload.replaces()), zones, reload)
+    stale = materialize(requests.join(changed, "request_id", "left_semi"))
+    current = trips.to(TRIPS).where(~reload.replaces()).unionByName(reload.trips)
+    reports = _as_reports(stale, answer_requests(stale, "request_id", current, zones), "request_id")
+    outdated = reports.join(store.by_request_id.lookup(stale), ["request_id", "lines"], "left_anti")
+    store.by_request_id.upsert(outdated.withColumn("refreshed", F.lit(True)))

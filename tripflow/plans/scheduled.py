@@ -21,11 +21,18 @@ _SHAPE_PREVIEW_ROWS = 5
 
 
 def run_monthly_update(
-    warehouse: Warehouse, raw_folder: str, month_keys: Iterable[str], calendar: Calendar = DEFAULT_CALENDAR
+    warehouse: Warehouse,
+    raw_folder: str,
+    month_keys: Iterable[str],
+    calendar: Calendar = DEFAULT_CALENDAR,
+    keep_empty_text: bool = False,
 ) -> None:
-    """Load some months and the zones from the raw folder, then rebuild the zone counts and the map table."""
+    """Load some months and the zones from the raw folder, then rebuild the zone counts and the map table.
+
+    ``keep_empty_text`` is for zone files whose writer, like Spark, quotes an empty text to tell it from a null.
+    """
     load_trips(warehouse, raw_folder, calendar.checked_months(month_keys))
-    load_zones(warehouse, f"{raw_folder}/{ZONE_FILE_NAME}")
+    load_zones(warehouse, f"{raw_folder}/{ZONE_FILE_NAME}", keep_empty_text=keep_empty_text)
     store_zone_counts(warehouse, warehouse.trips.read(), warehouse.zones.read())
     store_zone_map(warehouse)
 

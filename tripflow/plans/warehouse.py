@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripflow.functions.times import day_of
+from tripflow.operators.ordering import row_count
+from tripflow.plans.hourly import HourlyPickups
 from tripflow.schemas import (
     BIGINT,
     BOOLEAN,
     DATE,
     DOUBLE,
+    PARTITION_RUNS,
     STRING,
     TEXT_LINES,
     TRIP_DELIVERIES,
@@ -22,6 +25,7 @@ from tripflow.session import scratch_path
 from tripflow.sources.keyed import KeyedTable
 from tripflow.sources.landing import RECEIPTS
 from tripflow.sources.tables import ParquetTable
+from tripflow.sources.versioned import VersionedTable
 
 TOTALS = schema_of(num_trips=BIGINT, passenger_count=DOUBLE, trip_distance=DOUBLE, total_amount=DOUBLE)
 WEEKLY_TOTALS = StructType([*schema_of(period=WALL_TIME), *TOTALS, *schema_of(week_number=BIGINT, year=BIGINT)])
@@ -44,6 +48,12 @@ _AUDIT = schema_of(
     preview=STRING,
     recorded_at=WALL_TIME,
 )
+_SOURCES = schema_of(file_name=STRING, stamp=STRING, action=STRING)
+_RUN_LOG = schema_of(
+    run_id=BIGINT, job_name=STRING, partition_key=STRING, num_trips=BIGINT, total_amount=DOUBLE, table_rows=BIGINT
+)
+_REJECTED_ORDERS = StructType([*PARTITION_RUNS, *schema_of(error=STRING)])
+_MONTH_SIZES = "_sizes.json"
 
 
 class TripsTable(ParquetTable):
@@ -54,21 +64,36 @@ class TripsTable(ParquetTable):
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, StructType([*TRIPS, *schema_of(pickup_date=DATE)]), "partition_date")
+        dated = StructType([*TRIPS, *schema_of(pickup_date=DATE)])
+        super().__init__(spark, path, dated, partition_by="partition_date", sort_by="pickup_date")
+
+    def month_sizes(self) -> dict[str, int]:
+        """The number of rows of each month. They are noted, so only months written since the last call are opened."""
+        versions, noted = self.versions(), self._folder.read_note(_MONTH_SIZES)
+        sizes = {month: size for month, (version, size) in noted.items() if versions.get(month) == version}
+        if changed := versions.keys() - sizes.keys():
+            sizes |= dict.fromkeys(changed, 0) | dict(row_count(self.read(changed), "partition_date").collect())
+            self._folder.write_note(_MONTH_SIZES, {month: (versions[month], size) for month, size in sizes.items()})
+        return sizes
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        dated = super()._arrange(rows.withColumn("pickup_date", day_of("pickup_datetime")))
-        return dated.sortWithinPartitions("partition_date", "pickup_date")
+        return super()._arrange(rows.withColumn("pickup_date", day_of("pickup_datetime")))
 
 
 class Warehouse:
-    """All tables under one folder. They need no metastore, so any session can open them from the path."""
+    """All tables under one folder. They need no metastore, so any session can open them from the path.
+
+    Loads keep the ``hourly`` counts in step with the trips unless ``counts_hours`` is off.
+    """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, counts_hours: bool = True) -> None:
         self.spark = spark
         self.root = str(root)
+        self.counts_hours = counts_hours
+        self.sources = KeyedTable(spark, f"{root}/sources", _SOURCES, ["file_name"], hash_shards=1)
         self.receipts = KeyedTable(spark, f"{root}/receipts", RECEIPTS, ["file_name"], hash_shards=1)
         self.trips = TripsTable(spark, f"{root}/trips")
+        self.hourly = HourlyPickups(self.trips, f"{root}/hourly_pickups")
         self.deliveries = KeyedTable(spark, f"{root}/deliveries", _DELIVERIES, ["delivery_id"], hash_shards=1)
         self.zones = ParquetTable(spark, f"{root}/zones", ZONES)
         self.rejected_zone_lines = ParquetTable(spark, f"{root}/rejected_zone_lines", _REJECTED_LINES)
@@ -78,8 +103,18 @@ class Warehouse:
             spark, f"{root}/weekly_totals", _WEEKLY_RESULTS, ["week_key"], shard_by=F.year(day_of("week_key"))
         )
         self.audit = ParquetTable(spark, f"{root}/audit", _AUDIT, partition_by="dataset")
+        self.run_log = VersionedTable(spark, f"{root}/run_log", _RUN_LOG, ["run_id"])
+        self.rejected_orders = VersionedTable(spark, f"{root}/rejected_orders", _REJECTED_ORDERS, ["run_id"])
+
+    @classmethod
+    def scratch(cls, spark: SparkSession, counts_hours: bool = False) -> "Warehouse":
+        """An empty warehouse in the session's shared folder, for a one-off run that may have no requests to serve."""
+        return cls(spark, scratch_path(spark, "warehouse"), counts_hours)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in the session's shared folder, for a one-off run."""
-        return cls(spark, scratch_path(spark, "warehouse"))
+    def scratch_with(cls, trips: DataFrame) -> "Warehouse":
+        """A scratch warehouse that holds ``trips`` and keeps their hourly counts."""
+        warehouse = cls.scratch(trips.sparkSession, counts_hours=True)
+        warehouse.trips.replace(trips)
+        warehouse.hourly.refresh()
+        return warehouse

@@ -6,16 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators.polls import changed_files, dedupe_requests, offered_versions, snapshot_state, track_files
-from tripflow.plans.reports import ReportStore, answer_request_files
+from tripflow.plans.ledger import RunLedger
+from tripflow.plans.reports import Pickups, ReportStore, answer_request_files
 from tripflow.schemas import BIGINT, STRING, schema_of
 from tripflow.session import materialize
 from tripflow.sources.keyed import KeyedTable
 from tripflow.sources.request_folder import list_folder, with_bodies
 
 _CURSOR = schema_of(file_name=STRING, mtime_ms=BIGINT, since_poll_no=BIGINT)
-_LEDGER = schema_of(
-    run_key=STRING, file_name=STRING, mtime_ms=BIGINT, poll_no=BIGINT, body=STRING, times_offered=BIGINT
-)
 
 
 class FolderWatcher:
@@ -31,12 +29,12 @@ class FolderWatcher:
     ) -> None:
         self.spark = spark
         self.cursor = KeyedTable(spark, f"{state_folder}/cursor", _CURSOR, ["file_name"])
-        self.ledger = KeyedTable(spark, f"{state_folder}/ledger", _LEDGER, ["run_key"])
+        self.ledger = RunLedger(spark, f"{state_folder}/ledger")
         self._answer = answer
 
     def poll(self, folder: str) -> int:
         """List ``folder`` now, run one pass and return its poll number. Only files that run are opened."""
-        poll_no = max(self.cursor.last_step() or 0, self.ledger.last_step() or 0) + 1
+        poll_no = max(self.cursor.last_step() or 0, self.ledger.last_pass() or 0) + 1
         listing = list_folder(self.spark, folder).withColumn("poll_no", F.lit(poll_no).cast(BIGINT))
         self._run_pass(listing, poll_no, lambda runs: with_bodies(runs, folder))
         return poll_no
@@ -52,21 +50,22 @@ class FolderWatcher:
 
     def _run_pass(self, listings: DataFrame, poll_no: int, add_bodies: Callable[[DataFrame], DataFrame]) -> None:
         sightings = materialize(track_files(listings, self.cursor.read()))
-        changes = changed_files(_after(sightings, self.ledger.last_step()))
+        changes = changed_files(_after(sightings, self.ledger.last_pass()))
         if not changes.isEmpty():
             self._run_offers(offered_versions(changes), poll_no, add_bodies)
         self.cursor.replace(snapshot_state(sightings, poll_no), poll_no)
 
     def _run_offers(self, offers: DataFrame, poll_no: int, add_bodies: Callable[[DataFrame], DataFrame]) -> None:
-        runs = add_bodies(dedupe_requests(offers, self.ledger.lookup(offers)))
+        known = self.ledger.lookup(offers)
+        runs = add_bodies(dedupe_requests(offers, known))
         if self._answer is not None:
             runs = materialize(runs)
             self._answer(runs)
-        self.ledger.merge(offers, lambda known, offered: _offered_again(known, offered).unionByName(runs), poll_no)
+        self.ledger.record(poll_no, runs, _offered_again(known, offers))
 
 
 def report_watcher(
-    store: ReportStore, read_trips: Callable[[], DataFrame], read_zones: Callable[[], DataFrame]
+    store: ReportStore, read_trips: Callable[[], Pickups], read_zones: Callable[[], DataFrame]
 ) -> FolderWatcher:
     """A watcher that answers into ``store`` and keeps its state there. Each pass opens the tables anew."""
 
@@ -77,9 +76,9 @@ def report_watcher(
 
 
 def _offered_again(known: DataFrame, offers: DataFrame) -> DataFrame:
-    """The ledger rows of restored or reverted files, which count the new offers but do not run again."""
-    repeats = known.join(offers.selectExpr("run_key", "times_offered AS again"), "run_key")
-    return repeats.withColumn("times_offered", F.col("times_offered") + F.col("again")).drop("again")
+    """The offers of restored or reverted files, which add to their counts but do not run again."""
+    repeats = offers.join(known.toDF("run_key", "earlier"), "run_key")
+    return repeats.withColumn("times_offered", F.col("times_offered") + F.col("earlier")).drop("earlier")
 
 
 def _after(rows: DataFrame, poll_no: int | None) -> DataFrame:

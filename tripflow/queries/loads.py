@@ -9,6 +9,7 @@ from tripflow.operators import deliveries, partitions
 from tripflow.operators.metrics import sums, trip_count
 from tripflow.plans.curated import build_trip_calendar
 from tripflow.plans.loads import apply_deliveries, load_zone_lines, store_months, store_zones, withdraw_month
+from tripflow.plans.replay import replay_orders, run_log_with_misses
 from tripflow.plans.rollups import weekly_rollup, zone_rollup
 from tripflow.plans.scheduled import store_zone_counts
 from tripflow.plans.warehouse import Warehouse
@@ -36,6 +37,22 @@ def delete_trip_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.trips.read().groupBy("partition_date").agg(trip_count(), june_pickups, *sums("total_amount"))
 
 
+def hourly_pickup_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored pickups per file month, zone and hour, after the deliveries and the withdrawal of June 2023."""
+    raw = RawTables(spark, data_dir)
+    warehouse = Warehouse.scratch_with(raw.trips())
+    apply_deliveries(warehouse, raw.table("trip_deliveries"), raw.table("reissued_trips"))
+    withdraw_month(warehouse, "2023-06")
+    return warehouse.hourly.table.read().drop("pickup_date")
+
+
+def replay_run_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each monthly and weekly order saw when its turn came, and what a weekly one missed by coming early."""
+    raw, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)
+    replay_orders(warehouse, raw.table("partition_runs"), raw.trips())
+    return run_log_with_misses(warehouse)
+
+
 def load_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zones table after its old edition has been replaced by the sound lines of the new CSV."""
     raw, warehouse = RawTables(spark, data_dir), Warehouse.scratch(spark)

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.analytics import geography, quality, staleness, timelines
-from tripflow.plans.curated import CheckedTrips
+from tripflow.analytics import bills, geography, quality, staleness, timelines
+from tripflow.plans.curated import CheckedTrips, store_bills_for_review
 from tripflow.session import scratch_path
 from tripflow.sources.raw_tables import RawTables
 
@@ -20,6 +20,13 @@ def quarantine_bad_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.verdict_counts()
 
 
+def reconcile_bill_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file's takings per borough by item. Bills that are incomplete or do not add up are stored for review."""
+    raw = RawTables(spark, data_dir)
+    store_bills_for_review(raw.table("raw_trips"), scratch_path(spark, "bills-for-review"))
+    return bills.takings_by_item(raw.table("raw_trips"), raw.zones())
+
+
 def stray_trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """File months set against pickup months, showing late and early rows."""
     return quality.stray_trips_by_month(RawTables(spark, data_dir).trips())

@@ -7,7 +7,14 @@ from tripflow.operators import demand, requests
 from tripflow.operators.outcomes import accepted
 from tripflow.operators.polls import changed_files, track_files
 from tripflow.operators.ranges import request_totals
-from tripflow.plans.reports import ReportStore, admit_configs, answer_request, answer_request_files
+from tripflow.plans.reports import (
+    ReportStore,
+    admit_configs,
+    answer_request,
+    answer_request_files,
+    refresh_reports,
+    store_request_reports,
+)
 from tripflow.plans.watcher import FolderWatcher, report_watcher
 from tripflow.session import scratch_path
 from tripflow.sources.raw_tables import RawTables
@@ -95,6 +102,16 @@ def stale_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports_changed_by_reload(raw.valid_requests(), "request_id", raw.trips(), raw.zones(), raw.pending_reload())
 
 
+def refresh_stale_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's stored report after those that the republished months change have been answered again."""
+    raw, store = RawTables(spark, data_dir), ReportStore.scratch(spark)
+    valid = admit_configs(store, raw.table("request_configs"))
+    store_request_reports(store, valid, raw.trips(), raw.zones())
+    refresh_reports(store, valid, raw.trips(), raw.zones(), raw.pending_reload())
+    lines = demand.with_day_name(store.by_request_id.read().selectExpr("request_id", "inline(lines)", "refreshed"))
+    return lines.select("request_id", *demand.CELL, "day_of_week", "num_trips", "refreshed")
+
+
 def zone_edition_stale_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests whose reports change once the new zone file is loaded."""
     raw = RawTables(spark, data_dir)

@@ -46,9 +46,10 @@ def stream_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_request_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reports stored for request files as they arrive."""
+    """The reports stored for request files as they arrive, answered from stored hourly counts."""
     raw, store = RawTables(spark, data_dir), ReportStore.scratch(spark)
-    requests.stream_reports(store, raw.stream("request_files"), raw.trips, raw.zones).awaitTermination()
+    hourly = Warehouse.scratch_with(raw.trips()).hourly
+    requests.stream_reports(store, raw.stream("request_files"), lambda: hourly, raw.zones).awaitTermination()
     return store.lines().drop("poll_no")
 
 
@@ -56,7 +57,7 @@ def stream_request_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One run order for each version of a request file in a stream of folder listings."""
     orders = requests.run_order_table(spark, scratch_path(spark, "run-orders"))
     requests.stream_run_orders(orders, RawTables(spark, data_dir).stream("request_listings")).awaitTermination()
-    return orders.read()
+    return orders.read().select("run_key", "file_name", "mtime_ms")
 
 
 def stream_trip_loads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,34 +4,28 @@ import csv
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripflow.operators.ordering import number_rows
+from tripflow.operators.outcomes import accepted
 from tripflow.operators.trips import typed_trips
-from tripflow.operators.zones import project_zones
-from tripflow.schemas import TRIPS
-from tripflow.session import side_by_side, small_table
+from tripflow.operators.zones import join_quoted_lines, parse_zone_lines
+from tripflow.schemas import TRIPS, ZONES
+from tripflow.session import materialize, side_by_side, small_table
+from tripflow.sources.folders import SWAP_FOLDER, Folder
 
 # Where raw files are kept and what they are called; a trip file's name is filled with its month.
 DEFAULT_RAW_FOLDER = "data/raw"
 TRIP_FILE_NAME = "taxi_trips_{}.parquet"
 ZONE_FILE_NAME = "taxi_zones.csv"
 
-_ZONE_CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "multiLine": True,
-    "mode": "FAILFAST",
-    "unescapedQuoteHandling": "RAISE_ERROR",
-    # With a marker that no file uses, an empty field is null while a quoted empty field is empty text.
-    "nullValue": "\0",
-}
-
 
 def scan_trip_file(spark: SparkSession, raw_folder: str, month: str) -> DataFrame:
-    """One month's file as published, in that file's own schema."""
-    return spark.read.parquet(f"{raw_folder}/{TRIP_FILE_NAME.format(month)}")
+    """One month's file as published, in its own schema. If a landing stopped halfway, that is the older copy."""
+    folder, name = Folder(spark, raw_folder), TRIP_FILE_NAME.format(month)
+    if not folder.has(name) and folder.has(f"{SWAP_FOLDER}/{name}"):
+        name = f"{SWAP_FOLDER}/{name}"
+    return spark.read.parquet(f"{raw_folder}/{name}")
 
 
 def read_trip_files(spark: SparkSession, raw_folder: str, months: Sequence[str]) -> DataFrame:
@@ -43,29 +37,27 @@ def read_trip_files(spark: SparkSession, raw_folder: str, months: Sequence[str])
     return reduce(DataFrame.union, typed) if typed else small_table(spark, [], TRIPS)
 
 
-def scan_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file as text columns named by its header. A malformed record fails the query."""
-    return spark.read.options(**_ZONE_CSV_OPTIONS).csv(path)
+def scan_zone_file(spark: SparkSession, path: str, keep_empty_text: bool = False) -> DataFrame:
+    """Every record of the zone CSV, as ``parse_zone_lines`` judges it. Columns are found by the header's names."""
+    lines = _numbered_lines(spark, path)
+    first = lines.where("line_no = 1").first()
+    header = next(csv.reader([first.line_text])) if first else []
+    records = join_quoted_lines(lines, len(header))
+    return materialize(parse_zone_lines(records, header, keep_empty_text))
 
 
-def read_zone_file(spark: SparkSession, path: str) -> DataFrame:
-    """The zone CSV in the declared schema of the zones table. Columns are found by name; others are ignored."""
-    return project_zones(scan_csv(spark, path))
+def read_zone_file(spark: SparkSession, path: str, keep_empty_text: bool = False) -> DataFrame:
+    """The sound records of the zone CSV in the schema of the zones table."""
+    return accepted(scan_zone_file(spark, path, keep_empty_text)).select(*ZONES.names)
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A text file as ``line_no`` from 1 and ``line_text``, however Spark splits it."""
-    lines = spark.read.text(path).select(
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A lookup file as ``line_no`` from 1 and ``line_text``, however Spark splits it."""
+    lines = spark.read.text(path, lineSep="\n").select(
         F.col("value").alias("line_text"),
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("read_order"),
     )
-    numbered = number_rows(lines, ["file_path"], ["file_block_start", "read_order"])
-    return numbered.select(F.col("place").alias("line_no"), "line_text")
-
-
-def csv_header(lines: DataFrame) -> list[str]:
-    """The column names on the first of some numbered CSV lines."""
-    first = lines.orderBy("line_no").first()
-    return next(csv.reader([first.line_text])) if first else []
+    line_no = F.row_number().over(Window.orderBy("file_path", "file_block_start", "read_order"))
+    return materialize(lines.select(line_no.cast("bigint").alias("line_no"), "line_text"))

@@ -5,19 +5,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tripflow.operators.polls import VERSION, run_key
+from tripflow.operators.polls import VERSION, run_key, with_modified_day
 from tripflow.operators.requests import request_entries
-from tripflow.plans.reports import ReportStore, answer_request_files
+from tripflow.plans.reports import Pickups, ReportStore, answer_request_files
 from tripflow.plans.watcher import FolderWatcher
 from tripflow.schemas import BIGINT, STRING, schema_of
 from tripflow.sources.tables import ParquetTable
 from tripflow.streaming.runner import append_unseen, start_batches
 
+_RUN_ORDERS = schema_of(run_key=STRING, file_name=STRING, mtime_ms=BIGINT, modified_day=BIGINT, modified_span=BIGINT)
+_SPAN_DAYS = 32
+
 
 def stream_reports(
     store: ReportStore,
     files: DataFrame,
-    read_trips: Callable[[], DataFrame],
+    read_trips: Callable[[], Pickups],
     read_zones: Callable[[], DataFrame],
     poll_seconds: int | None = None,
 ) -> StreamingQuery:
@@ -43,14 +46,15 @@ def stream_request_folder(watcher: FolderWatcher, folder: str, poll_seconds: int
 
 
 def run_order_table(spark: SparkSession, path: str) -> ParquetTable:
-    """The table that ``stream_run_orders`` appends to."""
-    return ParquetTable(spark, path, schema_of(run_key=STRING, file_name=STRING, mtime_ms=BIGINT))
+    """The table that ``stream_run_orders`` appends to, laid out by when the files were modified."""
+    return ParquetTable(spark, path, _RUN_ORDERS, partition_by="modified_span", sort_by="modified_day")
 
 
 def stream_run_orders(orders: ParquetTable, listings: DataFrame, poll_seconds: int | None = None) -> StreamingQuery:
     """Append one run order for each version of a request file, the first time that any poll lists it."""
 
     def order(batch: DataFrame, _batch_no: int) -> None:
-        append_unseen(orders, batch.select(*VERSION).distinct().select(run_key(), *VERSION))
+        versions = with_modified_day(batch.select(*VERSION).distinct().select(run_key(), *VERSION))
+        append_unseen(orders, versions.withColumn("modified_span", F.expr(f"modified_day div {_SPAN_DAYS}")))
 
     return start_batches(request_entries(listings), order, orders.path, poll_seconds)

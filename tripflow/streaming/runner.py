@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.operators.joins import broadcast_if_small, join_null_safe
 from tripflow.session import materialize
-from tripflow.sources.tables import ParquetTable
+from tripflow.sources.tables import ParquetTable, gathered
 
 MIN_POLL_SECONDS = 5
 
@@ -45,7 +45,7 @@ def append_unseen(table: ParquetTable, rows: DataFrame) -> None:
     """Append those of the distinct ``rows`` that ``table`` lacks. Null equals null, and a replay adds nothing.
 
     The table serves as the stream's memory, since a state store would need a second copy of all of it. Only
-    the partitions that the batch touches are read, and a small batch filters them before any shuffle.
+    the days that the batch touches are read, and a small batch filters them before any shuffle.
     """
     unseen = rows.to(table.schema)
     if table.partitions():
@@ -54,4 +54,4 @@ def append_unseen(table: ParquetTable, rows: DataFrame) -> None:
         fingerprints = broadcast_if_small(batch.select(fingerprint.alias("fingerprint")))
         similar = table.read_alongside(batch).join(fingerprints, fingerprint == F.col("fingerprint"), "left_semi")
         unseen = join_null_safe(batch, similar, table.schema.names, "left_anti")
-    table.append(unseen)
+    table.append(gathered(unseen, table.partition_by))

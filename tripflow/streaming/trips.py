@@ -5,15 +5,16 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from tripflow.analytics.timelines import join_spells, pickup_bursts, sliding_demand
-from tripflow.functions.times import month_label
-from tripflow.operators.demand import answer_requests, with_day_name
+from tripflow.functions.times import day_of, month_label
+from tripflow.operators.demand import CELL, answer_requests, with_day_name
 from tripflow.operators.maps import scale_counts
-from tripflow.operators.metrics import count_by_zone, mapped_zones, pickups_per_zone, weekly_totals
+from tripflow.operators.metrics import count_by_zone, mapped_zones, pickups_per_zone, sums, weekly_totals
 from tripflow.plans.warehouse import SHADED_ZONE_COUNTS, WEEKLY_TOTALS
-from tripflow.schemas import BIGINT, DOUBLE, INT, STRING, TRIP_VALUES, WALL_TIME, schema_of
+from tripflow.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TRIP_VALUES, WALL_TIME, schema_of
+from tripflow.session import materialize
 from tripflow.sources.keyed import KeyedTable
 from tripflow.sources.tables import ParquetTable
 from tripflow.streaming.runner import append_unseen, start_batches
@@ -80,50 +81,70 @@ class LiveSlidingDemand(LiveTable):
 
 
 class LiveBusySpells(LiveTable):
-    """Unbroken spells of pickups per zone. Lone pickups are stored too, since a late one may join them."""
+    """Unbroken spells of pickups per zone.
+
+    Spells are stored cut at midnight, so a batch joins up only the days that it touches and rewrites only their
+    months. Lone pickups are stored too, since a late one may join them.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = schema_of(zone_id=INT, first_pickup=WALL_TIME, last_pickup=WALL_TIME, num_trips=BIGINT)
-        self.table = KeyedTable(spark, path, schema, ["zone_id"])
+        schema = schema_of(zone_id=INT, day=DATE, first_pickup=WALL_TIME, last_pickup=WALL_TIME, num_trips=BIGINT)
+        self.table = KeyedTable(spark, path, schema, ["zone_id", "day"], shard_by=100 * F.year("day") + F.month("day"))
 
     def apply_batch(self, batch: DataFrame, batch_no: int) -> None:
-        self.table.merge(
-            pickup_bursts(batch), lambda stored, arrived: join_spells(stored.unionByName(arrived)), step=batch_no
-        )
+        bursts = pickup_bursts(batch).withColumn("day", day_of("first_pickup"))
+        self.table.merge(bursts, lambda stored, arrived: join_spells(stored.unionByName(arrived), "day"), batch_no)
 
     def read(self) -> DataFrame:
-        return self.table.read().where(F.col("num_trips") > 1)
+        return join_spells(self.table.read()).where(F.col("num_trips") > 1)
 
 
 class LiveStandingReports(LiveTable):
-    """The reports of a fixed table of valid requests. Each batch is answered on its own and added on.
+    """The reports of a table of valid requests. Each batch is answered on its own and appended; reading adds up.
 
-    A request counts the trips that arrive while it stands; answer a new one over the history with the batch job.
+    The zone and time of each pickup are kept too, so that a request that is new at a restart catches up on them.
     """
 
     def __init__(self, spark: SparkSession, path: str, requests: DataFrame, zones: DataFrame) -> None:
-        schema = schema_of(request_id=BIGINT, hour_of_day=BIGINT, day_of_week_num=BIGINT, num_trips=BIGINT)
-        self.table = KeyedTable(spark, path, schema, ["request_id"])
+        def table(name: str, **columns: DataType) -> ParquetTable:
+            return ParquetTable(spark, f"{path}/{name}", schema_of(**columns, step=STRING), partition_by="step")
+
+        self.table = table("lines", request_id=BIGINT, hour_of_day=BIGINT, day_of_week_num=BIGINT, num_trips=BIGINT)
+        self._history = table("pickups", pickup_zone_id=INT, pickup_datetime=WALL_TIME)
+        self._admitted = table("requests", request_id=BIGINT)
         self._requests = requests
         self._zones = zones
 
+    def start(self, trips: DataFrame, poll_seconds: int | None = None) -> StreamingQuery:
+        new = materialize(self._requests.join(self._admitted.read(), "request_id", "left_anti"))
+        if not new.isEmpty():
+            step = f"admission-{len(self._admitted.partitions())}"
+            if self._history.partitions():
+                self.table.put_partition(step, answer_requests(new, "request_id", self._history.read(), self._zones))
+            self._admitted.put_partition(step, new)
+        return super().start(trips, poll_seconds)
+
     def apply_batch(self, batch: DataFrame, batch_no: int) -> None:
-        self.table.add(answer_requests(self._requests, "request_id", batch, self._zones), ["num_trips"], batch_no)
+        # A batch is in the history only once it is fully applied, so no request counts it both ways.
+        if (step := f"batch-{batch_no}") not in self._history.partitions():
+            self.table.put_partition(step, answer_requests(self._requests, "request_id", batch, self._zones))
+            self._history.put_partition(step, batch)
 
     def read(self) -> DataFrame:
-        return with_day_name(self.table.read())
+        return with_day_name(self.table.read().groupBy("request_id", *CELL).agg(*sums("num_trips")))
 
 
 class LiveDistinctTrips(LiveTable):
-    """Every trip once, however often and however late it is sent again. Copies share their pickup month."""
+    """Every trip once, however often and however late it is sent again. Copies share their pickup date."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = StructType([*TRIP_VALUES, *schema_of(pickup_month=STRING)])
-        self.table = ParquetTable(spark, path, schema, partition_by="pickup_month")
+        schema = StructType([*TRIP_VALUES, *schema_of(pickup_date=DATE, pickup_month=STRING)])
+        self.table = ParquetTable(spark, path, schema, partition_by="pickup_month", sort_by="pickup_date")
 
     def apply_batch(self, batch: DataFrame, batch_no: int) -> None:
         month = F.coalesce(month_label("pickup_datetime"), F.lit("unknown"))
-        append_unseen(self.table, batch.select(*TRIP_VALUES.names).distinct().withColumn("pickup_month", month))
+        placing = {"pickup_date": day_of("pickup_datetime"), "pickup_month": month}
+        append_unseen(self.table, batch.select(*TRIP_VALUES.names).distinct().withColumns(placing))
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("pickup_month")
+        return self.table.read().select(*TRIP_VALUES.names)
