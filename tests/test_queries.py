@@ -10,10 +10,9 @@ from tripflow.queries import steps
 from tripflow.queries.catalog import all_queries, expected_sql, has_sql
 
 QUERIES = all_queries()
-JOBS = [name for name, query in QUERIES.items() if query.__module__ != steps.__name__]
 CASES = [
     *((name, "published") for name in QUERIES if has_sql(name)),
-    *((name, tables) for name in JOBS for tables in ("awkward", "empty")),
+    *((name, tables) for name in QUERIES for tables in ("awkward", "empty")),
 ]
 
 
@@ -44,6 +43,13 @@ def test_query(checks, case):
     checks[case].result()
 
 
+def test_sorted_results_come_in_their_order(spark):
+    periods = [row.period for row in steps.sort_result(spark, data_dir("sf0.001")).collect()]
+    assert len(periods) > 60 and periods == sorted(periods)
+    cells = [row[:2] for row in steps.head_sorted(spark, data_dir("sf0.01")).collect()]
+    assert cells == [divmod(cell, 7) for cell in range(10)]
+
+
 @pytest.mark.parametrize(
     "change", ["num_trips + 1 AS num_trips", "total_amount * 1.000001 AS total_amount", "year::INTEGER AS year"]
 )
