@@ -1,11 +1,12 @@
 """Small expressions on numbers and names."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 ColumnOrName = Column | str
 
@@ -20,6 +21,17 @@ def all_of(*conditions: Column) -> Column:
     return reduce(and_, conditions)
 
 
+def is_among(name: str, texts: Collection[str | None], data_type: DataType) -> Column:
+    """Whether a column holds one of some values, given as text or None, in a form that reaches a Parquet scan."""
+    column = F.col(name)
+    # A scan's filter passes through the Julian calendar, which lacks ten days of this month. Text stays behind.
+    unsafe = {text for text in texts if text and text.startswith("1582-10-")}
+    is_listed = column.isin([F.lit(text).cast(data_type) for text in set(texts) - unsafe - {None}])
+    if unsafe:
+        is_listed |= column.cast("string").isin(*unsafe)
+    return is_listed | column.isNull() if None in texts else is_listed
+
+
 def is_finite(number: ColumnOrName) -> Column:
     """False for NaN and the infinities, null for null. Spark orders NaN above infinity."""
     return F.abs(as_column(number)) < float("inf")

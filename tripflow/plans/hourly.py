@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.functions.basics import is_among
 from tripflow.functions.times import day_of, hour_start
 from tripflow.operators.metrics import pickups_per_zone
 from tripflow.schemas import BIGINT, DATE, INT, STRING, WALL_TIME, schema_of
@@ -47,12 +48,12 @@ class HourlyPickups:
         Trips are read only for the days on which a request starts or ends inside an hour.
         """
         bounds = requests.select(F.explode(F.array("start_time", "end_time")).alias("bound"))
-        cut = bounds.where(F.col("bound") != hour_start("bound")).select(day_of("bound").alias("pickup_date"))
+        cut = bounds.where(F.col("bound") != hour_start("bound")).select(day_of("bound").cast("string"))
         counts = self.read().withColumnsRenamed({"pickup_hour": "pickup_datetime", "num_trips": "pickups"})
         days = [day for (day,) in cut.distinct().collect()]
         if not days:
             return counts
-        on_cut_day = F.expr(f"pickup_date IN ({', '.join(f'DATE {str(day)!r}' for day in days)})")
+        on_cut_day = is_among("pickup_date", days, DATE)
         singly = self._trips.read().where(on_cut_day).withColumn("pickups", F.lit(1))
         return counts.where(~on_cut_day).union(singly.select(*counts.columns))
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripflow.functions.basics import is_among
 from tripflow.session import small_table
 from tripflow.sources.folders import REPLACED_FOLDER, SWAP_FOLDER, Folder
 
@@ -84,11 +85,10 @@ class ParquetTable:
         Those columns must have few values, such as months and days.
         """
         shared = [name for name in self._layout if name in rows.columns]
-        found, stored = rows.select(*shared).distinct().collect(), self.read()
+        found = rows.select(*(F.col(name).cast("string") for name in shared)).distinct().collect()
+        stored = self.read()
         for name in shared:
-            values = {row[name] for row in found}
-            is_listed = F.col(name).isin(list(values - {None}))
-            stored = stored.where(is_listed | F.col(name).isNull() if None in values else is_listed)
+            stored = stored.where(is_among(name, {row[name] for row in found}, self.schema[name].dataType))
         return stored
 
     def register(self, name: str) -> DataFrame:
