@@ -12,6 +12,7 @@ from tripflow.session import scratch_path
 # A word is a run of anything but ASCII white space, which is also what ``bytes.split`` yields.
 WORD = r"[^\x20\x09-\x0D]+"
 _LARGEST_ID = 2**63 - 1
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def whole_text() -> Column:
@@ -45,10 +46,17 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """``rows`` written once as a table in the shared folder, whose true size and columns later plans can use."""
+    """``rows`` written once as a table in the shared folder, whose true size and columns later plans can use.
+
+    The shuffle files behind it are released at once, so a job of many steps needs disk for its largest only.
+    """
     spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
+    path, setting = scratch_path(spark, purpose), spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, setting)
     return spark.read.schema(rows.schema).parquet(path)
 
 
