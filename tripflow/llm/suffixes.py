@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.corpus import stored, text_bytes, text_words
+from tripflow.session import shuffle_partitions
 
 BUCKET_LIMIT = 64
 # The share of a window's positions that its minimiser is chosen from. The words after them are the seed.
@@ -79,7 +80,8 @@ def repeated_spans(texts: DataFrame, min_words: int, bucket_limit: int = BUCKET_
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, found)
         choices = ceil(choices / _DIVISION_FACTOR)
-        suffixes = _divide(crowded, min_words, choices)
+        # The crowded seeds lie in a few files, and are about to multiply.
+        suffixes = _divide(crowded.repartition(shuffle_partitions(texts.sparkSession), "doc"), min_words, choices)
 
 
 def _choices(min_words: int) -> int:
