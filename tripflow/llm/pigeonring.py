@@ -9,6 +9,7 @@ A crowded bucket is never gathered. Its members agree on the key, so their diffe
 are laid out as a new ring. Fingerprints are distinct, so buckets run out of members as the rings run out of bits.
 """
 
+import json
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 from itertools import accumulate
@@ -19,14 +20,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tripflow.llm.corpus import stored
-from tripflow.session import small_table
 
 BUCKET_LIMIT = 512
 _BUCKET = ["chain", "key"]
-_CHAIN_KEYS = StructType().add("parent", "integer").add("chain", "integer").add("key_bits", "long")
 
 
 class Chain(NamedTuple):
@@ -62,12 +60,12 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_limit: int
     crowded_keys = {0: 0}
     found = []
     while crowded_keys:
-        rings = [(parent, chain) for parent, bits in crowded_keys.items() for chain in ring_chains(max_distance, bits)]
-        chains = [chain for _, chain in rings]
-        keys = [(parent, number, _signed(chain.key_bits)) for number, (parent, chain) in enumerate(rings)]
-        entries = members.join(F.broadcast(small_table(members.sparkSession, keys, _CHAIN_KEYS)), "parent").select(
-            "fingerprint", "chain", F.col("fingerprint").bitwiseAND(F.col("key_bits")).alias("key")
-        )
+        chains, offspring = [], {}
+        for parent, equal_bits in crowded_keys.items():
+            ring = ring_chains(max_distance, equal_bits)
+            offspring[parent] = {number: _signed(chain.key_bits) for number, chain in enumerate(ring, len(chains))}
+            chains += ring
+        entries = _bucket_entries(members, offspring)
         sizes = stored(entries.groupBy(*_BUCKET).count().where("count > 1"), "ring-buckets")
         crowded = sizes.where(F.col("count") > bucket_limit)
 
@@ -80,6 +78,14 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_limit: int
     return reduce(DataFrame.union, found)
 
 
+def _bucket_entries(members: DataFrame, offspring: dict[int, dict[int, int]]) -> DataFrame:
+    """Each member's ``key`` under every ``chain`` that ``offspring`` lists, with its key bits, for its ``parent``."""
+    lookup = F.from_json(F.lit(json.dumps(offspring)), "map<string, map<string, long>>")
+    own = lookup.cast("map<int, map<int, long>>")[F.col("parent")]
+    spread = members.select("fingerprint", F.explode(own).alias("chain", "key_bits"))
+    return spread.select("fingerprint", "chain", F.col("fingerprint").bitwiseAND(F.col("key_bits")).alias("key"))
+
+
 def _link_buckets(
     chains: Sequence[Chain], max_distance: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
