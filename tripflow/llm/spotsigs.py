@@ -83,6 +83,12 @@ def likeness(left: ColumnOrName, right: ColumnOrName, threshold: float = 0.0) ->
     return F.when(F.least(*sizes) / F.greatest(*sizes) < threshold, 0.0).otherwise(jaccard)
 
 
+def are_near_duplicates(left: ColumnOrName, right: ColumnOrName, threshold: float = MIN_LIKENESS) -> Column:
+    """Whether two sets of signatures reach ``threshold``. Only those in neighbouring classes of length are compared."""
+    apart = length_class(F.size(left), threshold) - length_class(F.size(right), threshold)
+    return (F.abs(apart) <= 1) & (likeness(left, right, threshold) >= threshold)
+
+
 def fingerprint_documents(documents: DataFrame, text: str = "text", prefix: str = "") -> DataFrame:
     """``documents`` with the ``signatures``, ``fingerprint`` and ``length_class`` of a text column, after ``prefix``.
 
@@ -151,7 +157,7 @@ def _pairs_across_components(entries: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     distinct = pairs.where(F.col("left") != F.col("right")).distinct()
     joined = distinct.join(sets.toDF("left", "left_set"), "left").join(sets.toDF("right", "right_set"), "right")
-    return joined.where(likeness("left_set", "right_set", threshold) >= threshold).select("left", "right")
+    return joined.where(are_near_duplicates("left_set", "right_set", threshold)).select("left", "right")
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
