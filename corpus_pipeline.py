@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, works on all that the stage before i
 returns the columns that it was given. The operators' docstrings say what becomes of odd rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.llm.corpus import stored
@@ -12,6 +14,7 @@ from tripflow.llm.mixing import mix_sources
 from tripflow.llm.passages import remove_repeated_passages
 from tripflow.llm.queries import held_out, read_table, training_mix, training_sequences
 from tripflow.llm.simhash import drop_near_duplicates
+from tripflow.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,3 +57,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from ``spark-submit``."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("out", help="new folder for the pieces of the sequences")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
