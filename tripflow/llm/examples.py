@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.corpus import uniform_hash
@@ -37,12 +37,17 @@ def split_examples(labelled: DataFrame, bounds: SampleBounds) -> tuple[list[tupl
     if not labels:
         return [], labelled
 
-    rates = []
+    rates = {}
     for label in labels:
         affordable = min(bounds.rows / label.rows, bounds.text_bytes / label.bytes) / len(labels)
-        rates += [F.lit(label.label), F.lit(max(min(affordable, bounds.share), label.least))]
-    rate = F.create_map(*rates)[F.col("label")]
-    chosen = drawn.where(F.col("draw") <= rate).distinct()
-    in_turn = chosen.orderBy(~F.col("draw").isin([label.least for label in labels]), F.col("draw") / rate, "label")
-    examples = in_turn.limit(bounds.rows).select("label", "text").toArrow().to_pydict()
-    return list(zip(examples["label"], examples["text"])), drawn.where(F.col("draw") > rate).drop("draw")
+        rates[label.label] = max(min(affordable, bounds.share), label.least)
+    draw = F.col("draw")
+    chosen = drawn.where(draw <= _by_label(rates)).distinct()
+    in_turn = chosen.orderBy(~draw.isin([label.least for label in labels]), draw / _by_label(rates), "label")
+    sample = in_turn.limit(bounds.rows).toArrow().to_pydict()
+    last_draws = dict.fromkeys(rates, 1.0) | dict(zip(sample["label"], sample["draw"]))
+    return list(zip(sample["label"], sample["text"])), drawn.where(draw > _by_label(last_draws)).drop("draw")
+
+
+def _by_label(values: dict[object, float]) -> Column:
+    return F.create_map(*(F.lit(item) for pair in values.items() for item in pair))[F.col("label")]
