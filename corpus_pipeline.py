@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, works on all that the stage before it kept, and, except for the last,
-returns the columns that it was given. The operators' docstrings say what becomes of odd rows.
+returns the columns that it was given. The operators' docstrings say what becomes of odd rows. The stages that run
+Python lower the session's Arrow batch size.
 """
 
 import argparse
@@ -16,19 +17,25 @@ from tripflow.llm.queries import held_out, read_table, training_mix, training_se
 from tripflow.llm.simhash import drop_near_duplicates
 from tripflow.session import build_session
 
+# Texts reach Python in batches of this size. Spark's default of 64 MB is held several times over in every task.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that have no letter or that a model of the corpus's own ``lang`` labels cannot place."""
+    spark.conf.set(*_BATCH_SETTING)
     return drop_rejected(docs, train_language_model(docs.where(~held_out())))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group whose fingerprints of three-word shingles link within two bits."""
+    spark.conf.set(*_BATCH_SETTING)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut all but the first occurrence of each passage of fifty words or more, and drop what that empties."""
+    spark.conf.set(*_BATCH_SETTING)
     return remove_repeated_passages(docs)
 
 
@@ -39,6 +46,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row, copies included, as pieces of sequences."""
+    spark.conf.set(*_BATCH_SETTING)
     return training_sequences(docs)
 
 
