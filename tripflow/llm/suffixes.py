@@ -33,8 +33,11 @@ _ROWS_PER_BATCH = 1024
 
 
 def sparse_suffixes(text: bytes, min_words: int) -> np.ndarray:
-    """A row for each selected suffix: hashes of its seed and its stretch, the stretch's first word and length, and
-    how many of those words lead up to the suffix."""
+    """A row for each selected suffix of a text.
+
+    It holds hashes of the seed and of the stretch, the stretch's first word and length, and how many of its words
+    lead up to the suffix.
+    """
     words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.split()), np.uint64)
     if len(words) < min_words:
         return np.empty((0, 5), np.int64)
@@ -66,7 +69,7 @@ def repeated_spans(texts: DataFrame, min_words: int, bucket_limit: int = BUCKET_
     """
     suffixes = stored(_select_suffixes(texts, min_words), "suffixes")
     shared = stored(suffixes.groupBy("seed").count().where("count > 1").select("seed"), "shared-seeds")
-    suffixes = stored(suffixes.join(shared, "seed", "left_semi"), "suffixes")
+    suffixes = stored(_spread(suffixes.join(shared, "seed", "left_semi")), "suffixes")
 
     found, choices = [], _choices(min_words)
     while True:
@@ -80,8 +83,12 @@ def repeated_spans(texts: DataFrame, min_words: int, bucket_limit: int = BUCKET_
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, found)
         choices = ceil(choices / _DIVISION_FACTOR)
-        # The crowded seeds lie in a few files, and are about to multiply.
-        suffixes = _divide(crowded.repartition(shuffle_partitions(texts.sparkSession), "doc"), min_words, choices)
+        suffixes = _divide(_spread(crowded), min_words, choices)
+
+
+def _spread(suffixes: DataFrame) -> DataFrame:
+    """Undo a grouping by seed. Spark can split a hot key in a later join only if it comes from many tasks."""
+    return suffixes.repartition(shuffle_partitions(suffixes.sparkSession), "doc", "start")
 
 
 def _choices(min_words: int) -> int:
