@@ -18,11 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.corpus import text_bytes
+from tripflow.llm.corpus import stored, text_bytes
 from tripflow.llm.dictionaries import DictionaryPair, DictionaryTrainer, WindowComparer, plain_words
 from tripflow.llm.examples import SampleBounds, split_examples
 from tripflow.operators.joins import broadcast_if_small
-from tripflow.session import materialize
 
 TRAINING_SAMPLE = SampleBounds(rows=4000, text_bytes=16 * 2**20, share=1.0)
 
@@ -54,7 +53,8 @@ def train_toxicity_model(
     """
     marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("label")).dropna()
     texts = documents.where(F.col("text") != "").select("doc_id", text_bytes().alias("text"))
-    examples, others = split_examples(texts.join(broadcast_if_small(materialize(marks)), "doc_id"), sample)
+    labelled = texts.join(broadcast_if_small(stored(marks, "toxicity-labels")), "doc_id")
+    examples, others = split_examples(stored(labelled, "toxicity-examples"), sample)
 
     trainer = DictionaryTrainer(examples)
     dictionaries, fold_of = trainer.train(np.ones(len(examples), bool)), trainer.families % _FOLDS
