@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.analytics import districts, estimates, geography, network, routes, timelines, trends
+from tripflow.analytics import cabs, districts, estimates, geography, network, routes, timelines, trends
 from tripflow.functions.times import wall_time
 from tripflow.models import anomalies, demand, fares, passengers
 from tripflow.models.rides import CashModel, DurationModel, card_or_cash_rides
@@ -72,6 +72,11 @@ def poolable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.poolable_trips(RawTables(spark, data_dir).trips())
 
 
+def chain_rides_into_cabs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that single cabs could have driven by waiting up to half an hour where they dropped off."""
+    return cabs.cab_runs(RawTables(spark, data_dir).trips())
+
+
 def zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, miles and money for every pair of zones, with the return flow."""
     return routes.zone_flows(RawTables(spark, data_dir).trips())
