@@ -107,6 +107,27 @@ def test_only_counted_small_tables_are_broadcast(spark, plan, monkeypatch):
         assert ("Broadcast" in plan(joined)) == (size == 10)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_gives_the_plain_result_with_its_hot_keys_spread(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "_MAX_SHARES", 200)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(90_000).selectExpr("if(id % 3 < 2, id % 3, id % 5000) AS key", "id")
+    table = session.range(0, 5000, 2).selectExpr("id AS key", "-id AS value")
+    joined = joins.join_salted(rows, table, ["key"], how)
+    assert rows_of(joined) == rows_of(rows.join(table, "key", how))
+    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) / 4
+
+
+def test_requests_get_the_same_answers_when_their_lookups_are_too_many_to_broadcast(raw, monkeypatch):
+    expected = rows_of(requests.answer_request_table(raw.spark, raw.folder))
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 0)
+    monkeypatch.setattr(joins, "_MIN_SHARE_ROWS", 1)
+    assert rows_of(requests.answer_request_table(raw.spark, raw.folder)) == expected != []
+
+
 def test_a_hot_group_is_numbered_across_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -2,27 +2,59 @@
 
 Joins with the zones table carry no hint: Spark broadcasts it after checking its size on disk and otherwise
 shuffles, splitting hot keys. Spark cannot size a table computed from the trips before it has shuffled the
-other side, so those go through ``broadcast_if_small``.
+other side, so those go through ``broadcast_if_small``. Where both sides are large and one key may hold a third of
+the rows, use ``join_salted``.
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.basics import all_of
+from tripflow.session import materialize
 
 # At up to about 100 bytes a row this is a broadcast of at most 100 MB.
 BROADCAST_ROW_LIMIT = 1_000_000
 _BITMAP_WORDS = 2**22
+# A hot key is dealt out in shares of at least so many rows. Shares grow rather than exceed their greatest number.
+_MIN_SHARE_ROWS, _MAX_SHARES = 256, 2**16
+
+
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether ``rows`` are few, by count. They should be materialized, and must have a few columns of fixed width."""
+    return rows.count() <= BROADCAST_ROW_LIMIT
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Count ``rows`` and broadcast them only if they are few; otherwise joins with them shuffle.
+    """Broadcast ``rows`` only if that ``is_broadcastable``; otherwise joins with them shuffle."""
+    return F.broadcast(rows) if is_broadcastable(rows) else rows
+
 
-    The rows should be materialized, and must have a few columns of fixed width.
+def join_salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
+    """An inner or left (outer, semi, anti) join on non-null ``keys`` that deals each hot key's rows to many tasks.
+
+    The rows are dealt by a hash of their columns, and the key's row in ``table`` is copied to each share. Only the
+    keys that fill more than one share are broadcast, and there are fewer of those than shares. ``counts`` is a stored
+    table of the keys and their ``count`` among ``rows``, if one is at hand; it may omit the rare ones.
     """
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROW_LIMIT else rows
+    keys, count = list(keys), F.col("count")
+    if counts is None:
+        counts = materialize(rows.groupBy(*keys).count().where(count > _MIN_SHARE_ROWS))
+    (frequent_rows,) = counts.where(count > _MIN_SHARE_ROWS).agg(F.sum(count)).first()
+    if not frequent_rows:
+        return rows.join(table, keys, how)
+
+    share_rows = max(_MIN_SHARE_ROWS, ceil(frequent_rows / _MAX_SHARES))
+    hot = counts.where(count > share_rows).select(*keys, F.ceil(count / share_rows).cast("int"))
+    hot = F.broadcast(hot.toDF(*keys, "_shares"))
+    shares = F.coalesce("_shares", F.lit(1))
+    dealt = rows.join(hot, keys, "left").withColumn("_share", F.pmod(F.xxhash64(*rows.columns), shares).cast("int"))
+    copied = table.join(hot, keys, "left").withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return dealt.drop("_shares").join(copied.drop("_shares"), [*keys, "_share"], how).drop("_share")
 
 
 def narrow_by_hash(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,13 +9,13 @@ Requests are rows with a requestable ``borough``, and ``start_time`` and ``end_t
 ``tick`` is one second in one borough: the boroughs' timelines are laid end to end on a single number line.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.times import DAY_SECONDS, HOUR_SECONDS, WEEK_HOURS, WEEK_SECONDS, clock_second
-from tripflow.operators.joins import broadcast_if_small
+from tripflow.operators.joins import is_broadcastable, join_salted
 from tripflow.operators.metrics import sums, trip_count
 from tripflow.operators.zones import borough_members, borough_number, join_pickup_zone
 from tripflow.session import materialize, shuffle_partitions
@@ -44,11 +44,10 @@ def sum_by_week_hour(requests: DataFrame, key: str, pickups: DataFrame, weights:
     """
     spans = _spans(requests.where("start_time < end_time"), key)
     totals = materialize(_running_totals(_snap(pickups, spans), spans, weights))
-    at_cuts = broadcast_if_small(totals.where(_CUTS_AN_HOUR))
-    at_hours = broadcast_if_small(totals.where(f"NOT {_CUTS_AN_HOUR}"))
+    at_cuts, at_hours = _lookup_in(totals.where(_CUTS_AN_HOUR)), _lookup_in(totals.where(f"NOT {_CUTS_AN_HOUR}"))
 
     for bound in ("start", "end"):
-        spans = spans.join(at_cuts.toDF(bound, f"{bound}_cut"), bound, "left")
+        spans = at_cuts(spans, bound, f"{bound}_cut")
     # Requests are few bytes but much work; spread them before they widen, or Spark would use one task.
     spread = spans.repartition(shuffle_partitions(requests.sparkSession), key)
     cells = spread.selectExpr("*", f"explode(sequence(0L, {WEEK_HOURS - 1})) AS since_monday")
@@ -56,8 +55,7 @@ def sum_by_week_hour(requests: DataFrame, key: str, pickups: DataFrame, weights:
         # At a bound, every other hour of the week has the total that it still has when it next begins.
         hour = f"{bound} div {HOUR_SECONDS}"
         begins = F.expr(f"({hour} + pmod(since_monday - {hour}, {WEEK_HOURS})) * {HOUR_SECONDS}")
-        totals_then = at_hours.toDF(f"{bound}_hour", f"{bound}_totals")
-        cells = cells.withColumn(f"{bound}_hour", begins).join(totals_then, f"{bound}_hour", "left")
+        cells = at_hours(cells.withColumn(f"{bound}_hour", begins), f"{bound}_hour", f"{bound}_totals")
 
     def total_at(bound: str, weight: str) -> str:
         return f"if({bound}_hour < {bound}, {bound}_cut.{weight}, {bound}_totals.{weight})"
@@ -70,6 +68,17 @@ def sum_by_week_hour(requests: DataFrame, key: str, pickups: DataFrame, weights:
     )
 
 
+def _lookup_in(totals: DataFrame) -> Callable[[DataFrame, str, str], DataFrame]:
+    """Adds to rows the totals at their ticks: by broadcast, or else by a join that splits the ticks that many share."""
+    is_small = is_broadcastable(totals)
+
+    def look_up(rows: DataFrame, tick: str, name: str) -> DataFrame:
+        named = totals.toDF(tick, name)
+        return rows.join(F.broadcast(named), tick, "left") if is_small else join_salted(rows, named, [tick], "left")
+
+    return look_up
+
+
 def _tick(moment: str) -> Column:
     return borough_number() * _BOROUGH_TICKS + clock_second(moment)
 
