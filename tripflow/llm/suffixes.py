@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.corpus import stored, text_bytes, text_words
-from tripflow.session import shuffle_partitions
+from tripflow.operators.joins import join_salted
 
 BUCKET_LIMIT = 64
 # The share of a window's positions that its minimiser is chosen from. The words after them are the seed.
@@ -68,14 +68,14 @@ def repeated_spans(texts: DataFrame, min_words: int, bucket_limit: int = BUCKET_
     marked ``later`` cover exactly the windows that also occur earlier. Spans may overlap.
     """
     suffixes = stored(_select_suffixes(texts, min_words), "suffixes")
-    shared = stored(suffixes.groupBy("seed").count().where("count > 1").select("seed"), "shared-seeds")
-    suffixes = stored(_spread(suffixes.join(shared, "seed", "left_semi")), "suffixes")
+    shared = stored(suffixes.groupBy("seed").count().where("count > 1"), "shared-seeds")
+    suffixes = stored(join_salted(suffixes, shared.select("seed"), ["seed"], "left_semi", shared), "suffixes")
 
     found, choices = [], _choices(min_words)
     while True:
         distinct, copies = _merge_equal(suffixes)
         sizes = stored(distinct.groupBy("seed").count().where("count > 1"), "seed-sizes")
-        rivals = distinct.join(sizes, "seed")
+        rivals = join_salted(distinct, sizes, ["seed"], counts=sizes)
         rivals = stored(rivals if "words" in rivals.columns else _with_words(rivals, texts), "rival-suffixes")
         found += [copies, _match(rivals.where(F.col("count") <= bucket_limit), min_words)]
 
@@ -83,12 +83,7 @@ def repeated_spans(texts: DataFrame, min_words: int, bucket_limit: int = BUCKET_
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, found)
         choices = ceil(choices / _DIVISION_FACTOR)
-        suffixes = _divide(_spread(crowded), min_words, choices)
-
-
-def _spread(suffixes: DataFrame) -> DataFrame:
-    """Undo a grouping by seed. Spark can split a hot key in a later join only if it comes from many tasks."""
-    return suffixes.repartition(shuffle_partitions(suffixes.sparkSession), "doc", "start")
+        suffixes = _divide(crowded, min_words, choices)
 
 
 def _choices(min_words: int) -> int:
@@ -116,7 +111,7 @@ def _merge_equal(suffixes: DataFrame) -> tuple[DataFrame, DataFrame]:
     first = F.min(F.struct("doc", "start", *others)).alias("first")
     groups = stored(suffixes.groupBy("seed", "stretch").agg(first, F.count("*").alias("count")), "stretches")
     repeated = groups.where("count > 1").select("seed", "stretch", F.struct("first.doc", "first.start").alias("first"))
-    copies = suffixes.join(repeated, ["seed", "stretch"]).select(
+    copies = join_salted(suffixes, repeated, ["seed", "stretch"], counts=groups).select(
         "doc",
         "start",
         (F.col("start") + F.col("length")).alias("end"),
