@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.corpus import stored
+from tripflow.operators.joins import join_salted
 
 _ENDS = ("left", "right")
 
@@ -23,19 +24,29 @@ def connected_components(links: DataFrame) -> DataFrame:
         around = edges.select(F.explode(F.array(*_ENDS)).alias("node"), *_ENDS)
         around = around.select("node", F.explode(F.array(*_ENDS)).alias("other"))
         least = F.min_by("other", F.xxhash64(F.lit(len(renamings)), "other"))
-        names = stored(around.groupBy("node").agg(least.alias("component")), "component-names")
-        edges = _distinct_edges(_rename(_rename(edges, "left", names), "right", names))
+        degree = F.count_if(F.col("other") != F.col("node"))
+        nodes = stored(around.groupBy("node").agg(least.alias("component"), degree.alias("count")), "component-names")
+        names = nodes.drop("count")
+        edges = _distinct_edges(_rename(_rename(edges, "left", names, nodes), "right", names, nodes))
         renamings.append(names)
     if not renamings:
         return edges.toDF("node", "component")
     return stored(reduce(lambda later, names: _rename(names, "component", later), reversed(renamings)), "components")
 
 
+def with_least_id(members: DataFrame, name: str) -> DataFrame:
+    """Add the smallest ``doc_id`` of each row's ``component`` under ``name``."""
+    summary = F.min("doc_id").alias(name), F.count("*").alias("count")
+    leaders = stored(members.groupBy("component").agg(*summary), "component-leaders")
+    return join_salted(members, leaders.drop("count"), ["component"], counts=leaders)
+
+
 def _distinct_edges(links: DataFrame) -> DataFrame:
     ordered = links.select(F.least(*_ENDS).alias("left"), F.greatest(*_ENDS).alias("right"))
     return stored(ordered.where(F.col("left") != F.col("right")).distinct(), "component-edges")
 
 
-def _rename(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
-    named = rows.join(names.toDF(column, "new_name"), column, "left")
+def _rename(rows: DataFrame, column: str, names: DataFrame, degrees: DataFrame | None = None) -> DataFrame:
+    counts = None if degrees is None else degrees.select(F.col("node").alias(column), "count")
+    named = join_salted(rows, names.toDF(column, "new_name"), [column], "left", counts)
     return named.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)

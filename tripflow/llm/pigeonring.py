@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.corpus import stored
+from tripflow.operators.joins import join_salted
 
 BUCKET_LIMIT = 512
 _BUCKET = ["chain", "key"]
@@ -69,11 +70,12 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_limit: int
         sizes = stored(entries.groupBy(*_BUCKET).count().where("count > 1"), "ring-buckets")
         crowded = sizes.where(F.col("count") > bucket_limit)
 
-        candidates = entries.join(sizes.where(F.col("count") <= bucket_limit), _BUCKET, "left_semi")
+        candidates = join_salted(entries, sizes.where(F.col("count") <= bucket_limit), _BUCKET, "left_semi", sizes)
         buckets = candidates.groupBy(*_BUCKET).agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
         found.append(buckets.mapInArrow(partial(_link_buckets, chains, max_distance), "left long, right long"))
 
-        members = entries.join(crowded, _BUCKET, "left_semi").select("fingerprint", F.col("chain").alias("parent"))
+        in_crowds = join_salted(entries, crowded, _BUCKET, "left_semi", sizes)
+        members = in_crowds.select("fingerprint", F.col("chain").alias("parent"))
         crowded_keys = {row.chain: chains[row.chain].key_bits for row in crowded.select("chain").distinct().collect()}
     return reduce(DataFrame.union, found)
 

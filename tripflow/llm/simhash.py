@@ -8,9 +8,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.components import connected_components
+from tripflow.llm.components import connected_components, with_least_id
 from tripflow.llm.corpus import keyed_rows, stored, take_rows, text_bytes
 from tripflow.llm.pigeonring import hamming_links
+from tripflow.operators.joins import join_salted
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -41,10 +42,9 @@ def near_duplicate_groups(
     gives no rows.
     """
     prints = _fingerprints(documents.select("doc_id", "text"), shingle_words)
-    groups = _group_fingerprints(prints, "doc_id", max_distance)
-    leaders = stored(groups.groupBy("component").agg(F.min("doc_id").alias("component_id")), "simhash-leaders")
-    led = groups.drop("doc_id").join(leaders, "component")
-    return prints.join(led, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = stored(_group_fingerprints(prints, "doc_id", max_distance), "simhash-groups")
+    led = with_least_id(groups, "component_id").select("fingerprint", "component_id")
+    return join_salted(prints, led, ["fingerprint"], counts=groups).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -69,8 +69,9 @@ def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _group_fingerprints(prints: DataFrame, label: str, max_distance: int) -> DataFrame:
-    """Each distinct ``fingerprint`` with its ``component`` and least ``label``. Copies are one row from here on."""
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min(label).alias(label)), "simhash-distinct")
+    """One row for all copies of a ``fingerprint``, with their ``count``, least ``label`` and ``component``."""
+    merged = prints.groupBy("fingerprint").agg(F.min(label).alias(label), F.count("*").alias("count"))
+    distinct = stored(merged, "simhash-distinct")
     components = connected_components(hamming_links(distinct.select("fingerprint"), max_distance))
     linked = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     return linked.withColumn("component", F.coalesce("component", "fingerprint"))
