@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.basics import ColumnOrName, as_column
-from tripflow.llm.components import connected_components
+from tripflow.llm.components import connected_components, with_least_id
 from tripflow.llm.corpus import once, stored
+from tripflow.operators.joins import join_salted
 
 # Articles, conjunctions, prepositions and auxiliary verbs of English, German, French and Spanish.
 COMMON_WORDS = frozenset(
@@ -115,15 +116,15 @@ def similar_document_classes(documents: DataFrame, threshold: float = MIN_LIKENE
     sets = stored(prints.select("fingerprint", "signatures").dropDuplicates(["fingerprint"]), "spot-sets")
     entries = stored(_index_entries(sets, threshold), "spot-entries")
 
-    pivots = stored(entries.groupBy(*_BUCKET).agg(F.min("node").alias("left")), "spot-pivots")
-    around_pivots = entries.join(pivots, _BUCKET).select("left", F.col("node").alias("right"))
+    pivots = entries.groupBy(*_BUCKET).agg(F.min("node").alias("left"), F.count("*").alias("count"))
+    pivots = stored(pivots, "spot-pivots")
+    around_pivots = join_salted(entries, pivots, _BUCKET, counts=pivots).select("left", F.col("node").alias("right"))
     links = stored(_verified(around_pivots, sets, threshold), "spot-links")
     classed = stored(_with_component(entries, connected_components(links)), "spot-entries")
     components = connected_components(links.union(_verified(_pairs_across_components(classed), sets, threshold)))
 
     members = _with_component(prints.select("doc_id", F.col("fingerprint").alias("node")), components)
-    leaders = stored(members.groupBy("component").agg(F.min("doc_id").alias("class_id")), "spot-leaders")
-    return members.join(leaders, "component").select("doc_id", F.col("node").alias("fingerprint"), "class_id")
+    return with_least_id(members, "class_id").select("doc_id", F.col("node").alias("fingerprint"), "class_id")
 
 
 def _index_entries(sets: DataFrame, threshold: float) -> DataFrame:
@@ -134,7 +135,7 @@ def _index_entries(sets: DataFrame, threshold: float) -> DataFrame:
     spread = sets.select(F.col("fingerprint").alias("node"), F.explode("signatures").alias("signature"))
     counts = stored(spread.groupBy("signature").count().where("count > 1"), "spot-counts")
     shared = F.sort_array(F.collect_list(F.when(F.col("count").isNotNull(), F.struct("count", "signature"))))
-    counted = spread.join(counts, "signature", "left")
+    counted = join_salted(spread, counts, ["signature"], "left", counts)
     ranked = counted.groupBy("node").agg(shared.alias("shared"), F.count("*").alias("size"))
     rarest = F.greatest(F.size("shared") - F.ceil(F.col("size") * (threshold - _SLACK)) + 1, F.lit(0)).cast("int")
     return (
@@ -155,10 +156,12 @@ def _pairs_across_components(entries: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    distinct = pairs.where(F.col("left") != F.col("right")).distinct()
-    joined = distinct.join(sets.toDF("left", "left_set"), "left").join(sets.toDF("right", "right_set"), "right")
+    joined = distinct = stored(pairs.where(F.col("left") != F.col("right")).distinct(), "spot-pairs")
+    for side in ("left", "right"):
+        counts = stored(distinct.groupBy(side).count(), "spot-partners")
+        joined = join_salted(joined, sets.toDF(side, f"{side}_set"), [side], counts=counts)
     return joined.where(are_near_duplicates("left_set", "right_set", threshold)).select("left", "right")
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    return rows.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return join_salted(rows, components, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
