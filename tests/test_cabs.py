@@ -72,8 +72,8 @@ def test_crowded_zones_with_many_ties_span_ranges_and_batches(spark, small_batch
     draw = random.Random(wait_minutes)
     starts = [draw.choice([100, draw.randrange(200), draw.randrange(1500)]) for _ in range(2500)]
     zones = [1, 1, 1, 2, 3]
-    trips = trips_of(spark, [ride(start, start + draw.randrange(-1, 60), *draw.choices(zones, k=2)) for start in starts])
-    wait = timedelta(minutes=wait_minutes)
+    rides = [ride(start, start + draw.randrange(-1, 60), *draw.choices(zones, k=2)) for start in starts]
+    trips, wait = trips_of(spark, rides), timedelta(minutes=wait_minutes)
     assert rows_of(cab_runs(trips, wait)) == dispatched(trips, wait)
 
 
