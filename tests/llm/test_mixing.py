@@ -10,6 +10,7 @@ from tests.llm.corpora import ODD_ROWS, documents_of, in_order, odd_documents
 from tests.support import data_dir, rows_of
 from tripflow.llm import queries
 from tripflow.llm.mixing import Mix, mix_sources, plan_mix, weights_by_name
+from tripflow.operators import joins
 
 SOURCES = ["hot"] * 12 + ["Z", "Z", "a", "a", "a", "é", None]
 ROWS = [(number, "word " * (1 + number * 7 % 90), "en", SOURCES[number % len(SOURCES)]) for number in range(1900)]
@@ -56,6 +57,18 @@ def test_a_hot_source_is_sampled_alike_however_it_is_split(spark, plan):
     assert not re.search("Python|Arrow|Pandas", plan(mixed))
 
 
+def test_sources_too_many_to_broadcast_give_the_same_plan(spark, monkeypatch):
+    expected = rows_of(plan_mix(documents_of(spark, ROWS), queries.training_mix()))
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 0)
+    assert rows_of(plan_mix(documents_of(spark, ROWS), queries.training_mix())) == expected
+
+
+def test_the_empty_source_and_the_null_source_are_mixed_apart(spark):
+    documents = documents_of(spark, [(1, "one", "en", ""), (2, "two words", "en", None)])
+    planned = plan_mix(documents, Mix(weights_by_name({"": 1}), budget=2))
+    assert rows_of(planned, "doc_id", "source_size", "copies") == [(1, 1, 2), (2, 2, 0)]
+
+
 def test_unweighted_sources_are_left_out_and_a_budget_beyond_reach_fills_the_others(spark):
     mix = Mix(weights_by_name({"a": 5, None: 0.1, "Z": -1}), budget=10, max_copies=3)
     copies = rows_of(plan_mix(documents_of(spark, ROWS), mix).select("source", "copies").distinct())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.basics import look_up
 from tripflow.llm.corpus import keyed_rows, stored, take_rows, text_words, uniform_hash
 from tripflow.llm.order import with_total_before
-from tripflow.operators.joins import join_null_safe
+from tripflow.operators.joins import is_broadcastable, join_salted
 
 # Sums of this type do not depend on how the rows are partitioned.
 _EXACT = "decimal(30, 12)"
@@ -61,7 +61,7 @@ def plan_mix(documents: DataFrame, mix: Mix) -> DataFrame:
     targets = stored(_source_targets(sources, mix), "mix-targets")
 
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0)).cast(_EXACT)
-    lined_up = join_null_safe(sized, targets, ["source"]).withColumns(
+    lined_up = _with_targets(sized, targets).withColumns(
         {"expected": expected, "draw": F.xxhash64("row_key.id", F.lit(mix.seed))}
     )
     summed = with_total_before(lined_up, "source_no", ["size", "draw", "row_key"], "expected")
@@ -76,6 +76,16 @@ def mix_sources(documents: DataFrame, mix: Mix) -> DataFrame:
     return take_rows(documents, taken.groupBy("row_key").agg(F.sum("copies").alias("copies")))
 
 
+def _with_targets(sized: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add its source's target to each row: by broadcast, or else by a join that deals a large source to many tasks."""
+    # Digests are of one width, however long the names are, and the empty one stands for null.
+    digest = F.coalesce(F.md5(F.col("source").cast("string")), F.lit(""))
+    rows, table = sized.withColumn("digest", digest), targets.withColumn("digest", digest).drop("source")
+    if is_broadcastable(table):
+        return rows.join(F.broadcast(table), "digest").drop("digest")
+    return join_salted(rows, table, ["digest"]).drop("digest")
+
+
 def _source_targets(sources: DataFrame, mix: Mix) -> DataFrame:
     """Add each source's ``target`` and ``source_no``. The windows run over one row per source.
 
