@@ -17,6 +17,7 @@ from tripflow.llm.spotsigs import (
     similar_document_classes,
     spot_signatures,
 )
+from tripflow.operators import joins
 
 
 def signatures(text, chain_length=2, distance=1):
@@ -74,8 +75,9 @@ def test_a_menu_around_an_article_does_not_change_its_fingerprint(spark):
     assert first == framed != other
 
 
-@pytest.mark.parametrize("threshold", [0.8, 0.5])
-def test_classes_equal_those_of_all_pairs(spark, threshold):
+@pytest.mark.parametrize(("threshold", "share_rows"), [(0.8, 256), (0.8, 2), (0.5, 256)])
+def test_classes_equal_those_of_all_pairs(spark, monkeypatch, threshold, share_rows):
+    monkeypatch.setattr(joins, "_MIN_SHARE_ROWS", share_rows)
     chance = random.Random(2)
     originals = [prose(0, 200)] * 10 + [prose(seed, 15 * seed) for seed in range(1, 20)]
     rows = [(number, edited(chance.choice(originals), chance, chance.randrange(14))) for number in range(250)]

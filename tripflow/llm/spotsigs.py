@@ -147,12 +147,17 @@ def _index_entries(sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def _pairs_across_components(entries: DataFrame) -> DataFrame:
-    """The pairs of sets that share a bucket but no component yet, found without pairing those that do."""
-    present = entries.select(*_BUCKET, F.col("component").alias("other")).distinct()
-    facing = entries.join(stored(present, "spot-buckets"), _BUCKET).where(F.col("component") < F.col("other"))
+    """The pairs of sets that share a bucket but no component yet, found without pairing those that do.
+
+    Of two components that meet in a bucket, the larger is dealt out to many tasks and the smaller copied to each.
+    """
+    present = stored(entries.groupBy(*_BUCKET, "component").count(), "spot-buckets")
+    is_larger = F.struct("count", "component") > F.struct("other_count", "other")
+    meetings = join_salted(present, present.toDF(*_BUCKET, "other", "other_count"), _BUCKET).where(is_larger)
+    facing = join_salted(entries, meetings.drop("count", "other_count"), [*_BUCKET, "component"], counts=present)
     others = entries.withColumnsRenamed({"component": "other", "node": "right", "guest": "other_guest"})
-    paired = facing.join(others, [*_BUCKET, "other"]).where(~(F.col("guest") & F.col("other_guest")))
-    return paired.select(F.col("node").alias("left"), "right")
+    paired = join_salted(stored(facing, "spot-facing"), others, [*_BUCKET, "other"])
+    return paired.where(~(F.col("guest") & F.col("other_guest"))).select(F.col("node").alias("left"), "right")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
