@@ -6,7 +6,7 @@ import pytest
 from tests.llm.corpora import with_clashing_columns
 from tests.support import INF, NAN, data_dir, rows_of
 from tripflow.llm import queries
-from tripflow.llm.neighbours import Hashing, MultiIndex, Rotation, nearest_neighbours
+from tripflow.llm.neighbours import Hashing, MultiIndex, Rotation, count_blocks, nearest_neighbours
 
 
 def vectors_of(spark, rows):
@@ -57,6 +57,12 @@ def test_recall_over_several_shards_and_query_blocks(spark):
     found = nearest_neighbours(table, table.where("vec_id < 60"), 5, Hashing(shard_rows=2000, query_rows=25))
     share, asked = recall(found, list(range(6000)), vectors)
     assert share >= 0.9 and asked == 60
+    assert rows_of(found) == rows_of(nearest_neighbours(table, table.where("vec_id < 60"), 5, Hashing(shard_rows=2000)))
+
+
+@pytest.mark.parametrize(("asked", "idle", "blocks"), [(0, 8, 1), (5000, 8, 8), (5000, 0, 1), (10**6, 8, 31)])
+def test_shards_are_copied_only_to_fit_the_queries_or_to_fill_the_cores(asked, idle, blocks):
+    assert count_blocks(asked, Hashing().query_rows, idle) == blocks
 
 
 def test_a_crowd_of_equal_vectors_ties_to_the_smallest_ids(spark):

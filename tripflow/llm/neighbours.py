@@ -22,6 +22,8 @@ from tripflow.functions.basics import is_finite
 _SUBSTRING = np.dtype(np.uint16)
 _SUBSTRING_BITS = 8 * _SUBSTRING.itemsize
 _ROTATION_STEPS = 20
+# Fewer queries than this do not repay another copy of a shard and its index.
+_MIN_BLOCK_QUERIES = 128
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -30,14 +32,15 @@ class Hashing:
     """``code_bits`` is a multiple of 64. The rotation is learned on at most ``training_rows`` vectors.
 
     Each shard of about ``shard_rows`` reranks at least ``shortlist`` rows for each neighbour that is asked for;
-    more of them raise the recall. A task holds one shard and about ``query_rows`` queries.
+    more of them raise the recall. A task holds one shard and up to about ``query_rows`` queries. Every shard is
+    shuffled and indexed once for each such block, and the size of the blocks changes no result.
     """
 
     code_bits: int = 256
     training_rows: int = 4096
     shortlist: int = 40
     shard_rows: int = 32_768
-    query_rows: int = 1024
+    query_rows: int = 32_768
 
 
 @dataclass(frozen=True)
@@ -114,7 +117,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, hashing:
     sample = vectors.orderBy(F.xxhash64("vec_id"), "embedding").limit(hashing.training_rows).toArrow()
     rotation = Rotation.learn(_unit_vectors(sample), hashing.code_bits) if count else None
 
-    shards, blocks = ceil(count / hashing.shard_rows) or 1, ceil(queries.count() / hashing.query_rows) or 1
+    shards = ceil(count / hashing.shard_rows) or 1
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    blocks = count_blocks(queries.count(), hashing.query_rows, cores // shards)
     indexed = _deal(vectors, "shard", shards, "block", blocks).groupBy("shard", "block")
     asking = _deal(queries, "block", blocks, "shard", shards).groupBy("shard", "block")
     search = partial(_search_shard, rotation, k, k * hashing.shortlist)
@@ -127,6 +132,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, hashing:
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def count_blocks(queries: int, query_rows: int, cores_per_shard: int) -> int:
+    """As few blocks of queries as fit in tasks, or more where cores would otherwise stand idle."""
+    return max(1, ceil(queries / query_rows), min(cores_per_shard, queries // _MIN_BLOCK_QUERIES))
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda number: number.isNotNull() & is_finite(number))
     has_direction = F.exists("embedding", lambda number: number != 0)
