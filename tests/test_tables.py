@@ -3,12 +3,13 @@
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import data_files, rows_of, stop
 from tripflow.schemas import BIGINT, STRING, schema_of
-from tripflow.session import small_table
+from tripflow.session import materialize, small_table
 from tripflow.sources.folders import Folder
 from tripflow.sources.keyed import KeyedTable
 from tripflow.sources.tables import ParquetTable
@@ -126,6 +127,36 @@ def test_a_keyed_write_touches_only_its_shard(keyed, rows):
     assert len({file.parent for file in data_files(keyed.path) ^ before}) == 1
 
 
+def test_a_snapshot_outlives_any_number_of_writes(keyed, rows):
+    snapshots = [keyed.snapshot()]
+    for value in range(4):
+        keyed.upsert(rows(("a", value)))
+        snapshots.append(keyed.snapshot())
+    assert [rows_of(snapshot) for snapshot in snapshots] == [[], *([("a", value)] for value in range(4))]
+
+
+def test_a_snapshot_that_the_writer_overtakes_is_taken_again(keyed, rows, monkeypatch):
+    later_values = iter([2, 3])
+
+    def overtaken(listed):
+        for value in later_values:
+            keyed.replace(rows(("a", value)))
+        return materialize(listed)
+
+    keyed.replace(rows(("a", 1)))
+    monkeypatch.setattr("tripflow.sources.keyed.materialize", overtaken)
+    assert rows_of(keyed.snapshot()) == [("a", 3)]
+
+
+def test_a_snapshot_of_a_damaged_table_fails(keyed, rows):
+    keyed.replace(rows(("a", 1)))
+    for file in data_files(keyed.path):
+        # Deliberately corrupted for the test.
+        file.write_bytes(b"unreadable")
+    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
+        keyed.snapshot()
+
+
 def test_a_replayed_step_is_skipped(keyed, rows):
     def add(stored, changes):
         return stored.union(changes).groupBy("key").agg(F.sum("value").alias("value"))

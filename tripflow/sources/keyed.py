@@ -3,6 +3,8 @@
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,6 +20,8 @@ _POINTER_FILES = ("_live-0.json", "_live-1.json")
 # Sessions are sized for the trips; keyed tables are much smaller.
 _SHUFFLE_PARTITIONS_PER_SHARD = 8
 
+_SNAPSHOT_ATTEMPTS = 5
+
 
 @dataclass(frozen=True)
 class _Pointer:
@@ -38,7 +42,8 @@ class KeyedTable:
 
     Keys are spread over shards, and a write reads and rewrites only the shards that it touches. Each shard
     has two folders, as in a blue-green deployment: Spark writes the idle one, and a small pointer file then
-    names it as live. A DataFrame from ``read`` therefore stays valid during the next write, but no longer.
+    names it as live. A DataFrame from ``read`` therefore stays valid during the next write, but no longer;
+    a reader that cannot keep step with the writer takes a ``snapshot``.
 
     A write may carry a ``step``, such as a batch or poll number, which is saved together with its rows. A
     write whose step is not above the saved one is skipped, so a replay after a restart changes nothing.
@@ -78,6 +83,23 @@ class KeyedTable:
         pointer = self._pointer()
         return self._read(pointer, pointer.live_sides)
 
+    def snapshot(self) -> DataFrame:
+        """All rows as one write left them, copied to the shared folder, where no later write can reach them.
+
+        A copy that the writer overtakes is begun again. If that keeps happening, ``TimeoutError`` is raised.
+        """
+        for _ in range(_SNAPSHOT_ATTEMPTS):
+            pointer = self._pointer()
+            try:
+                rows = self._read(pointer, pointer.live_sides)
+                # File names are never reused, so once the right ones are listed the copy is whole or fails.
+                if self._pointer() == pointer:
+                    return materialize(rows)
+            except (Py4JJavaError, PySparkException):
+                if self._pointer() == pointer:
+                    raise
+        raise TimeoutError(f"{self.path} is rewritten faster than it can be copied")
+
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The stored rows for ``keys``, reading only their shards."""
         pointer = self._pointer()
@@ -142,7 +164,7 @@ class KeyedTable:
         paths = [f"{self.path}/shard={shard}/side={live[shard]}" for shard in shards if shard in live]
         if not paths:
             return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).option("ignoreMissingFiles", False).parquet(*paths)
 
     def _write(self, pointer: _Pointer, rows: DataFrame, replaced: Iterable[str], step: int | None) -> None:
         on_first_side = [int(shard) for shard, side in pointer.live_sides.items() if side == 0]

@@ -38,7 +38,16 @@ class LiveTable(ABC):
         return self.table.read()
 
 
-class LiveWeeklyTotals(LiveTable):
+class LiveKeyedTable(LiveTable):
+    """A live table whose rows are rewritten by key. What is read from it stays valid while the stream runs on."""
+
+    table: KeyedTable
+
+    def read(self) -> DataFrame:
+        return self.table.snapshot()
+
+
+class LiveWeeklyTotals(LiveKeyedTable):
     """Totals per week. Spark's state holds one row per week, and the weeks that changed are upserted."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -51,7 +60,7 @@ class LiveWeeklyTotals(LiveTable):
         self.table.upsert(batch)
 
 
-class LiveZoneCounts(LiveTable):
+class LiveZoneCounts(LiveKeyedTable):
     """Shaded pickups per Manhattan zone. One new trip can change every shade, so all rows are refreshed."""
 
     def __init__(self, spark: SparkSession, path: str, zones: DataFrame) -> None:
@@ -65,7 +74,7 @@ class LiveZoneCounts(LiveTable):
         self.table.replace(scale_counts(count_by_zone(batch, self._zones), "borough"))
 
 
-class LiveSlidingDemand(LiveTable):
+class LiveSlidingDemand(LiveKeyedTable):
     """Pickups per borough over the last hour, every quarter of an hour. Each batch adds to its windows."""
 
     def __init__(self, spark: SparkSession, path: str, zones: DataFrame) -> None:
@@ -80,7 +89,7 @@ class LiveSlidingDemand(LiveTable):
         self.table.add(sliding_demand(batch, self._zones), ["num_trips", "passenger_count"], batch_no)
 
 
-class LiveBusySpells(LiveTable):
+class LiveBusySpells(LiveKeyedTable):
     """Unbroken spells of pickups per zone.
 
     Spells are stored cut at midnight, so a batch joins up only the days that it touches and rewrites only their
@@ -96,7 +105,7 @@ class LiveBusySpells(LiveTable):
         self.table.merge(bursts, lambda stored, arrived: join_spells(stored.unionByName(arrived), "day"), batch_no)
 
     def read(self) -> DataFrame:
-        return join_spells(self.table.read()).where(F.col("num_trips") > 1)
+        return join_spells(super().read()).where(F.col("num_trips") > 1)
 
 
 class LiveStandingReports(LiveTable):
