@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 import zstandard
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -48,6 +48,8 @@ def token_file(documents, largest_id=100):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 @settings(max_examples=400, deadline=None)
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join), max_size=6))
+@example(texts=["", "end\n\n", "", "a"])
+@example(texts=["end\n\n<|endoftext|>next"])
 def test_encoding_by_pieces_equals_encoding_whole_texts(name, texts):
     encoder, tokenizer = encoders(name)
     found = [ids.tolist() for ids, _ in encoder.encode([text.encode() for text in texts])]

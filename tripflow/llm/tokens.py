@@ -64,6 +64,9 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._end = np.array([end_id], TOKEN_ID)
         self._known: dict[bytes, bytes] = {}
+        # The tokenizer splits at its special tokens first, so blanks before one are like those at the end of a text.
+        specials = self._tokenizer.get_added_tokens_decoder().values()
+        self._opens_word = ~(_MAY_BE_BLANK | _byte_set(bytes(token.content.encode()[0] for token in specials)))
         self.largest_id = max(end_id, *self._tokenizer.get_vocab().values())
 
         [(ids, _)] = self.encode([_PROBE.encode()])
@@ -83,7 +86,7 @@ class TextEncoder:
         """The ids and sentence ends of each text."""
         data = np.frombuffer(b"".join(texts), np.uint8)
         text_starts = np.cumsum([0, *map(len, texts)])
-        cuts = _safe_cuts(data, text_starts)
+        cuts = _safe_cuts(data, text_starts, self._opens_word)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         ids, ids_before = self._encode_pieces(pieces)
 
@@ -118,11 +121,13 @@ class TextEncoder:
                 self._known[piece] = struct.pack(f"<{len(encoding)}I", *encoding.ids)
 
 
-def _safe_cuts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+def _safe_cuts(data: np.ndarray, text_starts: np.ndarray, opens_word: np.ndarray) -> np.ndarray:
     """Where pieces begin and end: at texts, at the last blank before a word, and at punctuation after a letter."""
     cut = np.zeros(len(data) + 1, bool)
     left, right = data[:-1], data[1:]
-    cut[:-2] = _GAP[left] & ~_MAY_BE_BLANK[right]
+    cut[:-2] = _GAP[left] & opens_word[right]
+    # A blank that ends a text leads up to no word, whatever the next text starts with.
+    cut[text_starts[text_starts > 0] - 1] = False
     cut[1:-1] |= _LETTER[left] & _PAUSE[right]
     cut[text_starts] = True
     return np.flatnonzero(cut)
