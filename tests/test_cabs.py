@@ -7,6 +7,7 @@ from datetime import timedelta
 import pytest
 
 from tests.support import at, data_dir, rows_of, trip, trips_of
+from tripflow.analytics import cabs as chaining
 from tripflow.analytics.cabs import LONGEST_WAIT, cab_runs
 from tripflow.sources.raw_tables import RawTables
 
@@ -82,6 +83,30 @@ def test_a_run_has_no_limit_on_its_length(spark):
     assert rows_of(cab_runs(trips_of(spark, trips)), "num_rides", "idle_s") == [(3000, 2999 * 300.0)]
 
 
+def test_only_runs_that_cross_a_border_are_shuffled_again(spark, monkeypatch):
+    splice, shuffled = chaining._splice, []
+
+    def counted(pieces, turn):
+        shuffled.append(pieces.count())
+        return splice(pieces, turn)
+
+    monkeypatch.setattr(chaining, "_splice", counted)
+    trips = [ride(20 * number, 20 * number + 15, zone, zone) for number in range(1000) for zone in (1, 2, 3)]
+    assert rows_of(cab_runs(trips_of(spark, trips)), "num_rides") == [(1000,)] * 3
+    assert 0 < sum(shuffled) < len(trips) / 10
+
+
+def test_runs_cross_many_short_stretches(spark, small_batches, monkeypatch):
+    monkeypatch.setattr(chaining, "_TRIPS_PER_RANGE", 100)
+    monkeypatch.setattr(chaining, "_RIDES_PER_STRETCH", 7)
+    draw = random.Random(1)
+    starts = [draw.choice([draw.randrange(300), draw.uniform(0, 300)]) for _ in range(1200)]
+    rides = [ride(start, start + draw.randrange(1, 20), *draw.choices([-1, 0, 2**31 - 1], k=2)) for start in starts]
+    ages = trip("0001-01-02 00:00:00.000001", 0, dropoff_datetime=minute(100), dropoff_zone_id=0)
+    trips = trips_of(spark, [*rides, ages])
+    assert rows_of(cab_runs(trips)) == dispatched(trips)
+
+
 def test_published_trips_match_the_dispatcher(spark):
     trips = RawTables(spark, data_dir("sf0.01")).trips()
     assert rows_of(cab_runs(trips)) == dispatched(trips)

@@ -1,26 +1,42 @@
 """The runs that single cabs could have driven, although no trip names its cab.
 
 Cabs queue where they drop off. Which ride follows which is settled by that queue alone, so it is found for all
-rides at once, and the rides are then spliced into runs. No task ever holds a whole zone, day or run.
+rides at once. The rides are then cut into stretches of time and spliced within each, so that only the runs under way
+at the end of a stretch are shuffled any further. No task ever holds a whole zone, day or run.
 """
 
+import sys
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
 from functools import reduce
 from itertools import count, islice
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.analytics.queues import CALL, GIVES_UP, JOINS, serve_in_turn
 from tripflow.functions.times import seconds_between
 from tripflow.operators.trips import ROUTE
-from tripflow.session import materialize
+from tripflow.session import materialize, shuffle_partitions
+
+# Tasks get this module's code with their work, so the executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LONGEST_WAIT = timedelta(minutes=30)
 
 _RIDE = ("pickup_datetime", "dropoff_datetime", *ROUTE)
 _START = ("first_pickup", "first_dropoff", "first_pickup_zone_id", "first_dropoff_zone_id")
 _END = ("last_dropoff", "last_zone_id")
+_PIECES = (
+    "first_pickup timestamp_ntz, first_dropoff timestamp_ntz, first_pickup_zone_id int, first_dropoff_zone_id int, "
+    "inward long, last_dropoff timestamp_ntz, last_zone_id int, onward long, num_rides long, "
+    "driven interval day to second"
+)
+_TRIPS_PER_RANGE = 1_000_000
+_RIDES_PER_STRETCH = 500_000
 _SPLICES_PER_CHECKPOINT = 4
 
 
@@ -34,8 +50,10 @@ def cab_runs(trips: DataFrame, longest_wait: timedelta = LONGEST_WAIT) -> DataFr
     if longest_wait < timedelta(0):
         raise ValueError("the longest wait cannot be negative")
     rides = trips.select(*_RIDE).dropna().where("pickup_datetime < dropoff_datetime").distinct()
+    # Ranges stay small enough to be sorted in memory, however the session was sized.
+    ranges = max(shuffle_partitions(trips.sparkSession), trips.count() // _TRIPS_PER_RANGE)
     is_whole = (F.col("inward") < 0) & F.col("onward").isNull()
-    steps, turns = [materialize(_single_rides(rides, longest_wait))], count()
+    steps, turns = [materialize(_pieces(_ride_ends(rides, longest_wait, ranges), ranges))], count()
     while not (unfinished := steps[-1].where(~is_whole)).isEmpty():
         steps.append(materialize(reduce(_splice, islice(turns, _SPLICES_PER_CHECKPOINT), unfinished)))
     runs = reduce(DataFrame.unionByName, steps).where(is_whole)
@@ -43,30 +61,81 @@ def cab_runs(trips: DataFrame, longest_wait: timedelta = LONGEST_WAIT) -> DataFr
     return runs.select(*_START, "num_rides", *_END, idle.alias("idle_s"))
 
 
-def _single_rides(rides: DataFrame, longest_wait: timedelta) -> DataFrame:
-    """Each ride as a piece of a run. A piece's ``onward`` joint is the ``inward`` joint of the piece that follows it.
+def _ride_ends(rides: DataFrame, longest_wait: timedelta, ranges: int) -> DataFrame:
+    """Each ride twice: as a ``CALL`` with its inward ``joint``, and as ``GIVES_UP`` with its onward one.
 
-    At the end of a run ``onward`` is null, and at its start ``inward`` is a negative number of its own.
+    A ride's onward joint is the inward joint of the ride that follows it. At the end of a run the onward joint is
+    null, and at its start the inward joint is a negative number of its own.
     """
-
-    def event(kind: int, end: str, delay: timedelta = timedelta(0)) -> Column:
-        instant = F.col(f"{end}_datetime") + F.expr(f"INTERVAL '{delay.total_seconds():f}' SECOND")
-        return F.struct(F.col(f"{end}_zone_id").alias("zone_id"), instant.alias("instant"), F.lit(kind).alias("kind"))
-
-    of_ride = F.array(event(CALL, "pickup"), event(JOINS, "dropoff"), event(GIVES_UP, "dropoff", longest_wait))
-    # Every zone's queue ends empty, so the zones can be laid end to end as one queue.
-    served = serve_in_turn(rides.select("*", F.inline(of_ride)), ["zone_id", "instant", "kind", *_RIDE], _RIDE)
-    is_call = F.col("kind") == CALL
-    jointed = served.groupBy(*_RIDE).agg(
-        F.max(F.when(is_call, F.coalesce("member", -F.col("number")))).alias("inward"),
-        F.max(F.when(~is_call, F.col("member"))).alias("onward"),
+    wait = F.expr(f"INTERVAL '{longest_wait.total_seconds():f}' SECOND")
+
+    def event(kind: int, end: str, other_end: str) -> Column:
+        moment = F.col(f"{end}_datetime")
+        return F.struct(
+            F.col(f"{end}_zone_id").alias("zone_id"),
+            (moment + wait if kind == GIVES_UP else moment).alias("instant"),
+            F.lit(kind).alias("kind"),
+            (F.col(f"{other_end}_datetime") - moment).alias("until_other_end"),
+            F.col(f"{other_end}_zone_id").alias("other_zone_id"),
+        )
+
+    of_ride = [event(CALL, "pickup", "dropoff"), *(event(kind, "dropoff", "pickup") for kind in (JOINS, GIVES_UP))]
+    events = rides.select(F.inline(F.array(*of_ride)))
+    # Every zone's queue ends empty, so the zones can be laid end to end as one queue. Events of one kind at one
+    # place and time share an end of their rides, so the other end puts them in the order of those rides.
+    served = serve_in_turn(events, events.columns, events.drop("kind").columns, ranges)
+    is_call, instant, until_other_end = F.col("kind") == CALL, F.col("instant"), F.col("until_other_end")
+    return served.select(
+        F.when(is_call, instant).otherwise(instant - wait + until_other_end).alias("pickup"),
+        F.abs(until_other_end).alias("driven"),
+        F.when(is_call, F.col("zone_id")).otherwise(F.col("other_zone_id")).alias("origin"),
+        F.when(is_call, F.col("other_zone_id")).otherwise(F.col("zone_id")).alias("destination"),
+        "kind",
+        F.coalesce("member", F.when(is_call, -F.col("number"))).alias("joint"),
     )
-    return jointed.withColumnsRenamed(dict(zip(_RIDE, _START))).withColumns(
+
+
+def _pieces(ends: DataFrame, ranges: int) -> DataFrame:
+    """The piece of each run that lies in each stretch, with the ``inward`` and ``onward`` joints at its two ends."""
+    ride = ("pickup", "driven", "origin", "destination")
+    in_order = ends.repartitionByRange(ranges, *ride).sortWithinPartitions(*ride, "kind").select(*ride, "joint")
+    return in_order.mapInArrow(lambda batches: map(_splice_stretch, _stretches(batches)), _PIECES)
+
+
+def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The sorted ride ends of one range in tables of bounded size, which never part the two ends of a ride."""
+    held, size = [], 2 * _RIDES_PER_STRETCH
+    for batch in batches:
+        held.append(batch)
+        while sum(map(len, held)) >= size:
+            ends = pa.Table.from_batches(held)
+            held = ends[size:].to_batches()
+            yield ends[:size]
+    if any(map(len, held)):
+        yield pa.Table.from_batches(held)
+
+
+def _splice_stretch(ends: pa.Table) -> pa.RecordBatch:
+    """Close every joint that has both its rides in this stretch."""
+    pickup, driven, origin, destination = (column.to_numpy()[::2] for column in ends.drop_columns("joint").columns)
+    inward, onward = ends["joint"].fill_null(0).to_numpy().reshape(-1, 2).T
+    _, earlier, later = np.intersect1d(onward, inward, return_indices=True)
+    # Each ride points to the one before it, and then twice as far back each time, until it reaches the first.
+    leader = np.arange(len(pickup))
+    leader[later] = earlier
+    while not np.array_equal(further := leader[leader], leader):
+        leader = further
+    last = np.delete(np.arange(len(pickup)), earlier)
+    first, dropoff, all_driven = leader[last], pickup + driven, np.zeros_like(driven)
+    np.add.at(all_driven, leader, driven)
+    return pa.record_batch(
         {
-            "last_dropoff": F.col("first_dropoff"),
-            "last_zone_id": F.col("first_dropoff_zone_id"),
-            "num_rides": F.lit(1).cast("long"),
-            "driven": F.col("first_dropoff") - F.col("first_pickup"),
+            **dict(zip(_START, (pickup[first], dropoff[first], origin[first], destination[first]))),
+            "inward": inward[first],
+            **dict(zip(_END, (dropoff[last], destination[last]))),
+            "onward": pa.array(onward[last], mask=onward[last] == 0),
+            "num_rides": np.bincount(leader)[first],
+            "driven": all_driven[first],
         }
     )
 

@@ -26,14 +26,17 @@ JOINS, CALL, GIVES_UP = _KINDS = range(3)
 _ANY_STATE = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 
-def serve_in_turn(events: DataFrame, order: Sequence[str], carried: Sequence[str]) -> DataFrame:
+def serve_in_turn(
+    events: DataFrame, order: Sequence[str], carried: Sequence[str], ranges: int | None = None
+) -> DataFrame:
     """The ``kind`` and ``carried`` columns of every ``CALL`` and ``GIVES_UP`` event, its ``number`` and ``member``.
 
     ``order`` must sort the events without ties. Every member has a ``JOINS`` and a later ``GIVES_UP`` event, and
     members give up in the order in which they join. ``number`` counts the events of a kind from 1. ``member`` is the
     number of the member that a call took, on that call and on the member's own event; otherwise it is null.
+    The events are cut into ``ranges``, by default as many as the session has shuffle partitions.
     """
-    ranges = shuffle_partitions(events.sparkSession)
+    ranges = ranges or shuffle_partitions(events.sparkSession)
     in_order = events.repartitionByRange(ranges, *order).sortWithinPartitions(*order).select("kind", *carried)
     # Range borders come from a sample, so the ranges are fixed before they are read three times.
     ranged = materialize(in_order).withColumn("range", F.spark_partition_id())
