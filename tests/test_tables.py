@@ -1,5 +1,6 @@
 """Stored tables: what a write replaces, and what a failed or stopped one leaves."""
 
+import time
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import data_files, rows_of, stop
 from tripflow.schemas import BIGINT, STRING, schema_of
-from tripflow.session import materialize, small_table
+from tripflow.session import materialize, side_by_side, small_table
 from tripflow.sources.folders import Folder
 from tripflow.sources.keyed import KeyedTable
 from tripflow.sources.tables import ParquetTable
@@ -41,6 +42,18 @@ def test_absent_tables_read_as_empty(plain, keyed):
     assert plain.read().dtypes == keyed.read().dtypes == [("key", "string"), ("value", "bigint")]
 
 
+def test_threads_that_register_one_name_get_their_own_rows(spark, plain, rows, tmp_path, monkeypatch):
+    plain.replace(rows(("a", 1)))
+    tables, look_up = [plain, ParquetTable(spark, str(tmp_path / "absent"), SCHEMA)], spark.table
+
+    def slowly(name):
+        time.sleep(1)
+        return look_up(name)
+
+    monkeypatch.setattr(spark, "table", slowly)
+    assert side_by_side(spark, lambda table: rows_of(table.register("contested")), tables) == [[("a", 1)], []]
+
+
 def test_only_the_named_partitions_are_replaced_or_emptied(plain, rows):
     plain.replace(rows(("a", 1), ("b", 2), ("c", 3)))
     untouched = data_files(f"{plain.path}/key=c")

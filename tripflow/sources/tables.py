@@ -1,6 +1,7 @@
 """Plain partitioned Parquet tables."""
 
 import secrets
+import threading
 import uuid
 from collections.abc import Iterable
 
@@ -15,6 +16,7 @@ from tripflow.sources.folders import REPLACED_FOLDER, SWAP_FOLDER, Folder
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SOLE_PARTITION = "edition"
 _GATHERING_SALTS = 16
+_REGISTERING = threading.Lock()
 
 
 def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -93,8 +95,11 @@ class ParquetTable:
 
     def register(self, name: str) -> DataFrame:
         """Make the rows stored now available to SQL under ``name``, and return them."""
-        self.read().createOrReplaceTempView(name)
-        return self.spark.table(name)
+        rows = self.read()
+        # Another thread must not take the name before it is looked up.
+        with _REGISTERING:
+            rows.createOrReplaceTempView(name)
+            return self.spark.table(name)
 
     def partitions(self) -> list[str | None]:
         """The values of the partitions that hold rows."""
