@@ -1,5 +1,6 @@
 """The job that fetches, loads and rebuilds in one run."""
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from tests.raw_folder import ZONE_CSV, publish_month
 from tests.support import data_files, rows_of, stop
 from tripflow.plans import fetching
+from tripflow.plans.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -53,3 +55,21 @@ def test_files_that_do_not_fit_are_refused_and_an_empty_one_clears_its_month(war
     assert run() == ("unchanged unchanged unchanged", 4)
     refused = rows_of(warehouse.sources.read().where("action = 'refused'"), "file_name")
     assert refused == [("taxi_trips_2023-01.parquet",), ("taxi_trips_2023-03.parquet",)]
+
+
+def test_a_month_in_one_large_row_group_is_sorted_by_several_tasks(spark, published, tmp_path):
+    amounts, source = np.arange(2_100_000.0), published / "taxi_trips_2023-01.parquet"
+    pickups = np.datetime64("2023-01-01", "us") + (amounts % 31).astype("timedelta64[D]")
+    publish_month(published, "2023-01", len(amounts), total_amount=amounts, tpep_pickup_datetime=pickups)
+    pq.write_table(pq.read_table(source), source, row_group_size=len(amounts))
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    warehouse = Warehouse(session, f"{tmp_path}/warehouse", counts_hours=False)
+    urls = f"{published}/taxi_trips_{{}}.parquet", f"{published}/zones.csv"
+    fetching.fetch_and_load(warehouse, f"{tmp_path}/raw", ["2023-01-01"], *urls)
+
+    # Each file holds the rows that one task sorted.
+    stored = [pq.ParquetFile(file).read() for file in data_files(warehouse.trips.path)]
+    assert max(map(len, stored)) < len(amounts) / 2
+    assert all(rows["pickup_date"].equals(rows["pickup_date"].sort()) for rows in stored)
+    assert np.array_equal(np.sort(pa.concat_tables(stored)["total_amount"]), amounts)

@@ -20,6 +20,7 @@ from tripflow.plans.warehouse import Warehouse
 from tripflow.session import materialize
 from tripflow.sources.landing import Source, land_files
 from tripflow.sources.raw_files import read_trip_files, scan_zone_file
+from tripflow.sources.tables import portioned
 
 _log = logging.getLogger(__name__)
 
@@ -35,7 +36,8 @@ def land_sources(warehouse: Warehouse, sources: Sequence[Source], raw_folder: st
 def load_trips(warehouse: Warehouse, raw_folder: str, months: Sequence[str]) -> None:
     """Replace ``months`` (``yyyy-MM``) by their raw files, in one write. If it fails, no month changes."""
     months = sorted(set(months))
-    store_months(warehouse, Reload(months, read_trip_files(warehouse.spark, raw_folder, months)))
+    trips = portioned(read_trip_files(warehouse.spark, raw_folder, months), "partition_date")
+    store_months(warehouse, Reload(months, trips))
 
 
 def store_months(warehouse: Warehouse, reload: Reload) -> None:

@@ -1,5 +1,6 @@
 """Plain partitioned Parquet tables."""
 
+import math
 import secrets
 import threading
 import uuid
@@ -18,6 +19,11 @@ _SOLE_PARTITION = "edition"
 _GATHERING_SALTS = 16
 _REGISTERING = threading.Lock()
 
+_MOST_SORTED_ROWS = 2_000_000
+_PORTION_ROWS = 250_000
+# Up to this many shuffle partitions a task streams its rows to disk; for more it would first hold them in memory.
+_STREAMED_PARTITIONS = 200
+
 
 def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``, in its types. Unlike ``DataFrame.to``, a missing column is an error."""
@@ -39,6 +45,19 @@ def gathered(rows: DataFrame, partition_column: str) -> DataFrame:
     return salted.hint("rebalance", partition_column, "salt").drop("salt")
 
 
+def portioned(rows: DataFrame, partition_column: str) -> DataFrame:
+    """``rows`` in tasks that a write can sort in memory, however large their files or row groups are.
+
+    Tasks are counted first, and are left as they are if all are small. Otherwise each task's rows are dealt into
+    portions by their content, so that a retry deals them alike, and Spark packs those into tasks of its advisory size.
+    """
+    (largest,) = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()
+    if largest is None or largest <= _MOST_SORTED_ROWS:
+        return rows
+    dealt = rows.withColumn("portion", F.pmod(F.xxhash64("*"), F.lit(math.ceil(largest / _PORTION_ROWS))))
+    return dealt.hint("rebalance", _STREAMED_PARTITIONS, partition_column, "portion").drop("portion")
+
+
 class ParquetTable:
     """A folder of Parquet files with a declared schema, which any Parquet reader can open.
 
