@@ -48,14 +48,16 @@ def gathered(rows: DataFrame, partition_column: str) -> DataFrame:
 def portioned(rows: DataFrame, partition_column: str) -> DataFrame:
     """``rows`` in tasks that a write can sort in memory, however large their files or row groups are.
 
-    Tasks are counted first, and are left as they are if all are small. Otherwise each task's rows are dealt into
-    portions by their content, so that a retry deals them alike, and Spark packs those into tasks of its advisory size.
+    Tasks are counted first, and are left as they are if all are small. Otherwise the rows are cut into portions of
+    about equal count, by partition and then by the place at which they were read, which also parts equal rows. For a
+    retry to cut them alike, ``rows`` must come in a repeatable order, as they do from files.
     """
-    (largest,) = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()
+    largest, total = rows.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
     if largest is None or largest <= _MOST_SORTED_ROWS:
         return rows
-    dealt = rows.withColumn("portion", F.pmod(F.xxhash64("*"), F.lit(math.ceil(largest / _PORTION_ROWS))))
-    return dealt.hint("rebalance", _STREAMED_PARTITIONS, partition_column, "portion").drop("portion")
+    tasks = math.ceil(max(min(total / _PORTION_ROWS, _STREAMED_PARTITIONS), total / _MOST_SORTED_ROWS))
+    placed = rows.withColumn("read_order", F.monotonically_increasing_id())
+    return placed.repartitionByRange(tasks, partition_column, "read_order").drop("read_order")
 
 
 class ParquetTable:
