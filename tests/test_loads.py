@@ -4,6 +4,7 @@ import json
 from datetime import UTC, date
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -230,3 +231,23 @@ def test_a_rerun_replaces_a_month_in_the_clean_table_and_the_quarantine(spark, t
     checked.replace_months(published("2023-01", 0.0).union(published("2023-02", 0.0)), zones, ["2023-01"])
     assert rows_of(checked.verdict_counts()) == [("2023-01", "clean", 1), ("2023-02", "bad_measure", 1)]
     assert rows_of(checked.quarantine.read().drop("verdict")) == rows_of(published("2023-02", -1.0))
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_large_month_of_equal_trips_is_sorted_in_small_portions(spark, raw, tmp_path, monkeypatch, adaptive):
+    monkeypatch.setattr("tripflow.sources.tables._MOST_SORTED_ROWS", 2000)
+    monkeypatch.setattr("tripflow.sources.tables._PORTION_ROWS", 500)
+    publish_month(raw, "2023-01", 6000)
+    publish_month(raw, "2023-02", 1500)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", adaptive)
+    warehouse = Warehouse(session, f"{tmp_path}/warehouse", counts_hours=False)
+    load_trips(warehouse, str(raw), ["2023-01", "2023-02"])
+
+    # Each file holds the rows that one task sorted.
+    large, small = (
+        [pq.read_metadata(file).num_rows for file in data_files(f"{warehouse.trips.path}/partition_date={month}")]
+        for month in ("2023-01", "2023-02")
+    )
+    assert sum(large) == 6000 and max(large) <= 1000
+    assert small == [1500]

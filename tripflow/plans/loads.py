@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from tripflow.operators.outcomes import accepted, rejected
 from tripflow.operators.zones import parse_zone_lines
 from tripflow.plans.audit import audit_output, audit_trip_load
 from tripflow.plans.warehouse import Warehouse
-from tripflow.session import materialize
+from tripflow.schemas import TRIPS
+from tripflow.session import materialize, side_by_side, small_table
 from tripflow.sources.landing import Source, land_files
 from tripflow.sources.raw_files import read_trip_files, scan_zone_file
 from tripflow.sources.tables import portioned
@@ -35,8 +37,12 @@ def land_sources(warehouse: Warehouse, sources: Sequence[Source], raw_folder: st
 
 def load_trips(warehouse: Warehouse, raw_folder: str, months: Sequence[str]) -> None:
     """Replace ``months`` (``yyyy-MM``) by their raw files, in one write. If it fails, no month changes."""
-    months = sorted(set(months))
-    trips = portioned(read_trip_files(warehouse.spark, raw_folder, months), "partition_date")
+    spark, months = warehouse.spark, sorted(set(months))
+
+    def read(month: str) -> DataFrame:
+        return portioned(read_trip_files(spark, raw_folder, [month]), "partition_date")
+
+    trips = reduce(DataFrame.union, side_by_side(spark, read, months), small_table(spark, [], TRIPS))
     store_months(warehouse, Reload(months, trips))
 
 
