@@ -1,6 +1,9 @@
 """Trends, quality checks, timelines and staleness on cases small enough to work out by hand."""
 
-from datetime import date
+import random
+from collections import defaultdict
+from datetime import date, timedelta
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,6 +35,28 @@ def ride(pickup, dropoff, start=1, end=2, **values):
     return trip(f"2023-01-02 {pickup}", start, dropoff_datetime=arrival, dropoff_zone_id=end, **values)
 
 
+@pytest.fixture(params=[1, 8], ids=["no task crowded", "some tasks crowded"])
+def session(spark, request):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", request.param)
+    return session
+
+
+def awkward_trips():
+    """Trips around midnights and the calendar's ends, with nulls, ties, fractions of seconds and many copies."""
+    chance = random.Random(3)
+    midnights = [at(f"2023-01-{day:02}") for day in (1, 2, 3, 9, 21, 22)]
+    offsets = [-7200, -300, -1e-6, 0, 1e-6, 300, 300.000001, 3600, 21_600]
+    times = [midnight + timedelta(seconds=offset) for midnight in midnights for offset in offsets]
+    times += [None, at("0001-01-01"), at("9999-12-31 23:59:59.999998"), at("9999-12-31 23:59:59.999999")]
+    rows = []
+    for _ in range(400):
+        pickup, dropoff = chance.choices(times, k=2)
+        start, end = chance.choices([1, 2, -3, None], weights=[30, 6, 1, 2], k=2)
+        rows += [trip(pickup, start, dropoff_datetime=dropoff, dropoff_zone_id=end)] * chance.choice([1, 1, 2])
+    return rows + [ride("00:00", "00:00", end=1)] * 200
+
+
 def test_borough_week_trend(trips, zones):
     rows = trips(trip("2023-01-01"), trip("2023-01-02"), trip("2023-01-08 23:59"), *[trip("2023-01-16")] * 4)
     assert rows_of(trends.borough_week_trend(rows, zones, THREE_WEEKS).where("borough = 'Bronx'").drop("borough")) == [
@@ -183,6 +208,23 @@ def test_next_pickup_wait(trips):
     assert rows_of(waits) == [(2, 8, 2, 2, (600 + 7200) / 2, 7200), (2, 11, 1, 0, None, None)]
 
 
+def test_waits_equal_a_direct_search_for_each_dropoff(session):
+    rows, start, end = awkward_trips(), at("2023-01-01"), at("2023-01-22")
+    pickups = {(row["pickup_zone_id"], row["pickup_datetime"]) for row in rows if row["pickup_datetime"]}
+    waits = defaultdict(list)
+    for zone, dropoff in ((row["dropoff_zone_id"], row["dropoff_datetime"]) for row in rows):
+        if zone and dropoff and start <= dropoff < end:
+            later = [time for place, time in pickups if place == zone and dropoff < time < end]
+            waits[zone, dropoff.hour].append((min(later) - dropoff).total_seconds() if later else None)
+    expected = []
+    for key, each in sorted(waits.items()):
+        known = [wait for wait in each if wait]
+        line = (*key, len(each), len(known), fmean(known) if known else None, max(known, default=None))
+        expected.append(pytest.approx(line, abs=1e-8))
+    assert rows_of(timelines.next_pickup_wait(trips_of(session, rows), THREE_WEEKS)) == expected
+    assert rows_of(timelines.next_pickup_wait(trips_of(session, []))) == []
+
+
 def test_poolable_trips(trips):
     rides = [ride(time, "07:00") for time in ("05:58", "05:58", "06:03", "06:08:01")] + [ride("06:03", "07:00", end=3)]
     assert rows_of(timelines.poolable_trips(trips(*rides))) == [(1, 5, 1, 1, 1, 1.0), (1, 6, 3, 1, 1, 1 / 3)]

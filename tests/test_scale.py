@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import data_dir, data_files, rows_of, trip, trips_of
+from tripflow.analytics import timelines
 from tripflow.operators import joins
 from tripflow.operators.demand import demand_profile
 from tripflow.operators.metrics import weekly_totals, zone_counts
@@ -35,6 +36,30 @@ def plan(capsys):
     return explained
 
 
+@pytest.fixture(scope="module")
+def steady_trips(spark):
+    """A trip every 97 seconds for sixty days, in a session that runs its plans as they were first made."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session.range(0, 60 * 86_400, 97, numPartitions=4).selectExpr(
+        "int(id % 3) AS pickup_zone_id",
+        "int(id % 4) AS dropoff_zone_id",
+        "TIMESTAMP_NTZ '2023-01-02' + INTERVAL 1 SECOND * id AS pickup_datetime",
+        "pickup_datetime + INTERVAL 601 SECOND AS dropoff_datetime",
+    )
+
+
+def shuffled_rows(frame):
+    """The rows that all shuffles of a plan write when it runs."""
+
+    def written(node):
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(written(node.children().apply(index)) for index in range(node.children().size()))
+
+    frame.collect()
+    return written(frame._jdf.queryExecution().executedPlan())
+
+
 def test_zone_counts_read_one_trip_column_and_count_before_joining(raw, plan):
     text = plan(zone_counts(raw.trips(), raw.zones()))
     assert "ReadSchema: struct<pulocationid:int>" in text
@@ -61,6 +86,17 @@ def test_matching_needs_neither_nested_loops_nor_python(raw, plan, query):
     assert not re.search("NestedLoop|Cartesian|Python|Arrow", plan(query(raw.spark, raw.folder)))
 
 
+def test_waits_shuffle_each_end_of_a_trip_once(steady_trips):
+    assert shuffled_rows(timelines.next_pickup_wait(steady_trips)) < 2.1 * steady_trips.count()
+
+
+@pytest.mark.parametrize("report", [timelines.next_pickup_wait])
+def test_many_copies_of_a_trip_are_merged_before_they_meet_in_one_task(steady_trips, report):
+    trips = steady_trips.where("pickup_datetime < '2023-01-02 00:10:00'")
+    copies = trips.where("pickup_datetime = '2023-01-02'").withColumn("copy", F.expr("explode(sequence(1, 20000))"))
+    assert shuffled_rows(report(trips.union(copies.drop("copy")))) < 1000
+
+
 def test_the_longest_gaps_are_chosen_before_they_are_shuffled(raw, plan):
     text = plan(quality.vendor_feed_gaps(raw.spark, raw.folder))
     by_vendor = re.search(r"Exchange hashpartitioning\(vendor_id#\d+, \d+\)", text)

Shuffle pickups and dropoffs once in next_pickup_wait

Symptom: next_pickup_wait wrote and read 282 MB of shuffle for 0.09 GB of trips.
Evidence: Merging equal instants shuffled 7.8 million events (105 MB) and removed almost none; the window shuffled them again (140 MB), and hourly summaries added 37 MB.
Fix: Shuffle narrow events once by zone and day, and carry only open dropoffs and first pickups across days. A counting scan finds crowded tasks, and only their rows are merged first, so copies of one trip cannot pile up in a sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 757 -> 527 s, shuffle 2.68 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 1.18 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 671 -> 403 MB; at 6 GB of input CPU 3004 -> 1596 s, shuffle 14.97 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 7.11 GB, longest task 27 -> 10 s, peak JVM execution memory of a task 705 -> 436 MB; with hot keys, at 1 GB of input CPU 758 -> 470 s, shuffle 2.62 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 1.17 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 671 -> 403 MB.

@@ -1,15 +1,18 @@
 """Reports that follow events in time order.
 
 One vendor, zone or route may hold a third of all trips, so no timeline is sorted in one task. Equal instants
-are merged first, windows run within short slices of time, and only a few summary rows per slice are
-compared across slices.
+are merged before they can crowd a task, windows run within short slices of time, and only a few summary rows
+per slice are compared across slices.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.basics import floor_div
+from tripflow.functions.basics import ColumnOrName, floor_div
 from tripflow.functions.times import (
+    DAY_SECONDS,
     HOUR_SECONDS,
     clock_second,
     day_of,
@@ -23,7 +26,7 @@ from tripflow.operators.trips import ROUTE, filter_time_range
 from tripflow.operators.zones import is_requestable, join_pickup_zone, primary_zones
 from tripflow.periods import DEFAULT_CALENDAR, Calendar
 from tripflow.schemas import DATE, schema_of
-from tripflow.session import small_table
+from tripflow.session import shuffle_partitions, small_table
 
 SPELL_BREAK_SECONDS = 30 * 60
 _SLICE_SECONDS = 6 * HOUR_SECONDS
@@ -33,6 +36,25 @@ def _slice_of(moment: str, seconds: int) -> Column:
     return floor_div(clock_second(moment), seconds)
 
 
+def _partition_by(
+    rows: DataFrame, keys: Sequence[ColumnOrName], merge_instants: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``rows`` partitioned by ``keys``, with ``merge_instants`` applied first to those bound for a crowded task.
+
+    Merging costs a shuffle of its own and seldom removes much, but copies of one trip would all be sorted by one
+    task. So each task's rows are counted, in one more scan. A task is crowded if it would get more than an even share
+    among the session's shuffle partitions; there are twice as many tasks, which leaves room for busy slices.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    tasks = 2 * partitions
+    task = F.pmod(F.hash(*keys), F.lit(tasks))
+    sizes = dict(rows.groupBy(task).count().collect())
+    even_share = sum(sizes.values()) / partitions
+    if crowded := [number for number, size in sizes.items() if size > even_share]:
+        rows = rows.where(~task.isin(crowded)).unionByName(merge_instants(rows.where(task.isin(crowded))))
+    return rows.repartition(tasks, *keys)
+
+
 def vendor_feed_gaps(trips: DataFrame, calendar: Calendar = DEFAULT_CALENDAR, places: int = 20) -> DataFrame:
     """Each vendor's longest stretches from one pickup to the next.
 
@@ -112,46 +134,57 @@ def zone_events(trips: DataFrame) -> DataFrame:
 
 
 def next_pickup_wait(trips: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
-    """Per zone and hour of day, how long after a dropoff the next pickup in that zone occurs."""
-    at, dropoffs, next_pickup = F.col("at"), F.col("dropoffs"), F.col("next_pickup")
-    pickup_at = F.when(F.col("has_pickup"), at)
-
-    def later_rows(order: str, *partition: str) -> WindowSpec:
-        return Window.partitionBy(*partition).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+    """Per zone and hour of day, how long after a dropoff the next pickup in that zone occurs.
 
-    # Dropoffs after the last pickup of their hour stay open; they all wait for the same later pickup.
-    is_open = next_pickup.isNull() & (dropoffs > 0)
-    hours = (
+    Waits that end on their own day are summed where that day is sorted. Dropoffs after its last pickup stay open,
+    and only their sums and the day's first pickup are compared across days.
+    """
+    at, dropoffs, next_pickup = F.col("at"), F.col("dropoffs"), F.col("next_pickup")
+    is_pickup, day = dropoffs == 0, floor_div(at, DAY_SECONDS)
+    events = (
         zone_events(trips)
         .where(in_range("instant", calendar.start, calendar.end))
-        .groupBy("zone_id", "instant")
-        .agg(F.bool_or("is_pickup").alias("has_pickup"), F.count_if(~F.col("is_pickup")).alias("dropoffs"))
         .withColumn("at", seconds_between(wall_time(calendar.start), "instant"))
-        .withColumn("hour", floor_div(at, HOUR_SECONDS))
-        .withColumn("next_pickup", F.min(pickup_at).over(later_rows("at", "zone_id", "hour")))
-        .groupBy("zone_id", "hour")
+        .selectExpr("zone_id", "at", "if(is_pickup, 0L, 1L) AS dropoffs")
+    )
+
+    def merge_instants(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("zone_id", "at", is_pickup).agg(*sums("dropoffs")).select(*rows.columns)
+
+    # At one instant the dropoffs come first, so that they see only the pickups that are strictly later.
+    latest_first = Window.partitionBy("zone_id", "day").orderBy(F.desc("at"), F.desc("dropoffs"))
+    later_that_day = latest_first.rowsBetween(Window.unboundedPreceding, -1)
+    later_days = Window.partitionBy("zone_id").orderBy(F.desc("day")).rangeBetween(Window.unboundedPreceding, -1)
+    # A part holds a day's pickups (no hour), an hour's open dropoffs, or an hour of day's closed ones (no day).
+    parts = (
+        _partition_by(events, ["zone_id", day], merge_instants)
+        .withColumn("day", day)
+        .withColumn("next_pickup", F.min(F.when(is_pickup, at)).over(later_that_day))
+        .withColumn("wait", F.when(~is_pickup, next_pickup - at))
+        .groupBy(
+            "zone_id",
+            F.when(F.col("wait").isNull(), F.col("day")).alias("day"),
+            F.when(~is_pickup, floor_div(at, HOUR_SECONDS) % 24).alias("hour_of_day"),
+        )
         .agg(
-            F.min(pickup_at).alias("first_pickup"),
             *sums("dropoffs"),
-            F.sum(dropoffs * (next_pickup - at)).alias("closed_wait"),
-            F.max(F.when(dropoffs > 0, next_pickup - at)).alias("closed_max"),
-            F.sum(F.when(is_open, dropoffs).otherwise(0)).alias("open_dropoffs"),
-            F.sum(F.when(is_open, dropoffs * at)).alias("open_at_sum"),
-            F.min(F.when(is_open, at)).alias("open_at_min"),
+            F.sum(dropoffs * F.col("wait")).alias("closed_wait"),
+            F.max("wait").alias("closed_max"),
+            F.sum(F.when(next_pickup.isNull(), dropoffs * at)).alias("open_at_sum"),
+            F.min(F.when(F.col("wait").isNull(), at)).alias("first_at"),
         )
-        .withColumn("next_pickup", F.min("first_pickup").over(later_rows("hour", "zone_id")))
+        .withColumn("next_pickup", F.min(F.when(is_pickup, F.col("first_at"))).over(later_days))
     )
-    followed = F.sum(dropoffs - F.when(next_pickup.isNull(), F.col("open_dropoffs")).otherwise(0))
-    open_wait = F.col("open_dropoffs") * next_pickup - F.col("open_at_sum")
-    waited = F.sum(F.coalesce("closed_wait", F.lit(0)) + F.coalesce(open_wait, F.lit(0)))
+    part_wait = F.coalesce("closed_wait", dropoffs * next_pickup - F.col("open_at_sum"))
+    followed = F.sum(F.when(part_wait.isNotNull(), dropoffs).otherwise(0))
     return (
-        hours.where(dropoffs > 0)
-        .groupBy("zone_id", (F.col("hour") % 24).alias("hour_of_day"))
+        parts.where(~is_pickup)
+        .groupBy("zone_id", "hour_of_day")
         .agg(
             F.sum(dropoffs).alias("num_dropoffs"),
             followed.alias("num_followed"),
-            F.try_divide(waited, followed).alias("mean_wait_s"),
-            F.max(F.greatest("closed_max", next_pickup - F.col("open_at_min"))).alias("max_wait_s"),
+            F.try_divide(F.sum(part_wait), followed).alias("mean_wait_s"),
+            F.max(F.coalesce("closed_max", next_pickup - F.col("first_at"))).alias("max_wait_s"),
         )
     )
 
