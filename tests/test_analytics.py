@@ -230,6 +230,22 @@ def test_poolable_trips(trips):
     assert rows_of(timelines.poolable_trips(trips(*rides))) == [(1, 5, 1, 1, 1, 1.0), (1, 6, 3, 1, 1, 1 / 3)]
 
 
+@pytest.mark.parametrize("reach", [0, 300, 30_000])
+def test_partners_equal_a_direct_count_for_each_ride(session, reach):
+    rows, names = awkward_trips(), ("pickup_zone_id", "dropoff_zone_id", "pickup_datetime", "dropoff_datetime")
+    rides = [each for each in {tuple(row[name] for name in names) for row in rows} if None not in each]
+    partners = defaultdict(list)
+    for start, end, pickup, _ in rides:
+        near = sum(other[:2] == (start, end) and abs(other[2] - pickup) <= timedelta(seconds=reach) for other in rides)
+        partners[start, pickup.hour].append(near - 1)
+    expected = [
+        (*key, len(each), sum(map(bool, each)), sum(each), fmean(map(bool, each)))
+        for key, each in sorted(partners.items())
+    ]
+    assert rows_of(timelines.poolable_trips(trips_of(session, rows), reach)) == expected
+    assert rows_of(timelines.poolable_trips(trips_of(session, []), reach)) == []
+
+
 def test_sliding_demand(trips, zones):
     windows = timelines.sliding_demand(trips(ride("08:00", "09:00"), ride("08:44", "09:00"), trip(zone=9)), zones)
     starts = ["07:15", "07:30", "07:45", "08:00", "08:15", "08:30"]

@@ -90,7 +90,11 @@ def test_waits_shuffle_each_end_of_a_trip_once(steady_trips):
     assert shuffled_rows(timelines.next_pickup_wait(steady_trips)) < 2.1 * steady_trips.count()
 
 
-@pytest.mark.parametrize("report", [timelines.next_pickup_wait])
+def test_pooling_shuffles_each_ride_once(steady_trips):
+    assert shuffled_rows(timelines.poolable_trips(steady_trips)) < 1.1 * steady_trips.count()
+
+
+@pytest.mark.parametrize("report", [timelines.next_pickup_wait, timelines.poolable_trips])
 def test_many_copies_of_a_trip_are_merged_before_they_meet_in_one_task(steady_trips, report):
     trips = steady_trips.where("pickup_datetime < '2023-01-02 00:10:00'")
     copies = trips.where("pickup_datetime = '2023-01-02'").withColumn("copy", F.expr("explode(sequence(1, 20000))"))

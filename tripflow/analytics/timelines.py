Shuffle rides once in poolable_trips

Symptom: poolable_trips wrote and read 214 MB of shuffle for 0.09 GB of trips.
Evidence: Nearly all 3.9 million rides passed three shuffles: to drop copies (85 MB), to count rides per pickup time (57 MB) and for the window (70 MB).
Fix: Shuffle once by route and slice of time, and drop copies where the window's sort puts them side by side. Only rows bound for a crowded task, found by a counting scan, are still merged first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 509 -> 349 s, shuffle 2.25 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 1.18 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 638 -> 268 MB; at 6 GB of input CPU 1851 -> 1121 s, shuffle 13.51 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 7.11 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 570 -> 268 MB; with hot keys, at 1 GB of input CPU 463 -> 346 s, shuffle 2.25 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 1.17 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 638 -> 268 MB.

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.basics import ColumnOrName, floor_div
+from tripflow.functions.basics import ColumnOrName, all_of, floor_div
 from tripflow.functions.times import (
     DAY_SECONDS,
     HOUR_SECONDS,
@@ -193,9 +193,9 @@ def poolable_trips(trips: DataFrame, reach_seconds: int = 300) -> DataFrame:
     """Per pickup zone and hour of day, the distinct rides with another on their route within ``reach_seconds``.
 
     Partners are counted as the difference of two running sums, never listed. A ride near the edge of its
-    slice of time is also shown to the neighbouring slice.
+    slice of time is also shown to the neighbouring slice. The sort of a slice puts copies of a ride side by side,
+    so dropping them needs no shuffle of its own.
     """
-    rides = trips.select(*ROUTE, "pickup_datetime", "dropoff_datetime").dropna().distinct()
     second = clock_second("pickup_datetime")
 
     def slice_at(offset: int) -> Column:
@@ -207,12 +207,26 @@ def poolable_trips(trips: DataFrame, reach_seconds: int = 300) -> DataFrame:
             f" RANGE BETWEEN UNBOUNDED PRECEDING AND {bound})"
         )
 
+    def merge_instants(rows: DataFrame) -> DataFrame:
+        instants = rows.distinct().groupBy(*ROUTE, "pickup_datetime", "slice")
+        return instants.agg(F.min("duration").alias("duration"), *sums("rides"))
+
+    # The duration tells rides apart just as the dropoff time does, and compresses better.
+    rides = trips.dropna(subset=[*ROUTE, "pickup_datetime", "dropoff_datetime"]).select(
+        *ROUTE,
+        (F.col("dropoff_datetime") - F.col("pickup_datetime")).alias("duration"),
+        "pickup_datetime",
+        F.explode(F.sequence(slice_at(-reach_seconds), slice_at(reach_seconds))).alias("slice"),
+        F.lit(1).alias("rides"),
+    )
+    times = ("pickup_datetime", "duration")
+    in_order = Window.partitionBy(*ROUTE, "slice").orderBy(*times)
     not_too_late = rides_up_to(f"INTERVAL '{reach_seconds:d}' SECOND FOLLOWING")
     too_early = F.coalesce(rides_up_to(f"INTERVAL '{reach_seconds:d}.000001' SECOND PRECEDING"), F.lit(0))
     return (
-        rides.groupBy(*ROUTE, "pickup_datetime")
-        .agg(F.count("*").alias("rides"))
-        .withColumn("slice", F.explode(F.sequence(slice_at(-reach_seconds), slice_at(reach_seconds))))
+        _partition_by(rides, [*ROUTE, "slice"], merge_instants)
+        .withColumn("is_copy", all_of(*(F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in times)))
+        .where(~F.col("is_copy"))
         .withColumn("partners", not_too_late - too_early - 1)
         .where(F.col("slice") == slice_at(0))
         .groupBy("pickup_zone_id", hour_of_day("pickup_datetime").alias("hour_of_day"))
