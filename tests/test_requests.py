@@ -169,6 +169,39 @@ def test_many_requests_equal_a_direct_count_of_each(spark, monkeypatch, broadcas
     assert rows_of(request_totals(*inputs), "id", "num_trips", "num_zones", "last_pickup") == totals
 
 
+@pytest.mark.parametrize("filter_is_full", [False, True])
+def test_totals_are_exact_on_both_sides_of_bounds_at_any_alignment(spark, monkeypatch, filter_is_full):
+    if filter_is_full:
+        monkeypatch.setattr("tripflow.operators.ranges._BLOCK_FILTER_WORDS", 1)
+    seconds = [0, 21_600, 46_800, 90_600, 111_660, 133_270, 154_873, 154_874, 259_200]
+    bounds = [at("2023-03-11") + timedelta(seconds=second) for second in seconds]
+    offsets = [sign * offset for sign in (-1, 1) for offset in (0, 1e-6, 1, 10, 60, 70, 600, 3600, 21_600)]
+    times = [bound + timedelta(seconds=offset) for bound in bounds for offset in offsets]
+    trips = [(time, number % 3, number / 4 if number % 5 else None) for number, time in enumerate(times)]
+    ranges = [(f"{start} to {end}", "Bronx", start, end) for start in bounds for end in bounds]
+
+    expected = []
+    for name, _, start, end in ranges:
+        matched = [row for row in trips if start <= row[0] < end and row[1] < 2]
+        pickups, places, amounts = ([row[n] for row in matched if row[n] is not None] for n in range(3))
+        counts = (len(places), len(places) + places.count(0), len(set(places)))
+        takings = sum(amounts) if amounts else None
+        expected.append((name, *counts, takings, min(pickups, default=None), max(pickups, default=None)))
+    schema = schema_of(id=STRING, borough=STRING, start_time=WALL_TIME, end_time=WALL_TIME)
+    rows = [trip(time, zone, total_amount=amount) for time, zone, amount in trips] + [trip(None), trip(bounds[1], None)]
+    zones = [(0, "Z", "Bronx", None), (0, "Z", "Queens", None), (1, "Z", "Bronx", None), (None, "Z", "Bronx", None)]
+    totals = request_totals(small_table(spark, ranges, schema), "id", trips_of(spark, rows), zones_of(spark, zones))
+    assert rows_of(totals) == expected
+
+
+def test_totals_add_up_under_a_repeated_key_and_are_empty_under_a_null_one(spark):
+    schema = schema_of(id=BIGINT, borough=STRING, start_time=WALL_TIME, end_time=WALL_TIME)
+    ranges = [(key, "Bronx", at("2023-01-02 07:59:59"), at("2023-01-03")) for key in (1, 1, None)]
+    tables = (trips_of(spark, [trip()]), zones_of(spark, [(1, "Z", "Bronx", None)]))
+    totals = request_totals(small_table(spark, ranges, schema), "id", *tables)
+    assert rows_of(totals, "id", "num_trips", "num_zones") == [(1, 2, 1), (1, 2, 1), (None, 0, 0)]
+
+
 def test_one_request_is_stored_with_its_title_count_and_preview(store, tables):
     assert answer_request(store, *tables, "007.v2.json", "Bronx", "2023-01-01", "2023-02-01") == "007"
     assert rows_of(store.report("007")) == [(8, 1, "Monday", 1)]

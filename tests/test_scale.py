@@ -6,17 +6,19 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_dir, data_files, rows_of, trip, trips_of
+from tests.support import at, data_dir, data_files, rows_of, trip, trips_of, zones_of
 from tripflow.analytics import timelines
 from tripflow.operators import joins
 from tripflow.operators.demand import demand_profile
 from tripflow.operators.metrics import weekly_totals, zone_counts
 from tripflow.operators.ordering import exact_percentiles, number_rows
+from tripflow.operators.ranges import request_totals
 from tripflow.operators.trips import filter_time_range
 from tripflow.plans.curated import build_trip_calendar
 from tripflow.plans.warehouse import Warehouse
 from tripflow.queries import insights, quality, requests
-from tripflow.session import materialize, scratch_path, shared_folder
+from tripflow.schemas import BIGINT, STRING, WALL_TIME, schema_of
+from tripflow.session import materialize, scratch_path, shared_folder, small_table
 from tripflow.sources.raw_tables import RawTables
 
 
@@ -101,6 +103,26 @@ def test_many_copies_of_a_trip_are_merged_before_they_meet_in_one_task(steady_tr
     assert shuffled_rows(report(trips.union(copies.drop("copy")))) < 1000
 
 
+def test_totals_shuffle_only_the_blocks_that_a_range_uses(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    every_second = session.range(7200).selectExpr(
+        "1 AS pickup_zone_id",
+        "TIMESTAMP_NTZ '2023-01-02' + INTERVAL 1 SECOND * id AS pickup_datetime",
+        "10D AS total_amount",
+    )
+    schema = schema_of(id=BIGINT, borough=STRING, start_time=WALL_TIME, end_time=WALL_TIME)
+    request = small_table(session, [(1, "Bronx", at("2023-01-02 00:12:34"), at("2023-01-02 01:23:45"))], schema)
+    totals = request_totals(request, "id", every_second, zones_of(session, [(1, "Z", "Bronx", None)]))
+    assert shuffled_rows(totals) < 1.1 * every_second.count()
+    assert totals.first().num_trips == 4271
+
+
+def test_the_blocks_of_all_ranges_are_never_broadcast(raw, plan):
+    text = plan(requests.request_trip_totals(raw.spark, raw.folder))
+    assert re.findall(r"(\w+Join) \[length", text) == ["SortMergeJoin"]
+
+
 def test_the_longest_gaps_are_chosen_before_they_are_shuffled(raw, plan):
     text = plan(quality.vendor_feed_gaps(raw.spark, raw.folder))
     by_vendor = re.search(r"Exchange hashpartitioning\(vendor_id#\d+, \d+\)", text)

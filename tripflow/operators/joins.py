Shuffle only the blocks that request_trip_totals uses

Symptom: request_trip_totals wrote and read 56 MB of shuffle for 0.09 GB of input, and its largest broadcast grew with the requests (3 MB for 1,000, 15 MB for 10,000).
Evidence: 331,324 sums of trips became 1,144,600 rows of time blocks (43 MB), most of which no request uses. Spark sized the requests' exploded blocks like the request table and broadcast them.
Fix: Drop unused blocks with a filter of fixed size before they are summed and shuffled, and join the rest by sort and merge instead of that broadcast. match_requests shares the code.
Effect: at 1 GB of input CPU 308 -> 309 s, shuffle 1.89 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 638 -> 247 MB; at 6 GB of input CPU 1393 -> 1091 s, shuffle 16.86 -> 9.65 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 2.22 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 724 -> 438 MB; with hot keys, at 1 GB of input CPU 322 -> 269 s, shuffle 1.61 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 537 -> 202 MB.

@@ -57,14 +57,14 @@ def join_salted(
     return dealt.drop("_shares").join(copied.drop("_shares"), [*keys, "_share"], how).drop("_share")
 
 
-def narrow_by_hash(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def narrow_by_hash(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = _BITMAP_WORDS) -> DataFrame:
     """Without a shuffle of ``rows``, those whose ``keys`` occur in ``wanted``, and a few others.
 
-    The hashes of the wanted keys set bits in a bitmap of a fixed number of words, whose broadcast is therefore
+    The hashes of the wanted keys set bits in a bitmap of a fixed number of ``words``, whose broadcast is therefore
     bounded. The more keys there are, the more other rows slip through.
     """
     hashed = F.xxhash64(*keys)
-    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS)), hashed.bitwiseAND(63).cast("int")
+    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(words)), hashed.bitwiseAND(63).cast("int")
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
     bitmap = wanted.groupBy(word.alias("bitmap_word")).agg(F.bit_or(mask).alias("bitmap_bits"))
     is_set = (word == F.col("bitmap_word")) & (F.bit_get("bitmap_bits", bit) == 1)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.times import DAY_SECONDS, HOUR_SECONDS, WEEK_HOURS, WEEK_SECONDS, clock_second
-from tripflow.operators.joins import is_broadcastable, join_salted
+from tripflow.operators.joins import is_broadcastable, join_salted, narrow_by_hash
 from tripflow.operators.metrics import sums, trip_count
 from tripflow.operators.zones import borough_members, borough_number, join_pickup_zone
 from tripflow.session import materialize, shuffle_partitions
@@ -31,6 +31,9 @@ _BOROUGH_TICKS = 7 * _BLOCK_SECONDS[-1]
 # that merely shares a remainder with a cut one is refined without need, which changes no result.
 _DIAL_HOURS = 500_009
 
+# The filter for the blocks that ranges use is a broadcast of at most so many rows, about 10 MB.
+_BLOCK_FILTER_WORDS = 2**18
+
 _BITS_PER_WORD = 64
 _CUTS_AN_HOUR = f"tick % {HOUR_SECONDS} != 0"
 
@@ -134,7 +137,8 @@ def request_totals(requests: DataFrame, key: str, trips: DataFrame, zones: DataF
     """Per request ``key``: its trips, how many its report shows, their zones, takings and first and last time.
 
     Extremes and distinct zones cannot be subtracted from running totals, and one huge or NaN amount would
-    spoil every later one. So each range is assembled from a few aligned blocks, whose zones are bitmaps.
+    spoil every later one. So each range is assembled from a few aligned blocks, whose zones are bitmaps. Most
+    short blocks belong to no range, and are dropped before they are summed and shuffled.
     """
     spans = _spans(requests, key)
     zone_index = F.row_number().over(Window.partitionBy("borough").orderBy("zone_id")) - 1
@@ -161,14 +165,17 @@ def request_totals(requests: DataFrame, key: str, trips: DataFrame, zones: DataF
         F.min("first_pickup").alias("first_pickup"),
         F.max("last_pickup").alias("last_pickup"),
     ]
+    covering = _covering_blocks(spans.repartition(shuffle_partitions(requests.sparkSession), key))
+    lengths = F.explode(F.lit(list(_BLOCK_SECONDS[:-1])))
+    in_blocks = ticks.withColumn("length", lengths).withColumn("block", F.expr("tick div length"))
     blocks = (
-        ticks.withColumn("length", F.explode(F.lit(list(_BLOCK_SECONDS[:-1]))))
-        .groupBy("word", "length", F.expr("tick div length AS block"))
+        narrow_by_hash(in_blocks, covering, ["length", "block"], _BLOCK_FILTER_WORDS)
+        .groupBy("word", "length", "block")
         .agg(*merged, zone_bits)
     )
+    # Both sides grow with the requests. Spark sizes the covering blocks as if unexploded, and would broadcast them.
     totals = (
-        _covering_blocks(spans.repartition(shuffle_partitions(requests.sparkSession), key))
-        .join(blocks, ["length", "block"])
+        covering.join(blocks.hint("merge"), ["length", "block"])
         .groupBy(key, "word")
         .agg(*merged, zone_bits)
         .groupBy(key)
